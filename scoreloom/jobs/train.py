@@ -45,7 +45,8 @@ class Predictor:
     def fit(
         cls, recipe: Recipe, chain: FeatureChain, prepared: DataFrame, data: TrainingData
     ) -> Predictor:
-        model = recipe.learner.fit(prepared.where("split = 'train'"), len(data.classes))
+        n_features = chain.n_outputs(len(data.feature_names))
+        model = recipe.learner.fit(prepared.where("split = 'train'"), n_features, len(data.classes))
         return cls(data.feature_names, data.classes, chain, model, recipe.normalize)
 
     def score(self, counts: DataFrame) -> DataFrame:

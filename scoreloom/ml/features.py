@@ -113,8 +113,8 @@ class ZScore(Transform):
 class PrincipalComponents(Transform):
     """The centred features' coordinates along their leading directions of variance.
 
-    Each component is signed so that its largest loading is positive. There are no components
-    when the training features do not vary.
+    Each component is signed so that its largest loading is positive. When the training features
+    do not vary there are no directions, and all loadings are zero.
     """
 
     means: Sequence[float]
@@ -124,13 +124,14 @@ class PrincipalComponents(Transform):
 
     @classmethod
     def fit(cls, items: DataFrame, n_features: int, n_components: int = 10) -> PrincipalComponents:
+        k = min(n_components, n_features)
         with persisted(items.select("features")) as features:
             spread = ZScore.fit(features, n_features)
             total = sum(deviation**2 for deviation in spread.deviations)
             if not total:
-                return cls(spread.means, [], [], 0.0)
+                return cls(spread.means, [[0.0] * n_features] * k, [0.0] * k, 0.0)
             vectors = features.select(array_to_vector("features").alias("vector"))
-            fitted = PCA(k=min(n_components, n_features), inputCol="vector").fit(vectors)
+            fitted = PCA(k=k, inputCol="vector").fit(vectors)
         loadings = [
             (loading * np.sign(loading[np.abs(loading).round(12).argmax()])).tolist()
             for loading in fitted.pc.toArray().T
@@ -139,8 +140,6 @@ class PrincipalComponents(Transform):
         return cls(spread.means, loadings, variances, total)
 
     def transform(self, items: DataFrame) -> DataFrame:
-        if not self.loadings:
-            raise ValueError("the training features do not vary, so they have no components")
         means, loadings = np.array(self.means), np.array(self.loadings)
         return map_features(items, lambda features: (features - means) @ loadings.T)
 
@@ -158,11 +157,16 @@ class FeatureChain:
     def fit(cls, kinds: Sequence[type[Transform]], items: DataFrame, n_features: int) -> Self:
         steps = []
         for kind in kinds:
-            steps.append(kind.fit(cls(steps).transform(items), n_features))
-            if kind is PrincipalComponents:
-                n_features = len(steps[-1].loadings)
+            so_far = cls(steps)
+            steps.append(kind.fit(so_far.transform(items), so_far.n_outputs(n_features)))
         return cls(steps)
 
+    def n_outputs(self, n_features: int) -> int:
+        for step in self.steps:
+            if isinstance(step, PrincipalComponents):
+                n_features = len(step.loadings)
+        return n_features
+
     def transform(self, items: DataFrame) -> DataFrame:
         for step in self.steps:
             items = step.transform(items)

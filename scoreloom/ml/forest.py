@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
+from scoreloom.ml.network_learner import NetworkModel
 from scoreloom.ml.shards import shard_count
 from scoreloom.schema import numbered
 from scoreloom.sources.folders import Folder
@@ -17,18 +18,19 @@ from scoreloom.sources.folders import Folder
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """``max_depth`` bounds the size of the model, and the passes over the data, for any table."""
+    """``max_depth`` bounds the passes over the data, and ``min_leaf_share`` the model's size."""
 
     n_trees: int = 300
-    max_depth: int = 10
-    min_leaf_rows: int = 5
-    max_bins: int = 32
+    max_depth: int = 12
+    min_leaf_rows: int = 8
+    min_leaf_share: float = 0.001
+    max_bins: int = 16
     seed: int = 1
 
-    def fit(self, items: DataFrame, n_classes: int) -> ForestModel:
+    def fit(self, items: DataFrame, n_features: int, n_classes: int) -> ForestModel | NetworkModel:
         n_rows = items.count()
         if not n_rows:
-            raise ValueError("there are no items to train on")
+            return NetworkModel.uniform(n_features, n_classes)
         # Bootstrap draws follow the rows' partition and order, so both are fixed by the ids.
         ordered = items.repartition(shard_count(items, n_rows), "id").sortWithinPartitions("id")
         # Declaring the classes gives a class without training rows its place in the output.
@@ -41,7 +43,9 @@ class ForestLearner:
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=self.min_leaf_share,
             maxBins=self.max_bins,
+            cacheNodeIds=True,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
         )

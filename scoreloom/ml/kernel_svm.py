@@ -64,13 +64,15 @@ class KernelSvmLearner:
     tolerance: float = 1e-3
     seed: int = 1
 
-    def fit(self, items: DataFrame, n_classes: int) -> KernelSvmModel:
+    def fit(
+        self, items: DataFrame, n_features: int, n_classes: int
+    ) -> KernelSvmModel | NetworkModel:
         fold = f"int(pmod(xxhash64({self.seed:d}L, id), {self.n_folds}))"
         with sharded(items, fold) as shards:
             if not shards.n_rows:
-                raise ValueError("there are no items to train on")
+                return NetworkModel.uniform(n_features, n_classes)
             landmarks = self._landmarks(items, shards.n_rows)
-            kernel = KernelExpansion(landmarks, self.gamma or 1 / shards.n_features)
+            kernel = KernelExpansion(landmarks, self.gamma or 1 / n_features)
             weights = self._solve(shards, kernel, n_classes)
 
         by_fold = replace(kernel, weights=weights[:, :-n_classes])
@@ -80,7 +82,7 @@ class KernelSvmLearner:
             [Layer(PER_CLASS, "softmax")],
             Training(max_epochs=15, holdout=0, cross_entropy=True, seed=self.seed),
         )
-        calibration = calibrator.fit(sql.with_exprs(margins, unseen), n_classes)
+        calibration = calibrator.fit(sql.with_exprs(margins, unseen), n_classes, n_classes)
         return KernelSvmModel(replace(kernel, weights=weights[:, -n_classes:].copy()), calibration)
 
     def _landmarks(self, items: DataFrame, n_rows: int) -> np.ndarray:

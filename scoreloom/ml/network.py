@@ -91,6 +91,10 @@ class Network:
             pieces[-1] -= np.log(output.width) / output.gain
         return cls(n_inputs, tuple(layers), np.concatenate(pieces))
 
+    def blank(self) -> Network:
+        """The same layers with all parameters zero: a network that favours no output."""
+        return self.with_parameters(np.zeros_like(self.parameters))
+
     def with_parameters(self, parameters: np.ndarray | None) -> Network:
         return replace(self, parameters=parameters)
 

@@ -48,21 +48,19 @@ class NetworkLearner:
     def with_training(self, **changes) -> NetworkLearner:
         return replace(self, training=replace(self.training, **changes))
 
-    def fit(self, items: DataFrame, n_classes: int) -> NetworkModel:
+    def fit(self, items: DataFrame, n_features: int, n_classes: int) -> NetworkModel:
         with self.shard(items) as shards:
-            return self.fit_shards(shards, n_classes)
+            return self.fit_shards(shards, n_features, n_classes)
 
     def shard(self, items: DataFrame, cores: int | None = None) -> AbstractContextManager[Shards]:
         """Single precision halves the time of training; scoring uses double precision."""
         return sharded(items, self.held_out, np.float32, cores)
 
-    def fit_shards(self, shards: Shards, n_classes: int) -> NetworkModel:
-        if not shards.n_rows:
-            raise ValueError("there are no items to train on")
+    def fit_shards(self, shards: Shards, n_features: int, n_classes: int) -> NetworkModel:
         *hidden, output = self.layers
         targets = np.eye(n_classes) if output.width == PER_CLASS else np.arange(n_classes)[:, None]
         layers = [*hidden, replace(output, width=targets.shape[1])]
-        untrained = Network.random(shards.n_features, layers, self.training.seed)
+        untrained = Network.random(n_features, layers, self.training.seed)
         return NetworkModel(*train(untrained, shards, targets, self.training))
 
 
@@ -71,6 +69,11 @@ class NetworkModel:
     network: Network
     history: Sequence[Epoch] = ()
 
+    @classmethod
+    def uniform(cls, n_features: int, n_classes: int) -> NetworkModel:
+        """What can be learned from no items at all: the same probability for every class."""
+        return cls(Network.random(n_features, [Layer(n_classes, "softmax")], seed=0).blank())
+
     def transform(self, items: DataFrame) -> DataFrame:
         """Replace ``features`` by the raw outputs: class columns, or ``score`` for a regressor."""
         width = self.network.layers[-1].width

@@ -63,7 +63,9 @@ def _steep(hidden: Sequence[int], max_epochs: int, holdout: float) -> Recipe:
 
 RECIPES = {
     "forest": Recipe(TFIDF, ForestLearner(n_trees=300), template_ids=True),
-    "pca_forest": Recipe(PROJECTED, ForestLearner(n_trees=200), template_ids=True),
+    "pca_forest": Recipe(
+        PROJECTED, ForestLearner(n_trees=200, max_depth=8, max_bins=32), template_ids=True
+    ),
     "svm_counts": Recipe(RAW_COUNTS, KernelSvmLearner(c=10), template_ids=True),
     "svm_tfidf": Recipe(TFIDF, KernelSvmLearner(c=10), template_ids=True),
     "softmax": Recipe(

@@ -47,7 +47,6 @@ class Shards:
     blocks: DataFrame
     n_shards: int
     n_rows: int
-    n_features: int
 
     def sum(self, task: ShardTask, model: Any) -> list[np.ndarray]:
         """Run ``task(shard, model)`` on every shard and add up the results, element by element."""
@@ -72,7 +71,7 @@ def sharded(
     Hashing mixes the classes, which tend to arrive in long runs. ``group`` is the expression that
     fills ``Shard.groups``.
     """
-    n_rows, n_features = items.selectExpr("count(*)", "nvl(max(size(features)), 0)").first()
+    n_rows = items.count()
     n_shards = shard_count(items, n_rows, cores)
     blocks = (
         items.selectExpr("id", "features", "code", f"int({group}) AS group")
@@ -81,7 +80,7 @@ def sharded(
         .mapInArrow(partial(_pack, dtype), "block BINARY")
     )
     with persisted(blocks):
-        yield Shards(blocks, n_shards, n_rows, n_features)
+        yield Shards(blocks, n_shards, n_rows)
 
 
 def shard_count(items: DataFrame, n_rows: int, cores: int | None = None) -> int:

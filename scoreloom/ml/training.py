@@ -68,7 +68,10 @@ def train(
     """Train on group 0 of the shards and hold out group 1; ``targets`` has a row per class code.
 
     Returns the trained network and, if rows are held out, the errors of every finished epoch.
+    Without rows to train on, the network comes back blank.
     """
+    if not shards.n_rows:
+        return network.blank(), []
     task = partial(_train_shard, network.with_parameters(None), targets.astype(np.float32), training)
     state = np.zeros((3, len(network.parameters)), np.float32)
     state[0] = network.parameters
@@ -84,7 +87,7 @@ def train(
             elif epochs_since_best == training.patience:
                 return network.with_parameters(best.astype(np.float64)), history
         if not sizes[0]:
-            raise ValueError("no rows are left to train on after holding some out")
+            return network.blank(), []
         state, unmeasured = states / int(sizes[0]), snapshots / int(sizes[0])
     final = best if training.holdout else state[0]
     return network.with_parameters(final.astype(np.float64)), history

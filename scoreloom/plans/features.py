@@ -73,6 +73,7 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
         (component, feature, loading, variance, variance / pca.total_variance)
         for component, (loadings, variance) in enumerate(zip(pca.loadings, pca.variances), 1)
         for feature, loading in enumerate(loadings, 1)
+        if pca.total_variance
     ]
     schema = "component INT, feature INT, loading DOUBLE, variance DOUBLE, variance_share DOUBLE"
     return local_table(spark, rows, schema)
@@ -81,10 +82,11 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable items of both tables in the coordinates of those ten components."""
     train, test = _count_tables(spark, data_dir)
-    tfidf, pca = _projection(train).steps
-    weighted = tfidf.transform(stack_splits(_usable_items(train), _usable_items(test)))
-    projected = pca.transform(weighted) if pca.loadings else weighted.limit(0)
-    return sql.unpack(projected, "features", numbered("pc", 10))
+    chain = _projection(train)
+    _, pca = chain.steps
+    projected = chain.transform(stack_splits(_usable_items(train), _usable_items(test)))
+    coordinates = sql.unpack(projected, "features", numbered("pc", len(pca.loadings)))
+    return coordinates if pca.total_variance else coordinates.limit(0)
 
 
 def _count_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
