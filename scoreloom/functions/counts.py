@@ -1,13 +1,18 @@
 """Formulas over one item's array of counts or features."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from scoreloom.functions.sql import doubles
+from scoreloom.functions.sql import double, doubles
 
 
 def is_usable(counts: str) -> str:
-    """Whether every count is present and not negative. Never null."""
-    return f"coalesce(forall({counts}, c -> c >= 0), false)"
+    """Whether every count is present and not negative. Never null.
+
+    ``array_min`` skips nulls, while a search in vain gives null if it meets one. Unlike a lambda
+    function, both are compiled.
+    """
+    return f"coalesce(array_min({counts}) >= 0 AND NOT array_contains({counts}, -1), false)"
 
 
 def sqrt_shift(counts: str) -> str:
@@ -20,23 +25,18 @@ def anscombe(values: str) -> str:
     return f"transform({values}, x -> sqrt(4D * x + 1.5D))"
 
 
-def weighted(values: str, weights: Sequence[float]) -> str:
-    return f"zip_with({values}, {doubles(weights)}, (x, w) -> x * w)"
-
+def weighted_length(values: str, weights: Sequence[float]) -> str:
+    """The Euclidean length of the array once each element is multiplied by its weight."""
+    squares = f"zip_with({values}, {doubles(weights)}, (x, w) -> x * w * x * w)"
+    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
 
-def length(values: str) -> str:
-    """The Euclidean length of the array."""
-    return f"sqrt(aggregate({values}, 0D, (squares, x) -> squares + x * x))"
 
-
-def unit_length(values: str) -> str:
-    """The array scaled to Euclidean length 1; an all-zero array stays zero.
-
-    The scaling runs in the fold's finishing step. A length computed in a column of its own would
-    be inlined into the lambda by the optimiser and recomputed for every element.
-    """
-    scaled = f"transform({values}, x -> if(x = 0D, 0D, x / sqrt(squares)))"
-    return f"aggregate({values}, 0D, (squares, x) -> squares + x * x, squares -> {scaled})"
+def snapped(values: str, grid: Sequence[float]) -> str:
+    """Each element replaced by the nearest of the ascending grid values."""
+    cases = " ".join(
+        f"WHEN x <= {double((low + high) / 2)} THEN {double(low)}" for low, high in pairwise(grid)
+    )
+    return f"transform({values}, x -> CASE {cases} ELSE {double(grid[-1])} END)"
 
 
 def standardized(values: str, means: Sequence[float], scales: Sequence[float]) -> str:

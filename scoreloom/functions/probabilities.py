@@ -13,8 +13,12 @@ def is_finite(x: str) -> str:
 
 
 def all_finite(scores: Iterable[str]) -> str:
-    """Whether every score is a finite number. Never null."""
-    return f"coalesce({' AND '.join(map(is_finite, scores))}, false)"
+    """Whether every score is a finite number. Never null.
+
+    Zero stays zero when multiplied by finite numbers and by nothing else. One product generates
+    far less code than a test per score, which keeps whole stages short enough to be compiled.
+    """
+    return f"coalesce({' * '.join(['0D', *scores])} = 0D, false)"
 
 
 def clamp(x: str, epsilon: float = EPSILON) -> str:

@@ -33,6 +33,12 @@ def strings(texts: Iterable[str]) -> str:
     return f"CAST({array(map(string, texts))} AS ARRAY<STRING>)"
 
 
+def is_in(value: str, texts: Iterable[str]) -> str:
+    """Whether a value is one of the texts, in the form that Spark pushes down to a scan."""
+    listed = ", ".join(map(string, texts))
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
 def total(terms: Iterable[str]) -> str:
     """The sum of the terms, added from left to right."""
     return f"({' + '.join(terms)})"
@@ -45,7 +51,8 @@ def largest(terms: Iterable[str]) -> str:
 
 def with_exprs(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns. All expressions see the columns as they were before."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+    columns = {name: identifier(name) for name in rows.columns} | dict(expressions)
+    return rows.selectExpr(*[f"{text} AS {identifier(name)}" for name, text in columns.items()])
 
 
 def aggregate(rows: DataFrame, by: Iterable[str], expressions: Mapping[str, str]) -> DataFrame:

@@ -6,51 +6,68 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.jobs.ingest import load_scores
-from scoreloom.operators import blends
+from scoreloom.operators.blends import (
+    Blends,
+    absent_members,
+    complete_rows,
+    incomplete_ids,
+    listed_models,
+    product_blends,
+    sum_blends,
+)
 from scoreloom.operators.profiles import class_totals
-from scoreloom.operators.scores import count_repeats, current_scores, distinct_names
-from scoreloom.runtime import persisted
+from scoreloom.operators.scores import count_repeats, current_scores, distinct_names, of_models
+from scoreloom.runtime import concurrently, persisted
 from scoreloom.schema import CLASSES, score_classes
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.submissions import write_submission, write_submissions
 
 
 def submit_product_blends(
-    history: DataFrame, members: DataFrame, out: Folder, classes: Sequence[str] | None = None
+    history: DataFrame, blends: Blends, out: Folder, classes: Sequence[str] | None = None
 ) -> DataFrame:
     """Publish one submission per blend: the product of its members' current probabilities.
 
     Reports the class totals, the ids that only some members have, and members without rows.
     """
     classes = classes or score_classes(history)
-    scores = current_scores(blends.member_rows(history, members))
+    scores = current_scores(of_models(history, listed_models(blends)))
     with out.publish() as version:
-        blended = (version / "scores").write_table(blends.product_blends(scores, members))
-        complete = blends.complete_rows(blended)
-        write_submissions(complete, "blend", version / "submissions", classes)
-        version.write_reports(
-            class_totals=class_totals(complete, ["blend"], classes),
-            **_gap_reports(blended, history, members),
+        blended = (version / "scores").write_table(product_blends(scores, blends))
+        complete, folder = complete_rows(blended), version / "submissions"
+        reports = _gap_reports(blended, history, blends)
+        reports["class_totals"] = class_totals(complete, ["blend"], classes)
+        concurrently(
+            out.spark,
+            [
+                lambda: write_submissions(complete, "blend", list(blends), folder, classes),
+                lambda: version.write_reports(**reports),
+            ],
         )
     return complete
 
 
-def blend_models(history: DataFrame, models: Sequence[str], out: Folder, name: str) -> DataFrame:
+def blend_models(
+    history: DataFrame,
+    models: Sequence[str],
+    out: Folder,
+    name: str,
+    classes: Sequence[str] | None = None,
+) -> DataFrame:
     """Publish the product blend of the listed models in ``out/<name>``."""
-    members = blends.member_table(out.spark, {name: models})
-    return submit_product_blends(history, members, out / name)
+    return submit_product_blends(history, {name: models}, out / name, classes)
 
 
-def write_sum_blends(history: DataFrame, members: DataFrame, out: Folder) -> DataFrame:
+def write_sum_blends(history: DataFrame, blends: Blends, out: Folder) -> DataFrame:
     """Publish the cell-by-cell sums and means of each blend's members' current scores.
 
     Reports the ids that only some members have, and members without rows.
     """
-    scores = current_scores(blends.member_rows(history, members))
+    scores = current_scores(of_models(history, listed_models(blends)))
     with out.publish() as version:
-        blended = (version / "scores").write_table(blends.sum_blends(scores, members))
-        version.write_reports(**_gap_reports(blended, history, members))
-    return blends.complete_rows(blended)
+        blended = (version / "scores").write_table(sum_blends(scores, blends))
+        version.write_reports(**_gap_reports(blended, history, blends))
+    return complete_rows(blended)
 
 
 def blend_score_files(
@@ -63,27 +80,30 @@ def blend_score_files(
     """
     loaded = load_scores(lines, out / "loaded", classes, model_per_file).scores
     models = distinct_names(loaded)
-    members = blends.member_table(out.spark, {"all": models})
     with persisted(count_repeats(loaded)) as scores, out.publish() as version:
-        products = blends.product_blends(scores.where("n_rows = 1"), members)
-        blended = (version / "scores").write_table(blends.complete_rows(products).drop("blend"))
-        write_submission(blended, version / "submission", classes)
+        products = product_blends(scores.where("n_rows = 1"), {"all": models})
+        blended = (version / "scores").write_table(complete_rows(products).drop("blend"))
 
-        left_out = scores.join(blended, "id", "left_anti")
+        # Repeats are collapsed by now, so an id's list is no longer than the list of models.
         lacking = {"models": f"array_except({sql.strings(models)}, collect_list(model))"}
-        missing = sql.aggregate(left_out, ["id"], lacking)
-        version.write_reports(
-            class_totals=class_totals(blended, [], classes),
-            missing_ids=missing.selectExpr("explode(models) AS model", "id"),
-            repeated_ids=scores.where("n_rows > 1").select("model", "id", "n_rows"),
+        missing = sql.aggregate(scores.join(blended, "id", "left_anti"), ["id"], lacking)
+        reports = {
+            "class_totals": class_totals(blended, [], classes),
+            "missing_ids": missing.selectExpr("explode(models) AS model", "id"),
+            "repeated_ids": scores.where("n_rows > 1").select("model", "id", "n_rows"),
+        }
+        concurrently(
+            out.spark,
+            [
+                lambda: write_submission(blended, version / "submission", classes),
+                lambda: version.write_reports(**reports),
+            ],
         )
     return blended
 
 
-def _gap_reports(
-    blended: DataFrame, history: DataFrame, members: DataFrame
-) -> dict[str, DataFrame]:
+def _gap_reports(blended: DataFrame, history: DataFrame, blends: Blends) -> dict[str, DataFrame]:
     return {
-        "incomplete_ids": blends.incomplete_ids(blended),
-        "absent_members": blends.absent_members(history, members),
+        "incomplete_ids": incomplete_ids(blended),
+        "absent_members": absent_members(history, blends),
     }

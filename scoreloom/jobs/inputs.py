@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,13 @@ from scoreloom.functions.counts import is_usable
 from scoreloom.functions.labels import class_code
 from scoreloom.jobs.prepare import check_label_domain
 from scoreloom.ml.features import FeatureChain, Transform
-from scoreloom.operators.datasets import pack_items, select_roles, stack_splits
-from scoreloom.runtime import concurrently, persisted, spread
+from scoreloom.ml.predictor import Predictor
+from scoreloom.ml.recipes import Recipe
+from scoreloom.operators.datasets import pack_items, stack_splits
+from scoreloom.runtime import concurrently, fingerprint, persisted, spread
 from scoreloom.schema import feature_columns, template_classes
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.tables import read_counts_csv, read_table, read_template_csv
+from scoreloom.sources.tables import read_counts, read_template, table_path
 
 
 @dataclass(frozen=True)
@@ -34,74 +37,105 @@ class TrainingData:
     strict: bool = False
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str) -> TrainingData:
-        """From the tables ``train_counts``, ``test_counts`` and ``submission_template``."""
-        names = ("train_counts", "test_counts", "submission_template")
-        train, test, template = (read_table(spark, folder, name) for name in names)
-        return cls(train, template_classes(template), test, template)
-
-    @classmethod
-    def from_csv(cls, spark: SparkSession, train: str, test: str, template: str) -> TrainingData:
-        """From three CSV files, or folders of them."""
-        wanted = read_template_csv(spark, template)
+    def from_files(
+        cls, spark: SparkSession, train: str, test: str, template: str, strict: bool = False
+    ) -> TrainingData:
+        """From three CSV files, folders of CSV files, or Parquet tables."""
+        wanted = read_template(spark, template)
         return cls(
-            read_counts_csv(spark, train, labelled=True),
+            read_counts(spark, train, labelled=True),
             template_classes(wanted),
-            read_counts_csv(spark, test, labelled=False),
+            read_counts(spark, test, labelled=False),
             wanted,
+            strict,
         )
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str) -> TrainingData:
+        """From the tables ``train_counts``, ``test_counts`` and ``submission_template``."""
+        names = ("train_counts", "test_counts", "submission_template")
+        return cls.from_files(spark, *[table_path(folder, name) for name in names])
+
     @property
     def feature_names(self) -> list[str]:
         return feature_columns(self.train)
 
 
-@contextmanager
-def checked_items(data: TrainingData, out: Folder) -> Iterator[DataFrame]:
-    """Cache the items of both splits, publish the input checks, and yield the usable items.
+class CheckedItems(NamedTuple):
+    """The usable items of both splits, and a fingerprint that changes whenever the inputs do.
 
-    They have ``split``, ``id``, ``target``, ``features`` and ``code``. The code is the target's
-    position among the classes, and null for test items and unknown labels.
+    The rows have ``split``, ``id``, ``target``, ``features`` and ``code``. The code is the
+    target's position among the classes, and null for test items and unknown labels.
     """
+
+    rows: DataFrame
+    fingerprint: str
+
+    def settings(self, recipe: Recipe) -> str:
+        """What a restart compares, to tell whether a published model is still the right one."""
+        return f"{recipe.settings} on {self.fingerprint}"
+
+
+@dataclass(frozen=True)
+class PreparedItems:
+    """Fitted transforms, and the transformed items to learn from and to score."""
+
+    data: TrainingData
+    chain: FeatureChain
+    rows: DataFrame
+
+    @property
+    def examples(self) -> DataFrame:
+        return self.rows.where("split = 'train'")
+
+    def fit(self, recipe: Recipe) -> Predictor:
+        names, classes = self.data.feature_names, self.data.classes
+        return Predictor.fit(recipe, self.chain, self.examples, names, classes)
+
+
+@contextmanager
+def checked_items(data: TrainingData, out: Folder) -> Iterator[CheckedItems]:
+    """Cache the items of both splits, and publish the checks of them in ``out/checks``."""
     train = pack_items(data.train)
-    if data.test is None:
-        test = train.limit(0)
-    else:
-        test = pack_items(select_roles(data.test, "id", None, data.feature_names))
-    marked = spread(stack_splits(train, test)).selectExpr(
+    test = train.limit(0) if data.test is None else pack_items(data.test, data.feature_names)
+    marked = spread(stack_splits(train, test.select("id", "features"))).selectExpr(
         "*", f"{class_code('target', data.classes)} AS code", f"{is_usable('features')} AS usable"
     )
     with persisted(marked) as items:
-        labelled = items.where("split = 'train'")
-        _check_codes(labelled, data.classes)
-        domain, _ = concurrently(
+        inputs = [items] if data.template is None else [items, data.template.select("id")]
+        labelled, checks = items.where("split = 'train'"), out / "checks"
+        # This first action fills the cache, which the checks then read side by side.
+        digest = f"{list(data.classes)} {fingerprint(*inputs)}"
+        domain, *_ = concurrently(
             out.spark,
             [
-                lambda: check_label_domain(labelled, data.classes, out / "checks" / "labels"),
-                lambda: _report_set_aside(items, out / "checks" / "rows"),
+                lambda: check_label_domain(labelled, data.classes, checks / "labels"),
+                lambda: _check_codes(labelled, data.classes),
+                lambda: _report_set_aside(items, checks / "rows"),
             ],
         )
         if data.strict and not domain.passed:
             raise ValueError(f"the labels are not exactly the classes: {domain.verdicts}")
-        yield items.where("usable").drop("usable")
+        yield CheckedItems(items.where("usable").drop("usable"), digest)
 
 
 @contextmanager
 def with_features(
     items: DataFrame, kinds: Sequence[type[Transform]], data: TrainingData
-) -> Iterator[tuple[FeatureChain, DataFrame]]:
-    """Fit the transforms on the training items; yield them, and the cached items to learn and score.
+) -> Iterator[PreparedItems]:
+    """Fit the transforms on the training items, and cache the transformed items.
 
     Feature statistics need no label, so items with an unknown label take part in the fit.
     """
     chain = FeatureChain.fit(kinds, items.where("split = 'train'"), len(data.feature_names))
-    with persisted(chain.transform(items.where("split = 'test' OR code IS NOT NULL"))) as prepared:
-        yield chain, prepared
+    with persisted(chain.transform(items.where("split = 'test' OR code IS NOT NULL"))) as rows:
+        yield PreparedItems(data, chain, rows)
 
 
 def _check_codes(labelled: DataFrame, classes: Sequence[str]) -> None:
     """Outputs are named by position, so a code out of the classes' order would mislabel them."""
-    for code, target in labelled.where("code IS NOT NULL").select("code", "target").distinct().collect():
+    pairs = labelled.where("code IS NOT NULL").select("code", "target").distinct()
+    for code, target in pairs.collect():
         if classes[code] != target or classes.count(target) > 1:
             raise ValueError(f"code {code} does not single out the class {target!r} in {classes}")
 

@@ -62,7 +62,7 @@ def score_with_networks(
                 lambda: version.write_reports(set_aside=set_aside(pack_items(test))),
             ],
         )
-        write_submissions(stored, "network", version / "submissions", classes)
+        write_submissions(stored, "network", list(networks), version / "submissions", classes)
     return stored
 
 

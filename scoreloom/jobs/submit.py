@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.operators.losses import Normalizer
-from scoreloom.operators.profiles import class_totals, summarize_scores
-from scoreloom.operators.scores import is_sound, latest_rows, normalize, sound_rows
+from scoreloom.operators.profiles import summarize_scores
+from scoreloom.operators.scores import distinct_names, is_sound, latest_rows, normalize, sound_rows
 from scoreloom.operators.templates import match_template
-from scoreloom.runtime import persisted
+from scoreloom.runtime import concurrently, persisted
 from scoreloom.schema import score_classes, template_classes
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.submissions import write_submissions
 
 
 def timestamp_name() -> str:
+    """The current time, as a name that sorts in time order."""
     return datetime.now(UTC).strftime("%Y-%m-%d-%H-%M-%S")
 
 
@@ -38,16 +39,20 @@ def submit(
         persisted(latest_rows(history)) as latest,
         (out / (name or timestamp_name())).publish() as version,
     ):
-        raw = sound_rows(latest)
-        probabilities = normalizer(raw)
-        write_submissions(probabilities, "model", version / "submissions", classes)
-        reports = version.write_reports(
-            class_totals=class_totals(probabilities, ["model"], classes),
-            summary_raw=summarize_scores(raw, ["model"], classes),
-            summary_normalized=summarize_scores(probabilities, ["model"], classes),
-            dropped_rows=latest.where(f"NOT {is_sound(latest)}"),
+        models, raw = distinct_names(latest), sound_rows(latest)
+        probabilities, folder = normalizer(raw), version / "submissions"
+        _, reports = concurrently(
+            out.spark,
+            [
+                lambda: write_submissions(probabilities, "model", models, folder, classes),
+                lambda: version.write_reports(
+                    summary_raw=summarize_scores(raw, ["model"], classes),
+                    summary_normalized=summarize_scores(probabilities, ["model"], classes),
+                    dropped_rows=latest.where(f"NOT {is_sound(latest)}"),
+                ),
+            ],
         )
-    return reports["class_totals"]
+    return reports["summary_normalized"].select("model", "label", "n_rows", "total")
 
 
 def submit_on_template(history: DataFrame, template: DataFrame, out: Folder) -> DataFrame:
@@ -55,14 +60,20 @@ def submit_on_template(history: DataFrame, template: DataFrame, out: Folder) ->
 
     Reports every missing and extra id, and their numbers per model. Returns the rows written.
     """
+    models, classes = distinct_names(history), template_classes(template)
     with out.publish() as version:
-        matched = (version / "scores").write_table(match_template(history, template))
-        aligned = matched.where("expected").drop("expected")
-        write_submissions(aligned, "model", version / "submissions", template_classes(template))
+        matched = (version / "scores").write_table(match_template(history, template, models))
+        aligned, folder = matched.where("expected").drop("expected"), version / "submissions"
         counts = {"n_missing": "count_if(NOT scored)", "n_extra": "count_if(NOT expected)"}
-        version.write_reports(
-            coverage=sql.aggregate(matched, ["model"], counts),
-            missing_ids=matched.where("NOT scored").select("model", "id"),
-            extra_ids=matched.where("NOT expected").select("model", "id"),
+        concurrently(
+            out.spark,
+            [
+                lambda: write_submissions(aligned, "model", models, folder, classes),
+                lambda: version.write_reports(
+                    coverage=sql.aggregate(matched, ["model"], counts),
+                    missing_ids=matched.where("NOT scored").select("model", "id"),
+                    extra_ids=matched.where("NOT expected").select("model", "id"),
+                ),
+            ],
         )
     return aligned

@@ -1,26 +1,22 @@
 """Training models by recipe, and scoring new items with the models that training published."""
 
-from __future__ import annotations
-
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
-from scoreloom.jobs.inputs import TrainingData, checked_items, with_features
-from scoreloom.ml.features import FeatureChain
-from scoreloom.ml.forest import ForestModel
-from scoreloom.ml.kernel_svm import KernelSvmModel
+from scoreloom.jobs.inputs import PreparedItems, TrainingData, checked_items, with_features
 from scoreloom.ml.network_learner import NetworkLearner, NetworkModel
+from scoreloom.ml.predictor import Predictor
 from scoreloom.ml.recipes import Recipe
 from scoreloom.operators import blends, labels, losses
-from scoreloom.operators.datasets import pack_items, select_roles, usable, with_known_class
+from scoreloom.operators.datasets import pack_items, set_aside, usable, with_known_class
 from scoreloom.operators.profiles import class_totals
-from scoreloom.operators.scores import normalize
 from scoreloom.operators.splits import SEED, random_holdout
+from scoreloom.operators.templates import on_template
 from scoreloom.runtime import concurrently, persisted, spread, union_all
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.submissions import write_csv, write_submission
@@ -28,52 +24,8 @@ from scoreloom.sources.submissions import write_csv, write_submission
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 30
-_MODELS = {kind.__name__: kind for kind in (ForestModel, KernelSvmModel, NetworkModel)}
-
-
-@dataclass(frozen=True)
-class Predictor:
-    """A model with all that it takes to score raw counts exactly as in training."""
-
-    feature_names: Sequence[str]
-    classes: Sequence[str]
-    chain: FeatureChain
-    model: ForestModel | KernelSvmModel | NetworkModel
-    normalize: bool
-
-    @classmethod
-    def fit(
-        cls, recipe: Recipe, chain: FeatureChain, prepared: DataFrame, data: TrainingData
-    ) -> Predictor:
-        n_features = chain.n_outputs(len(data.feature_names))
-        model = recipe.learner.fit(prepared.where("split = 'train'"), n_features, len(data.classes))
-        return cls(data.feature_names, data.classes, chain, model, recipe.normalize)
-
-    def score(self, counts: DataFrame) -> DataFrame:
-        """The scores of the usable items of a count table, or of a stream of counts."""
-        items = usable(pack_items(select_roles(counts, "id", None, self.feature_names)))
-        return self.score_prepared(self.chain.transform(items))
-
-    def score_prepared(self, prepared: DataFrame) -> DataFrame:
-        scores = self.model.transform(prepared)
-        return normalize(scores) if self.normalize else scores
-
-    def save(self, folder: Folder) -> None:
-        self.chain.save(folder)
-        self.model.save(folder)
-        about = {
-            "kind": type(self.model).__name__,
-            "feature_names": self.feature_names,
-            "classes": self.classes,
-            "normalize": self.normalize,
-        }
-        folder.write_json("model.json", about)
-
-    @classmethod
-    def load(cls, folder: Folder) -> Predictor:
-        about = folder.read_json("model.json")
-        model = _MODELS[about.pop("kind")].load(folder)
-        return cls(chain=FeatureChain.load(folder), model=model, **about)
+# Small fits mostly wait for Spark to start their next pass, so several share the cluster well.
+CONCURRENT_FITS = 5
 
 
 def train_models(
@@ -81,56 +33,72 @@ def train_models(
 ) -> dict[str, DataFrame]:
     """Train each recipe and publish its model, scores, submission and reports in ``out/<name>``.
 
-    Recipes with the same features share them and train side by side. With ``resume``, a recipe
-    that is already published with the same settings is skipped. Returns each recipe's scores for
-    the items of both splits.
+    Recipes train side by side, and those with the same features share them. With ``resume``, a
+    recipe that is already published with the same settings and inputs is skipped. Returns each
+    recipe's scores for the items of both splits.
     """
-    pending = {
-        name: recipe
-        for name, recipe in recipes.items()
-        if not (resume and (out / name).is_finished(recipe.settings))
-    }
-    log.info("training %d of %d recipes: %s", len(pending), len(recipes), ", ".join(pending))
-    if pending:
-        with checked_items(data, out) as items:
-            for kinds, group in _by_features(pending).items():
-                with with_features(items, kinds, data) as (chain, prepared):
-                    runs = [
-                        partial(_train_and_publish, recipe, chain, prepared, data, out / name)
-                        for name, recipe in group.items()
-                    ]
-                    concurrently(out.spark, runs)
+    with checked_items(data, out) as items, ExitStack() as caches:
+        pending = {
+            name: recipe
+            for name, recipe in recipes.items()
+            if not (resume and (out / name).is_finished(items.settings(recipe)))
+        }
+        log.info("training %d of %d recipes: %s", len(pending), len(recipes), ", ".join(pending))
+        prepared = _prepare(pending, items.rows, data, caches)
+        runs = [
+            partial(_train_and_publish, recipe, prepared[name], out / name, items.settings(recipe))
+            for name, recipe in pending.items()
+        ]
+        concurrently(out.spark, runs, CONCURRENT_FITS)
     return {name: ((out / name).current() / "scores").read_table() for name in recipes}
 
 
+def score_items(trained: Folder, counts: DataFrame, out: Folder) -> DataFrame:
+    """Score a count table with the model last published in ``trained``, and write a submission.
+
+    Reports the items that could not be scored.
+    """
+    predictor = Predictor.load(trained.current() / "model")
+    with out.publish() as version:
+        scores = (version / "scores").write_table(predictor.score(counts))
+        write_submission(scores, version / "submission", predictor.classes)
+        version.write_reports(set_aside=set_aside(pack_items(counts, predictor.feature_names)))
+    return scores
+
+
 def score_training_rows(data: TrainingData, recipe: Recipe, out: Folder) -> DataFrame:
     """Train a network and publish the labelled rows as CSV, each with the class it predicts.
 
     Returns the rows with their raw outputs, and without the counts.
     """
-    with checked_items(data, out) as items:
-        counted = items.where("split = 'train'").selectExpr("*", "features AS counts")
-        with with_features(counted, recipe.features, data) as (chain, prepared):
-            predictor = Predictor.fit(recipe, chain, prepared, data)
-            scores = _mark_held_out(predictor.score_prepared(prepared), recipe)
+    with checked_items(data, out) as items, out.publish(items.settings(recipe)) as version:
+        counted = items.rows.where("split = 'train'").selectExpr("*", "features AS counts")
+        with with_features(counted, recipe.features, data) as prepared:
+            predictor = prepared.fit(recipe)
+            scores = _mark_held_out(predictor.score_prepared(prepared.rows), recipe)
             decode = labels.decode_ordinal if "score" in scores.columns else labels.decode_top_class
-            with out.publish(recipe.settings) as version:
-                rows = (version / "scores").write_table(decode(scores, data.classes))
-                counts = [
-                    f"counts[{place}] AS {sql.identifier(name)}"
-                    for place, name in enumerate(data.feature_names)
-                ]
-                columns = ["id", *counts, "target", "target_i", "predicted_i", "predicted"]
-                write_csv(rows.selectExpr(*columns), version / "scored_rows")
-                predictor.save(version / "model")
+            rows = (version / "scores").write_table(decode(scores, data.classes))
+        counts = [
+            f"counts[{place}] AS {sql.identifier(name)}"
+            for place, name in enumerate(data.feature_names)
+        ]
+        wide = rows.selectExpr("id", *counts, "target", "target_i", "predicted_i", "predicted")
+        concurrently(
+            out.spark,
+            [
+                lambda: write_csv(wide, version / "scored_rows"),
+                lambda: predictor.save(version / "model"),
+            ],
+        )
     return rows.drop("split", "code", "counts")
 
 
 def trace_training(data: TrainingData, recipe: Recipe, out: Folder) -> DataFrame:
     """Train a network, publish the model of its best epoch, and return the learning curve."""
-    with checked_items(data, out) as items, with_features(items, recipe.features, data) as fitted:
-        predictor = Predictor.fit(recipe, *fitted, data)
-    with out.publish(recipe.settings) as version:
+    with checked_items(data, out) as items:
+        with with_features(items.rows, recipe.features, data) as prepared:
+            predictor = prepared.fit(recipe)
+    with out.publish(items.settings(recipe)) as version:
         predictor.save(version / "model")
         curve = predictor.model.learning_curve(out.spark)
         version.write_reports(learning_curve=curve)
@@ -151,40 +119,34 @@ def compare_on_holdout(
     used = with_known_class(usable(pack_items(data.train)), data.classes)
     marked = random_holdout(spread(used), share, seed)
     split = marked.selectExpr("if(held_out, 'test', 'train') AS split", *used.columns)
-    with persisted(split) as items, out.publish() as version:
-
-        def score_holdout(name: str, chain: FeatureChain, prepared: DataFrame) -> DataFrame:
-            predictor = Predictor.fit(recipes[name], chain, prepared, data)
-            scores = predictor.score_prepared(prepared.where("split = 'test'")).drop("split")
-            stored = (version / "scores" / name).write_table(scores)
-            return stored.selectExpr(f"{sql.string(name)} AS model", "*")
-
-        scored = []
-        for kinds, group in _by_features(recipes).items():
-            with with_features(items, kinds, data) as fitted:
-                runs = [partial(score_holdout, name, *fitted) for name in group]
-                scored += concurrently(out.spark, runs)
+    with out.publish() as version:
+        with persisted(split) as items, ExitStack() as caches:
+            prepared = _prepare(recipes, items, data, caches)
 
-        members = blends.member_table(out.spark, {"blend": list(recipes)})
-        blended = blends.complete_rows(blends.product_blends(union_all(scored), members))
-        blended = blended.join(scored[0].select("id", "target", "code"), "id")
-        scored.append((version / "blend").write_table(blended.withColumnRenamed("blend", "model")))
-        version.write_reports(losses=losses.loss_report(union_all(scored)))
-    return union_all(scored).drop("code")
+            def score_holdout(name: str) -> DataFrame:
+                holdout = prepared[name].rows.where("split = 'test'").drop("split")
+                scores = prepared[name].fit(recipes[name]).score_prepared(holdout)
+                stored = (version / "scores" / name).write_table(scores)
+                return stored.selectExpr(f"{sql.string(name)} AS model", "*")
 
+            runs = [partial(score_holdout, name) for name in recipes]
+            scored = concurrently(out.spark, runs, CONCURRENT_FITS)
 
-def on_template(scores: DataFrame, template: DataFrame) -> DataFrame:
-    """Scores of both splits, the test split having exactly the template's ids; null if unscored."""
-    wanted = template.selectExpr("'test' AS split", "id")
-    test = wanted.join(scores.where("split = 'test'").drop("split"), "id", "left")
-    return scores.where("split = 'train'").unionByName(test)
+        truth = {name: f"any_value({name})" for name in ("target", "code")}
+        blended = blends.product_blends(union_all(scored), {"blend": list(recipes)}, also=truth)
+        blended = blends.complete_rows(blended).withColumnRenamed("blend", "model")
+        scores = union_all([*scored, (version / "blend").write_table(blended)])
+        version.write_reports(losses=losses.loss_report(scores))
+    return scores.drop("code")
 
 
-def _by_features(recipes: Mapping[str, Recipe]) -> dict[tuple, dict[str, Recipe]]:
-    groups = {}
-    for name, recipe in recipes.items():
-        groups.setdefault(recipe.features, {})[name] = recipe
-    return groups
+def _prepare(
+    recipes: Mapping[str, Recipe], items: DataFrame, data: TrainingData, caches: ExitStack
+) -> dict[str, PreparedItems]:
+    """Each recipe's items; every distinct chain of transforms is fitted and cached once."""
+    chains = dict.fromkeys(recipe.features for recipe in recipes.values())
+    prepared = {kinds: caches.enter_context(with_features(items, kinds, data)) for kinds in chains}
+    return {name: prepared[recipe.features] for name, recipe in recipes.items()}
 
 
 def _mark_held_out(scores: DataFrame, recipe: Recipe) -> DataFrame:
@@ -192,25 +154,22 @@ def _mark_held_out(scores: DataFrame, recipe: Recipe) -> DataFrame:
     return scores.selectExpr("*", f"split = 'train' AND {held_out} AS held_out")
 
 
-def _train_and_publish(
-    recipe: Recipe, chain: FeatureChain, prepared: DataFrame, data: TrainingData, out: Folder
-) -> None:
-    predictor = Predictor.fit(recipe, chain, prepared, data)
-    with out.publish(recipe.settings) as version:
-        scores = _mark_held_out(predictor.score_prepared(prepared), recipe)
+def _train_and_publish(recipe: Recipe, prepared: PreparedItems, out: Folder, settings: str) -> None:
+    predictor, data = prepared.fit(recipe), prepared.data
+    outputs = _mark_held_out(predictor.score_prepared(prepared.rows), recipe)
+    with out.publish(settings) as version:
         scores, _ = concurrently(
             out.spark,
             [
-                lambda: (version / "scores").write_table(scores),
+                lambda: (version / "scores").write_table(outputs),
                 lambda: predictor.save(version / "model"),
             ],
         )
         submitted = on_template(scores, data.template) if recipe.template_ids else scores
         submitted = submitted.where("split = 'test'")
-        reports = _reports(scores, data)
+        reports = _reports(scores, submitted, data)
         if isinstance(predictor.model, NetworkModel):
             reports["learning_curve"] = predictor.model.learning_curve(out.spark)
-        reports["class_totals"] = class_totals(submitted, [], data.classes)
         concurrently(
             out.spark,
             [
@@ -220,14 +179,13 @@ def _train_and_publish(
         )
 
 
-def _reports(scores: DataFrame, data: TrainingData) -> dict[str, DataFrame]:
-    judged = scores.where("split = 'train'")
+def _reports(scores: DataFrame, submitted: DataFrame, data: TrainingData) -> dict[str, DataFrame]:
+    judged, scored = scores.where("split = 'train'"), scores.where("split = 'test'")
     rounded = {name: f"round({name}, 3)" for name in losses.LOSSES}
     return {
         "training_logloss": losses.logloss(judged, by=[]),
         "training_losses": sql.with_exprs(losses.loss_report(judged, by=[]), rounded),
         "training_preview": judged.orderBy("id").limit(PREVIEW_ROWS),
-        "unscored_ids": data.template.select("id").join(
-            scores.where("split = 'test'"), "id", "left_anti"
-        ),
+        "class_totals": class_totals(submitted, [], data.classes),
+        "unscored_ids": data.template.select("id").join(scored, "id", "left_anti"),
     }

@@ -1,7 +1,7 @@
 """Feature transforms that are fitted on training items and then applied to any items.
 
-Each replaces the ``features`` array. Once fitted it is a plain projection, with its statistics
-as literals, so it also applies to a stream.
+Each replaces the ``features`` array. Once fitted it is a plain projection that carries its
+statistics along, so it also applies to a stream.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from dataclasses import asdict, dataclass
 from typing import Protocol, Self
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import PCA, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from scoreloom.functions import counts, sql
 from scoreloom.matrices import map_features
@@ -26,6 +28,8 @@ _ROUNDING = 4 * np.finfo(float).eps
 
 
 class Transform(Protocol):
+    """A step of a ``FeatureChain``: a dataclass whose fields are its fitted statistics."""
+
     @classmethod
     def fit(cls, items: DataFrame, n_features: int) -> Self:
         """Learn the statistics, if any, from items with that many features each."""
@@ -62,7 +66,7 @@ class TfIdf(Transform):
 
     @classmethod
     def fit(cls, items: DataFrame, n_features: int) -> TfIdf:
-        n_rows, *n_nonzero = read_frequencies(count_frequencies(items), n_features)
+        n_rows, n_nonzero = _summarize(items, "count", "numNonZeros") or (0, [0] * n_features)
         return cls.from_frequencies(n_rows, n_nonzero)
 
     @classmethod
@@ -70,18 +74,20 @@ class TfIdf(Transform):
         return cls([math.log((1 + n_rows) / (1 + n)) + 1 for n in n_nonzero])
 
     def transform(self, items: DataFrame) -> DataFrame:
-        weighted = sql.with_exprs(items, {"features": counts.weighted("features", self.idf)})
-        return sql.with_exprs(weighted, {"features": counts.unit_length("features")})
+        vectors = items.withColumn("features", array_to_vector("features"))
+        weigh = ElementwiseProduct(scalingVec=self.idf, inputCol="features", outputCol="weighted")
+        unit = Normalizer(inputCol="weighted", outputCol="unit").transform(weigh.transform(vectors))
+        return unit.withColumn("features", vector_to_array("unit")).drop("weighted", "unit")
 
     def cells(self, items: DataFrame) -> DataFrame:
-        """The sparse form: ``id``, ``feature`` (from 1), ``idf`` and ``weight`` per non-zero count."""
-        idf = f"{sql.doubles(self.idf)}[pos]"
-        length = counts.length(counts.weighted("features", self.idf))
+        """A row per non-zero count: ``id``, ``feature`` (from 1), ``idf`` and ``weight``."""
+        length = counts.weighted_length("features", self.idf)
         return (
             items.selectExpr("id", "features", f"{length} AS length")
             .selectExpr("id", "length", "posexplode(features)")
             .where("col != 0")
-            .selectExpr("id", "pos + 1 AS feature", f"{idf} AS idf", f"col * {idf} / length AS weight")
+            .selectExpr("*", f"{sql.doubles(self.idf)}[pos] AS idf")
+            .selectExpr("id", "pos + 1 AS feature", "idf", "col * idf / length AS weight")
         )
 
 
@@ -94,13 +100,12 @@ class ZScore(Transform):
 
     @classmethod
     def fit(cls, items: DataFrame, n_features: int) -> ZScore:
-        varies = f"max(col) - min(col) > {sql.double(_ROUNDING)} * abs(max(col))"
-        measures = {"mean": "avg(col)", "deviation": f"if({varies}, stddev_samp(col), 0D)"}
-        cells = items.selectExpr("posexplode(features)")
-        means, deviations = [0.0] * n_features, [0.0] * n_features
-        for position, mean, deviation in sql.aggregate(cells, ["pos"], measures).collect():
-            means[position], deviations[position] = mean, deviation
-        return cls(means, deviations)
+        summary = _summarize(items, "mean", "std", "min", "max")
+        if summary is None:
+            return cls([0.0] * n_features, [0.0] * n_features)
+        means, deviations, lowest, highest = (vector.toArray() for vector in summary)
+        varies = highest - lowest > _ROUNDING * np.abs(highest)
+        return cls(means.tolist(), np.where(varies, deviations, 0.0).tolist())
 
     def transform(self, items: DataFrame) -> DataFrame:
         scales = [1 / deviation if deviation else 0.0 for deviation in self.deviations]
@@ -187,7 +192,8 @@ def refit_gaps(fitted: TfIdf, items: DataFrame) -> DataFrame:
     refitted = TfIdf.fit(items, len(fitted.idf))
     kept = fitted.transform(items.selectExpr("features", "features AS counts"))
     both = refitted.transform(kept.selectExpr("features AS kept", "counts AS features"))
-    cells = both.selectExpr("kept", "posexplode(features)").selectExpr(
+    # From a plain ``posexplode`` Spark would infer a filter that computes the weights twice more.
+    cells = both.selectExpr("kept", "posexplode_outer(features)").selectExpr(
         "pos + 1 AS feature", "abs(col - kept[pos]) AS gap"
     )
     gaps = sql.aggregate(cells, ["feature"], {"mean_gap": "avg(gap)", "max_gap": "max(gap)"})
@@ -196,13 +202,8 @@ def refit_gaps(fitted: TfIdf, items: DataFrame) -> DataFrame:
     return local_table(items.sparkSession, weights, schema).join(gaps, "feature", "left")
 
 
-def count_frequencies(items: DataFrame) -> DataFrame:
-    """Per ``feature`` (from 1), the ``count`` of items that have it; feature 0 counts all items."""
-    cells = items.selectExpr("posexplode(array_prepend(features, 1)) AS (feature, value)")
-    return cells.where("value != 0").groupBy("feature").count()
-
-
-def read_frequencies(frequencies: DataFrame, n_features: int) -> list[int]:
-    """The counts of ``count_frequencies`` as a list, with zeros for features never seen."""
-    found = dict(frequencies.collect())
-    return [found.get(feature, 0) for feature in range(n_features + 1)]
+def _summarize(items: DataFrame, *metrics: str) -> Row | None:
+    """Statistics per feature, or None without items: an ungrouped ``Summarizer`` would fail."""
+    summary = Summarizer.metrics(*metrics).summary(array_to_vector("features"))
+    groups = items.groupBy(F.lit(True)).agg(summary.alias("summary")).collect()
+    return groups[0].summary if groups else None

@@ -1,7 +1,8 @@
-"""Random forests, grown by MLlib."""
+"""Random forests, grown by MLlib on all rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
+from scoreloom.functions.counts import snapped
 from scoreloom.ml.network_learner import NetworkModel
 from scoreloom.ml.shards import shard_count
 from scoreloom.schema import numbered
@@ -18,13 +20,19 @@ from scoreloom.sources.folders import Folder
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """``max_depth`` bounds the passes over the data, and ``min_leaf_share`` the model's size."""
+    """``max_depth`` bounds the passes over the data, and ``min_leaf_share`` the model's size.
+
+    MLlib tries splits at the quantiles of each feature, and its shuffles grow with their number.
+    In a feature that is mostly zero, most quantiles are wasted next to zero. With a ``grid`` of
+    ascending values, trees split half-way between those values instead.
+    """
 
     n_trees: int = 300
     max_depth: int = 12
     min_leaf_rows: int = 8
     min_leaf_share: float = 0.001
     max_bins: int = 16
+    grid: Sequence[float] | None = None
     seed: int = 1
 
     def fit(self, items: DataFrame, n_features: int, n_classes: int) -> ForestModel | NetworkModel:
@@ -33,18 +41,19 @@ class ForestLearner:
             return NetworkModel.uniform(n_features, n_classes)
         # Bootstrap draws follow the rows' partition and order, so both are fixed by the ids.
         ordered = items.repartition(shard_count(items, n_rows), "id").sortWithinPartitions("id")
+        features = snapped("features", self.grid) if self.grid else "features"
         # Declaring the classes gives a class without training rows its place in the output.
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
         examples = ordered.select(
-            array_to_vector("features").alias("features"),
+            array_to_vector(F.expr(features)).alias("features"),
             F.expr("double(code)").alias("label", metadata=classes),
         )
-        classifier = RandomForestClassifier(
+        classifier = _Classifier(
             numTrees=self.n_trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             minWeightFractionPerNode=self.min_leaf_share,
-            maxBins=self.max_bins,
+            maxBins=len(self.grid) if self.grid else self.max_bins,
             cacheNodeIds=True,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
@@ -54,6 +63,8 @@ class ForestLearner:
 
 @dataclass(frozen=True)
 class ForestModel:
+    """A fitted forest; an item's probabilities are the mean of those of the leaves it reaches."""
+
     forest: RandomForestClassificationModel
 
     def transform(self, items: DataFrame) -> DataFrame:
@@ -68,3 +79,19 @@ class ForestModel:
     @classmethod
     def load(cls, folder: Folder) -> ForestModel:
         return cls(RandomForestClassificationModel.load((folder / "forest").path))
+
+
+class _Forest(RandomForestClassificationModel):
+    """PySpark 4.1 wraps every tree while it lists a model's parameters, which takes seconds.
+
+    It skips plain properties, so here the trees are wrapped only when someone asks for them.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)

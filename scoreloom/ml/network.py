@@ -40,10 +40,11 @@ class Layer:
             raise ValueError("a steep_sigmoid layer needs a slope")
 
     def activate(self, z: np.ndarray) -> np.ndarray:
+        """The layer's outputs for the weighted sums ``z``, which may be overwritten."""
         if self.activation == "linear":
             return z
         if self.activation == "relu":
-            return np.maximum(z, 0)
+            return np.maximum(z, 0, out=z)
         if self.activation == "softmax":
             powers = np.exp(z - z.max(axis=1, keepdims=True))
             return powers / powers.sum(axis=1, keepdims=True)

@@ -45,9 +45,6 @@ class NetworkLearner:
         """The condition on ``id`` that picks the rows used only to decide when to stop."""
         return f"{uniform_draw(self.training.seed)} < {sql.double(self.training.holdout)}"
 
-    def with_training(self, **changes) -> NetworkLearner:
-        return replace(self, training=replace(self.training, **changes))
-
     def fit(self, items: DataFrame, n_features: int, n_classes: int) -> NetworkModel:
         with self.shard(items) as shards:
             return self.fit_shards(shards, n_features, n_classes)
@@ -66,6 +63,8 @@ class NetworkLearner:
 
 @dataclass(frozen=True)
 class NetworkModel:
+    """A fitted network and, if it was trained with a holdout, the errors of its epochs."""
+
     network: Network
     history: Sequence[Epoch] = ()
 

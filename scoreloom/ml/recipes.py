@@ -1,8 +1,10 @@
 """The named models: for each, how its features are prepared and what is fitted to them."""
 
+from __future__ import annotations
+
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from scoreloom.ml.features import (
     Anscombe,
@@ -24,6 +26,8 @@ TFIDF = (TfIdf,)
 PROJECTED = (TfIdf, PrincipalComponents)
 STABILIZED = (TfIdf, Anscombe, ZScore)
 STEEP_SLOPE = 2.0
+# TF-IDF weights lie in [0, 1], mostly at or near 0; the first step tells absent from present.
+TFIDF_GRID = (0.0, 0.002, 0.08, 0.14, 0.26, 0.44)
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,11 @@ class Recipe:
         """A description that is the same in every process, by which a restart knows its work."""
         return re.sub(r" at 0x[0-9a-f]+", "", repr(self))
 
+    def with_training(self, **changes) -> Recipe:
+        """A network recipe with other ``Training`` settings, such as a seed or an error signal."""
+        training = replace(self.learner.training, **changes)
+        return replace(self, learner=replace(self.learner, training=training))
+
 
 def _network(layers: Sequence[Layer], max_epochs: int, rate: float, **training) -> NetworkLearner:
     return NetworkLearner(tuple(layers), Training(max_epochs, optimizer=Adam(rate), **training))
@@ -62,7 +71,7 @@ def _steep(hidden: Sequence[int], max_epochs: int, holdout: float) -> Recipe:
 
 
 RECIPES = {
-    "forest": Recipe(TFIDF, ForestLearner(n_trees=300), template_ids=True),
+    "forest": Recipe(TFIDF, ForestLearner(n_trees=300, grid=TFIDF_GRID), template_ids=True),
     "pca_forest": Recipe(
         PROJECTED, ForestLearner(n_trees=200, max_depth=8, max_bins=32), template_ids=True
     ),
@@ -137,5 +146,6 @@ def dropout_network(hidden: Sequence[int] = (1024, 512, 256), epochs: int = 50)
         l2=1e-5,
         max_squared_norm=10,
         batch_rows=128,
+        steps_per_epoch=25,
     )
     return Recipe((SqrtShift,), NetworkLearner(tuple(layers), training))

@@ -30,9 +30,10 @@ class Training:
     """How a network is trained.
 
     With a ``holdout`` share, training stops after ``patience`` epochs without a new lowest error
-    on those rows and keeps the best epoch. ``batch_rows`` is the smallest mini-batch; large shards
-    use larger ones. ``rows_per_pass`` is about how many rows a shard learns from between two
-    averagings. ``max_squared_norm`` caps the sum of each unit's squared incoming weights.
+    on those rows and keeps the best epoch. A mini-batch has ``batch_rows`` rows, or up to 16 times
+    as many where a shard would otherwise take over ``steps_per_epoch`` steps. ``rows_per_pass`` is
+    about how many rows a shard learns from between two averagings. ``max_squared_norm`` caps the
+    sum of each unit's squared incoming weights.
     """
 
     max_epochs: int
@@ -45,6 +46,7 @@ class Training:
     l2: float = 0.0
     max_squared_norm: float | None = None
     batch_rows: int = 32
+    steps_per_epoch: int = 100
     rows_per_pass: int = 10_000
     seed: int = 1
 
@@ -142,7 +144,8 @@ def _train_shard(
             by_group += np.bincount(shard.groups[tile], (misses * misses).mean(axis=1), minlength=2)
 
     fit_rows = np.flatnonzero(shard.groups == 0)
-    batch_rows = int(np.clip(len(fit_rows) // 100, training.batch_rows, 16 * training.batch_rows))
+    even_share = len(fit_rows) // training.steps_per_epoch
+    batch_rows = int(np.clip(even_share, training.batch_rows, 16 * training.batch_rows))
     state = state.copy()
     network = shape.with_parameters(state[0])
     snapshots = []

@@ -39,31 +39,38 @@ def select_roles(
     )
 
 
-def pack_items(counts: DataFrame) -> DataFrame:
-    """Gather the feature columns of a count table into one array."""
-    features = feature_columns(counts)
-    others = [name for name in counts.columns if name not in features]
+def pack_items(counts: DataFrame, features: Sequence[str] | None = None) -> DataFrame:
+    """Gather the feature columns of a count table (by default, all of them) into one array."""
+    features = features or feature_columns(counts)
+    others = [sql.identifier(name) for name in counts.columns if name not in features]
     return counts.selectExpr(*others, f"{sql.array(map(sql.identifier, features))} AS features")
 
 
 def usable(items: DataFrame) -> DataFrame:
-    return items.where(is_usable("features"))
+    """The usable items.
+
+    Each array is emitted once or not at all. Unlike a filter, this step stays in its place: the
+    optimiser neither copies the array's construction into it, nor moves a later condition ahead of
+    it, where a model would meet a missing count.
+    """
+    kept = f"explode(if({is_usable('features')}, array(features), NULL))"
+    return sql.with_exprs(items, {"features": kept})
 
 
 def with_known_class(labelled: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The rows whose target is exactly one of the classes, with its position as ``code``."""
-    known = labelled.where(f"target IN ({', '.join(map(sql.string, classes))})")
+    known = labelled.where(sql.is_in("target", classes))
     return known.selectExpr("*", f"{class_code('target', classes)} AS code")
 
 
 def set_aside(items: DataFrame, classes: Sequence[str] | None = None) -> DataFrame:
     """The ids that cannot be used, and the ``reason``; targets are checked if classes are given."""
     unknown = "false" if classes is None else f"{class_code('target', classes)} IS NULL"
-    reason = f"""CASE
-        WHEN NOT {is_usable("features")} THEN 'unusable_counts'
-        WHEN {unknown} THEN 'unknown_label'
+    reasons = f"""CASE
+        WHEN NOT {is_usable("features")} THEN array('unusable_counts')
+        WHEN {unknown} THEN array('unknown_label')
     END"""
-    return items.selectExpr("id", f"{reason} AS reason").where("reason IS NOT NULL")
+    return items.selectExpr("id", f"explode({reasons}) AS reason")
 
 
 def stack_splits(train: DataFrame, test: DataFrame) -> DataFrame:

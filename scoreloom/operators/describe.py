@@ -1,13 +1,11 @@
-"""Summary statistics with exact quartiles, for groups of any size.
+"""Summary statistics with exact quartiles, for series of any length.
 
-Spark's exact ``percentile`` holds all distinct values of a group in one task. Here one pass
-builds a logarithmic histogram per group, whose size is bounded by the range of doubles. It gives
-the moments, and for each wanted rank a *bracket*: the bin that holds it. Further passes look only
-inside brackets with more than one distinct value. Small counts need none; scores usually one.
+Spark's exact ``percentile`` holds all distinct values of a series in one task. Here one pass
+builds a logarithmic histogram per series, whose size is bounded by the range of doubles. It gives
+the moments, and for each wanted rank a *bracket*: the bin that holds it. A second pass picks out
+the values inside the brackets, and any further narrowing works on those alone.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
@@ -15,41 +13,56 @@ from scoreloom.operators.joins import lookup_join
 from scoreloom.runtime import checkpointed
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-# A bracket is split into at most this many bins, which bounds the rows of every window.
-BINS_PER_BRACKET = 65_536
 
-# Bins about 6% wide. The offset keeps the numbers of tiny and of negative values apart.
-_COARSE_BIN = "if(value = 0, 0L, bigint(signum(value)) * (floor(16 * ln(abs(value))) + 16384))"
-_BIN = {"size": "count(*)", "low": "min(value)", "high": "max(value)"}
+# Bins about 6% wide, signed like their values and numbered strictly between -2^15 and 2^15.
+_LOG_BIN = "if(value = 0, 0L, bigint(signum(value)) * (floor(16 * ln(abs(value))) + 16384))"
+# One integer for series and bin together makes the cheapest key to aggregate and join on.
+_BIN = f"series * 65536L + 32768 + {_LOG_BIN} AS bin"
+_SERIES = "int(bin DIV 65536) AS series"
+_CONTENTS = {"size": "sum(size)", "low": "min(value)", "high": "max(value)"}
+_BRACKET = ["bin", "start", "stop"]
+_WANTED = ["quartile", "side", "fraction"]
 
 
-def describe(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, ``mean``, sample ``std``, ``minimum``, quartiles and ``maximum``.
+def describe(cells: DataFrame, max_bins: int = 65_536) -> DataFrame:
+    """Per series: ``n``, ``mean``, sample ``std``, ``minimum``, quartiles and ``maximum``.
 
-    ``cells`` has non-null group columns and a finite double ``value``, and is read more than
-    once. Quartiles interpolate linearly between the two nearest sorted values.
+    ``cells`` has a ``series`` number (from 0) and a finite double ``value``, and is read at most
+    twice. Quartiles interpolate linearly between the two nearest sorted values. A bracket is split
+    into at most ``max_bins`` bins at a time, which bounds the rows of every window.
     """
-    cells = cells.selectExpr(*by, "value", f"{_COARSE_BIN} AS bin")
+    cells = cells.selectExpr(_BIN, "value", "1L AS size")
     moments = {"mean": "avg(value)", "variance": "var_pop(value)"}
-    histogram = checkpointed(sql.aggregate(cells, [*by, "bin"], _BIN | moments))
-
-    brackets = checkpointed(_first_brackets(histogram, by))
-    while largest := brackets.where("low < high").selectExpr("max(size)").first()[0]:
-        brackets = checkpointed(_narrow(brackets, cells, by, largest))
-
-    quartiles = sql.aggregate(brackets, by, {name: _interpolated(name) for name in QUARTILES})
-    described = _moments(histogram, by).join(quartiles, list(by))
-    return described.select(*by, "n", "mean", "std", "minimum", *QUARTILES, "maximum")
-
+    histogram = checkpointed(
+        sql.aggregate(cells, ["bin"], _CONTENTS | moments).selectExpr("*", _SERIES)
+    )
 
-def _moments(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The spread of a group is the spread within its bins plus the spread between them."""
-    group = f"OVER (PARTITION BY {', '.join(by)})"
-    centred = histogram.selectExpr("*", f"sum(size * mean) {group} / sum(size) {group} AS centre")
+    brackets = checkpointed(_first_brackets(histogram))
+    while (largest := _largest_open(brackets)) > max_bins:
+        distinct = sql.aggregate(
+            _inside(cells, brackets), [*_BRACKET, "value"], {"size": "sum(size)"}
+        )
+        inside = checkpointed(distinct)
+        even_bin = f"floor((value - start) / (stop - start) * {max_bins})"
+        brackets = checkpointed(_narrow(brackets, inside, even_bin))
+        cells = inside.drop("start", "stop")
+    if largest:
+        brackets = checkpointed(_narrow(brackets, _inside(cells, brackets), "value"))
+
+    interpolated = {name: _interpolated(name) for name in QUARTILES}
+    quartiles = sql.aggregate(brackets.selectExpr("*", _SERIES), ["series"], interpolated)
+    described = _moments(histogram).join(quartiles, "series")
+    return described.select("series", "n", "mean", "std", "minimum", *QUARTILES, "maximum")
+
+
+def _moments(histogram: DataFrame) -> DataFrame:
+    """The spread of a series is the spread within its bins plus the spread between them."""
+    whole = "OVER (PARTITION BY series)"
+    centred = histogram.selectExpr("*", f"sum(size * mean) {whole} / sum(size) {whole} AS centre")
     squares = "sum(size * (variance + (mean - centre) * (mean - centre)))"
     return sql.aggregate(
         centred,
-        by,
+        ["series"],
         {
             "n": "sum(size)",
             "mean": "max(centre)",
@@ -60,45 +73,53 @@ def _moments(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _first_brackets(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+def _first_brackets(histogram: DataFrame) -> DataFrame:
     """Two rows per quartile, for the sorted values on either side of its position."""
-    sized = histogram.selectExpr("*", f"sum(size) OVER (PARTITION BY {', '.join(by)}) AS n")
-    wanted = sql.array(
-        f"struct('{name}' AS quartile, '{side}' AS side, {side}({place}) AS rank,"
-        f" {place} % 1 AS fraction)"
-        for name, share in QUARTILES.items()
-        for place in [f"({sql.double(share)} * (n - 1))"]
-        for side in ("floor", "ceil")
-    )
-    return _locate(_with_rows_below(sized, by).selectExpr("*", f"inline({wanted})"), by)
+    sides = []
+    for name, share in QUARTILES.items():
+        place = f"({sql.double(share)} * (n - 1))"
+        sides += [
+            f"struct('{name}' AS quartile, '{side}' AS side, {place} % 1 AS fraction,"
+            f" {side}({place}) AS rank)"
+            for side in ("floor", "ceil")
+        ]
+    sized = histogram.selectExpr("*", "sum(size) OVER (PARTITION BY series) AS n")
+    stacked = _with_rows_below(sized, ["series"])
+    return _locate(stacked.selectExpr("*", f"inline({sql.array(sides)})"))
 
 
-def _narrow(brackets: DataFrame, cells: DataFrame, by: Sequence[str], largest: int) -> DataFrame:
-    """Replace each open bracket by the one of its own bins that holds the wanted rank."""
-    bracket = [*by, "bin", "start", "stop"]
-    open_brackets = brackets.where("low < high").selectExpr(
-        *by, "bin", "quartile", "side", "fraction", "rank", "low AS start", "high AS stop"
-    )
-    inside = lookup_join(cells, open_brackets.select(*bracket).distinct(), [*by, "bin"])
-    even_bin = f"floor((value - start) / (stop - start) * {BINS_PER_BRACKET})"
-    binned = inside.where("value BETWEEN start AND stop").selectExpr(
-        "*", f"{'value' if largest <= BINS_PER_BRACKET else even_bin} AS fine_bin"
-    )
-    histogram = _with_rows_below(sql.aggregate(binned, [*bracket, "fine_bin"], _BIN), bracket)
-    narrowed = _locate(histogram.join(open_brackets, bracket), by)
-    return narrowed.unionByName(brackets.where("low = high"))
+def _open(brackets: DataFrame) -> DataFrame:
+    """The brackets that still hold more than one distinct value."""
+    return brackets.where("low < high").withColumnsRenamed({"low": "start", "high": "stop"})
 
 
-def _with_rows_below(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+def _largest_open(brackets: DataFrame) -> int:
+    return _open(brackets).selectExpr("nvl(max(size), 0)").first()[0]
+
+
+def _inside(cells: DataFrame, brackets: DataFrame) -> DataFrame:
+    bounds = _open(brackets).select(*_BRACKET)
+    matched = lookup_join(cells, bounds.distinct(), ["bin"], sized_like=bounds)
+    return matched.where("value BETWEEN start AND stop")
+
+
+def _narrow(brackets: DataFrame, inside: DataFrame, fine_bin: str) -> DataFrame:
+    """Replace each open bracket by the one of its own finer bins that holds the wanted rank."""
+    binned = inside.selectExpr("*", f"{fine_bin} AS fine_bin")
+    histogram = sql.aggregate(binned, [*_BRACKET, "fine_bin"], _CONTENTS)
+    candidates = _with_rows_below(histogram, _BRACKET).join(_open(brackets).drop("size"), _BRACKET)
+    return _locate(candidates).unionByName(brackets.where("low = high"))
+
+
+def _with_rows_below(histogram: DataFrame, by: list[str]) -> DataFrame:
     running = f"sum(size) OVER (PARTITION BY {', '.join(by)} ORDER BY low)"
     return histogram.selectExpr("*", f"{running} - size AS below")
 
 
-def _locate(candidates: DataFrame, by: Sequence[str]) -> DataFrame:
+def _locate(candidates: DataFrame) -> DataFrame:
     """Keep the bin that holds each rank, and count the rank from that bin's start."""
-    return candidates.where("rank >= below AND rank < below + size").selectExpr(
-        *by, "bin", "quartile", "side", "fraction", "rank - below AS rank", *_BIN
-    )
+    holding = candidates.where("rank >= below AND rank < below + size")
+    return holding.selectExpr("bin", *_WANTED, "rank - below AS rank", *_CONTENTS)
 
 
 def _interpolated(quartile: str) -> str:

@@ -1,19 +1,32 @@
-"""Joining a large table, in which one key may dominate, to a lookup table of unknown size."""
+"""Joining a large table, in which one key may dominate, to a lookup table.
 
-from collections.abc import Sequence
+These are the library's only broadcast joins, and each checks the size of what it broadcasts.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
-from scoreloom.runtime import checkpointed
+from scoreloom.runtime import checkpointed, local_table
 
 BROADCAST_BYTES = 64 * 1024**2
 HOT_KEYS = 1000
+# The most models, blends or members that one job handles by name.
+MAX_NAMES = 100_000
 # Allowance for a row's numbers, short arrays and hash table entry; text is measured on top.
 _ROW_BYTES = 128
 
 
+def join_names(rows: DataFrame, entries: Iterable[Sequence], schema: str, on: str) -> DataFrame:
+    """An inner join to a short list, such as the models or the members of blends."""
+    entries = list(entries)
+    if len(entries) > MAX_NAMES:
+        raise ValueError(f"more than {MAX_NAMES:,} entries by {on}; run them in smaller groups")
+    return rows.join(F.broadcast(local_table(rows.sparkSession, entries, schema)), on)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.functions.probabilities import EPSILON, all_finite, clamp, clip, safe_log
-from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.joins import MAX_NAMES, join_names, lookup_join
 from scoreloom.runtime import collect_bounded
 from scoreloom.schema import numbered, score_columns
 
-MAX_NAMES = 100_000
 # A raw row sum closer to zero than this counts as zero.
 _ZERO_SUM = 1e-9
 # By how much a probability must pass the threshold, so that rounding never decides.
@@ -30,11 +29,23 @@ def latest_rows(
     return latest.selectExpr(*[name if name in keys else f"row.{name}" for name in rows.columns])
 
 
+def of_models(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Only the rows of these models, by a filter that reaches the scan."""
+    return scores.where(sql.is_in("model", models))
+
+
+def number_models(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Replace ``model`` by ``model_no``, its place in the list; other models' rows are left out."""
+    return join_names(scores, enumerate(models), "model_no INT, model STRING", "model").drop("model")
+
+
 def is_sound(scores: DataFrame) -> str:
+    """The condition that picks the table's sound rows."""
     return all_finite(score_columns(scores))
 
 
 def sound_rows(scores: DataFrame) -> DataFrame:
+    """The rows whose scores are all finite numbers."""
     return scores.where(is_sound(scores))
 
 
@@ -62,8 +73,9 @@ def distinct_names(rows: DataFrame, column: str = "model") -> list[str]:
 
 def normalize(scores: DataFrame, epsilon: float = EPSILON) -> DataFrame:
     """Probabilities: scores clamped to ``[epsilon, 1 - epsilon]``, over the clamped row's sum."""
-    row_sum = sql.total(clamp(column, epsilon) for column in score_columns(scores))
-    return _clamp_and_divide(scores, row_sum, epsilon)
+    clamped = sql.with_exprs(scores, _clamped(scores, epsilon) | {"row_sound": is_sound(scores)})
+    row_sum = f"if(row_sound, {sql.total(score_columns(scores))}, NULL) AS row_sum"
+    return _over_row_sum(clamped.selectExpr("* EXCEPT (row_sound)", row_sum))
 
 
 def normalize_by_raw_sum(scores: DataFrame, epsilon: float = EPSILON) -> DataFrame:
@@ -72,8 +84,9 @@ def normalize_by_raw_sum(scores: DataFrame, epsilon: float = EPSILON) -> DataFra
     The results need not sum to 1. A row whose sum is about zero gets nulls.
     """
     row_sum = sql.total(score_columns(scores))
-    divisor = f"if(abs({row_sum}) >= {sql.double(_ZERO_SUM)}, {row_sum}, NULL)"
-    return _clamp_and_divide(scores, divisor, epsilon)
+    divisible = f"{is_sound(scores)} AND abs({row_sum}) >= {sql.double(_ZERO_SUM)}"
+    divisor = {"row_sum": f"if({divisible}, {row_sum}, NULL)"}
+    return _over_row_sum(sql.with_exprs(scores, _clamped(scores, epsilon) | divisor))
 
 
 def sharpen(scores: DataFrame, exponent: float | str = 2.0, epsilon: float = EPSILON) -> DataFrame:
@@ -82,7 +95,11 @@ def sharpen(scores: DataFrame, exponent: float | str = 2.0, epsilon: float = EPS
     An exponent above 1 makes a model more confident, and one below 1 less so.
     """
     power = exponent if isinstance(exponent, str) else sql.double(exponent)
-    raised = {column: f"pow({column}, {power})" for column in score_columns(scores)}
+    # Spark's ``pow`` is several times slower than ``exp`` and ``ln`` together.
+    raised = {
+        column: f"{column} * {column}" if exponent == 2 else f"exp({power} * ln({column}))"
+        for column in score_columns(scores)
+    }
     return normalize(sql.with_exprs(normalize(scores, epsilon), raised), epsilon)
 
 
@@ -139,7 +156,10 @@ def preview(history: DataFrame, n_rows: int = 30) -> DataFrame:
     return ranked.where(f"row_no <= {n_rows:d}")
 
 
-def _clamp_and_divide(scores: DataFrame, divisor: str, epsilon: float) -> DataFrame:
-    summed = scores.selectExpr("*", f"if({is_sound(scores)}, {divisor}, NULL) AS row_sum")
-    shares = {column: f"{clamp(column, epsilon)} / row_sum" for column in score_columns(scores)}
-    return sql.with_exprs(summed, shares).drop("row_sum")
+def _clamped(scores: DataFrame, epsilon: float) -> dict[str, str]:
+    return {column: clamp(column, epsilon) for column in score_columns(scores)}
+
+
+def _over_row_sum(scores: DataFrame) -> DataFrame:
+    shares = {column: f"{column} / row_sum" for column in score_columns(scores)}
+    return sql.with_exprs(scores, shares).drop("row_sum")

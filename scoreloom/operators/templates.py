@@ -1,20 +1,24 @@
 """Matching scores to a template, the table of ids that a submission must have."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
-from scoreloom.operators.scores import distinct_names, is_sound, latest_rows
+from scoreloom.operators.scores import is_sound, latest_rows
 from scoreloom.schema import score_columns
 
 
-def match_template(history: DataFrame, template: DataFrame) -> DataFrame:
+def match_template(history: DataFrame, template: DataFrame, models: Sequence[str]) -> DataFrame:
     """Each model's latest scores, with an empty row for every template id that it lacks.
 
     ``scored`` is false for those added rows, and ``expected`` for ids outside the template.
     """
-    models = sql.strings(distinct_names(history))
-    slots = template.selectExpr(f"explode({models}) AS model", "id", "true AS expected")
-    return latest_rows(history).join(slots, ["model", "id"], "full").selectExpr(
+    slots = template.selectExpr(
+        f"explode({sql.strings(models)}) AS model", "id", "true AS expected"
+    )
+    matched = latest_rows(history).join(slots, ["model", "id"], "full")
+    return matched.selectExpr(
         "model",
         "id",
         "written_at IS NOT NULL AS scored",
@@ -23,6 +27,13 @@ def match_template(history: DataFrame, template: DataFrame) -> DataFrame:
     )
 
 
+def on_template(scores: DataFrame, template: DataFrame) -> DataFrame:
+    """Scores of both splits, the test split with exactly the template's ids; null if unscored."""
+    wanted = template.selectExpr("'test' AS split", "id")
+    test = wanted.join(scores.where("split = 'test'").drop("split"), "id", "left")
+    return scores.where("split = 'train'").unionByName(test)
+
+
 def template_coverage(history: DataFrame, template: DataFrame) -> DataFrame:
     """Per model, how many ids are missing, extra or unsound, and whether it is ``complete``."""
     per_id = sql.aggregate(

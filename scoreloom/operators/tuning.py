@@ -10,12 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
 from scoreloom.functions.labels import value_of_class
 from scoreloom.functions.losses import surprise
 from scoreloom.functions.probabilities import clamp
+from scoreloom.operators.joins import join_names
 from scoreloom.operators.scores import distinct_names, normalize
 from scoreloom.runtime import local_table, persisted
 from scoreloom.schema import score_columns
@@ -67,8 +67,7 @@ def _try_exponents(log_odds: DataFrame, wanted: Mapping[str, Sequence[float]]) -
     """With ``d`` each class's log odds against the true class, the loss is ``ln sum exp(e d)``."""
     columns = score_columns(log_odds)
     pairs = [(model, exponent) for model, exponents in wanted.items() for exponent in exponents]
-    trials = local_table(log_odds.sparkSession, pairs, "model STRING, exponent DOUBLE")
-    powers = log_odds.join(F.broadcast(trials), "model").selectExpr(
+    powers = join_names(log_odds, pairs, "model STRING, exponent DOUBLE", "model").selectExpr(
         "*", *[f"exp(exponent * {name}) AS odds_{name}" for name in columns]
     )
     odds = sql.total(f"odds_{name}" for name in columns)

@@ -70,5 +70,5 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "test_scores")
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "blend_members")
+def _members(spark: SparkSession, data_dir: str) -> blends.Blends:
+    return blends.read_blends(read_table(spark, data_dir, "blend_members"))

@@ -51,7 +51,7 @@ def preview_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of each model's current scores, raw and normalised."""
-    return profiles.describe_scores(scores.current_scores(_history(spark, data_dir)), CLASSES)
+    return profiles.describe_scores(_history(spark, data_dir), CLASSES)
 
 
 def score_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

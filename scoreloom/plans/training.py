@@ -9,6 +9,7 @@ from scoreloom.jobs.ensembles import train_ensemble
 from scoreloom.jobs.inputs import TrainingData
 from scoreloom.jobs.retrain import retrain
 from scoreloom.ml.recipes import ORDINAL, RECIPES, dropout_network
+from scoreloom.operators.templates import on_template
 from scoreloom.runtime import union_all
 from scoreloom.schema import CLASSES, score_columns, template_classes
 from scoreloom.sources.folders import Folder
@@ -126,7 +127,7 @@ def _classifier_scores(spark: SparkSession, data_dir: str, name: str) -> DataFra
     """Scores for the training items and the template's ids."""
     data = TrainingData.from_tables(spark, data_dir)
     scores = train.train_models(data, {name: RECIPES[name]}, Folder.for_run(spark, "models"))[name]
-    return train.on_template(scores, data.template).select("split", "id", *score_columns(scores))
+    return on_template(scores, data.template).select("split", "id", *score_columns(scores))
 
 
 def _network_scores(

@@ -72,7 +72,15 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A short text that depends on all rows of the tables, but not on how they are stored."""
+    hashes = union_all(rows.selectExpr("xxhash64(*) AS hash") for rows in tables)
+    n_rows, digest = hashes.selectExpr("count(*)", "hex(bit_xor(hash))").first()
+    return f"{n_rows} rows, hash {digest}"
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)
 
 

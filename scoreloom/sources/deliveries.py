@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from scoreloom.sources.folders import Folder
 
 DELIVERIES = 3
+MAX_FILES_PER_BATCH = 10_000
 _FILES_PER_DELIVERY = 4
 
 
@@ -12,7 +13,7 @@ def stream_table(path: str, staging: Folder, n_batches: int = DELIVERIES) -> Dat
     """A Parquet table as a stream of at least ``n_batches`` batches, if it has that many rows."""
     path, rows = _in_enough_files(path, staging, n_batches)
     reader = staging.spark.readStream.schema(rows.schema)
-    files_per_batch = max(len(rows.inputFiles()) // n_batches, 1)
+    files_per_batch = min(max(len(rows.inputFiles()) // n_batches, 1), MAX_FILES_PER_BATCH)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -30,12 +31,13 @@ def table_deliveries(
 
 
 def _in_enough_files(path: str, staging: Folder, n_pieces: int) -> tuple[str, DataFrame]:
-    """A large table is read where it lies. One with too few files is dealt out once, to staging."""
+    """A large table is read where it lies. One with too few files is cut up once, in staging."""
     rows = staging.spark.read.parquet(path)
     if len(rows.inputFiles()) > n_pieces:
         return path, rows
     if not staging.is_finished(path):
+        file_rows = rows.count() // (n_pieces * _FILES_PER_DELIVERY) + 1
         with staging.publish(path) as version:
-            (version / "rows").write_table(rows.repartition(n_pieces * _FILES_PER_DELIVERY))
-    dealt = staging.current() / "rows"
-    return dealt.path, dealt.read_table(rows.schema)
+            rows.write.option("maxRecordsPerFile", file_rows).parquet((version / "rows").path)
+    pieces = staging.current() / "rows"
+    return pieces.path, pieces.read_table(rows.schema)

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.scores import latest_rows
 from scoreloom.sources.folders import Folder
 
@@ -37,33 +36,31 @@ class KeyedTable:
     keys: Sequence[str] = ("model", "id")
     order: str = "written_at"
 
-    def merge(self, delivery: str, rows: DataFrame) -> bool:
+    def merge(self, delivery: str, rows: DataFrame, unique: bool = False) -> bool:
         """Apply a named delivery, all or nothing; false if it had been applied already.
 
         Skipping by name only saves work: applying the same rows twice changes nothing either.
+        ``unique`` promises that no key repeats within the rows, which spares a shuffle.
         """
         state = self._state() if self.folder.is_finished() else _State(rows.schema.toDDL(), [], [])
         if delivery in state.applied:
             return False
         rows, segments = rows.select(*StructType.fromDDL(state.schema).names), state.segments
         if self._needs_new_base(segments):
-            rows, segments = rows.unionByName(self._stored(state)), []
+            rows, segments, unique = rows.unionByName(self._stored(state)), [], False
+        if not unique:
+            rows = latest_rows(rows, self.keys, self.order)
         with self.folder.publish() as version:
-            (version / "rows").write_table(latest_rows(rows, self.keys, self.order))
+            (version / "rows").write_table(rows)
             applied = [*state.applied, delivery][-REMEMBERED_DELIVERIES:]
             state = _State(state.schema, applied, [*segments, version.name])
             version.write_json("state.json", state._asdict())
         return True
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """One row per key, as of the last finished merge.
-
-        ``only`` has some of the key columns, and restricts the rows before they are resolved.
-        """
+    def read(self) -> DataFrame:
+        """One row per key, as of the last finished merge."""
         state = self._state()
         rows = self._stored(state)
-        if only is not None:
-            rows = lookup_join(rows, only, only.columns, "left_semi")
         return latest_rows(rows, self.keys, self.order) if len(state.segments) > 1 else rows
 
     def _state(self) -> _State:

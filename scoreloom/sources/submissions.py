@@ -1,9 +1,11 @@
 """Submissions: CSV data with the header ``id,<class>,<class>,...`` and one row per item.
 
-A submission is a folder of part files in id order, so no task has to write all of it.
+A submission is a folder of part files, each with the header, so no task has to write all of it.
+``export_submission`` gathers a small one into the single file that people hand around.
 """
 
 import hashlib
+import math
 import re
 from collections.abc import Sequence
 
@@ -11,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
-from scoreloom.operators.scores import distinct_names
-from scoreloom.runtime import local_table
+from scoreloom.operators.joins import join_names
 from scoreloom.schema import numbered, score_columns
 from scoreloom.sources.folders import Folder
 
+MAX_EXPORT_BYTES = 1024**3
 _INDEX = "_names.json"
 
 
@@ -33,7 +35,7 @@ def write_csv(rows: DataFrame, folder: Folder, *partition_by: str, header: bool
 def write_submission(scores: DataFrame, folder: Folder, classes: Sequence[str]) -> None:
     """Write one submission with the scores as they are."""
     rows = scores.selectExpr("id", *_headed(scores, classes))
-    write_csv(rows.orderBy("id"), folder)
+    write_csv(rows.sortWithinPartitions("id"), folder)
 
 
 def read_submission(folder: Folder, classes: Sequence[str]) -> DataFrame:
@@ -41,16 +43,33 @@ def read_submission(folder: Folder, classes: Sequence[str]) -> DataFrame:
     return _read(folder, classes).toDF("id", *numbered("class", len(classes)))
 
 
-def write_submissions(scores: DataFrame, by: str, folder: Folder, classes: Sequence[str]) -> None:
-    """Write one submission per name in the column ``by``, all in a single pass.
+def export_submission(source: Folder, target: Folder) -> None:
+    """Copy a small submission into a folder with one CSV file, in id order."""
+    if (size := source.size()) > MAX_EXPORT_BYTES:
+        raise ValueError(f"{source.path} holds {size:,} bytes, too many for a single file")
+    rows = source.spark.read.csv(source.path, header=True, escape='"', mode="FAILFAST")
+    write_csv(rows.repartition(1).sortWithinPartitions(F.expr("bigint(id)")), target)
+
+
+def write_submissions(
+    scores: DataFrame, by: str, names: Sequence[str], folder: Folder, classes: Sequence[str]
+) -> None:
+    """Write one submission for each of the names in the column ``by``, all in a single pass.
 
     Each goes to the subfolder ``name=<folder_name(name)>``; an index keeps the exact names.
+    Rows are regrouped so that a task writes few files, each name in enough slices to keep all cores
+    busy. Rebalancing splits the slices of a dominant name further.
     """
-    subfolders = {name: folder_name(name) for name in distinct_names(scores, by)}
-    rows = scores.join(_index(folder, by, subfolders), by).selectExpr(
-        "subfolder AS name", "id", *_headed(scores, classes)
+    subfolders = {name: folder_name(name) for name in names}
+    n_slices = math.ceil(4 * folder.spark.sparkContext.defaultParallelism / max(len(names), 1))
+    rows = join_names(scores, subfolders.items(), f"{by} STRING, subfolder STRING", by).selectExpr(
+        "subfolder AS name",
+        f"pmod(xxhash64(id), {n_slices}) AS slice",
+        "id",
+        *_headed(scores, classes),
     )
-    write_csv(rows.orderBy("name", "id"), folder, "name")
+    regrouped = rows.hint("rebalance", "name", "slice").drop("slice")
+    write_csv(regrouped.sortWithinPartitions("name", "id"), folder, "name")
     folder.write_json(_INDEX, subfolders)
 
 
@@ -58,7 +77,9 @@ def read_submissions(folder: Folder, by: str, classes: Sequence[str]) -> DataFra
     """The score table that ``write_submissions`` wrote, with the exact names in ``by``."""
     columns = ["id", *numbered("class", len(classes))]
     rows = _read(folder, classes, "name STRING").toDF(*columns, "subfolder")
-    return rows.join(_index(folder, by, folder.read_json(_INDEX)), "subfolder").select(by, *columns)
+    subfolders = folder.read_json(_INDEX)
+    named = join_names(rows, subfolders.items(), f"{by} STRING, subfolder STRING", "subfolder")
+    return named.select(by, *columns)
 
 
 def folder_name(name: str) -> str:
@@ -78,12 +99,6 @@ def _headed(scores: DataFrame, classes: Sequence[str]) -> list[str]:
     return [f"{column} AS {sql.identifier(name)}" for column, name in pairs]
 
 
-def _index(folder: Folder, by: str, subfolders: dict[str, str]) -> DataFrame:
-    """Small enough to broadcast, because ``distinct_names`` bounds the number of names."""
-    schema = f"{by} STRING, subfolder STRING"
-    return F.broadcast(local_table(folder.spark, subfolders.items(), schema))
-
-
 def _read(folder: Folder, classes: Sequence[str], *partitions: str) -> DataFrame:
     columns = ["id BIGINT", *[f"{sql.identifier(name)} DOUBLE" for name in classes], *partitions]
     return folder.spark.read.csv(

@@ -1,7 +1,8 @@
-"""Typed tables: stored Parquet tables, and well-formed count and template CSV files.
+"""Typed tables, read from Parquet or from well-formed CSV files.
 
-The CSV readers here are strict and fail on the first malformed line. Deliveries that may be
-damaged go through ``count_files`` and ``score_files``, which quarantine bad lines instead.
+A path that ends in ``.parquet`` is Parquet; any other is a CSV file or a folder of them. The CSV
+readers here are strict and fail on the first malformed line. Deliveries that may be damaged go
+through ``count_files`` and ``score_files``, which quarantine bad lines instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a data folder keeps the table of that name."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -17,8 +19,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_counts_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def read_counts(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     """A count table: the id comes first, then the counts, and last the target if ``labelled``."""
+    if is_parquet(path):
+        return spark.read.parquet(path)
     header = _header(spark, path)
     features = header[1:-1] if labelled else header[1:]
     columns = {"id": LongType(), **dict.fromkeys(features, LongType())}
@@ -27,8 +35,10 @@ def read_counts_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame
     return _read_csv(spark, path, header, columns)
 
 
-def read_template_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_template(spark: SparkSession, path: str) -> DataFrame:
     """A submission template: the id comes first, then one column named after each class."""
+    if is_parquet(path):
+        return spark.read.parquet(path)
     header = _header(spark, path)
     columns = {"id": LongType(), **dict.fromkeys(header[1:], DoubleType())}
     return _read_csv(spark, path, header, columns)

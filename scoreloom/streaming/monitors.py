@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.functions import sql
-from scoreloom.ml.features import FeatureChain, TfIdf, count_frequencies, read_frequencies
+from scoreloom.ml.features import FeatureChain, TfIdf
 from scoreloom.operators.datasets import pack_items, usable, with_known_class
 from scoreloom.operators.losses import row_loss
 from scoreloom.operators.scores import normalize
@@ -20,9 +20,9 @@ from scoreloom.sources.folders import Folder
 from scoreloom.streaming.queries import start
 
 # Built from its fields, because ``date_trunc`` would pass through the session's time zone.
-_HOUR_START = (
-    "make_timestamp_ntz(year(written_at), month(written_at), day(written_at), hour(written_at), 0, 0)"
-)
+_HOUR_START = """make_timestamp_ntz(
+    year(written_at), month(written_at), day(written_at), hour(written_at), 0, 0
+)"""
 
 
 def latest_figures(out: Folder) -> DataFrame:
@@ -75,14 +75,18 @@ def monitor_idf(counts: DataFrame, out: Folder, interval: str | None = None) ->
     n_features = len(feature_columns(counts))
 
     def write_weights(frequencies: DataFrame, version: Folder) -> None:
-        n_rows, *n_nonzero = read_frequencies(frequencies, n_features)
+        found = dict(frequencies.collect())
+        n_rows, *n_nonzero = (found.get(feature, 0) for feature in range(n_features + 1))
         tfidf = TfIdf.from_frequencies(n_rows, n_nonzero)
         FeatureChain([tfidf]).save(version)
         rows = [(place + 1, n_rows, n_nonzero[place], idf) for place, idf in enumerate(tfidf.idf)]
         schema = "feature INT, n_rows BIGINT, n_nonzero BIGINT, idf DOUBLE"
         _write_figures(local_table(out.spark, rows, schema), version)
 
-    frequencies = count_frequencies(usable(pack_items(counts)))
+    # Every item is given a feature 0, whose frequency is thus the number of items.
+    cells = "posexplode(concat(array(1), features)) AS (feature, value)"
+    present = usable(pack_items(counts)).selectExpr(cells).where("value != 0")
+    frequencies = present.groupBy("feature").count()
     return _publish_each_batch(frequencies, write_weights, out, interval)
 
 

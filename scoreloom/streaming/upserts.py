@@ -1,16 +1,16 @@
 """Stored tables that follow a stream of rewritten, late and repeated score rows.
 
 Each batch is merged into a ``KeyedTable`` under its batch number, so a replayed batch changes
-nothing. Unsound rows are stored too: they must keep beating older rows that arrive after them.
+nothing. Unsound rows are remembered too: they must keep beating older rows that arrive after them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from scoreloom.operators import blends
-from scoreloom.operators.joins import lookup_join
-from scoreloom.operators.scores import normalize, sound_rows
-from scoreloom.runtime import persisted
+from scoreloom.functions import sql
+from scoreloom.operators.blends import Blends, listed_models, product_blends
+from scoreloom.operators.scores import latest_rows, normalize, of_models, sound_rows
+from scoreloom.schema import score_columns
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.streaming.queries import start
@@ -22,8 +22,8 @@ def keep_submissions(
     """Keep each model's latest scores for the template's ids; see ``current_submissions``."""
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        wanted = lookup_join(batch, template.select("id"), ["id"], "left_semi")
-        _score_table(out).merge(f"batch-{batch_no}", wanted)
+        wanted = latest_rows(batch).join(template.select("id"), "id")
+        _score_table(out).merge(f"batch-{batch_no}", wanted, unique=True)
 
     return start(scores.writeStream.foreachBatch(merge), out, interval)
 
@@ -34,30 +34,53 @@ def current_submissions(out: Folder) -> DataFrame:
 
 
 def keep_product_blends(
-    scores: DataFrame, members: DataFrame, out: Folder, interval: str | None = None
+    scores: DataFrame, blends: Blends, out: Folder, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each blend's product over the members that have delivered; see ``current_blends``.
 
-    A batch recomputes only the rows of the blends and ids that it touches. A row that loses its
-    last sound member is stored with ``n_present`` null, which hides its older versions.
+    The query's state holds, per id, the latest row of every listed model. A batch looks up its own
+    ids there and stores the blend rows that it changes, so its cost does not grow with the table.
+    The state is laid out for the given lists; other lists need another folder.
     """
-    listed = members.select("blend", "model").distinct()
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        delivery = f"batch-{batch_no}"
-        _score_table(out).merge(delivery, batch)
-        keys = lookup_join(batch.select("model", "id"), listed, ["model"], sized_like=members)
-        with persisted(keys.select("blend", "id").distinct()) as touched:
-            current = sound_rows(_score_table(out).read(only=touched.select("id").distinct()))
-            changed = touched.join(blends.product_blends(current, members), ["blend", "id"], "left")
-            _blend_table(out).merge(delivery, changed.selectExpr("*", f"{batch_no}L AS batch_no"))
+    def merge(members: DataFrame, batch_no: int) -> None:
+        blended = product_blends(members, blends, also={"changed": "any(changed)"})
+        rows = blended.where("changed").selectExpr("* EXCEPT (changed)", f"{batch_no}L AS batch_no")
+        if not _blend_table(out).merge(f"batch-{batch_no}", rows, unique=True):
+            # Spark saves a batch's state only as its rows are read.
+            members.write.format("noop").mode("append").save()
 
-    return start(blends.member_rows(scores, members).writeStream.foreachBatch(merge), out, interval)
+    members = _latest_of_touched_ids(scores, listed_models(blends))
+    return start(members.writeStream.outputMode("update").foreachBatch(merge), out, interval)
 
 
 def current_blends(out: Folder) -> DataFrame:
-    """The blends so far; ``complete`` tells which rows have all their members."""
-    return _blend_table(out).read().where("n_present IS NOT NULL").drop("batch_no")
+    """The blends so far; ``complete`` tells which rows have all their members.
+
+    A row that lost its last sound member stays in the stored table, to hide its older versions.
+    """
+    return _blend_table(out).read().where("n_present > 0").drop("batch_no")
+
+
+def _latest_of_touched_ids(scores: DataFrame, models: list[str]) -> DataFrame:
+    """For each id in a batch, all models' latest rows; those that the batch brought are ``changed``.
+
+    In a stream ``current_timestamp()`` is the time of the batch, and the same when it is replayed.
+    """
+    columns, names = score_columns(scores), sql.strings(models)
+    rows = of_models(scores, models).selectExpr(
+        "id",
+        f"array_position({names}, model) - 1 AS place",
+        f"struct(written_at, current_timestamp() AS arrived_at, {', '.join(columns)}) AS row",
+    )
+    latest = [f"max(row) FILTER (WHERE place = {place})" for place in range(max(len(models), 1))]
+    return (
+        sql.aggregate(rows, ["id"], {"rows": sql.array(latest)})
+        .selectExpr("id", "posexplode_outer(rows) AS (place, row)")
+        .where("row IS NOT NULL")
+        .selectExpr("id", f"get({names}, place) AS model", "row.*")
+        .selectExpr("id", "model", "arrived_at = current_timestamp() AS changed", *columns)
+    )
 
 
 def _score_table(out: Folder) -> KeyedTable:
