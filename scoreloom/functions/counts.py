@@ -21,8 +21,11 @@ def sqrt_shift(counts: str) -> str:
 
 
 def anscombe(values: str) -> str:
-    """``sqrt(4x + 1.5)`` per element, which gives Poisson counts about unit variance."""
-    return f"transform({values}, x -> sqrt(4D * x + 1.5D))"
+    """``sqrt(4x + 1.5)`` per element, which gives Poisson counts about unit variance.
+
+    Null where the element is null or negative.
+    """
+    return f"transform({values}, x -> if(x >= 0, sqrt(4D * x + 1.5D), NULL))"
 
 
 def weighted_length(values: str, weights: Sequence[float]) -> str:

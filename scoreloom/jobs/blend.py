@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.jobs.ingest import load_scores
+from scoreloom.jobs.submit import timestamp_name
 from scoreloom.operators.blends import (
     Blends,
     absent_members,
@@ -49,12 +50,16 @@ def submit_product_blends(
 
 def blend_models(
     history: DataFrame,
-    models: Sequence[str],
     out: Folder,
-    name: str,
+    models: Sequence[str] | None = None,
+    name: str | None = None,
     classes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Publish the product blend of the listed models in ``out/<name>``."""
+    """Publish the product blend of the models (by default, all) in ``out/<name>``.
+
+    The default name is the time of the run.
+    """
+    models, name = models or distinct_names(history), name or timestamp_name()
     return submit_product_blends(history, {name: models}, out / name, classes)
 
 

@@ -32,9 +32,10 @@ def network_inputs(train: DataFrame, counts: DataFrame) -> DataFrame:
 def store_networks(networks: Mapping[str, Network], out: Folder) -> None:
     """Publish the networks, each in a model folder of its own."""
     with out.publish() as version:
+        models = version / "models"
         saves = [
-            partial(saved_networks.save_networks, {name: net}, version / "models" / folder_name(name))
-            for name, net in networks.items()
+            partial(saved_networks.save_networks, {name: network}, models / folder_name(name))
+            for name, network in networks.items()
         ]
         concurrently(out.spark, saves)
 

@@ -34,7 +34,8 @@ def check_label_domain(labelled: DataFrame, classes: Sequence[str], out: Folder)
     with out.publish() as version:
         findings = (version / "findings").write_table(labels.label_domain(labelled, classes))
         verdicts = findings.selectExpr(
-            "every(status != 'unknown') AS labels_known", "every(status != 'unused') AS classes_used"
+            "every(status != 'unknown') AS labels_known",
+            "every(status != 'unused') AS classes_used",
         )
         return _record(Check(verdicts.first().asDict(), findings), version)
 
@@ -70,7 +71,7 @@ def assemble_dataset(counts: DataFrame, classes: Sequence[str], out: Folder) ->
 
 
 def write_split(marked: DataFrame, out: Folder) -> DataFrame:
-    """Publish the two sides of a split, with all columns, as ``rows/held_out=false`` and ``true``."""
+    """Publish a split's two sides, all columns kept, as ``rows/held_out=false`` and ``true``."""
     with out.publish() as version:
         return (version / "rows").write_table(marked, "held_out")
 

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from scoreloom.functions import sql
 from scoreloom.operators.losses import Normalizer
 from scoreloom.operators.profiles import summarize_scores
-from scoreloom.operators.scores import distinct_names, is_sound, latest_rows, normalize, sound_rows
+from scoreloom.operators.scores import (
+    distinct_names,
+    is_sound,
+    latest_scores,
+    normalize,
+    sound_rows,
+)
 from scoreloom.operators.templates import match_template
 from scoreloom.runtime import concurrently, persisted
 from scoreloom.schema import score_classes, template_classes
@@ -36,7 +42,7 @@ def submit(
     """
     classes = classes or score_classes(history)
     with (
-        persisted(latest_rows(history)) as latest,
+        persisted(latest_scores(history)) as latest,
         (out / (name or timestamp_name())).publish() as version,
     ):
         models, raw = distinct_names(latest), sound_rows(latest)

@@ -15,16 +15,16 @@ class Adam:
     """Kingma and Ba (2015). With these decay rates the first steps need no bias correction."""
 
     rate: float = 0.01
-    momentum_decay: float = 0.9
+    mean_decay: float = 0.9
     square_decay: float = 0.99
     epsilon: float = 1e-7
 
     def step(
-        self, parameters: np.ndarray, momentum: np.ndarray, squares: np.ndarray, gradient: np.ndarray
+        self, parameters: np.ndarray, means: np.ndarray, squares: np.ndarray, gradient: np.ndarray
     ) -> None:
-        momentum += (1 - self.momentum_decay) * (gradient - momentum)
+        means += (1 - self.mean_decay) * (gradient - means)
         squares += (1 - self.square_decay) * (gradient * gradient - squares)
-        parameters -= self.rate * momentum / (np.sqrt(squares) + self.epsilon)
+        parameters -= self.rate * means / (np.sqrt(squares) + self.epsilon)
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,8 @@ def read_networks(layers: DataFrame) -> dict[str, Network]:
     if n_weights > MAX_WEIGHTS:
         raise ValueError(f"{n_weights:,} weights are too many at once; select fewer networks")
     rows = sorted(layers.collect(), key=lambda row: (row.network, row.layer))
-    return {name: _assemble(name, list(own)) for name, own in groupby(rows, lambda row: row.network)}
+    by_network = groupby(rows, lambda row: row.network)
+    return {name: _assemble(name, list(own)) for name, own in by_network}
 
 
 def layer_table(spark: SparkSession, networks: Mapping[str, Network]) -> DataFrame:
@@ -41,7 +42,8 @@ def layer_table(spark: SparkSession, networks: Mapping[str, Network]) -> DataFra
         parts = zip(network.layers, network.split(network.parameters))
         for number, (layer, (weights, bias)) in enumerate(parts, 1):
             n_out, n_in = weights.shape
-            rows.append((name, number, n_in, n_out, layer.activation, layer.slope, weights.ravel(), bias))
+            shape = (n_in, n_out, layer.activation, layer.slope)
+            rows.append((name, number, *shape, weights.ravel(), bias))
     return local_table(spark, rows, LAYER_SCHEMA)
 
 

@@ -74,7 +74,8 @@ def train(
     """
     if not shards.n_rows:
         return network.blank(), []
-    task = partial(_train_shard, network.with_parameters(None), targets.astype(np.float32), training)
+    shape = network.with_parameters(None)
+    task = partial(_train_shard, shape, targets.astype(np.float32), training)
     state = np.zeros((3, len(network.parameters)), np.float32)
     state[0] = network.parameters
     history, unmeasured, best = [], [], state[0]

@@ -68,7 +68,7 @@ def row_loss(judged: DataFrame) -> str:
 def logloss(
     judged: DataFrame, by: Sequence[str] = ("model",), normalizer: Normalizer = normalize
 ) -> DataFrame:
-    """Per group: ``n_rows``, the multiclass ``logloss``, and ``raw_logloss`` without normalising."""
+    """Per group: ``n_rows``, the multiclass ``logloss``, and the unnormalised ``raw_logloss``."""
     loss = row_loss(judged)
     return sql.aggregate(
         normalizer(judged.selectExpr("*", f"{loss} AS raw_loss")),
@@ -125,13 +125,17 @@ def loss_report(
         "distance_loss": f"avg({sql.total(map(terms.distance_term, ys, ps))})",
         "signed_error": f"sum({sql.total(map(terms.signed_log_error, ys, scores))})",
     }
-    return sql.aggregate(cells, by, {"n_rows": "count(*)"} | {name: formulas[name] for name in losses})
+    chosen = {name: formulas[name] for name in losses}
+    return sql.aggregate(cells, by, {"n_rows": "count(*)"} | chosen)
 
 
 def class_loss_totals(judged: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Per model and true class, the number of rows and the log loss that they add up to."""
     losses = normalize(judged).selectExpr("*", f"{row_loss(judged)} AS loss")
-    measures = {"n_rows": "count_if(code = {code})", "total_loss": "sum(if(code = {code}, loss, 0D))"}
+    measures = {
+        "n_rows": "count_if(code = {code})",
+        "total_loss": "sum(if(code = {code}, loss, 0D))",
+    }
     return per_class(losses, ["model"], classes, measures)
 
 

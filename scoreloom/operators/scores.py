@@ -36,7 +36,8 @@ def of_models(scores: DataFrame, models: Sequence[str]) -> DataFrame:
 
 def number_models(scores: DataFrame, models: Sequence[str]) -> DataFrame:
     """Replace ``model`` by ``model_no``, its place in the list; other models' rows are left out."""
-    return join_names(scores, enumerate(models), "model_no INT, model STRING", "model").drop("model")
+    numbered_rows = join_names(scores, enumerate(models), "model_no INT, model STRING", "model")
+    return numbered_rows.drop("model")
 
 
 def is_sound(scores: DataFrame) -> str:
@@ -49,14 +50,14 @@ def sound_rows(scores: DataFrame) -> DataFrame:
     return scores.where(is_sound(scores))
 
 
-def current_scores(history: DataFrame) -> DataFrame:
-    """Each model's latest row per id, if sound. An older row never stands in for an unsound one.
+def latest_scores(history: DataFrame) -> DataFrame:
+    """Each model's latest row per id. A table without ``written_at`` must hold no other rows."""
+    return latest_rows(history) if "written_at" in history.columns else history
 
-    A table without ``written_at`` must hold only one row per model and id.
-    """
-    if "written_at" in history.columns:
-        history = latest_rows(history).drop("written_at")
-    return sound_rows(history)
+
+def current_scores(history: DataFrame) -> DataFrame:
+    """The latest rows that are sound. An older row never stands in for an unsound one."""
+    return sound_rows(latest_scores(history).drop("written_at"))
 
 
 def count_repeats(scores: DataFrame) -> DataFrame:

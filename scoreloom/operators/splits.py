@@ -21,8 +21,8 @@ def uniform_draw(seed: int) -> str:
 
 def random_holdout(rows: DataFrame, share: float = 0.25, seed: int = SEED) -> DataFrame:
     """Hold out about ``share`` of the rows; a row's side does not depend on any other row."""
-    _check_share(share)
-    return sql.with_exprs(rows, {"held_out": f"{uniform_draw(seed)} < {sql.double(share)}"})
+    drawn = f"{uniform_draw(seed)} < {sql.double(_fraction(share))}"
+    return sql.with_exprs(rows, {"held_out": drawn})
 
 
 def exact_holdout(rows: DataFrame, share: float = 0.25, seed: int = SEED) -> DataFrame:
@@ -31,16 +31,16 @@ def exact_holdout(rows: DataFrame, share: float = 0.25, seed: int = SEED) -> Dat
     They are the rows whose ids hash lowest. For a given seed, xxHash64 maps 64-bit integers one
     to one, so no two ids tie at the cut.
     """
-    drawn = _lowest(rows, f"xxhash64({seed:d}L, bigint(id))", _rows_in_share(rows, share))
+    drawn = _lowest(rows, f"xxhash64({seed:d}L, bigint(id))", int(_fraction(share) * rows.count()))
     return sql.with_exprs(rows, {"held_out": drawn})
 
 
 def ordered_holdout(
-    rows: DataFrame, n_leading: int | None = None, leading_share: float = 0.75
+    rows: DataFrame, n_leading: int | None = None, share: float = 0.25
 ) -> DataFrame:
-    """Hold out all but the ``n_leading`` lowest ids; by default ``floor(leading_share * N)``."""
+    """Hold out all but the ``n_leading`` lowest ids; by default ``floor((1 - share) * N)``."""
     if n_leading is None:
-        n_leading = _rows_in_share(rows, leading_share)
+        n_leading = int((1 - _fraction(share)) * rows.count())
     elif n_leading < 0:
         raise ValueError(f"n_leading must not be negative, got {n_leading}")
     else:
@@ -52,11 +52,8 @@ def _lowest(rows: DataFrame, value: str, n_rows: int) -> str:
     return f"({value} <= {kth_smallest(rows, value, n_rows)})" if n_rows else "false"
 
 
-def _rows_in_share(rows: DataFrame, share: float) -> int:
-    _check_share(share)
-    return int(Fraction(str(share)) * rows.count())
-
-
-def _check_share(share: float) -> None:
+def _fraction(share: float) -> Fraction:
+    """The share as it is written, so that 0.29 of 100 rows is 29 and not 28.999..."""
     if not 0 <= share <= 1:
         raise ValueError(f"share must lie in [0, 1], got {share}")
+    return Fraction(str(share))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
-from scoreloom.operators.scores import is_sound, latest_rows
+from scoreloom.operators.scores import is_sound, latest_scores
 from scoreloom.schema import score_columns
 
 
@@ -17,11 +17,11 @@ def match_template(history: DataFrame, template: DataFrame, models: Sequence[str
     slots = template.selectExpr(
         f"explode({sql.strings(models)}) AS model", "id", "true AS expected"
     )
-    matched = latest_rows(history).join(slots, ["model", "id"], "full")
-    return matched.selectExpr(
+    scores = latest_scores(history).selectExpr("*", "true AS scored")
+    return scores.join(slots, ["model", "id"], "full").selectExpr(
         "model",
         "id",
-        "written_at IS NOT NULL AS scored",
+        "scored IS NOT NULL AS scored",
         *score_columns(history),
         "expected IS NOT NULL AS expected",
     )

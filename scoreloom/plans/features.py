@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.functions import sql
 from scoreloom.jobs import prepare
 from scoreloom.jobs.networks import training_tfidf
-from scoreloom.ml.features import FeatureChain, SqrtShift, ZScore, refit_gaps
+from scoreloom.ml.features import Anscombe, FeatureChain, SqrtShift, ZScore, refit_gaps
 from scoreloom.ml.recipes import PROJECTED, STABILIZED, TFIDF
 from scoreloom.operators import profiles
 from scoreloom.operators.datasets import pack_items, select_roles, stack_splits, usable
@@ -29,8 +29,12 @@ def assemble_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sqrt_shift_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All items of both tables, with ``sqrt(count + 3/8)`` for each count that is valid."""
-    train, test = _count_tables(spark, data_dir)
-    return SqrtShift().transform(stack_splits(pack_items(train.drop("target")), pack_items(test)))
+    return SqrtShift().transform(_all_items(spark, data_dir))
+
+
+def anscombe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All items of both tables, with ``sqrt(4 * count + 1.5)`` for each count that is valid."""
+    return Anscombe().transform(_all_items(spark, data_dir))
 
 
 def zscore_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +97,11 @@ def _count_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return read_table(spark, data_dir, "train_counts"), read_table(spark, data_dir, "test_counts")
 
 
+def _all_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = _count_tables(spark, data_dir)
+    return stack_splits(pack_items(train.drop("target")), pack_items(test))
+
+
 def _usable_items(counts: DataFrame) -> DataFrame:
     return spread(usable(pack_items(counts)).select("id", "features"))
 

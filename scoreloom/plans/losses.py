@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.compare import rank_models
-from scoreloom.operators import losses, tuning
+from scoreloom.operators import diagnostics, losses, tuning
 from scoreloom.plans.tables import judged_train_scores
 from scoreloom.schema import CLASSES, score_columns
 from scoreloom.sources.folders import Folder
@@ -34,6 +34,16 @@ def class_loss_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.class_loss_totals(judged_train_scores(spark, data_dir), CLASSES)
 
 
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes each model takes for which others."""
+    return diagnostics.confusion_counts(judged_train_scores(spark, data_dir), CLASSES)
+
+
+def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each model is right, by how sure it is."""
+    return diagnostics.calibration_bins(judged_train_scores(spark, data_dir))
+
+
 def signed_log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed log error of every probability that a model gave a labelled item."""
     errors = losses.signed_log_errors(judged_train_scores(spark, data_dir))

@@ -114,7 +114,7 @@ def dropout_ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def retrain_compare_and_blend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train every recipe and the ensemble, compare them, and return the final blended submission."""
+    """Train every recipe and the ensemble, compare them, and return the final blend."""
     return retrain(TrainingData.from_tables(spark, data_dir), Folder.for_run(spark, "retrain"))
 
 

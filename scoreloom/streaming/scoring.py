@@ -29,12 +29,15 @@ def score_arrivals(
     items = pack_items(counts)
     scores = normalize(score_networks(tfidf.transform(usable(items)), networks, n_classes))
     rows = scores.unionByName(set_aside(items), allowMissingColumns=True)
-    return start(rows.writeStream.format("parquet").option("path", (out / "rows").path), out, interval)
+    writer = rows.writeStream.format("parquet").option("path", (out / "rows").path)
+    return start(writer, out, interval)
 
 
 def appended_scores(out: Folder) -> DataFrame:
+    """The probabilities from all finished batches."""
     return (out / "rows").read_table().where("reason IS NULL").drop("reason")
 
 
 def quarantined_items(out: Folder) -> DataFrame:
+    """The items of all finished batches that could not be scored."""
     return (out / "rows").read_table().where("reason IS NOT NULL").select("id", "reason")

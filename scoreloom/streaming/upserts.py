@@ -63,7 +63,7 @@ def current_blends(out: Folder) -> DataFrame:
 
 
 def _latest_of_touched_ids(scores: DataFrame, models: list[str]) -> DataFrame:
-    """For each id in a batch, all models' latest rows; those that the batch brought are ``changed``.
+    """For each id in a batch, all models' latest rows; those from this batch are ``changed``.
 
     In a stream ``current_timestamp()`` is the time of the batch, and the same when it is replayed.
     """

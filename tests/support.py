@@ -1,8 +1,10 @@
 """Helpers shared by the tests: sample folders, small tables, and table comparison."""
 
+import csv
 import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -12,9 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.runtime import local_table
-from scoreloom.schema import numbered, score_columns
+from scoreloom.schema import class_names, numbered, score_columns
+from scoreloom.sources.folders import Folder
 
 NAN, INF = float("nan"), float("inf")
+THREE = class_names(3)
 TABLES = (
     "train_counts",
     "test_counts",
@@ -69,10 +73,7 @@ def label_table(spark: SparkSession, targets: dict[int, str | None]) -> DataFram
 def scores_by(table: DataFrame, *keys: str) -> dict:
     """The list of scores per key, which must not repeat."""
     columns, rows = score_columns(table), table.collect()
-    found = {
-        tuple(row[key] for key in keys) if len(keys) > 1 else row[keys[0]]: [row[c] for c in columns]
-        for row in rows
-    }
+    found = {itemgetter(*keys)(row): [row[name] for name in columns] for row in rows}
     assert len(found) == len(rows), "keys repeat"
     return found
 
@@ -86,6 +87,44 @@ def normalized(scores, epsilon: float = 1e-15) -> np.ndarray:
     return clamped / clamped.sum(axis=-1, keepdims=True)
 
 
+def product_blend(*members) -> np.ndarray:
+    logs = np.log(normalized(np.array(members))).sum(axis=0)
+    return normalized(np.exp(logs - logs.max(axis=-1, keepdims=True)))
+
+
+def tfidf(counts: np.ndarray, fitted_on: np.ndarray) -> np.ndarray:
+    weighted = counts * (np.log((1 + len(fitted_on)) / (1 + (fitted_on > 0).sum(axis=0))) + 1)
+    lengths = np.linalg.norm(weighted, axis=1, keepdims=True)
+    return weighted / np.where(lengths > 0, lengths, 1)
+
+
+def item_table(spark: SparkSession, features: np.ndarray, codes: Sequence[int] = ()) -> DataFrame:
+    """Items numbered from 0, of class 0 unless codes are given."""
+    codes = list(codes) or [0] * len(features)
+    rows = zip(range(len(features)), np.asarray(features, float), codes)
+    return local_table(spark, rows, "id BIGINT, features ARRAY<DOUBLE>, code INT")
+
+
+def feature_matrix(items: DataFrame) -> np.ndarray:
+    return np.array([features for _, features in sorted(items.select("id", "features").collect())])
+
+
+def score_matrix(scores: DataFrame) -> np.ndarray:
+    return np.array([row for _, row in sorted(scores_by(scores, "id").items())])
+
+
+def csv_content(folder: Folder) -> tuple[list[str], list[list[str]]]:
+    """The header and the sorted rows of a folder of CSV files, read without Spark."""
+    headers, rows = set(), []
+    for path in Path(folder.path).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *body = csv.reader(file)
+        headers.add(tuple(header))
+        rows += body
+    (header,) = headers
+    return list(header), sorted(rows)
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
