@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.functions.counts import is_usable
 from scoreloom.functions.labels import class_code
 from scoreloom.jobs.prepare import check_label_domain
 from scoreloom.ml.features import FeatureChain, Transform
 from scoreloom.ml.predictor import Predictor
 from scoreloom.ml.recipes import Recipe
-from scoreloom.operators.datasets import pack_items, stack_splits
-from scoreloom.runtime import concurrently, fingerprint, persisted, spread
+from scoreloom.operators.datasets import pack_items, set_aside, stack_splits, usable
+from scoreloom.runtime import concurrently, fingerprint, persisted, spread, worth_caching
 from scoreloom.schema import feature_columns, template_classes
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.tables import read_counts, read_template, table_path
@@ -60,6 +60,10 @@ class TrainingData:
     def feature_names(self) -> list[str]:
         return feature_columns(self.train)
 
+    @cached_property
+    def cacheable(self) -> bool:
+        return worth_caching(*[table for table in (self.train, self.test) if table is not None])
+
 
 class CheckedItems(NamedTuple):
     """The usable items of both splits, and a fingerprint that changes whenever the inputs do.
@@ -95,40 +99,40 @@ class PreparedItems:
 
 @contextmanager
 def checked_items(data: TrainingData, out: Folder) -> Iterator[CheckedItems]:
-    """Cache the items of both splits, and publish the checks of them in ``out/checks``."""
+    """Publish the checks of both splits' items in ``out/checks``."""
     train = pack_items(data.train)
     test = train.limit(0) if data.test is None else pack_items(data.test, data.feature_names)
-    marked = spread(stack_splits(train, test.select("id", "features"))).selectExpr(
-        "*", f"{class_code('target', data.classes)} AS code", f"{is_usable('features')} AS usable"
-    )
-    with persisted(marked) as items:
+    code = f"{class_code('target', data.classes)} AS code"
+    marked = spread(stack_splits(train, test.select("id", "features"))).selectExpr("*", code)
+    with persisted(marked, data.cacheable) as items:
         inputs = [items] if data.template is None else [items, data.template.select("id")]
         labelled, checks = items.where("split = 'train'"), out / "checks"
-        # This first action fills the cache, which the checks then read side by side.
+        # This first action fills any cache, which the checks then read side by side.
         digest = f"{list(data.classes)} {fingerprint(*inputs)}"
         domain, *_ = concurrently(
             out.spark,
             [
                 lambda: check_label_domain(labelled, data.classes, checks / "labels"),
                 lambda: _check_codes(labelled, data.classes),
-                lambda: _report_set_aside(items, checks / "rows"),
+                lambda: _report_set_aside(items, data.classes, checks / "rows"),
             ],
         )
         if data.strict and not domain.passed:
             raise ValueError(f"the labels are not exactly the classes: {domain.verdicts}")
-        yield CheckedItems(items.where("usable").drop("usable"), digest)
+        yield CheckedItems(usable(items), digest)
 
 
 @contextmanager
 def with_features(
     items: DataFrame, kinds: Sequence[type[Transform]], data: TrainingData
 ) -> Iterator[PreparedItems]:
-    """Fit the transforms on the training items, and cache the transformed items.
+    """Fit the transforms on the training items, and apply them to the items of both splits.
 
     Feature statistics need no label, so items with an unknown label take part in the fit.
     """
     chain = FeatureChain.fit(kinds, items.where("split = 'train'"), len(data.feature_names))
-    with persisted(chain.transform(items.where("split = 'test' OR code IS NOT NULL"))) as rows:
+    used = items.where("split = 'test' OR code IS NOT NULL")
+    with persisted(chain.transform(used), data.cacheable) as rows:
         yield PreparedItems(data, chain, rows)
 
 
@@ -140,8 +144,7 @@ def _check_codes(labelled: DataFrame, classes: Sequence[str]) -> None:
             raise ValueError(f"code {code} does not single out the class {target!r} in {classes}")
 
 
-def _report_set_aside(items: DataFrame, out: Folder) -> None:
-    unused = items.where("NOT usable OR (split = 'train' AND code IS NULL)")
-    reason = "if(usable, 'unknown_label', 'unusable_counts') AS reason"
+def _report_set_aside(items: DataFrame, classes: Sequence[str], out: Folder) -> None:
+    train, test = items.where("split = 'train'"), items.where("split = 'test'")
     with out.publish() as version:
-        version.write_reports(set_aside=unused.selectExpr("split", "id", reason))
+        version.write_reports(set_aside=stack_splits(set_aside(train, classes), set_aside(test)))

@@ -13,7 +13,7 @@ from scoreloom.ml.shards import sharded
 from scoreloom.ml.training import descend
 from scoreloom.operators.datasets import pack_items, set_aside, usable, with_known_class
 from scoreloom.operators.losses import logloss
-from scoreloom.runtime import concurrently, local_table, persisted, spread
+from scoreloom.runtime import concurrently, local_table, persisted, spread, worth_caching
 from scoreloom.schema import feature_columns
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.submissions import folder_name, write_submissions
@@ -71,7 +71,7 @@ def network_losses(
     networks: Mapping[str, Network], train: DataFrame, classes: Sequence[str]
 ) -> DataFrame:
     """Each network's log loss on the labelled items, with and without normalising."""
-    items = with_known_class(network_inputs(train, train), classes)
+    items = with_known_class(network_inputs(train, train), classes).select("code", "features")
     measured = logloss(saved_networks.score_networks(items, networks, len(classes)), ["network"])
     names = local_table(train.sparkSession, zip(networks), "network STRING")
     return names.join(measured, "network", "left").fillna({"n_rows": 0})
@@ -91,7 +91,7 @@ def continue_training(
     """
     history = []
     labelled = with_known_class(network_inputs(train, train), classes)
-    with persisted(labelled) as items, sharded(items) as shards:
+    with persisted(labelled, worth_caching(train)) as items, sharded(items) as shards:
         if shards.n_rows:
             networks, history = descend(networks, shards, np.eye(len(classes)), n_steps, rate)
     store_networks(networks, out)

@@ -120,7 +120,7 @@ def compare_on_holdout(
     marked = random_holdout(spread(used), share, seed)
     split = marked.selectExpr("if(held_out, 'test', 'train') AS split", *used.columns)
     with out.publish() as version:
-        with persisted(split) as items, ExitStack() as caches:
+        with persisted(split, data.cacheable) as items, ExitStack() as caches:
             prepared = _prepare(recipes, items, data, caches)
 
             def score_holdout(name: str) -> DataFrame:

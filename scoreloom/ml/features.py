@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions import counts, sql
 from scoreloom.matrices import map_features
-from scoreloom.runtime import local_table, persisted
+from scoreloom.runtime import local_table
 from scoreloom.sources.folders import Folder
 
 # Values within this relative distance of each other differ by rounding alone.
-_ROUNDING = 4 * np.finfo(float).eps
+_ROUNDING = 32 * np.finfo(float).eps
 
 
 class Transform(Protocol):
@@ -130,13 +130,12 @@ class PrincipalComponents(Transform):
     @classmethod
     def fit(cls, items: DataFrame, n_features: int, n_components: int = 10) -> PrincipalComponents:
         k = min(n_components, n_features)
-        with persisted(items.select("features")) as features:
-            spread = ZScore.fit(features, n_features)
-            total = sum(deviation**2 for deviation in spread.deviations)
-            if not total:
-                return cls(spread.means, [[0.0] * n_features] * k, [0.0] * k, 0.0)
-            vectors = features.select(array_to_vector("features").alias("vector"))
-            fitted = PCA(k=k, inputCol="vector").fit(vectors)
+        spread = ZScore.fit(items, n_features)
+        total = sum(deviation**2 for deviation in spread.deviations)
+        if not total:
+            return cls(spread.means, [[0.0] * n_features] * k, [0.0] * k, 0.0)
+        vectors = items.select(array_to_vector("features").alias("vector"))
+        fitted = PCA(k=k, inputCol="vector").fit(vectors)
         loadings = [
             (loading * np.sign(loading[np.abs(loading).round(12).argmax()])).tolist()
             for loading in fitted.pc.toArray().T

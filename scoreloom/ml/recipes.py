@@ -147,5 +147,6 @@ def dropout_network(hidden: Sequence[int] = (1024, 512, 256), epochs: int = 50)
         max_squared_norm=10,
         batch_rows=128,
         steps_per_epoch=25,
+        rows_per_pass=25_000,
     )
     return Recipe((SqrtShift,), NetworkLearner(tuple(layers), training))

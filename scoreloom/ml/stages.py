@@ -20,7 +20,7 @@ from scoreloom.ml.features import FeatureChain
 from scoreloom.ml.predictor import Predictor
 from scoreloom.ml.recipes import RECIPES
 from scoreloom.operators.datasets import pack_items, usable, with_known_class
-from scoreloom.runtime import persisted
+from scoreloom.runtime import persisted, worth_caching
 from scoreloom.schema import CLASSES, feature_columns
 from scoreloom.sources.folders import Folder
 
@@ -39,7 +39,8 @@ class RecipeClassifier(Estimator, DefaultParamsReadable, DefaultParamsWritable):
         recipe, classes = RECIPES[self.getOrDefault(self.recipe)], self.getOrDefault(self.classes)
         names, items = feature_columns(dataset), usable(pack_items(dataset))
         chain = FeatureChain.fit(recipe.features, items, len(names))
-        with persisted(chain.transform(with_known_class(items, classes))) as examples:
+        examples = chain.transform(with_known_class(items, classes))
+        with persisted(examples, worth_caching(dataset)):
             return RecipeModel(Predictor.fit(recipe, chain, examples, names, classes))
 
 

@@ -116,10 +116,13 @@ def descend(
 
 def _passes(training: Training, shard_rows: float) -> Iterator[range]:
     """The epochs of each pass. Passes start short, because young networks drift apart fastest."""
-    longest = min(max(int(training.rows_per_pass / shard_rows), 1), training.patience)
+    longest = max(int(training.rows_per_pass / shard_rows), 1)
+    if training.holdout:
+        longest = min(longest, training.patience)
     done = 0
     while done < training.max_epochs:
-        epochs = range(done, min(done + min(done + 1, longest), training.max_epochs))
+        length = min(max(longest // 5, 1) + 3 * done, longest)
+        epochs = range(done, min(done + length, training.max_epochs))
         yield epochs
         done = epochs.stop
     if training.holdout:

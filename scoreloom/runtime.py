@@ -16,6 +16,14 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# With a hundred features, this many cached items take about 200 MB.
+CACHED_ITEMS_PER_CORE = 250_000
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks inside its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -25,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="scoreloom-")
     if context.getCheckpointDir() is None:
@@ -40,14 +48,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the length of a ``with`` block. Lost blocks are recomputed."""
+def persisted(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
+    """Cache the rows for the length of a ``with`` block. Lost blocks are recomputed.
+
+    Rows that the caller has cached already stay cached afterwards.
+    """
+    if rows.is_cached or not only_if:
+        yield rows
+        return
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
 
 
+def worth_caching(*tables: DataFrame) -> bool:
+    """Whether the items of these count tables would fit into the executors' memory.
+
+    Cached arrays are tens of times the size of their Parquet files. Beyond memory it is cheaper
+    to read the files again than to fill the executors' disks.
+    """
+    n_items = union_all(rows.select() for rows in tables).count()
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return n_items <= CACHED_ITEMS_PER_CORE * cores
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan of few files out to all cores, ahead of costly work per row.
 

@@ -4,7 +4,8 @@ Jobs never overwrite or delete. Each run writes a new version, ``v000001``, ``v0
 marks it as published once all its files are complete. Readers take the newest published version,
 so a rerun replaces a result in one step and a run that stops half-way changes nothing. No rename
 is involved, which makes this as safe on an object store as on HDFS. A folder has one writer at a
-time; how long old versions are kept is left to the storage's retention rules.
+time. Tables that grow by deliveries (``KeyedTable``, ``load_counts``) build on their older
+versions; any other older version is only history, and its owner may remove it.
 """
 
 from __future__ import annotations

@@ -63,6 +63,11 @@ class KeyedTable:
         rows = self._stored(state)
         return latest_rows(rows, self.keys, self.order) if len(state.segments) > 1 else rows
 
+    def obsolete_versions(self) -> list[Folder]:
+        """The versions that were folded into a later base; the table no longer reads them."""
+        oldest_needed = int(self._state().segments[0][1:])
+        return [old for old in self.folder.versions() if int(old.name[1:]) < oldest_needed]
+
     def _state(self) -> _State:
         return _State(**self.folder.current().read_json("state.json"))
 

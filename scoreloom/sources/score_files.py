@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from scoreloom.functions import sql
 from scoreloom.functions.probabilities import is_finite
 from scoreloom.operators.joins import lookup_join
+from scoreloom.runtime import checkpointed
 from scoreloom.schema import CLASSES, numbered
 from scoreloom.sources import lines as text
 
@@ -61,7 +62,7 @@ def _class_places(lines: DataFrame, classes: Sequence[str]) -> DataFrame:
     headers = lines.where("line_no = 1").selectExpr("path", f"{text.fields('line')} AS names")
     after_id = f"slice(names, 2, {len(classes)})"
     places = f"transform({sql.strings(classes)}, name -> int(array_position({after_id}, name)))"
-    return (
+    return checkpointed(
         headers.where(f"size(names) = {len(classes) + 1}")
         .selectExpr("path", f"{places} AS places")
         .where("array_min(places) > 0")

@@ -7,7 +7,7 @@ publishes the same figures again and counts no row twice.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreloom.functions import sql
 from scoreloom.ml.features import FeatureChain, TfIdf
@@ -17,7 +17,7 @@ from scoreloom.operators.scores import normalize
 from scoreloom.runtime import local_table
 from scoreloom.schema import feature_columns, score_columns
 from scoreloom.sources.folders import Folder
-from scoreloom.streaming.queries import start
+from scoreloom.streaming.queries import start, without_copies
 
 # Built from its fields, because ``date_trunc`` would pass through the session's time zone.
 _HOUR_START = """make_timestamp_ntz(
@@ -35,14 +35,14 @@ def monitor_class_totals(
 ) -> StreamingQuery:
     """Per model and clock hour: rows written, unsound rows, and the probability per class."""
     columns = score_columns(scores)
-    rows = normalize(scores.dropDuplicates(["id", "model", "written_at"]))
+    rows = normalize(without_copies(scores, ["id", "model", "written_at"]))
     counts = {"n_rows": "count(*)", "n_invalid": f"count_if({columns[0]} IS NULL)"}
     totals = sql.aggregate(
         rows.selectExpr("*", f"{_HOUR_START} AS hour_start"),
         ["model", "hour_start"],
         counts | {name: f"sum(nvl({name}, 0D))" for name in columns},
     )
-    return _publish_each_batch(totals, _write_figures, out, interval)
+    return start(_publisher(totals, _write_figures, out), out, interval, growing_state=True)
 
 
 def monitor_logloss(
@@ -57,14 +57,14 @@ def monitor_logloss(
     Unsound rows, and rows of items without a known class, are counted in ``n_skipped``.
     """
     codes = with_known_class(labelled, classes).select("id", "code")
-    rows = normalize(scores.dropDuplicates(["id", "model"])).join(codes, "id", "left")
+    rows = normalize(without_copies(scores, ["id", "model"])).join(codes, "id", "left")
     judged = f"code IS NOT NULL AND {score_columns(scores)[0]} IS NOT NULL"
     losses = sql.aggregate(
         rows.selectExpr("model", f"if({judged}, {row_loss(rows)}, NULL) AS loss"),
         ["model"],
         {"n_rows": "count(loss)", "n_skipped": "count_if(loss IS NULL)", "logloss": "avg(loss)"},
     )
-    return _publish_each_batch(losses, _write_figures, out, interval)
+    return start(_publisher(losses, _write_figures, out), out, interval, growing_state=True)
 
 
 def monitor_idf(counts: DataFrame, out: Folder, interval: str | None = None) -> StreamingQuery:
@@ -87,18 +87,18 @@ def monitor_idf(counts: DataFrame, out: Folder, interval: str | None = None) ->
     cells = "posexplode(concat(array(1), features)) AS (feature, value)"
     present = usable(pack_items(counts)).selectExpr(cells).where("value != 0")
     frequencies = present.groupBy("feature").count()
-    return _publish_each_batch(frequencies, write_weights, out, interval)
+    return start(_publisher(frequencies, write_weights, out), out, interval)
 
 
 def _write_figures(figures: DataFrame, version: Folder) -> None:
     (version / "figures").write_table(figures)
 
 
-def _publish_each_batch(
-    totals: DataFrame, write: Callable[[DataFrame, Folder], None], out: Folder, interval: str | None
-) -> StreamingQuery:
+def _publisher(
+    totals: DataFrame, write: Callable[[DataFrame, Folder], None], out: Folder
+) -> DataStreamWriter:
     def publish(batch: DataFrame, batch_no: int) -> None:
         with out.publish(f"batch-{batch_no}") as version:
             write(batch, version)
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), out, interval)
+    return totals.writeStream.outputMode("complete").foreachBatch(publish)

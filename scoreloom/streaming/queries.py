@@ -1,32 +1,63 @@
-"""Starting streaming queries with the settings that all jobs share."""
+"""What the streaming jobs share: how a query is started, and how copies of rows are removed."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoreloom.runtime import is_single_machine
 from scoreloom.sources.folders import Folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-# State that grows with the stream belongs on the executors' disks, not on their heaps.
-_DISK_STATE = {
+_STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows would cost an extra lookup for every row written.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def start(writer: DataStreamWriter, out: Folder, interval: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, out: Folder, interval: str | None, growing_state: bool = False
+) -> StreamingQuery:
     """Run a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop.
 
-    A query copies the session's settings as it starts, so the defaults are set only that long.
+    State that grows with the stream is kept on the executors' disks rather than on their heaps.
+    Settings made by the caller take precedence. A query copies the session's settings as it
+    starts, so the defaults are set only that long.
     """
+    spark, defaults = out.spark, dict(_STATE_ON_DISK) if growing_state else {}
+    if is_single_machine(spark):
+        # Partitions with state are never merged, and Spark's default would make 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", (out / "checkpoint").path).trigger(**trigger)
-    settings = out.spark.conf
-    defaults = {key: value for key, value in _DISK_STATE.items() if settings.get(key, None) is None}
     try:
-        for key, value in defaults.items():
-            settings.set(key, value)
+        for key in unset:
+            spark.conf.set(key, defaults[key])
         return writer.start()
     finally:
-        for key in defaults:
-            settings.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def without_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row to arrive for each key.
+
+    On a stream ``dropDuplicates`` shuffles every row, so a flood of copies would meet in one task.
+    Each block of rows is therefore rid of its own copies first.
+    """
+
+    def thin(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            places = pa.table(block.select(keys)).append_column("place", [np.arange(len(block))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield block.take(firsts["place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

@@ -46,12 +46,14 @@ def keep_product_blends(
     def merge(members: DataFrame, batch_no: int) -> None:
         blended = product_blends(members, blends, also={"changed": "any(changed)"})
         rows = blended.where("changed").selectExpr("* EXCEPT (changed)", f"{batch_no}L AS batch_no")
-        if not _blend_table(out).merge(f"batch-{batch_no}", rows, unique=True):
-            # Spark saves a batch's state only as its rows are read.
+        stored = _blend_table(out).merge(f"batch-{batch_no}", rows, unique=True)
+        if not (stored and blends):
+            # Nothing has read the batch, and Spark saves its state only as it is read.
             members.write.format("noop").mode("append").save()
 
     members = _latest_of_touched_ids(scores, listed_models(blends))
-    return start(members.writeStream.outputMode("update").foreachBatch(merge), out, interval)
+    writer = members.writeStream.outputMode("update").foreachBatch(merge)
+    return start(writer, out, interval, growing_state=True)
 
 
 def current_blends(out: Folder) -> DataFrame:

@@ -1,5 +1,6 @@
 """Versioned folders, keyed tables and the shared folder."""
 
+import shutil
 from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
@@ -43,6 +44,9 @@ def test_the_latest_row_wins_in_any_order_of_deliveries(spark, out, order):
         assert table.merge(name, score_history(spark, DELIVERIES[name]))
     assert not table.merge(order[0], score_history(spark, DELIVERIES[order[0]]))
     assert table.merge("sent again", score_history(spark, DELIVERIES["late"]))
+    assert table.obsolete_versions()
+    for version in table.obsolete_versions():
+        shutil.rmtree(version.path)
     assert scores_by(KeyedTable(out).read(), "model", "id") == FINAL
 
 

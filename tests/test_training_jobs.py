@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from scoreloom import runtime
 from scoreloom.jobs import ensembles, train
 from scoreloom.ml.forest import ForestLearner
 from scoreloom.ml.network import Layer, Network
@@ -51,6 +52,16 @@ def test_a_published_model_scores_new_items_whatever_their_column_order(data, ou
     assert submitted((out / "later").current()) == scores_by(trained, "id")
 
 
+def test_tables_too_large_to_cache_give_the_same_model(data, out, monkeypatch):
+    cached = train.train_models(data, {"cached": NETWORK}, out)["cached"]
+    monkeypatch.setattr(runtime, "CACHED_ITEMS_PER_CORE", 0)
+    large = replace(data, train=(out / "train").write_table(data.train))
+    uncached = train.train_models(large, {"uncached": NETWORK}, out)["uncached"]
+    assert not large.cacheable
+    expected = score_matrix(cached.where("split = 'test'"))
+    assert score_matrix(uncached.where("split = 'test'")) == approx(expected, abs=1e-5)
+
+
 def test_a_restart_retrains_only_what_has_changed(data, out):
     train.train_models(data, {"same": NETWORK, "tuned": NETWORK}, out)
     relaid = replace(data, train=data.train.repartition(3))
