@@ -1,37 +1,57 @@
 """The command line: one command per job, on paths that the caller names."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.jobs import blend, compare, ensembles, ingest, prepare, retrain, submit, train
+from scoreloom.jobs import (
+    blend,
+    compare,
+    ensembles,
+    ingest,
+    networks,
+    prepare,
+    retrain,
+    submit,
+    train,
+)
 from scoreloom.jobs.inputs import TrainingData
 from scoreloom.ml.recipes import RECIPES, dropout_network
+from scoreloom.ml.saved_networks import read_networks
 from scoreloom.operators import splits
+from scoreloom.operators.blends import read_blends
 from scoreloom.operators.scores import normalize, sharpen
 from scoreloom.plans.catalog import QUERIES
+from scoreloom.runtime import fingerprint
 from scoreloom.schema import CLASSES, N_FEATURES
 from scoreloom.session import cluster_session, local_session
 from scoreloom.sources.count_files import audit_count_files
 from scoreloom.sources.folders import Folder
+from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.lines import read_lines
 from scoreloom.sources.submissions import export_submission
-from scoreloom.sources.tables import is_parquet, read_counts
+from scoreloom.sources.tables import is_parquet, read_counts, read_template
+from scoreloom.streaming import monitors, scoring, upserts
 
 # A command may return an exit status.
 Command = Callable[[SparkSession, Namespace], int | None]
 
 _ARGUMENTS = {
-    "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: " + ", ".join(QUERIES)},
+    "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of those listed below"},
     "data_dir": {"help": "a folder with the standard Parquet tables"},
     "files": {"nargs": "+", "help": "CSV files or folders of them"},
     "scores": {"nargs": "+", "help": "a .parquet score table, or CSV files or folders of them"},
     "recipes": {"nargs": "+", "choices": RECIPES, "metavar": "RECIPE", "help": ", ".join(RECIPES)},
     "model": {"help": "a recipe's folder in the output of the train command"},
     "submission": {"help": "the folder of one submission"},
+    "delivery": {"help": "a Parquet table of score rows with their written_at"},
+    "layers": {"help": "a Parquet table of saved networks, one row per layer"},
+    "inbox": {"help": "the folder in which Parquet files arrive; it must hold at least one"},
+    "lists": {"help": "a Parquet table of blend, member_no and model"},
+    "--interval": {"help": 'keep running, with a batch every "1 minute", say; default: catch up'},
     "--out": {"required": True, "help": "the folder to publish into"},
     "--save": {"help": "write the result to this Parquet folder instead of showing it"},
     "--train": {"required": True, "help": "the labelled counts, as CSV or .parquet"},
@@ -59,6 +79,7 @@ _ARGUMENTS = {
 _TRAINING = ("--train", "--test", "--template", "--strict", "--out")
 _ENSEMBLE = ("--members", "--hidden", "--epochs")
 _SCORES = ("scores", "--model-per-file", "--classes", "--out")
+_STREAM = ("inbox", "--interval", "--out")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -82,6 +103,9 @@ def _parser() -> ArgumentParser:
         own.set_defaults(command=command)
         for argument in arguments:
             own.add_argument(argument, **_ARGUMENTS[argument])
+    listing = commands.choices["query"]
+    listing.formatter_class = RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 
@@ -126,15 +150,14 @@ def _load_scores(spark: SparkSession, options: Namespace) -> None:
 @_command("check-labels", "--train", "--classes", "--out")
 def _check_labels(spark: SparkSession, options: Namespace) -> int:
     """Check that the labels are exactly the classes; the exit status is 1 if not."""
-    labelled = read_counts(spark, options.train, labelled=True)
-    check = prepare.check_label_domain(labelled, options.classes, _out(spark, options))
-    return int(not check.passed)
+    labelled, out = _labelled(spark, options), _out(spark, options)
+    return int(not prepare.check_label_domain(labelled, options.classes, out).passed)
 
 
 @_command("split", "--train", "--method", "--share", "--seed", "--leading", "--out")
 def _split(spark: SparkSession, options: Namespace) -> None:
     """Split labelled items into rows to fit on and rows to hold out."""
-    labelled = read_counts(spark, options.train, labelled=True)
+    labelled = _labelled(spark, options)
     if options.method == "ordered":
         marked = splits.ordered_holdout(labelled, options.leading, options.share)
     else:
@@ -177,6 +200,28 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     train.score_items(Folder(spark, options.model), counts, _out(spark, options))
 
 
+@_command("score-networks", "layers", "--train", "--test", "--classes", "--out")
+def _score_networks(spark: SparkSession, options: Namespace) -> None:
+    """Write the raw outputs of saved networks that take the TF-IDF of the training counts."""
+    saved, labelled = read_networks(spark.read.parquet(options.layers)), _labelled(spark, options)
+    counts = read_counts(spark, options.test, labelled=False)
+    networks.score_with_networks(saved, labelled, counts, options.classes, _out(spark, options))
+
+
+@_command("upsert", "delivery", "--out")
+def _upsert(spark: SparkSession, options: Namespace) -> None:
+    """Merge a delivery of score rows into a table of each model's latest scores."""
+    rows = spark.read.parquet(options.delivery)
+    KeyedTable(_out(spark, options)).merge(f"{options.delivery}: {fingerprint(rows)}", rows)
+
+
+@_command("align", *_SCORES, "--template")
+def _align(spark: SparkSession, options: Namespace) -> None:
+    """Write each model's scores, unchanged, with exactly the template's ids."""
+    scores, template = _scores(spark, options), read_template(spark, options.template)
+    submit.submit_on_template(scores, template, _out(spark, options))
+
+
 @_command("submit", *_SCORES, "--name", "--exponent")
 def _submit(spark: SparkSession, options: Namespace) -> None:
     """Write each model's scores as a submission of probabilities."""
@@ -203,7 +248,7 @@ def _compare(spark: SparkSession, options: Namespace) -> None:
 @_command("rank", *_SCORES, "--train")
 def _rank(spark: SparkSession, options: Namespace) -> None:
     """Rank models by their log loss on labelled items."""
-    scores, labelled = _scores(spark, options), read_counts(spark, options.train, labelled=True)
+    scores, labelled = _scores(spark, options), _labelled(spark, options)
     ranking = compare.rank_models(scores, labelled, _out(spark, options), options.classes)
     ranking.orderBy("place").show(100, truncate=False)
 
@@ -214,6 +259,58 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     export_submission(Folder(spark, options.submission), _out(spark, options))
 
 
+@_command("watch-totals", *_STREAM)
+def _watch_totals(spark: SparkSession, options: Namespace) -> None:
+    """Keep hourly row counts and class totals of arriving scores."""
+    scores, out = _arrivals(spark, options), _out(spark, options)
+    monitors.monitor_class_totals(scores, out, options.interval).awaitTermination()
+
+
+@_command("watch-logloss", *_STREAM, "--train", "--classes")
+def _watch_logloss(spark: SparkSession, options: Namespace) -> None:
+    """Keep each model's log loss as its scores for labelled items arrive."""
+    inputs = _arrivals(spark, options), _labelled(spark, options), options.classes
+    monitors.monitor_logloss(*inputs, _out(spark, options), options.interval).awaitTermination()
+
+
+@_command("watch-idf", *_STREAM)
+def _watch_idf(spark: SparkSession, options: Namespace) -> None:
+    """Keep the inverse document frequencies of arriving items."""
+    counts, out = _arrivals(spark, options), _out(spark, options)
+    monitors.monitor_idf(counts, out, options.interval).awaitTermination()
+
+
+@_command("watch-items", *_STREAM, "layers", "--train", "--classes")
+def _watch_items(spark: SparkSession, options: Namespace) -> None:
+    """Score arriving items with saved networks."""
+    tfidf = networks.training_tfidf(_labelled(spark, options))
+    saved = read_networks(spark.read.parquet(options.layers))
+    inputs = _arrivals(spark, options), tfidf, saved, len(options.classes)
+    scoring.score_arrivals(*inputs, _out(spark, options), options.interval).awaitTermination()
+
+
+@_command("watch-submissions", *_STREAM, "--template")
+def _watch_submissions(spark: SparkSession, options: Namespace) -> None:
+    """Keep each model's latest scores for the template's ids."""
+    inputs = _arrivals(spark, options), read_template(spark, options.template)
+    upserts.keep_submissions(*inputs, _out(spark, options), options.interval).awaitTermination()
+
+
+@_command("watch-blends", *_STREAM, "lists")
+def _watch_blends(spark: SparkSession, options: Namespace) -> None:
+    """Keep product blends current as their members deliver and rewrite scores."""
+    inputs = _arrivals(spark, options), read_blends(spark.read.parquet(options.lists))
+    upserts.keep_product_blends(*inputs, _out(spark, options), options.interval).awaitTermination()
+
+
+def _arrivals(spark: SparkSession, options: Namespace) -> DataFrame:
+    return spark.readStream.schema(spark.read.parquet(options.inbox).schema).parquet(options.inbox)
+
+
+def _labelled(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_counts(spark, options.train, labelled=True)
+
+
 def _out(spark: SparkSession, options: Namespace) -> Folder:
     return Folder(spark, options.out)
 

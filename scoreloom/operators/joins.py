@@ -13,18 +13,16 @@ from scoreloom.runtime import checkpointed, local_table
 
 BROADCAST_BYTES = 64 * 1024**2
 HOT_KEYS = 1000
-# The most models, blends or members that one job handles by name.
-MAX_NAMES = 100_000
 # Allowance for a row's numbers, short arrays and hash table entry; text is measured on top.
 _ROW_BYTES = 128
 
 
 def join_names(rows: DataFrame, entries: Iterable[Sequence], schema: str, on: str) -> DataFrame:
-    """An inner join to a short list, such as the models or the members of blends."""
+    """An inner join to a list given in code, such as the models or the members of blends."""
     entries = list(entries)
-    if len(entries) > MAX_NAMES:
-        raise ValueError(f"more than {MAX_NAMES:,} entries by {on}; run them in smaller groups")
-    return rows.join(F.broadcast(local_table(rows.sparkSession, entries, schema)), on)
+    lookup = local_table(rows.sparkSession, entries, schema)
+    size = sum(_ROW_BYTES + len(str(entry).encode()) for entry in entries)
+    return _join(rows, lookup, [on], "inner", size)
 
 
 def lookup_join(
@@ -40,9 +38,13 @@ def lookup_join(
     shuffled, with the most frequent keys salted. ``sized_like`` stands in for the lookup table in
     the measurement where it has the same keys and is cheaper to compute.
     """
-    if _size(lookup if sized_like is None else sized_like) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    return _join(rows, lookup, list(on), how, _size(lookup if sized_like is None else sized_like))
+
+
+def _join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, size: int) -> DataFrame:
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), on, how)
+    return _salted_join(rows, lookup, on, how)
 
 
 def _size(rows: DataFrame) -> int:

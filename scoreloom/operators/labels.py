@@ -9,6 +9,7 @@ from scoreloom.functions.labels import class_code, class_name, indicators, neare
 from scoreloom.operators.datasets import with_known_class
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.ranks import number_rows
+from scoreloom.operators.scores import sound_rows
 from scoreloom.runtime import checkpointed, local_table, union_all
 from scoreloom.schema import numbered, score_columns
 
@@ -38,6 +39,12 @@ def binarize(labelled: DataFrame, classes: Sequence[str], append: bool = False)
     )
 
 
+def labels_from_indicators(truth: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """The inverse of ``binarize``: each ``id`` with the ``target`` whose column is largest."""
+    target = class_name(top_code(score_columns(truth)), classes)
+    return sound_rows(truth).selectExpr("id", f"{target} AS target")
+
+
 def unknown_labels(labelled: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The rows whose target is null or not exactly one of the classes."""
     return labelled.where(f"{class_code('target', classes)} IS NULL")

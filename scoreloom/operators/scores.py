@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.functions.probabilities import EPSILON, all_finite, clamp, clip, safe_log
-from scoreloom.operators.joins import MAX_NAMES, join_names, lookup_join
+from scoreloom.operators.joins import join_names, lookup_join
 from scoreloom.runtime import collect_bounded
 from scoreloom.schema import numbered, score_columns
 
@@ -68,7 +68,7 @@ def count_repeats(scores: DataFrame) -> DataFrame:
 
 def distinct_names(rows: DataFrame, column: str = "model") -> list[str]:
     """The names of the models (or blends) in a table, in code point order."""
-    found = collect_bounded(rows.select(column).distinct(), MAX_NAMES, f"{column} names")
+    found = collect_bounded(rows.select(column).distinct(), f"{column} names")
     return sorted(name for (name,) in found)
 
 

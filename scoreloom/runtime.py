@@ -18,6 +18,8 @@ T = TypeVar("T")
 
 # With a hundred features, this many cached items take about 200 MB.
 CACHED_ITEMS_PER_CORE = 250_000
+# The most models, blends or members that one job handles by name.
+MAX_NAMES = 100_000
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -82,7 +84,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, "id") if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_NAMES) -> list[Row]:
     """Collect a table that must be small, failing rather than truncating when it is not."""
     found = rows.limit(limit + 1).collect()
     if len(found) > limit:
@@ -100,7 +102,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def fingerprint(*tables: DataFrame) -> str:
     """A short text that depends on all rows of the tables, but not on how they are stored."""
     hashes = union_all(rows.selectExpr("xxhash64(*) AS hash") for rows in tables)
-    n_rows, digest = hashes.selectExpr("count(*)", "hex(bit_xor(hash))").first()
+    n_rows, digest = hashes.selectExpr("count(*)", "sum(CAST(hash AS DECIMAL(28)))").first()
     return f"{n_rows} rows, hash {digest}"
 
 

@@ -1,6 +1,7 @@
 """What the streaming jobs share: how a query is started, and how copies of rows are removed."""
 
 from collections.abc import Iterable, Iterator
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ _STATE_ON_DISK = {
     # Counting the stored rows would cost an extra lookup for every row written.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def start(
@@ -34,17 +36,18 @@ def start(
     if is_single_machine(spark):
         # Partitions with state are never merged, and Spark's default would make 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", (out / "checkpoint").path).trigger(**trigger)
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def without_copies(stream: DataFrame, keys: list[str]) -> DataFrame:

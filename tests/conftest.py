@@ -8,6 +8,17 @@ from scoreloom.session import local_session
 from scoreloom.sources.folders import Folder
 from tests.support import THREE, count_table, score_table
 
+# Tiny tables are done before the optimising compiler, or a large heap, would pay off.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-Xmn384m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,10 +26,7 @@ def spark(tmp_path_factory):
         # As on a cluster, a failed task is tried again.
         "spark.master": "local[8,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Tiny tables are done before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     return local_session(memory="4g", settings=settings)
 

@@ -25,11 +25,14 @@ def write_odd_tables(folder: Path) -> None:
     targets = [*CLASSES[:8], None, "", " Class_1", "class_2", "Klasse_ü"]
     train_ids = [*IDS, *range(100, 127)]
     train = [[item, *_counts(rng), targets[n % len(targets)]] for n, item in enumerate(train_ids)]
+    test = [[item, *_counts(rng)] for item in IDS]
+    for copy, original in zip(test[1:5], train[2:]):
+        copy[1:] = original[1:-1]
     ordinal = [-0.7, 0.5, 2.5, 3.5, 11.2, 1e300, INF, -INF, NAN, None]
     blends = {"pair": MODELS[:2], "twice": ["a", MODELS[2], "a"], "lost": ["a", "?"], "": MODELS}
     tables = {
         "train_counts": (_ID | _COUNTS | {"target": pa.string()}, train),
-        "test_counts": (_ID | _COUNTS, [[item, *_counts(rng)] for item in IDS]),
+        "test_counts": (_ID | _COUNTS, test),
         "submission_template": (_ID | _SCORES, [[item, *[None] * 9] for item in [*IDS[1:], 99]]),
         "test_scores": (_ID | _MODEL | _SCORES | {"written_at": pa.timestamp("us")}, _history(rng)),
         "train_scores": (_ID | _MODEL | _SCORES, _train_scores(rng)),

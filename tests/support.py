@@ -3,6 +3,7 @@
 import csv
 import os
 from collections.abc import Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -13,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.plans.catalog import QUERIES
 from scoreloom.runtime import local_table
 from scoreloom.schema import class_names, numbered, score_columns
 from scoreloom.sources.folders import Folder
@@ -129,6 +131,16 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def run_queries(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future]:
+    """Each query's result as Arrow, or its error. On small tables they are quicker side by side."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

@@ -8,9 +8,21 @@ from pytest import approx
 
 from scoreloom.cli import main
 from scoreloom.jobs.ingest import loaded_counts
+from scoreloom.ml.network import Layer, Network
+from scoreloom.ml.saved_networks import save_networks
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.submissions import read_submission, write_csv, write_submission
-from tests.support import THREE, csv_content, product_blend, sample_dir, score_table, scores_by
+from scoreloom.streaming import monitors, scoring, upserts
+from tests.support import (
+    THREE,
+    csv_content,
+    product_blend,
+    sample_dir,
+    score_history,
+    score_table,
+    scores_by,
+    tuples,
+)
 
 CLASSES = f"--classes {' '.join(THREE)}"
 
@@ -23,6 +35,10 @@ def files(spark, data, tmp_path_factory):
     write_submission(data.template, folder / "template", THREE)
     for name, row in {"a": [0.5, 0.25, 0.25], "b": [0.2, 0.2, 0.6]}.items():
         write_submission(score_table(spark, [(10, row), (1, row)]), folder / "scores" / name, THREE)
+    (folder / "history").write_table(score_history(spark, [("a", 1, 0, [0.5, 0.25, 0.25])]))
+    (folder / "items").write_table(data.test)
+    (folder / "lists").write_table(spark.sql("SELECT 'mix' blend, 1 member_no, 'a' model"))
+    save_networks({"net": Network.random(6, [Layer(3)], seed=0)}, folder)
     return folder.path
 
 
@@ -101,6 +117,37 @@ def test_audit_and_load(spark, run, files, out, capsys):
     assert [table.count() for table in loaded_counts(out)] == [243, 30, 3]
 
 
+def test_align(run, files, out):
+    run(f"align {files}/scores {CLASSES} --template {files}/template")
+    assert tuples(out.current().report("coverage")) == [("a", 29, 0), ("b", 29, 0)]
+
+
+def test_a_delivery_is_merged_once(run, out):
+    for _ in range(2):
+        run(f"upsert {sample_dir('sf0.001')}/test_scores.parquet")
+    assert out.names() == ["v000001"]
+
+
+@pytest.mark.parametrize(
+    ("line", "result"),
+    [
+        ("watch-totals {}/history", monitors.latest_figures),
+        ("watch-logloss {0}/history --train {0}/train " + CLASSES, monitors.latest_figures),
+        ("watch-idf {}/items", monitors.latest_figures),
+        ("watch-items {0}/items {0}/layers --train {0}/train " + CLASSES, scoring.appended_scores),
+        ("watch-submissions {0}/history --template {0}/template", upserts.current_submissions),
+        ("watch-blends {0}/history {0}/lists", upserts.current_blends),
+        (
+            "score-networks {0}/layers --train {0}/train --test {0}/test " + CLASSES,
+            lambda out: (out.current() / "scores").read_table(),
+        ),
+    ],
+)
+def test_commands_on_stored_tables_leave_a_result(run, files, out, line, result):
+    run(line.format(files))
+    assert not result(out).isEmpty()
+
+
 def test_a_ready_made_query_can_be_saved(spark, out):
     main(["query", "loss_report", sample_dir("sf0.001"), "--save", out.path], spark)
     assert "multiclass_loss" in out.read_table().columns

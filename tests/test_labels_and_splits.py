@@ -58,6 +58,7 @@ def test_indicators_can_be_appended_and_strange_labels_are_quarantined(spark, ou
     counts = count_table(spark, [(1, [5], "Class_3"), (2, [6], "Class_3 ")])
     rows = prepare.binarize_labels(counts, THREE, out, append=True)
     assert tuples(rows) == [(1, 5, "Class_3", 2, 0.0, 0.0, 1.0)]
+    assert tuples(labels.labels_from_indicators(rows.drop("target"), THREE)) == [(1, "Class_3")]
     assert tuples(out.current().report("quarantine")) == [(2, 6, "Class_3 ")]
 
 

@@ -2,9 +2,9 @@
 
 import pytest
 
-from scoreloom.plans.catalog import QUERIES, sql_definitions
+from scoreloom.plans.catalog import sql_definitions
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, sample_dir, sql_result
+from tests.support import assert_same_rows, run_queries, sample_dir, sql_result
 
 DEFINITIONS = sql_definitions()
 
@@ -18,8 +18,13 @@ def data_dir(request, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    return run_queries(spark, DEFINITIONS, data_dir)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, data_dir, name):
-    found = QUERIES[name](spark, data_dir).toArrow()
+def test_query_matches_its_definition(results, data_dir, name):
+    found = results[name].result()
     assert found.num_rows, "these tables would not show a difference"
     assert_same_rows(found, sql_result(DEFINITIONS[name], data_dir))
