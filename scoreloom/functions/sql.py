@@ -22,14 +22,17 @@ def string(text: str) -> str:
 
 
 def array(items: Iterable[str]) -> str:
+    """An array of the given expressions."""
     return f"array({', '.join(items)})"
 
 
 def doubles(values: Iterable[float]) -> str:
+    """An array literal of finite numbers."""
     return array(map(double, values))
 
 
 def strings(texts: Iterable[str]) -> str:
+    """An array literal of texts, typed as such even when it is empty."""
     return f"CAST({array(map(string, texts))} AS ARRAY<STRING>)"
 
 
@@ -45,6 +48,7 @@ def total(terms: Iterable[str]) -> str:
 
 
 def largest(terms: Iterable[str]) -> str:
+    """The largest of one or more terms."""
     first, *others = terms
     return f"greatest({', '.join([first, *others])})" if others else first
 

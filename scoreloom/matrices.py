@@ -1,4 +1,8 @@
-"""Array columns as NumPy matrices, for the products that Spark has no built-in function for."""
+"""Array columns as NumPy matrices, for the products that Spark has no built-in function for.
+
+Columns and vectors share their memory here. PyArrow's own conversions would also load pandas into
+every Python worker, which takes longer than most tasks do.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -21,9 +25,28 @@ def tiles(length: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, length, size))
 
 
+def to_vector(column: pa.Array) -> np.ndarray:
+    """An Arrow column of numbers without nulls as a read-only vector."""
+    return np.from_dlpack(column)
+
+
 def to_matrix(column: pa.ListArray) -> np.ndarray:
-    """A non-empty Arrow column of equally long arrays as a matrix, without copying."""
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    """A non-empty Arrow column of equally long arrays as a read-only matrix."""
+    return to_vector(column.flatten()).reshape(len(column), -1)
+
+
+def to_column(values: np.ndarray | bytes) -> pa.Array:
+    """A vector as a column of numbers, a matrix as one of arrays, and bytes as a single row."""
+    if isinstance(values, bytes):
+        bounds = np.array([0, len(values)], np.int32)
+        return pa.Array.from_buffers(pa.binary(), 1, [None, *map(pa.py_buffer, (bounds, values))])
+    flat = values.ravel()
+    kind = pa.from_numpy_dtype(flat.dtype)
+    numbers = pa.Array.from_buffers(kind, len(flat), [None, pa.py_buffer(flat)])
+    if values.ndim == 1:
+        return numbers
+    bounds = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(to_column(bounds), numbers)
 
 
 def map_features(items: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -40,9 +63,7 @@ def map_features(items: DataFrame, function: Callable[[np.ndarray], np.ndarray])
             padded = np.pad(inputs, ((0, -len(inputs) % _TILE_ROWS), (0, 0)))
             results = [function(padded[tile]) for tile in tiles(len(padded), _TILE_ROWS)]
             outputs = np.concatenate(results)[: len(inputs)]
-            offsets = np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1]
-            arrays = pa.ListArray.from_arrays(offsets, outputs.ravel())
-            yield batch.set_column(place, "features", arrays)
+            yield batch.set_column(place, "features", to_column(outputs))
 
     fields = list(items.schema)
     fields[place] = StructField("features", ArrayType(DoubleType()))

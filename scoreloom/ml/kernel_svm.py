@@ -115,6 +115,8 @@ class KernelSvmLearner:
 
 @dataclass(frozen=True)
 class KernelSvmModel:
+    """One margin per class, and the softmax layer that turns margins into probabilities."""
+
     kernel: KernelExpansion
     calibration: NetworkModel
 

@@ -14,6 +14,7 @@ ErrorSignal = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def plain_error(targets: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """The miss itself, which makes training minimise the squared error."""
     return targets - outputs
 
 

@@ -44,7 +44,10 @@ class Recipe:
 
     @property
     def settings(self) -> str:
-        """A description that is the same in every process, by which a restart knows its work."""
+        """A description that is the same in every process, by which a restart knows its work.
+
+        An error signal appears by its function's name; rename it when its formula changes.
+        """
         return re.sub(r" at 0x[0-9a-f]+", "", repr(self))
 
     def with_training(self, **changes) -> Recipe:

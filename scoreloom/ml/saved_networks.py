@@ -48,6 +48,7 @@ def layer_table(spark: SparkSession, networks: Mapping[str, Network]) -> DataFra
 
 
 def save_networks(networks: Mapping[str, Network], folder: Folder) -> None:
+    """Store the networks' layer table, which is as small as they are, in one file."""
     (folder / "layers").write_table(layer_table(folder.spark, networks).coalesce(1))
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 
-from scoreloom.matrices import to_matrix
+from scoreloom.matrices import to_column, to_matrix, to_vector
 from scoreloom.runtime import persisted
 
 MIN_SHARD_ROWS = 500
@@ -44,6 +44,8 @@ ShardTask = Callable[[Shard, Any], Sequence[np.ndarray | float]]
 
 @dataclass(frozen=True)
 class Shards:
+    """Cached blocks of items, one partition per shard; made by ``sharded``."""
+
     blocks: DataFrame
     n_shards: int
     n_rows: int
@@ -93,8 +95,8 @@ def _pack(dtype: type, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     """Cached as bytes, rows reach Python on every pass without being converted value by value."""
     for batch in batches:
         features = to_matrix(batch["features"]).astype(dtype)
-        block = pickle.dumps((features, batch["code"].to_numpy(), batch["group"].to_numpy()))
-        yield pa.record_batch({"block": [block]})
+        block = pickle.dumps((features, to_vector(batch["code"]), to_vector(batch["group"])))
+        yield pa.record_batch([to_column(block)], ["block"])
 
 
 def _run(
@@ -104,15 +106,20 @@ def _run(
     if blocks:
         number = TaskContext.get().partitionId()
         terms = task(Shard(number, *map(np.concatenate, zip(*blocks))), model.value)
-        yield pa.record_batch({"slot": [number], "terms": [pickle.dumps(list(terms))]})
+        yield _sum_row(number, terms)
 
 
 def _add_team(sums: pa.Table) -> pa.Table:
-    return pa.table({"slot": sums["team"][:1], "terms": [pickle.dumps(_add(sums))]})
+    return pa.Table.from_batches([_sum_row(sums["team"][0].as_py(), _add(sums))])
+
+
+def _sum_row(slot: int, terms: Sequence[np.ndarray | float]) -> pa.RecordBatch:
+    columns = [to_column(np.array([slot], np.int64)), to_column(pickle.dumps(list(terms)))]
+    return pa.record_batch(columns, ["slot", "terms"])
 
 
 def _add(sums: pa.Table) -> list[np.ndarray]:
-    ordered = (sums["terms"][int(row)] for row in sums["slot"].to_numpy().argsort())
+    ordered = (sums["terms"][int(row)] for row in np.argsort(sums["slot"].to_pylist()))
     totals = pickle.loads(next(ordered).as_buffer())
     for terms in ordered:
         totals = [total + term for total, term in zip(totals, pickle.loads(terms.as_buffer()))]

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs repeat the same few formulas; keeping their generated classes also keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark removes its own checkpoints once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

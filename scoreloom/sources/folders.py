@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 _VERSION = re.compile(r"v\d{6,}")
 _PUBLISHED = "_PUBLISHED"
+_SETTINGS = "_settings.json"
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,9 @@ class Folder:
         numbers = [int(version.name[1:]) for version in self._attempts()]
         version = self / f"v{max(numbers, default=0) + 1:06d}"
         yield version
-        version.write_json(_PUBLISHED, {"settings": settings})
+        version.write_json(_SETTINGS, settings)
+        # Only the marker's existence counts, so it cannot be left half-written.
+        version.write_json(_PUBLISHED, True)
         log.info("published %s", version.path)
 
     def versions(self) -> Iterator[Folder]:
@@ -119,7 +122,7 @@ class Folder:
     def is_finished(self, settings: str = "") -> bool:
         """Whether there is a current version, made with these settings."""
         version = next(self.versions(), None)
-        return version is not None and version.read_json(_PUBLISHED)["settings"] == settings
+        return version is not None and version.read_json(_SETTINGS) == settings
 
     def _attempts(self) -> list[Folder]:
         names = filter(_VERSION.fullmatch, self.names())

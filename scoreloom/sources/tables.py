@@ -20,6 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def is_parquet(path: str) -> bool:
+    """Whether the path names a Parquet file or folder."""
     return path.rstrip("/").endswith(".parquet")
 
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoreloom.matrices import to_column, to_vector
 from scoreloom.runtime import is_single_machine
 from scoreloom.sources.folders import Folder
 
@@ -59,8 +60,8 @@ def without_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
 
     def thin(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            places = pa.table(block.select(keys)).append_column("place", [np.arange(len(block))])
-            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
-            yield block.take(firsts["place_min"].combine_chunks())
+            codes = [to_vector(block[key].dictionary_encode("encode").indices) for key in keys]
+            combined = np.ravel_multi_index(codes, [len(block)] * len(keys))
+            yield block.take(to_column(np.unique(combined, return_index=True)[1]))
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)

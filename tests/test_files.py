@@ -55,6 +55,13 @@ def test_count_files_are_routed_and_a_rerun_adds_only_new_lines(spark, tmp_path,
     }
 
 
+def test_a_repaired_line_is_loaded_when_its_file_comes_again(spark, tmp_path, out):
+    for count in ("x", "5"):
+        folder = deliver(tmp_path / "in", {"test.csv": f"id,feat_1\n1,4\n2,{count}\n"})
+        loaded = ingest.load_counts(read_lines(spark, folder), out, n_features=1)
+    assert tuples(loaded.unlabelled.select("id", "counts")) == [(1, [4]), (2, [5])]
+
+
 def test_score_files_are_matched_by_class_name_and_bad_ones_quarantined(spark, tmp_path, out):
     files = {
         "m/1.csv": ",Class_3,Class_1,Class_2\n1,0.3,0.1,0.2\n2,1e999,0,0\n3,NA,0,0\n",
