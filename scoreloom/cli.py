@@ -26,7 +26,7 @@ from scoreloom.operators.blends import read_blends
 from scoreloom.operators.scores import normalize, sharpen
 from scoreloom.plans.catalog import QUERIES
 from scoreloom.runtime import fingerprint
-from scoreloom.schema import CLASSES, N_FEATURES
+from scoreloom.schema import CLASSES, N_FEATURES, template_classes
 from scoreloom.session import cluster_session, local_session
 from scoreloom.sources.count_files import audit_count_files
 from scoreloom.sources.folders import Folder
@@ -147,11 +147,12 @@ def _load_scores(spark: SparkSession, options: Namespace) -> None:
     ingest.load_scores(lines, _out(spark, options), options.classes, options.model_per_file)
 
 
-@_command("check-labels", "--train", "--classes", "--out")
+@_command("check-labels", "--train", "--template", "--out")
 def _check_labels(spark: SparkSession, options: Namespace) -> int:
-    """Check that the labels are exactly the classes; the exit status is 1 if not."""
-    labelled, out = _labelled(spark, options), _out(spark, options)
-    return int(not prepare.check_label_domain(labelled, options.classes, out).passed)
+    """Check that the labels are exactly the template's classes; the exit status is 1 if not."""
+    classes = template_classes(read_template(spark, options.template))
+    check = prepare.check_label_domain(_labelled(spark, options), classes, _out(spark, options))
+    return int(not check.passed)
 
 
 @_command("split", "--train", "--method", "--share", "--seed", "--leading", "--out")
@@ -238,6 +239,13 @@ def _blend(spark: SparkSession, options: Namespace) -> None:
     blend.blend_models(scores, out, options.models, options.name, options.classes)
 
 
+@_command("blend-files", "files", "--model-per-file", "--classes", "--out")
+def _blend_files(spark: SparkSession, options: Namespace) -> None:
+    """Blend all delivered score files, and report each model's missing and repeated ids."""
+    lines = read_lines(spark, options.files)
+    blend.blend_score_files(lines, _out(spark, options), options.classes, options.model_per_file)
+
+
 @_command("compare", *_SCORES, "--models", "--soft", "--symmetric")
 def _compare(spark: SparkSession, options: Namespace) -> None:
     """Write the matrix of how much each model disagrees with each other."""

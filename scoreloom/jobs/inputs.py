@@ -92,6 +92,10 @@ class PreparedItems:
     def examples(self) -> DataFrame:
         return self.rows.where("split = 'train'")
 
+    @property
+    def n_features(self) -> int:
+        return self.chain.n_outputs(len(self.data.feature_names))
+
     def fit(self, recipe: Recipe) -> Predictor:
         names, classes = self.data.feature_names, self.data.classes
         return Predictor.fit(recipe, self.chain, self.examples, names, classes)

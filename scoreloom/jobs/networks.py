@@ -91,7 +91,10 @@ def continue_training(
     """
     history = []
     labelled = with_known_class(network_inputs(train, train), classes)
-    with persisted(labelled, worth_caching(train)) as items, sharded(items) as shards:
+    with (
+        persisted(labelled, worth_caching(train)) as items,
+        sharded(items, len(feature_columns(train))) as shards,
+    ):
         if shards.n_rows:
             networks, history = descend(networks, shards, np.eye(len(classes)), n_steps, rate)
     store_networks(networks, out)

@@ -40,7 +40,8 @@ class ForestLearner:
         if not n_rows:
             return NetworkModel.uniform(n_features, n_classes)
         # Bootstrap draws follow the rows' partition and order, so both are fixed by the ids.
-        ordered = items.repartition(shard_count(items, n_rows), "id").sortWithinPartitions("id")
+        n_shards = shard_count(items, n_rows, n_features)
+        ordered = items.repartition(n_shards, "id").sortWithinPartitions("id")
         features = snapped("features", self.grid) if self.grid else "features"
         # Declaring the classes gives a class without training rows its place in the output.
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}

@@ -68,7 +68,7 @@ class KernelSvmLearner:
         self, items: DataFrame, n_features: int, n_classes: int
     ) -> KernelSvmModel | NetworkModel:
         fold = f"int(pmod(xxhash64({self.seed:d}L, id), {self.n_folds}))"
-        with sharded(items, fold) as shards:
+        with sharded(items, n_features, fold) as shards:
             if not shards.n_rows:
                 return NetworkModel.uniform(n_features, n_classes)
             landmarks = self._landmarks(items, shards.n_rows)

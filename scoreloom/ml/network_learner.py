@@ -46,12 +46,14 @@ class NetworkLearner:
         return f"{uniform_draw(self.training.seed)} < {sql.double(self.training.holdout)}"
 
     def fit(self, items: DataFrame, n_features: int, n_classes: int) -> NetworkModel:
-        with self.shard(items) as shards:
+        with self.shard(items, n_features) as shards:
             return self.fit_shards(shards, n_features, n_classes)
 
-    def shard(self, items: DataFrame, cores: int | None = None) -> AbstractContextManager[Shards]:
+    def shard(
+        self, items: DataFrame, n_features: int, cores: int | None = None
+    ) -> AbstractContextManager[Shards]:
         """Single precision halves the time of training; scoring uses double precision."""
-        return sharded(items, self.held_out, np.float32, cores)
+        return sharded(items, n_features, self.held_out, np.float32, cores)
 
     def fit_shards(self, shards: Shards, n_features: int, n_classes: int) -> NetworkModel:
         *hidden, output = self.layers

@@ -57,7 +57,10 @@ class Recipe:
 
 
 def _network(layers: Sequence[Layer], max_epochs: int, rate: float, **training) -> NetworkLearner:
-    return NetworkLearner(tuple(layers), Training(max_epochs, optimizer=Adam(rate), **training))
+    """On a huge holdout the error creeps down for ever, so a long run must keep gaining 0.1%."""
+    min_gain = 0.001 if max_epochs > 100 else 0.0
+    settings = Training(max_epochs, min_gain=min_gain, optimizer=Adam(rate), **training)
+    return NetworkLearner(tuple(layers), settings)
 
 
 def _linear(*widths: int) -> list[Layer]:

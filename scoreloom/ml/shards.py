@@ -24,7 +24,9 @@ from scoreloom.matrices import to_column, to_matrix, to_vector
 from scoreloom.runtime import persisted
 
 MIN_SHARD_ROWS = 500
+# A task holds its shard as one matrix, which then takes at most 200 MB.
 MAX_SHARD_ROWS = 250_000
+MAX_SHARD_VALUES = 25_000_000
 # No task, and no collection, handles more partial sums than this.
 FAN_IN = 32
 _SUM_SCHEMA = "slot BIGINT, terms BINARY"
@@ -66,7 +68,11 @@ class Shards:
 
 @contextmanager
 def sharded(
-    items: DataFrame, group: str = "0", dtype: type = np.float64, cores: int | None = None
+    items: DataFrame,
+    n_features: int,
+    group: str = "0",
+    dtype: type = np.float64,
+    cores: int | None = None,
 ) -> Iterator[Shards]:
     """Spread items over shards by a hash of their id, for the length of a ``with`` block.
 
@@ -74,7 +80,7 @@ def sharded(
     fills ``Shard.groups``.
     """
     n_rows = items.count()
-    n_shards = shard_count(items, n_rows, cores)
+    n_shards = shard_count(items, n_rows, n_features, cores)
     blocks = (
         items.selectExpr("id", "features", "code", f"int({group}) AS group")
         .repartition(n_shards, "id")
@@ -85,10 +91,11 @@ def sharded(
         yield Shards(blocks, n_shards, n_rows)
 
 
-def shard_count(items: DataFrame, n_rows: int, cores: int | None = None) -> int:
+def shard_count(items: DataFrame, n_rows: int, n_features: int, cores: int | None = None) -> int:
     """Enough shards to busy ``cores`` cores (by default all) and to keep each within memory."""
     cores = cores or items.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, n_rows // MIN_SHARD_ROWS), math.ceil(n_rows / MAX_SHARD_ROWS))
+    most_rows = min(MAX_SHARD_ROWS, MAX_SHARD_VALUES // n_features)
+    return max(2, min(cores, n_rows // MIN_SHARD_ROWS), math.ceil(n_rows / most_rows))
 
 
 def _pack(dtype: type, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,16 +29,21 @@ _TILE_PARAMETERS = 32_768
 class Training:
     """How a network is trained.
 
-    With a ``holdout`` share, training stops after ``patience`` epochs without a new lowest error
-    on those rows and keeps the best epoch. A mini-batch has ``batch_rows`` rows, or up to 16 times
-    as many where a shard would otherwise take over ``steps_per_epoch`` steps. ``rows_per_pass`` is
-    about how many rows a shard learns from between two averagings. ``max_squared_norm`` caps the
-    sum of each unit's squared incoming weights.
+    Attributes:
+        holdout: The share of rows that only decide when to stop and which epoch to keep.
+        patience, min_gain: Training stops once that many epochs in a row have not lowered the
+            lowest holdout error by more than that fraction of it.
+        cross_entropy: Minimise the log loss of a softmax output instead of the squared error.
+        max_squared_norm: A cap on the sum of each unit's squared incoming weights.
+        batch_rows, steps_per_epoch: A mini-batch has that many rows, or up to 16 times as many
+            where a shard would otherwise take more steps.
+        rows_per_pass: About how many rows a shard learns from between two averagings.
     """
 
     max_epochs: int
     holdout: float = 0.25
     patience: int = 10
+    min_gain: float = 0.0
     optimizer: Adam | Adadelta = Adam()
     error_signal: ErrorSignal = plain_error
     cross_entropy: bool = False
@@ -84,10 +89,9 @@ def train(
         sizes, errors, states, snapshots = shards.sum(task, (epochs, state, unmeasured))
         for parameters, squared_errors in zip(unmeasured, errors):
             history.append(Epoch(len(history) + 1, *_mean_errors(squared_errors, sizes)))
-            epochs_since_best = len(history) - kept_epoch(history).number
-            if epochs_since_best == 0:
+            if kept_epoch(history) == history[-1]:
                 best = parameters
-            elif epochs_since_best == training.patience:
+            if _has_stalled(history, training):
                 return network.with_parameters(best.astype(np.float64)), history
         if not sizes[0]:
             return network.blank(), []
@@ -114,6 +118,12 @@ def descend(
     return dict(zip(networks, map(Network.with_parameters, shapes, parameters))), history
 
 
+def _has_stalled(history: Sequence[Epoch], training: Training) -> bool:
+    errors = [epoch.holdout_error for epoch in history]
+    earlier, recent = errors[: -training.patience], errors[-training.patience :]
+    return bool(earlier) and min(recent) >= (1 - training.min_gain) * min(earlier)
+
+
 def _passes(training: Training, shard_rows: float) -> Iterator[range]:
     """The epochs of each pass. Passes start short, because young networks drift apart fastest."""
     longest = max(int(training.rows_per_pass / shard_rows), 1)

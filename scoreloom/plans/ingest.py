@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.jobs import ingest
 from scoreloom.schema import score_columns
 from scoreloom.sources.count_files import audit_count_files
-from scoreloom.sources.deliveries import table_deliveries
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.tables import read_table, table_path
 
 
@@ -32,8 +30,5 @@ def load_score_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_score_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the test scores into a keyed table, delivery by delivery, and read the table back."""
     out = Folder.for_run(spark, "score-store")
-    store = KeyedTable(out / "store")
-    for name, rows in table_deliveries(table_path(data_dir, "test_scores"), out / "inbox").items():
-        store.merge(name, rows)
-    stored = store.read()
+    stored = ingest.backfill_scores(table_path(data_dir, "test_scores"), out)
     return stored.select("model", "id", "written_at", *score_columns(stored))

@@ -1,5 +1,7 @@
 """Taking in a stored table piece by piece, as when a stream or a keyed table is backfilled."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 
 from scoreloom.sources.folders import Folder
@@ -20,14 +22,12 @@ def stream_table(path: str, staging: Folder, n_batches: int = DELIVERIES) -> Dat
 def table_deliveries(
     path: str, staging: Folder, n_deliveries: int = DELIVERIES
 ) -> dict[str, DataFrame]:
-    """A Parquet table as named groups of its files, which are the same on every call."""
+    """A Parquet table as groups of its files, each named by a digest of their paths."""
     path, rows = _in_enough_files(path, staging, n_deliveries)
     reader = staging.spark.read.schema(rows.schema).option("basePath", path)
     files = sorted(rows.inputFiles())
-    return {
-        f"delivery-{number + 1}": reader.parquet(*files[number::n_deliveries])
-        for number in range(n_deliveries)
-    }
+    groups = [files[first::n_deliveries] for first in range(n_deliveries)]
+    return {sha256(str(group).encode()).hexdigest(): reader.parquet(*group) for group in groups}
 
 
 def _in_enough_files(path: str, staging: Folder, n_pieces: int) -> tuple[str, DataFrame]:
@@ -35,9 +35,11 @@ def _in_enough_files(path: str, staging: Folder, n_pieces: int) -> tuple[str, Da
     rows = staging.spark.read.parquet(path)
     if len(rows.inputFiles()) > n_pieces:
         return path, rows
-    if not staging.is_finished(path):
-        file_rows = rows.count() // (n_pieces * _FILES_PER_DELIVERY) + 1
-        with staging.publish(path) as version:
+    n_rows = rows.count()
+    source = f"{path}: {n_rows} rows, {Folder(staging.spark, path).size()} bytes"
+    if not staging.is_finished(source):
+        file_rows = n_rows // (n_pieces * _FILES_PER_DELIVERY) + 1
+        with staging.publish(source) as version:
             rows.write.option("maxRecordsPerFile", file_rows).parquet((version / "rows").path)
     pieces = staging.current() / "rows"
     return pieces.path, pieces.read_table(rows.schema)

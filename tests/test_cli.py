@@ -87,6 +87,11 @@ def test_blend_then_export_gives_one_ordered_file(run, files, out):
     assert np.loadtxt(file, delimiter=",", skiprows=1) == approx(expected)
 
 
+def test_a_whole_folder_is_blended(run, files, out):
+    run(f"blend-files {files}/scores {CLASSES}")
+    assert submission(out) == dict.fromkeys((1, 10), approx([1 / 3, 1 / 6, 1 / 2]))
+
+
 def test_submit_with_an_exponent(run, files, out):
     run(f"submit {files}/scores {CLASSES} --name sharp --exponent 2")
     _, rows = csv_content((out / "sharp").current() / "submissions" / "name=a")
@@ -101,7 +106,7 @@ def test_compare_and_rank(run, files, out):
 
 
 def test_a_failed_label_check_sets_the_exit_status(run, files):
-    assert run(f"check-labels --train {files}/train {CLASSES}") == 1
+    assert run(f"check-labels --train {files}/train --template {files}/template") == 1
 
 
 @pytest.mark.parametrize("options", ["exact --share 0.2", "ordered --leading 196"])

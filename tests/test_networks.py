@@ -95,7 +95,7 @@ def test_columns_are_minimised_independently():
 def test_sums_over_many_shards_go_through_a_tree(spark, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 10)
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    with shards.sharded(item_table(spark, NOISE)) as pieces:
+    with shards.sharded(item_table(spark, NOISE), 8) as pieces:
         (total,) = pieces.sum(lambda shard, factor: [factor * shard.features.sum(axis=0)], 2)
     assert pieces.n_shards == 12
     assert total == approx(2 * NOISE.sum(axis=0))
@@ -111,7 +111,7 @@ def test_training_gives_the_same_weights_after_failed_tasks_and_lost_shards(spar
     items = item_table(spark, NOISE, NOISE_CODES)
     steady = NetworkLearner([Layer(4, "relu", dropout=0.2), Layer(PER_CLASS)], Training(3))
     troubled = replace(steady, training=Training(3, error_signal=failing_once))
-    with troubled.shard(items.repartition(5)) as pieces:
+    with troubled.shard(items.repartition(5), 8) as pieces:
         pieces.blocks.unpersist(blocking=True)
         recovered = troubled.fit_shards(pieces, 8, 3)
     assert np.array_equal(recovered.network.parameters, steady.fit(items, 8, 3).network.parameters)
@@ -130,6 +130,12 @@ def test_early_stopping_returns_the_weights_of_the_best_epoch(spark):
     assert (errors[~held].mean(), errors[held].mean()) == approx(kept[1:], rel=1e-5)
 
 
+def test_gains_that_are_too_small_do_not_keep_training_going(spark):
+    training = Training(500, patience=3, min_gain=0.5, optimizer=Adam(0.001))
+    model = NetworkLearner([Layer(PER_CLASS)], training).fit(item_table(spark, NOISE), 8, 3)
+    assert kept_epoch(model.history).number == len(model.history) == 4
+
+
 def test_incoming_weights_stay_within_their_cap(spark):
     training = Training(3, holdout=0, optimizer=Adam(0.5), max_squared_norm=0.1)
     learner = NetworkLearner([Layer(5, "relu"), Layer(PER_CLASS)], training)

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from scoreloom.jobs.ingest import backfill_scores
 from scoreloom.runtime import checkpointed, fingerprint, shared_folder
 from scoreloom.sources.deliveries import table_deliveries
 from scoreloom.sources.folders import Folder
@@ -64,6 +65,21 @@ def test_a_stop_during_a_merge_leaves_the_previous_state(spark, out, monkeypatch
     assert scores_by(table.read(), "model", "id") == FINAL
 
 
+def test_a_stopped_backfill_continues_with_the_unfinished_delivery(spark, out, monkeypatch):
+    history, merge = out / "history", KeyedTable.merge
+    history.write_table(score_history(spark, sum(DELIVERIES.values(), [])).coalesce(1))
+
+    def merge_one_only(table, *delivery):
+        merge(table, *delivery)
+        raise InterruptedError("a made-up stop")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "merge", merge_one_only)
+        backfill_scores(history.path, out)
+    assert scores_by(backfill_scores(history.path, out), "model", "id") == FINAL
+    assert len(list((out / "store").versions())) == 3
+
+
 def test_small_deliveries_do_not_rewrite_a_large_table(spark, out):
     table = KeyedTable(out, keys=["id"], order="time")
     table.merge("base", spark.range(50_000).selectExpr("id", "0 AS time"))
