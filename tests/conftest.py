@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
     settings = {
         # As on a cluster, a failed task is tried again.
         "spark.master": "local[8,2]",
+        # Tables of a few rows are cut in two rather than into a piece per core.
+        "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
