@@ -29,6 +29,7 @@ from scoreloom.runtime import fingerprint
 from scoreloom.schema import CLASSES, N_FEATURES, template_classes
 from scoreloom.session import cluster_session, local_session
 from scoreloom.sources.count_files import audit_count_files
+from scoreloom.sources.deliveries import stream_folder
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.lines import read_lines
@@ -312,7 +313,7 @@ def _watch_blends(spark: SparkSession, options: Namespace) -> None:
 
 
 def _arrivals(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spark.readStream.schema(spark.read.parquet(options.inbox).schema).parquet(options.inbox)
+    return stream_folder(spark, options.inbox)
 
 
 def _labelled(spark: SparkSession, options: Namespace) -> DataFrame:

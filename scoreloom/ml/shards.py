@@ -53,7 +53,11 @@ class Shards:
     n_rows: int
 
     def sum(self, task: ShardTask, model: Any) -> list[np.ndarray]:
-        """Run ``task(shard, model)`` on every shard and add up the results, element by element."""
+        """Run ``task(shard, model)`` on every shard and add up the results, element by element.
+
+        The model is broadcast and the sum collected; the size of both is set by the learner's
+        settings and never by the number of rows.
+        """
         shared = self.blocks.sparkSession.sparkContext.broadcast(model)
         try:
             sums = self.blocks.mapInArrow(partial(_run, task, shared), _SUM_SCHEMA)

@@ -1,8 +1,9 @@
 """Taking in a stored table piece by piece, as when a stream or a keyed table is backfilled."""
 
+import math
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.sources.folders import Folder
 
@@ -11,12 +12,24 @@ MAX_FILES_PER_BATCH = 10_000
 _FILES_PER_DELIVERY = 4
 
 
+def stream_folder(
+    spark: SparkSession, path: str, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, with the columns of those already there.
+
+    Spark's default would silently skip a file that is dated a week before the newest one.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
+
+
 def stream_table(path: str, staging: Folder, n_batches: int = DELIVERIES) -> DataFrame:
     """A Parquet table as a stream of at least ``n_batches`` batches, if it has that many rows."""
     path, rows = _in_enough_files(path, staging, n_batches)
-    reader = staging.spark.readStream.schema(rows.schema)
-    files_per_batch = min(max(len(rows.inputFiles()) // n_batches, 1), MAX_FILES_PER_BATCH)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    n_files = len(rows.inputFiles())
+    # Rounding up spares a last, nearly empty batch, but could make too few batches of few files.
+    per_batch = math.ceil(n_files / n_batches) if n_files >= n_batches**2 else n_files // n_batches
+    return stream_folder(staging.spark, path, min(max(per_batch, 1), MAX_FILES_PER_BATCH))
 
 
 def table_deliveries(

@@ -1,18 +1,18 @@
 """Folders on any Hadoop file system, and all-or-nothing publishing into them.
 
-Jobs never overwrite or delete. Each run writes a new version, ``v000001``, ``v000002``, ..., and
-marks it as published once all its files are complete. Readers take the newest published version,
-so a rerun replaces a result in one step and a run that stops half-way changes nothing. No rename
-is involved, which makes this as safe on an object store as on HDFS. A folder has one writer at a
-time. Tables that grow by deliveries (``KeyedTable``, ``load_counts``) build on their older
-versions; any other older version is only history, and its owner may remove it.
+Jobs never overwrite or delete. Each run writes a new version, ``v00000001``, ``v00000002``, ...,
+and marks it as published once all its files are complete. Readers take the newest published
+version, so a rerun replaces a result in one step and a run that stops half-way changes nothing.
+Publishing renames nothing, so it is as safe on an object store as on HDFS.
+
+A folder has one writer at a time. Tables that grow by deliveries (``KeyedTable``, ``load_counts``)
+build on their older versions; any other older version is history that its owner may remove.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -27,7 +27,7 @@ from scoreloom.runtime import concurrently, shared_folder
 
 log = logging.getLogger(__name__)
 
-_VERSION = re.compile(r"v\d{6,}")
+_VERSION_DIGITS = 8
 _PUBLISHED = "_PUBLISHED"
 _SETTINGS = "_settings.json"
 
@@ -51,6 +51,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def number(self) -> int:
+        """The number of a folder that is a version."""
+        return int(self.name.removeprefix("v"))
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -93,6 +98,7 @@ class Folder:
         return dict(zip(reports, concurrently(self.spark, writes)))
 
     def report(self, name: str) -> DataFrame:
+        """One of the tables that ``write_reports`` wrote into this version."""
         return (self / "reports" / name).read_table()
 
     @contextmanager
@@ -101,8 +107,8 @@ class Folder:
 
         ``settings`` describes how the version was made, for ``is_finished`` to compare.
         """
-        numbers = [int(version.name[1:]) for version in self._attempts()]
-        version = self / f"v{max(numbers, default=0) + 1:06d}"
+        last = next((attempt.number for attempt in self._attempts()), 0)
+        version = self / f"v{last + 1:0{_VERSION_DIGITS}d}"
         yield version
         version.write_json(_SETTINGS, settings)
         # Only the marker's existence counts, so it cannot be left half-written.
@@ -124,9 +130,11 @@ class Folder:
         version = next(self.versions(), None)
         return version is not None and version.read_json(_SETTINGS) == settings
 
-    def _attempts(self) -> list[Folder]:
-        names = filter(_VERSION.fullmatch, self.names())
-        return [self / name for name in sorted(names, key=lambda name: -int(name[1:]))]
+    def _attempts(self) -> Iterator[Folder]:
+        """All versions, newest first. A stream leaves thousands, so they are fetched on demand."""
+        pattern = self / ("v" + "[0-9]" * _VERSION_DIGITS)
+        in_name_order = self._file_system.globStatus(pattern._hadoop_path) or []
+        return (self / entry.getPath().getName() for entry in reversed(in_name_order))
 
     @cached_property
     def _hadoop_path(self):

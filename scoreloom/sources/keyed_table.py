@@ -65,8 +65,8 @@ class KeyedTable:
 
     def obsolete_versions(self) -> list[Folder]:
         """The versions that were folded into a later base; the table no longer reads them."""
-        oldest_needed = int(self._state().segments[0][1:])
-        return [old for old in self.folder.versions() if int(old.name[1:]) < oldest_needed]
+        base = self.folder / self._state().segments[0]
+        return [version for version in self.folder.versions() if version.number < base.number]
 
     def _state(self) -> _State:
         return _State(**self.folder.current().read_json("state.json"))

@@ -70,7 +70,7 @@ def test_retrain_compares_blends_and_resumes(run, inputs, out):
     run(f"ensemble {ensemble}", out / "models" / "dropout_ensemble")
     run(f"retrain {ensemble} --recipes steep_11_10 --blend steep_11_10 dropout_ensemble")
 
-    assert (out / "models" / "dropout_ensemble" / "members" / "seed_1").names() == ["v000001"]
+    assert (out / "models" / "dropout_ensemble" / "members" / "seed_1").names() == ["v00000001"]
     single, summed = (submission(out / "models" / n) for n in ("steep_11_10", "dropout_ensemble"))
     final = submission(out / "final")
     assert final[1] == approx(product_blend(single[1], np.array(summed[1]) / 2))
@@ -130,7 +130,7 @@ def test_align(run, files, out):
 def test_a_delivery_is_merged_once(run, out):
     for _ in range(2):
         run(f"upsert {sample_dir('sf0.001')}/test_scores.parquet")
-    assert out.names() == ["v000001"]
+    assert out.names() == ["v00000001"]
 
 
 @pytest.mark.parametrize(

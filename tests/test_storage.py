@@ -38,6 +38,14 @@ def test_readers_see_only_finished_versions(out):
     assert [version.read_json("value.json") for version in out.versions()] == [3, 1]
 
 
+def test_versions_are_found_in_order_among_other_entries(out):
+    out.write_json("v-notes.json", "not a version")
+    for _ in range(12):
+        with out.publish():
+            pass
+    assert [version.number for version in out.versions()] == list(range(12, 0, -1))
+
+
 @pytest.mark.parametrize("order", list(permutations(DELIVERIES))[::2])
 def test_the_latest_row_wins_in_any_order_of_deliveries(spark, out, order):
     table = KeyedTable(out)

@@ -1,6 +1,7 @@
 """Streaming jobs across restarts, replayed batches, and late and repeated rows."""
 
 import math
+import os
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pytest import approx
 
 from scoreloom.ml.features import FeatureChain, TfIdf
 from scoreloom.ml.network import Layer, Network
-from scoreloom.sources.deliveries import stream_table
+from scoreloom.sources.deliveries import stream_folder, stream_table
 from scoreloom.streaming import monitors, scoring, upserts
 from tests.support import (
     NAN,
@@ -33,9 +34,9 @@ def feed(spark, out):
         if logged:
             logged[-1].unlink()
             logged[-1].with_name(f".{logged[-1].name}.crc").unlink()
-        job(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
-        if logged:
-            job(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+            # This run replays that batch.
+            job(stream_folder(spark, inbox)).awaitTermination()
+        job(stream_folder(spark, inbox)).awaitTermination()
 
     return deliver_and_run
 
@@ -127,6 +128,17 @@ def test_blends_follow_their_members_and_store_only_changes(spark, out, feed):
     assert blends() == [("aab", 1, False, approx(0.1))]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, out):
+    inbox = Path(out.path, "inbox")
+    for item, modified in ((1, 1_700_000_000), (2, 1_000_000_000)):
+        before = set(inbox.glob("*.parquet"))
+        count_table(spark, [(item, [1])]).write.mode("append").parquet(str(inbox))
+        for file in set(inbox.glob("*.parquet")) - before:
+            os.utime(file, (modified, modified))
+        monitors.monitor_idf(stream_folder(spark, str(inbox)), out).awaitTermination()
+    assert monitors.latest_figures(out).first().n_rows == 2
+
+
 def test_a_stored_table_streams_in_several_batches(spark, out):
     counts = count_table(spark, [(item, [item % 2]) for item in range(40)])
     (out / "table").write_table(counts.coalesce(1))
