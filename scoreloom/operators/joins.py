@@ -13,8 +13,10 @@ from scoreloom.runtime import checkpointed, local_table
 
 BROADCAST_BYTES = 64 * 1024**2
 HOT_KEYS = 1000
-# Allowance for a row's numbers, short arrays and hash table entry; text is measured on top.
+# Allowance for a row's numbers and hash table entry; text and arrays are measured on top.
 _ROW_BYTES = 128
+# In memory, an array or struct takes at most about this many times the bytes of its printed form.
+_NESTED_FACTOR = 4
 
 
 def join_names(rows: DataFrame, entries: Iterable[Sequence], schema: str, on: str) -> DataFrame:
@@ -48,9 +50,14 @@ def _join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, size: int
 
 
 def _size(rows: DataFrame) -> int:
-    texts = [sql.identifier(name) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sql.total([str(_ROW_BYTES), *[f"nvl(octet_length({name}), 0)" for name in texts]])
-    return rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+    terms = [str(_ROW_BYTES)]
+    for name, kind in rows.dtypes:
+        printed = f"bigint(nvl(octet_length(string({sql.identifier(name)})), 0))"
+        if kind in ("string", "binary"):
+            terms.append(printed)
+        elif kind.startswith(("array", "map", "struct")):
+            terms.append(f"{_NESTED_FACTOR} * {printed}")
+    return rows.selectExpr(f"nvl(sum({sql.total(terms)}), 0)").first()[0]
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Folders on any Hadoop file system, and all-or-nothing publishing into them.
 
-Jobs never overwrite or delete. Each run writes a new version, ``v00000001``, ``v00000002``, ...,
-and marks it as published once all its files are complete. Readers take the newest published
-version, so a rerun replaces a result in one step and a run that stops half-way changes nothing.
-Publishing renames nothing, so it is as safe on an object store as on HDFS.
+Jobs never overwrite or delete a result. Each run writes a new version, ``v00000001``,
+``v00000002``, ..., and marks it as published once all its files are complete. Readers take the
+newest published version, so a rerun replaces a result in one step and a run that stops half-way
+changes nothing. Publishing renames nothing, so it is as safe on an object store as on HDFS.
 
 A folder has one writer at a time. Tables that grow by deliveries (``KeyedTable``, ``load_counts``)
 build on their older versions; any other older version is history that its owner may remove.
@@ -44,6 +44,17 @@ class Folder:
         """A fresh folder on the cluster's shared storage, for a run that was given none."""
         return cls(spark, shared_folder(spark)) / "scoreloom" / f"{job}-{uuid.uuid4().hex[:12]}"
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, job: str) -> Iterator[Folder]:
+        """A fresh shared folder for intermediate tables, removed when the block ends."""
+        folder = cls.for_run(spark, job)
+        try:
+            yield folder
+        finally:
+            recursive = True
+            folder._file_system.delete(folder._hadoop_path, recursive)
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -56,6 +67,11 @@ class Folder:
         """The number of a folder that is a version."""
         return int(self.name.removeprefix("v"))
 
+    @property
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, for readers and writers other than Spark's."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
