@@ -196,11 +196,16 @@ def _branches(shapes: DataFrame, depth: int, settings: TreeSettings, store: Stor
     pools = (
         children.where("side != ''")
         .groupBy(*siblings)
-        .agg(F.percentile_approx(rate, 0.5).alias("typical"), F.count("*").alias("n_siblings"))
+        .agg(
+            F.percentile_approx(rate, 0.5).alias("typical"),
+            F.avg("n_labels").alias("typical_labels"),
+            F.count("*").alias("n_siblings"),
+        )
         .where("n_siblings > 1")
     )
     midway = (rate + F.col("typical")) / 2
-    standard_error = F.sqrt(F.try_divide(midway * (1 - midway), "n_labels"))
+    scarcity = F.expr("try_divide(1, n_labels) + 1 / typical_labels")
+    standard_error = F.sqrt(midway * (1 - midway) * scarcity)
     is_similar = F.abs(rate - F.col("typical")) <= settings.max_deviation * standard_error
     return lookup_join(children, store(pools), siblings, "left").select(
         F.lit(depth).alias("depth"),
