@@ -10,7 +10,7 @@ table count. A task that is lost, repeated or run twice at once therefore damage
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
@@ -26,6 +26,7 @@ from scoreloom.llm import batches
 from scoreloom.llm.documents import KEY, document_key, whole_text
 from scoreloom.llm.token_files.shards import Layout, ShardReader, ShardWriter
 from scoreloom.llm.token_files.tokenizing import TextTokenizer
+from scoreloom.llm.workspace import per_worker
 from scoreloom.operators.joins import join_names
 from scoreloom.runtime import collect_bounded
 from scoreloom.sources.folders import Folder
@@ -60,7 +61,8 @@ def write_token_files(
     ordered = ranges.sortWithinPartitions(*KEY).drop(*KEY)
 
     with out.publish() as version:
-        write = partial(_write_shard, (version / "shards").uri, tokenizer, layout, end_id)
+        uri = (version / "shards").uri
+        write = partial(_write_shard, uri, per_worker(out.spark, tokenizer), layout, end_id)
         documents = (version / "documents").write_table(ordered.mapInArrow(write, _DOCUMENTS))
         sizes = documents.groupBy("file").sum("n_tokens")
         sizes = sorted(collect_bounded(sizes, "shards", MAX_SHARDS))
@@ -89,7 +91,11 @@ def read_token_files(version: Folder, where: Column | str = "true") -> DataFrame
 
 
 def _write_shard(
-    uri: str, tokenizer: TextTokenizer, layout: Layout, end_id: int, rows: Iterable[pa.RecordBatch]
+    uri: str,
+    tokenizer: Callable[[], TextTokenizer],
+    layout: Layout,
+    end_id: int,
+    rows: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     parts = (
         batch[part]
@@ -104,7 +110,7 @@ def _write_shard(
     with files.open_output_stream(f"{folder}/{name}") as stream:
         writer = ShardWriter(stream, layout)
         for part in chain([first], parts):
-            ids, offsets = tokenizer.encode(part["text"])
+            ids, offsets = tokenizer().encode(part["text"])
             counts = np.diff(offsets) + 1
             starts = writer.n_ids + batches.offsets_of(counts)[:-1]
             writer.write(np.insert(ids, offsets[1:], end_id))

@@ -1,6 +1,7 @@
 """Encoding columns of text with the tokenizers library, each distinct word only once."""
 
 import json
+import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -10,20 +11,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from scoreloom.llm.batches import bounded_slices, byte_view, offsets_of, packed_column, ranges
+from scoreloom.llm.batches import bounded_slices, byte_view, offsets_of, packed_column
 from scoreloom.llm.bpe.vocabulary import known_splitter
 
 # The library needs a hundred times the text that it is given, so it gets little at a time.
 _CALL_BYTES = 8 * 1024
 # In UTF-8, every white space character outside ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
+_MEMO_BYTES = 64 * 1024**2
 
 
 class TextTokenizer:
     """Any tokenizer file, without truncation, padding or added special tokens.
 
     Where no token can reach from a word into the white space after it, texts are cut there and
-    only the distinct cuttings are encoded. Other tokenizers get whole texts; the ids are the same.
+    only cuttings that a bounded memo lacks are encoded. Other tokenizers get whole texts. The ids
+    are the same either way.
     """
 
     def __init__(self, path: str) -> None:
@@ -34,6 +37,8 @@ class TextTokenizer:
         specials = config.get("added_tokens", []) if known_splitter(config) else []
         usable = [one for one in specials if one["content"][0] not in one["content"][1:]]
         self._separator = usable[0] if usable and not config["model"].get("dropout") else None
+        self._known = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
@@ -42,31 +47,47 @@ class TextTokenizer:
         data, text_offsets = byte_view(texts)
         cuts = _cuts(data, text_offsets)
         words = packed_column(data, cuts).dictionary_encode()
-        ids, starts, counts = self._encode_apart(words.dictionary.cast(pa.string()))
-        which = words.indices.to_numpy()
-        offsets = offsets_of(counts[which])[np.searchsorted(cuts, text_offsets)]
-        return ids[ranges(starts[which], counts[which])], offsets
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
+        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return ids.flatten().to_numpy(), offsets.astype(np.int64)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        """A full memo keeps its older half, since frequent words are met early."""
+        while self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        found = self._encode_apart(new.cast(pa.string()))
+        self._known, self._known_ids = (
+            pa.concat_arrays([self._known, new]),
+            pa.concat_arrays([self._known_ids, found]),
+        )
+        return self._known_ids.take(places)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = [np.array(self._ids(text.as_py()), np.uint32) for text in texts]
         return np.concatenate(found), offsets_of(list(map(len, found)))
 
-    def _encode_apart(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of the words with separators between, and where and how long each word is."""
+    def _encode_apart(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. A word may itself hold the separator that is put after it."""
         mark = self._separator["content"]
         calls = (words[part].to_pylist() for part in bounded_slices(words, _CALL_BYTES))
         found = chain.from_iterable(self._ids(mark.join(call) + mark) for call in calls)
         ids = np.fromiter(found, np.uint32)
         n_marks = pc.count_substring(words, mark).to_numpy() + 1
         ends = np.flatnonzero(ids == self._separator["id"])[np.cumsum(n_marks) - 1]
-        counts = np.diff(ends, prepend=-1) - 1
-        return ids, ends - counts, counts
+        offsets = offsets_of(np.diff(ends, prepend=-1) - 1)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.delete(ids, ends))
 
     def _ids(self, text: str) -> list[int]:
         return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     @cached_property
     def _library(self) -> Tokenizer:
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._config)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -1,13 +1,15 @@
-"""Intermediate tables of jobs with several passes, kept where they outlive any executor."""
+"""What a job keeps while it runs: tables on shared storage, and caches in its workers."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.sources.folders import Folder
 
+T = TypeVar("T")
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,3 +30,12 @@ def workspace(spark: SparkSession, job: str) -> Iterator[Store]:
             yield lambda rows: (folder / f"table-{next(numbers)}").write_table(rows)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
+    """For use in tasks: a getter of the first copy of ``value`` that reached the Python worker.
+
+    What that copy has cached thus serves the worker's later tasks. Results must not depend on it.
+    """
+    slot = spark.sparkContext.broadcast({})
+    return lambda: slot.value.setdefault("value", value)

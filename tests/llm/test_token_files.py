@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from scoreloom.llm import queries
 from scoreloom.llm.bpe.vocabulary import tokenizer_path
-from scoreloom.llm.token_files import dataset
+from scoreloom.llm.token_files import dataset, tokenizing
 from scoreloom.llm.token_files.dataset import read_token_files, write_token_files
 from scoreloom.llm.token_files.shards import Layout, ShardReader, ShardWriter
 from scoreloom.llm.token_files.tokenizing import TextTokenizer
@@ -84,6 +84,14 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizers, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_a_full_memo_changes_no_ids(tokenizers, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
+    ours, library = tokenizers
+    for text in [prose(seed % 3, 100) for seed in range(7)]:
+        ids, _ = ours.encode(pa.array([text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def expected_rows(rows, end_id):
     library, start = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER)), 0
     for doc_id, text in rows:
