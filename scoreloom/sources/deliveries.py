@@ -1,10 +1,11 @@
 """Taking in a stored table piece by piece, as when a stream or a keyed table is backfilled."""
 
 import math
-from hashlib import sha256
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.runtime import fingerprint
 from scoreloom.sources.folders import Folder
 
 DELIVERIES = 3
@@ -35,12 +36,18 @@ def stream_table(path: str, staging: Folder, n_batches: int = DELIVERIES) -> Dat
 def table_deliveries(
     path: str, staging: Folder, n_deliveries: int = DELIVERIES
 ) -> dict[str, DataFrame]:
-    """A Parquet table as groups of its files, each named by a digest of their paths."""
+    """A Parquet table as groups of its files, under names that change whenever a file does."""
     path, rows = _in_enough_files(path, staging, n_deliveries)
     reader = staging.spark.read.schema(rows.schema).option("basePath", path)
     files = sorted(rows.inputFiles())
     groups = [files[first::n_deliveries] for first in range(n_deliveries)]
-    return {sha256(str(group).encode()).hexdigest(): reader.parquet(*group) for group in groups}
+    return {_file_digest(staging.spark, group): reader.parquet(*group) for group in groups}
+
+
+def _file_digest(spark: SparkSession, files: Sequence[str]) -> str:
+    """Depends on the files' paths, lengths and modification times; no content is read."""
+    listing = spark.read.format("binaryFile").load(list(files))
+    return fingerprint(listing.select("path", "length", "modificationTime"))
 
 
 def _in_enough_files(path: str, staging: Folder, n_pieces: int) -> tuple[str, DataFrame]:
@@ -48,10 +55,9 @@ def _in_enough_files(path: str, staging: Folder, n_pieces: int) -> tuple[str, Da
     rows = staging.spark.read.parquet(path)
     if len(rows.inputFiles()) > n_pieces:
         return path, rows
-    n_rows = rows.count()
-    source = f"{path}: {n_rows} rows, {Folder(staging.spark, path).size()} bytes"
+    source = _file_digest(staging.spark, rows.inputFiles())
     if not staging.is_finished(source):
-        file_rows = n_rows // (n_pieces * _FILES_PER_DELIVERY) + 1
+        file_rows = rows.count() // (n_pieces * _FILES_PER_DELIVERY) + 1
         with staging.publish(source) as version:
             rows.write.option("maxRecordsPerFile", file_rows).parquet((version / "rows").path)
     pieces = staging.current() / "rows"

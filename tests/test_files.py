@@ -33,6 +33,28 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     assert tuples(read_lines(session, folder)) == expected
 
 
+def test_no_line_is_lost_when_the_number_of_cores_changes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    text = "".join(f"{number}\n" for number in range(1, 5001))
+    folder = deliver(tmp_path / "in", dict.fromkeys(["a.csv", "b.csv", "c.csv"], text))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    lines = read_lines(session, folder)
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+    assert tuples(lines.drop("path")) == sorted([(n, str(n)) for n in range(1, 5001)] * 3)
+
+
+def test_a_changed_file_replaces_its_earlier_rows(spark, tmp_path, out):
+    first = {"a.csv": "id,feat_1\n1,5\n2,x\n3,7\n", "b.csv": "id,feat_1\n9,9\n"}
+    repaired = {"a.csv": "id,feat_1\n1,5\n3,7\n4,8\n"}
+    found = []
+    for files in (first, repaired, repaired, first):
+        loaded = ingest.load_counts(read_lines(spark, deliver(tmp_path / "in", files)), out, 1)
+        ids = sorted(row.id for row in loaded.unlabelled.collect())
+        found.append((ids, loaded.quarantine.count()))
+    assert found == [([1, 3, 9], 1), ([1, 3, 4, 9], 0), ([1, 3, 4, 9], 0), ([1, 3, 9], 1)]
+
+
 def test_count_files_are_routed_and_a_rerun_adds_only_new_lines(spark, tmp_path, out):
     files = {
         "train.csv": "id,feat_1,feat_2,target\n1,2,3,Class_1\n\n2,x,3,Class_1\n3,1\n",

@@ -5,6 +5,7 @@ from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from scoreloom.jobs.ingest import backfill_scores
@@ -88,6 +89,25 @@ def test_a_stopped_backfill_continues_with_the_unfinished_delivery(spark, out, m
     assert len(list((out / "store").versions())) == 3
 
 
+@pytest.mark.parametrize("n_files", [1, 4])
+def test_a_file_rewritten_in_place_is_merged_again(spark, tmp_path, out, n_files):
+    history = tmp_path / "history"
+    history.mkdir()
+    for written, score in ((0, 0.25), (1, 0.75)):
+        for item in range(1 if written else n_files):
+            rows = score_history(spark, [("a", item, written, [score])])
+            pq.write_table(rows.toArrow(), history / f"{item}.parquet")
+        stored = scores_by(backfill_scores(str(history), out), "id")
+        assert stored == dict.fromkeys(range(n_files), [0.25]) | {0: [score]}
+
+
+def test_a_scratch_folder_goes_even_after_an_error(spark):
+    with pytest.raises(InterruptedError), Folder.scratch(spark, "job") as scratch:
+        scratch.write_json("value.json", 1)
+        raise InterruptedError("a made-up stop")
+    assert not scratch.exists()
+
+
 def test_small_deliveries_do_not_rewrite_a_large_table(spark, out):
     table = KeyedTable(out, keys=["id"], order="time")
     table.merge("base", spark.range(50_000).selectExpr("id", "0 AS time"))
