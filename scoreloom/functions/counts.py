@@ -1,7 +1,6 @@
 """Formulas over one item's array of counts or features."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from scoreloom.functions.sql import double, doubles
 
@@ -34,14 +33,6 @@ def weighted_length(values: str, weights: Sequence[float]) -> str:
     return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
 
 
-def snapped(values: str, grid: Sequence[float]) -> str:
-    """Each element replaced by the nearest of the ascending grid values."""
-    cases = " ".join(
-        f"WHEN x <= {double((low + high) / 2)} THEN {double(low)}" for low, high in pairwise(grid)
-    )
-    return f"transform({values}, x -> CASE {cases} ELSE {double(grid[-1])} END)"
-
-
 def standardized(values: str, means: Sequence[float], scales: Sequence[float]) -> str:
     """``(x - mean) * scale`` per element."""
     return f"transform({values}, (x, i) -> (x - {doubles(means)}[i]) * {doubles(scales)}[i])"

@@ -117,7 +117,7 @@ def checked_items(data: TrainingData, out: Folder) -> Iterator[CheckedItems]:
             out.spark,
             [
                 lambda: check_label_domain(labelled, data.classes, checks / "labels"),
-                lambda: _check_codes(labelled, data.classes),
+                lambda: _check_codes(labelled, data),
                 lambda: _report_set_aside(items, data.classes, checks / "rows"),
             ],
         )
@@ -140,8 +140,13 @@ def with_features(
         yield PreparedItems(data, chain, rows)
 
 
-def _check_codes(labelled: DataFrame, classes: Sequence[str]) -> None:
-    """Outputs are named by position, so a code out of the classes' order would mislabel them."""
+def _check_codes(labelled: DataFrame, data: TrainingData) -> None:
+    """Outputs are named by position, so a code out of the template's order would mislabel them."""
+    classes = data.classes
+    if data.template is not None:
+        wanted = template_classes(data.template)
+        if [name.lower() for name in wanted] != [name.lower() for name in classes]:
+            raise ValueError(f"the classes {classes} are not those of the template, {wanted}")
     pairs = labelled.where("code IS NOT NULL").select("code", "target").distinct()
     for code, target in pairs.collect():
         if classes[code] != target or classes.count(target) > 1:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,28 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
-from scoreloom.functions.counts import snapped
 from scoreloom.ml.network_learner import NetworkModel
-from scoreloom.ml.shards import shard_count
+from scoreloom.ml.shards import ShardLayout
+from scoreloom.runtime import concurrently
 from scoreloom.schema import numbered
 from scoreloom.sources.folders import Folder
 
+# What one pass over the rows may gather, over all groves.
+_HISTOGRAM_MB = 256
+
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """``max_depth`` bounds the passes over the data, and ``min_leaf_share`` the model's size.
+    """Trees split at ``max_bins`` quantiles of each feature, down to ``max_depth`` levels.
+
+    A tree has at most ``2 ** max_depth`` leaves, and every scoring task holds the whole forest.
+    On a table large enough to fill all those leaves, choose the depth by the memory at hand.
 
-    MLlib tries splits at the quantiles of each feature, and its shuffles grow with their number.
-    In a feature that is mostly zero, most quantiles are wasted next to zero. With a ``grid`` of
-    ascending values, trees split half-way between those values instead.
+    MLlib shuffles a histogram per node and shard, so few shards are cheapest. The cores are kept
+    busy by growing the trees in ``n_groves`` groups side by side, each on all rows.
     """
 
     n_trees: int = 300
-    max_depth: int = 12
+    max_depth: int = 20
     min_leaf_rows: int = 8
-    min_leaf_share: float = 0.001
-    max_bins: int = 16
-    grid: Sequence[float] | None = None
+    max_bins: int = 32
+    n_groves: int = 4
+    layout: ShardLayout = ShardLayout(shard_rows=250_000)
     seed: int = 1
 
     def fit(self, items: DataFrame, n_features: int, n_classes: int) -> ForestModel | NetworkModel:
@@ -40,46 +46,63 @@ class ForestLearner:
         if not n_rows:
             return NetworkModel.uniform(n_features, n_classes)
         # Bootstrap draws follow the rows' partition and order, so both are fixed by the ids.
-        n_shards = shard_count(items, n_rows, n_features)
+        n_shards = self.layout.n_shards(n_rows, n_features)
         ordered = items.repartition(n_shards, "id").sortWithinPartitions("id")
-        features = snapped("features", self.grid) if self.grid else "features"
         # Declaring the classes gives a class without training rows its place in the output.
         classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
         examples = ordered.select(
-            array_to_vector(F.expr(features)).alias("features"),
+            array_to_vector("features").alias("features"),
             F.expr("double(code)").alias("label", metadata=classes),
         )
-        classifier = _Classifier(
-            numTrees=self.n_trees,
+        groves = range(min(self.n_groves, self.n_trees))
+        fits = [partial(self._classifier(grove).fit, examples) for grove in groves]
+        return ForestModel(concurrently(items.sparkSession, fits, len(fits)))
+
+    def _classifier(self, grove: int) -> _Classifier:
+        return _Classifier(
+            numTrees=len(range(grove, self.n_trees, self.n_groves)),
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=self.min_leaf_share,
-            maxBins=len(self.grid) if self.grid else self.max_bins,
+            maxBins=self.max_bins,
+            maxMemoryInMB=_HISTOGRAM_MB // self.n_groves + 1,
             cacheNodeIds=True,
             featureSubsetStrategy="sqrt",
-            seed=self.seed,
+            # MLlib adds the shard's number to the seed, so the groves' seeds lie far apart.
+            seed=self.seed + (grove << 32),
         )
-        return ForestModel(classifier.fit(examples))
 
 
 @dataclass(frozen=True)
 class ForestModel:
     """A fitted forest; an item's probabilities are the mean of those of the leaves it reaches."""
 
-    forest: RandomForestClassificationModel
+    groves: Sequence[RandomForestClassificationModel]
 
     def transform(self, items: DataFrame) -> DataFrame:
         """Replace ``features`` by the class probabilities."""
-        voted = self.forest.transform(items.withColumn("features", array_to_vector("features")))
-        scored = voted.withColumn("features", vector_to_array("probability")).select(*items.columns)
-        return sql.unpack(scored, "features", numbered("class", self.forest.numClasses))
+        n_classes, n_trees = self.groves[0].numClasses, sum(g.getNumTrees for g in self.groves)
+        voted = items.withColumn("features", array_to_vector("features"))
+        shares = {}
+        for name, grove in zip(numbered("grove", len(self.groves)), self.groves):
+            votes = vector_to_array("probability").alias(name)
+            voted = grove.transform(voted).select(*voted.columns, votes)
+            shares[name] = sql.double(grove.getNumTrees / n_trees)
+        means = (
+            sql.total([f"{share} * {name}[{code}]" for name, share in shares.items()])
+            for code in range(n_classes)
+        )
+        scored = sql.with_exprs(voted, {"features": sql.array(means)}).select(*items.columns)
+        return sql.unpack(scored, "features", numbered("class", n_classes))
 
     def save(self, folder: Folder) -> None:
-        self.forest.save((folder / "forest").path)
+        paths = [(folder / "forest" / str(number)).path for number in range(len(self.groves))]
+        concurrently(folder.spark, map(partial, (grove.save for grove in self.groves), paths))
 
     @classmethod
     def load(cls, folder: Folder) -> ForestModel:
-        return cls(RandomForestClassificationModel.load((folder / "forest").path))
+        groves = folder / "forest"
+        paths = [(groves / name).path for name in sorted(groves.names(), key=int)]
+        return cls([RandomForestClassificationModel.load(path) for path in paths])
 
 
 class _Forest(RandomForestClassificationModel):

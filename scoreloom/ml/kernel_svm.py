@@ -20,17 +20,18 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.matrices import map_features, tiles, to_matrix
-from scoreloom.ml.network import Layer
-from scoreloom.ml.network_learner import PER_CLASS, NetworkLearner, NetworkModel
+from scoreloom.ml.network import Layer, Network
+from scoreloom.ml.network_learner import NetworkModel
 from scoreloom.ml.optimizers import minimize_columns
-from scoreloom.ml.shards import Shard, Shards, sharded
-from scoreloom.ml.training import Training
+from scoreloom.ml.shards import Shard, ShardLayout, Shards, sharded
 from scoreloom.operators.splits import uniform_draw
 from scoreloom.schema import numbered
 from scoreloom.sources.folders import Folder
 
 # The hinge is a parabola within this distance of its corner.
 _ROUNDING = 0.25
+# A weak pull on the calibration keeps it finite where the margins separate the classes.
+_CALIBRATION_RIDGE = 1.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,21 +55,26 @@ class KernelExpansion:
 
 @dataclass(frozen=True)
 class KernelSvmLearner:
-    """``c`` weighs margin violations against smoothness; ``gamma`` defaults to 1 / features."""
+    """``c`` weighs margin violations against smoothness; ``gamma`` defaults to 1 / features.
+
+    The classifier and its calibration are both fitted to the relative ``tolerance``. If either
+    needs more than ``max_passes``, ``fit`` raises ``NotConverged``.
+    """
 
     c: float = 10.0
     gamma: float | None = None
     n_landmarks: int = 512
     n_folds: int = 3
-    max_passes: int = 40
+    max_passes: int = 1000
     tolerance: float = 1e-3
+    layout: ShardLayout = ShardLayout(min_shards=4)
     seed: int = 1
 
     def fit(
         self, items: DataFrame, n_features: int, n_classes: int
     ) -> KernelSvmModel | NetworkModel:
         fold = f"int(pmod(xxhash64({self.seed:d}L, id), {self.n_folds}))"
-        with sharded(items, n_features, fold) as shards:
+        with sharded(items, n_features, fold, layout=self.layout) as shards:
             if not shards.n_rows:
                 return NetworkModel.uniform(n_features, n_classes)
             landmarks = self._landmarks(items, shards.n_rows)
@@ -78,13 +84,24 @@ class KernelSvmLearner:
         by_fold = replace(kernel, weights=weights[:, :-n_classes])
         margins = map_features(items, by_fold.margins)
         unseen = {"features": f"slice(features, {fold} * {n_classes} + 1, {n_classes})"}
-        calibrator = NetworkLearner(
-            [Layer(PER_CLASS, "softmax")],
-            Training(max_epochs=15, holdout=0, cross_entropy=True, seed=self.seed),
-        )
-        calibration = calibrator.fit(sql.with_exprs(margins, unseen), n_classes, n_classes)
+        with sharded(sql.with_exprs(margins, unseen), n_classes, layout=self.layout) as shards:
+            calibration = self._calibrate(shards, n_classes)
         return KernelSvmModel(replace(kernel, weights=weights[:, -n_classes:].copy()), calibration)
 
+    def _calibrate(self, margins: Shards, n_classes: int) -> NetworkModel:
+        """The softmax layer with the least log loss, starting from each class's own margin."""
+        shape = Network(n_classes, (Layer(n_classes, "softmax"),))
+        start = np.append(2 * np.eye(n_classes), np.zeros(n_classes))[:, None]
+
+        def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            loss, gradient = margins.sum(partial(_log_loss_sums, shape), point[:, 0])
+            pull = _CALIBRATION_RIDGE * (point - start)
+            value = loss + (pull * (point - start)).sum(axis=0) / 2
+            return value / margins.n_rows, (gradient[:, None] + pull) / margins.n_rows
+
+        best = minimize_columns(objective, start, self.max_passes, self.tolerance)
+        return NetworkModel(shape.with_parameters(best[:, 0]))
+
     def _landmarks(self, items: DataFrame, n_rows: int) -> np.ndarray:
         """A random choice of rows; thinning them first leaves the final sort only a few."""
         drawn = items.selectExpr("id", "features", f"{uniform_draw(self.seed)} AS draw")
@@ -139,6 +156,14 @@ class KernelSvmModel:
         return cls(KernelExpansion(landmarks, saved["gamma"], weights), NetworkModel.load(folder))
 
 
+def _log_loss_sums(shape: Network, shard: Shard, parameters: np.ndarray) -> list[np.ndarray]:
+    """The shard's summed log loss under a softmax layer, and its gradient."""
+    layer, wanted = shape.with_parameters(parameters), np.eye(shape.n_inputs)[shard.codes]
+    chances = (layer.outputs(shard.features) * wanted).sum(axis=1)
+    gradient = layer.gradient(shard.features, wanted, cross_entropy=True)
+    return [-np.log(np.maximum(chances, np.finfo(float).tiny)).sum(), len(wanted) * gradient]
+
+
 def _hinge_sums(gamma: float, n_classes: int, shard: Shard, model: tuple) -> list[np.ndarray]:
     """Per column of weights, the shard's summed loss and gradient outside that column's fold."""
     landmarks, weights = model

@@ -49,11 +49,9 @@ class NetworkLearner:
         with self.shard(items, n_features) as shards:
             return self.fit_shards(shards, n_features, n_classes)
 
-    def shard(
-        self, items: DataFrame, n_features: int, cores: int | None = None
-    ) -> AbstractContextManager[Shards]:
+    def shard(self, items: DataFrame, n_features: int) -> AbstractContextManager[Shards]:
         """Single precision halves the time of training; scoring uses double precision."""
-        return sharded(items, n_features, self.held_out, np.float32, cores)
+        return sharded(items, n_features, self.held_out, np.float32, self.training.layout)
 
     def fit_shards(self, shards: Shards, n_features: int, n_classes: int) -> NetworkModel:
         *hidden, output = self.layers

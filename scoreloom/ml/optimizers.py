@@ -6,10 +6,15 @@ A mini-batch rule changes the parameters and its two running averages in place.
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 
 
+class NotConverged(RuntimeError):
+    """A solver used up its passes before it reached its tolerance."""
+
+
 @dataclass(frozen=True)
 class Adam:
     """Kingma and Ba (2015). With these decay rates the first steps need no bias correction."""
@@ -52,16 +57,20 @@ def minimize_columns(
     """L-BFGS on several convex problems at once, one per column, so they share each data pass.
 
     ``objective`` gives each column's value and gradient. A column whose step fails to lower its
-    value stays put and tries a shorter step on the next pass, while the others move on.
+    value stays put and tries a shorter step on the next pass, while the others move on. The search
+    ends when no column can expect to gain more than ``tolerance`` times its value, and raises
+    ``NotConverged`` if that takes more than ``max_passes``.
     """
     point, (value, gradient) = start, objective(start)
     history = deque(maxlen=30)
     step, scale = np.ones_like(value), np.ones_like(value)
-    for _ in range(max_passes - 1):
+    for n_passes in count(1):
         direction = -_inverse_hessian_times(gradient, history, scale)
         slope = _dots(gradient, direction)
         if history and np.all(-slope <= tolerance * value):
-            break
+            return point
+        if n_passes >= max_passes:
+            raise NotConverged(f"no optimum within {tolerance} after {max_passes} passes")
         move = step * direction
         new_value, new_gradient = objective(point + move)
         better = new_value <= value + 1e-4 * step * slope
@@ -74,7 +83,6 @@ def minimize_columns(
         curvature = _dots(move, change)
         scale = np.where(curvature > 0, _ratio(curvature, _dots(change, change)), scale)
         point, gradient, value = point + move, gradient + change, np.where(better, new_value, value)
-    return point
 
 
 def _inverse_hessian_times(

@@ -26,8 +26,6 @@ TFIDF = (TfIdf,)
 PROJECTED = (TfIdf, PrincipalComponents)
 STABILIZED = (TfIdf, Anscombe, ZScore)
 STEEP_SLOPE = 2.0
-# TF-IDF weights lie in [0, 1], mostly at or near 0; the first step tells absent from present.
-TFIDF_GRID = (0.0, 0.002, 0.08, 0.14, 0.26, 0.44)
 
 
 @dataclass(frozen=True)
@@ -57,10 +55,7 @@ class Recipe:
 
 
 def _network(layers: Sequence[Layer], max_epochs: int, rate: float, **training) -> NetworkLearner:
-    """On a huge holdout the error creeps down for ever, so a long run must keep gaining 0.1%."""
-    min_gain = 0.001 if max_epochs > 100 else 0.0
-    settings = Training(max_epochs, min_gain=min_gain, optimizer=Adam(rate), **training)
-    return NetworkLearner(tuple(layers), settings)
+    return NetworkLearner(tuple(layers), Training(max_epochs, optimizer=Adam(rate), **training))
 
 
 def _linear(*widths: int) -> list[Layer]:
@@ -77,10 +72,8 @@ def _steep(hidden: Sequence[int], max_epochs: int, holdout: float) -> Recipe:
 
 
 RECIPES = {
-    "forest": Recipe(TFIDF, ForestLearner(n_trees=300, grid=TFIDF_GRID), template_ids=True),
-    "pca_forest": Recipe(
-        PROJECTED, ForestLearner(n_trees=200, max_depth=8, max_bins=32), template_ids=True
-    ),
+    "forest": Recipe(TFIDF, ForestLearner(n_trees=300), template_ids=True),
+    "pca_forest": Recipe(PROJECTED, ForestLearner(n_trees=200, max_depth=12), template_ids=True),
     "svm_counts": Recipe(RAW_COUNTS, KernelSvmLearner(c=10), template_ids=True),
     "svm_tfidf": Recipe(TFIDF, KernelSvmLearner(c=10), template_ids=True),
     "softmax": Recipe(
@@ -152,7 +145,6 @@ def dropout_network(hidden: Sequence[int] = (1024, 512, 256), epochs: int = 50)
         l2=1e-5,
         max_squared_norm=10,
         batch_rows=128,
-        steps_per_epoch=25,
-        rows_per_pass=25_000,
+        epochs_per_pass=7,
     )
     return Recipe((SqrtShift,), NetworkLearner(tuple(layers), training))

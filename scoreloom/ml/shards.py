@@ -1,8 +1,9 @@
 """Training items as cached shards, and sums over them: the basis of every iterative fit.
 
 One pass of a fit broadcasts the model, lets each task work on its shard with NumPy, and adds up
-what the tasks return. Shards follow from the ids alone, and sums are taken in shard order, so a
-shard that is lost with its executor is rebuilt identically and a fit repeats to the last bit.
+what the tasks return. Shards follow from the ids and a ``ShardLayout``, and sums are taken in shard
+order, so a shard that is lost with its executor is rebuilt identically and a fit on the same
+features repeats to the last bit, on any number of cores.
 """
 
 from __future__ import annotations
@@ -23,15 +24,25 @@ from pyspark.sql import DataFrame
 from scoreloom.matrices import to_column, to_matrix, to_vector
 from scoreloom.runtime import persisted
 
-MIN_SHARD_ROWS = 500
 # A task holds its shard as one matrix, which then takes at most 200 MB.
-MAX_SHARD_ROWS = 250_000
 MAX_SHARD_VALUES = 25_000_000
 # No task, and no collection, handles more partial sums than this.
 FAN_IN = 32
 _SUM_SCHEMA = "slot BIGINT, terms BINARY"
 
 
+@dataclass(frozen=True)
+class ShardLayout:
+    """A shard for every ``shard_rows`` items, and at least ``min_shards``."""
+
+    shard_rows: int = 50_000
+    min_shards: int = 2
+
+    def n_shards(self, n_rows: int, n_features: int) -> int:
+        most_rows = min(self.shard_rows, MAX_SHARD_VALUES // n_features)
+        return max(self.min_shards, math.ceil(n_rows / most_rows))
+
+
 class Shard(NamedTuple):
     """One task's items. ``groups`` holds each item's fold, or whether it is held out."""
 
@@ -76,7 +87,7 @@ def sharded(
     n_features: int,
     group: str = "0",
     dtype: type = np.float64,
-    cores: int | None = None,
+    layout: ShardLayout = ShardLayout(),
 ) -> Iterator[Shards]:
     """Spread items over shards by a hash of their id, for the length of a ``with`` block.
 
@@ -84,7 +95,7 @@ def sharded(
     fills ``Shard.groups``.
     """
     n_rows = items.count()
-    n_shards = shard_count(items, n_rows, n_features, cores)
+    n_shards = layout.n_shards(n_rows, n_features)
     blocks = (
         items.selectExpr("id", "features", "code", f"int({group}) AS group")
         .repartition(n_shards, "id")
@@ -95,13 +106,6 @@ def sharded(
         yield Shards(blocks, n_shards, n_rows)
 
 
-def shard_count(items: DataFrame, n_rows: int, n_features: int, cores: int | None = None) -> int:
-    """Enough shards to busy ``cores`` cores (by default all) and to keep each within memory."""
-    cores = cores or items.sparkSession.sparkContext.defaultParallelism
-    most_rows = min(MAX_SHARD_ROWS, MAX_SHARD_VALUES // n_features)
-    return max(2, min(cores, n_rows // MIN_SHARD_ROWS), math.ceil(n_rows / most_rows))
-
-
 def _pack(dtype: type, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cached as bytes, rows reach Python on every pass without being converted value by value."""
     for batch in batches:

@@ -1,9 +1,9 @@
 """Data-parallel training of networks.
 
 Every shard starts a pass from the same weights and runs mini-batch descent over its own rows;
-the results are then averaged by row count (McDonald, Hall and Mann, 2010). A pass is one epoch,
-or several where shards are so small that a Spark job per epoch would be mostly waiting. Each
-pass also measures the averaged weights of the pass before, so early stopping reads no row twice.
+the results are then averaged by row count (McDonald, Hall and Mann, 2010). Each pass also
+measures the averaged weights of the epochs before, so early stopping needs no pass of its own.
+Every choice is a setting of ``Training``; none follows from the cluster or the table's size.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import numpy as np
 from scoreloom.matrices import tiles
 from scoreloom.ml.network import ErrorSignal, Network, plain_error
 from scoreloom.ml.optimizers import Adadelta, Adam
-from scoreloom.ml.shards import Shard, Shards
+from scoreloom.ml.shards import Shard, ShardLayout, Shards
 
 # Rows that go through a network at a time, and parameters updated at a time: both stay in cache.
 _TILE_ROWS = 2048
@@ -31,19 +32,18 @@ class Training:
 
     Attributes:
         holdout: The share of rows that only decide when to stop and which epoch to keep.
-        patience, min_gain: Training stops once that many epochs in a row have not lowered the
-            lowest holdout error by more than that fraction of it.
+        patience: Training stops once that many epochs in a row have set no new lowest error.
         cross_entropy: Minimise the log loss of a softmax output instead of the squared error.
         max_squared_norm: A cap on the sum of each unit's squared incoming weights.
-        batch_rows, steps_per_epoch: A mini-batch has that many rows, or up to 16 times as many
-            where a shard would otherwise take more steps.
-        rows_per_pass: About how many rows a shard learns from between two averagings.
+        batch_rows: The most rows in a mini-batch.
+        epochs_per_pass: The epochs between two averagings. The first pass has only one, because
+            young networks drift apart fastest.
+        layout: How the rows are divided among the tasks.
     """
 
     max_epochs: int
     holdout: float = 0.25
     patience: int = 10
-    min_gain: float = 0.0
     optimizer: Adam | Adadelta = Adam()
     error_signal: ErrorSignal = plain_error
     cross_entropy: bool = False
@@ -51,8 +51,8 @@ class Training:
     l2: float = 0.0
     max_squared_norm: float | None = None
     batch_rows: int = 32
-    steps_per_epoch: int = 100
-    rows_per_pass: int = 10_000
+    epochs_per_pass: int = 5
+    layout: ShardLayout = ShardLayout()
     seed: int = 1
 
 
@@ -85,13 +85,13 @@ def train(
     state[0] = network.parameters
     history, unmeasured, best = [], [], state[0]
 
-    for epochs in _passes(training, shards.n_rows / shards.n_shards):
+    for epochs in _passes(training):
         sizes, errors, states, snapshots = shards.sum(task, (epochs, state, unmeasured))
         for parameters, squared_errors in zip(unmeasured, errors):
             history.append(Epoch(len(history) + 1, *_mean_errors(squared_errors, sizes)))
             if kept_epoch(history) == history[-1]:
                 best = parameters
-            if _has_stalled(history, training):
+            if len(history) - kept_epoch(history).number >= training.patience:
                 return network.with_parameters(best.astype(np.float64)), history
         if not sizes[0]:
             return network.blank(), []
@@ -118,23 +118,10 @@ def descend(
     return dict(zip(networks, map(Network.with_parameters, shapes, parameters))), history
 
 
-def _has_stalled(history: Sequence[Epoch], training: Training) -> bool:
-    errors = [epoch.holdout_error for epoch in history]
-    earlier, recent = errors[: -training.patience], errors[-training.patience :]
-    return bool(earlier) and min(recent) >= (1 - training.min_gain) * min(earlier)
-
-
-def _passes(training: Training, shard_rows: float) -> Iterator[range]:
-    """The epochs of each pass. Passes start short, because young networks drift apart fastest."""
-    longest = max(int(training.rows_per_pass / shard_rows), 1)
-    if training.holdout:
-        longest = min(longest, training.patience)
-    done = 0
-    while done < training.max_epochs:
-        length = min(max(longest // 5, 1) + 3 * done, longest)
-        epochs = range(done, min(done + length, training.max_epochs))
-        yield epochs
-        done = epochs.stop
+def _passes(training: Training) -> Iterator[range]:
+    """The epochs of each pass. With a holdout, a last pass only measures."""
+    ends = [0, *range(1, training.max_epochs, training.epochs_per_pass), training.max_epochs]
+    yield from starmap(range, pairwise(ends))
     if training.holdout:
         yield range(0)
 
@@ -158,15 +145,14 @@ def _train_shard(
             by_group += np.bincount(shard.groups[tile], (misses * misses).mean(axis=1), minlength=2)
 
     fit_rows = np.flatnonzero(shard.groups == 0)
-    even_share = len(fit_rows) // training.steps_per_epoch
-    batch_rows = int(np.clip(even_share, training.batch_rows, 16 * training.batch_rows))
+    n_batches = -(-len(fit_rows) // training.batch_rows)
     state = state.copy()
     network = shape.with_parameters(state[0])
     snapshots = []
     for epoch in epochs:
         rng = np.random.default_rng([training.seed, epoch, shard.number])
         if len(fit_rows):
-            for rows in np.array_split(rng.permutation(fit_rows), -(-len(fit_rows) // batch_rows)):
+            for rows in np.array_split(rng.permutation(fit_rows), n_batches):
                 _step(network, state, shard.features[rows], wanted[rows], training, rng)
         if training.holdout:
             snapshots.append(state[0] * len(fit_rows))

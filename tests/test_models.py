@@ -12,14 +12,15 @@ from scoreloom.ml.forest import ForestLearner
 from scoreloom.ml.kernel_svm import KernelSvmLearner
 from scoreloom.ml.network import Layer
 from scoreloom.ml.network_learner import PER_CLASS, NetworkLearner
-from scoreloom.ml.optimizers import Adam
+from scoreloom.ml.optimizers import Adam, NotConverged
+from scoreloom.ml.recipes import RECIPES
 from scoreloom.ml.stages import RecipeClassifier
 from scoreloom.ml.training import Training
 from tests.support import THREE, item_table, score_matrix, tuples
 
 LEARNERS = {
     "forest": ForestLearner(n_trees=20, max_depth=6, min_leaf_rows=2),
-    "svm": KernelSvmLearner(gamma=2.0, n_landmarks=40, max_passes=15),
+    "svm": KernelSvmLearner(gamma=2.0, n_landmarks=40),
     "network": NetworkLearner(
         [Layer(16, "relu"), Layer(PER_CLASS, "softmax")],
         Training(40, optimizer=Adam(0.03), cross_entropy=True),
@@ -62,11 +63,29 @@ def test_few_or_identical_items_still_give_probabilities(spark, learner, n_rows)
     assert scores.sum(axis=1) == approx(1)
 
 
-def test_a_forest_on_a_grid_splits_between_the_grid_values(spark):
-    values = np.linspace(0, 1, 201)[:, None]
-    learner = replace(LEARNERS["forest"], grid=(0.0, 0.2, 0.6, 1.0))
-    model = learner.fit(item_table(spark, values, 1 * (values[:, 0] > 0.43)), 1, 2)
-    scores = score_matrix(model.transform(item_table(spark, [[0.399], [0.401]])))
+def test_the_number_of_cores_does_not_change_the_model(spark, learner, monkeypatch):
+    points = np.random.default_rng(2).uniform(-1, 1, (3000, 2))
+    found = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        for setting in ("spark.sql.leafNodeDefaultParallelism", "spark.sql.shuffle.partitions"):
+            session.conf.set(setting, cores)
+        items = item_table(session, points, 1 * (points[:, 0] > points[:, 1] ** 2))
+        found.append(score_matrix(learner.fit(items, 2, 2).transform(items)))
+    assert np.array_equal(*found)
+
+
+def test_a_solver_that_runs_out_of_passes_says_so(spark):
+    with pytest.raises(NotConverged, match="after 3 passes"):
+        replace(LEARNERS["svm"], max_passes=3).fit(item_table(spark, *disc_in_a_square(0)), 2, 4)
+
+
+def test_a_forest_tells_large_weights_apart(spark):
+    values = np.linspace(0.4, 1, 201)[:, None]
+    items = item_table(spark, values, 1 * (values[:, 0] > 0.8))
+    model = RECIPES["forest"].learner.fit(items, 1, 2)
+    scores = score_matrix(model.transform(item_table(spark, [[0.77], [0.83]])))
     assert scores.argmax(axis=1).tolist() == [0, 1]
 
 
