@@ -1,7 +1,6 @@
 """Working with saved networks, which take TF-IDF features fitted on the training counts."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from scoreloom.operators.losses import logloss
 from scoreloom.runtime import concurrently, local_table, persisted, spread, worth_caching
 from scoreloom.schema import feature_columns
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.submissions import folder_name, write_submissions
+from scoreloom.sources.submissions import write_submissions
 
 
 def training_tfidf(train: DataFrame) -> TfIdf:
@@ -29,21 +28,20 @@ def network_inputs(train: DataFrame, counts: DataFrame) -> DataFrame:
     return training_tfidf(train).transform(spread(usable(pack_items(counts))))
 
 
-def store_networks(networks: Mapping[str, Network], out: Folder) -> None:
-    """Publish the networks, each in a model folder of its own."""
+def store_layers(layers: DataFrame, out: Folder) -> None:
+    """Check a layer table and publish it, each network in a model folder of its own.
+
+    A folder is named by the plain characters at the start of the network's name, and its digest.
+    """
+    saved_networks.check_layers(layers)
+    folder = "left(regexp_replace(network, '[^A-Za-z0-9_]', ''), 40) || '-' || md5(network)"
     with out.publish() as version:
-        models = version / "models"
-        saves = [
-            partial(saved_networks.save_networks, {name: network}, models / folder_name(name))
-            for name, network in networks.items()
-        ]
-        concurrently(out.spark, saves)
+        (version / "models").write_table(layers.selectExpr("*", f"{folder} AS model"), "model")
 
 
 def stored_layers(out: Folder) -> DataFrame:
-    """The layer table of the networks that ``store_networks`` last published in the folder."""
-    models = out.current() / "models"
-    return saved_networks.load_layers(out.spark, [models / name for name in models.names()])
+    """The layer table that ``store_layers`` last published in the folder."""
+    return (out.current() / "models").read_table(saved_networks.LAYER_SCHEMA).drop("model")
 
 
 def score_with_networks(
@@ -97,5 +95,5 @@ def continue_training(
     ):
         if shards.n_rows:
             networks, history = descend(networks, shards, np.eye(len(classes)), n_steps, rate)
-    store_networks(networks, out)
+    store_layers(saved_networks.layer_table(out.spark, networks), out)
     return local_table(out.spark, history, "network STRING, step INT, error DOUBLE")

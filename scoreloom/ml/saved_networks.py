@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from scoreloom.functions import sql
+from scoreloom.functions.probabilities import is_finite
 from scoreloom.matrices import map_features
-from scoreloom.ml.network import Layer, Network
+from scoreloom.ml.network import ACTIVATIONS, Layer, Network
 from scoreloom.runtime import local_table
 from scoreloom.schema import numbered
 from scoreloom.sources.folders import Folder
@@ -30,9 +31,35 @@ def read_networks(layers: DataFrame) -> dict[str, Network]:
     n_weights = layers.selectExpr("nvl(sum(size(weights)), 0)").first()[0]
     if n_weights > MAX_WEIGHTS:
         raise ValueError(f"{n_weights:,} weights are too many at once; select fewer networks")
+    check_layers(layers)
     rows = sorted(layers.collect(), key=lambda row: (row.network, row.layer))
     by_network = groupby(rows, lambda row: row.network)
-    return {name: _assemble(name, list(own)) for name, own in by_network}
+    return {name: _assemble(list(own)) for name, own in by_network}
+
+
+def check_layers(layers: DataFrame) -> None:
+    """Raise ``ValueError`` if any network is damaged. The weights stay on the executors."""
+    in_order = "OVER (PARTITION BY network ORDER BY layer)"
+    parameters = "concat(weights, nvl(bias, array()))"
+    demands = {
+        "belongs to no network": "network IS NOT NULL",
+        "is repeated, or one before it is missing": f"layer = row_number() {in_order}",
+        "does not take the inputs it is given": f"n_in = nvl(lag(n_out) {in_order}, n_in)",
+        "has the wrong number of weights": "n_weights = bigint(n_in) * n_out",
+        "has the wrong number of biases": "nvl(n_biases, n_out) = n_out",
+        "has an unknown activation": sql.is_in("activation", ACTIVATIONS),
+        "needs a slope": "activation != 'steep_sigmoid' OR slope IS NOT NULL",
+        "has parameters that are not finite": "is_finite",
+    }
+    cases = (f"WHEN ({rule}) IS NOT TRUE THEN {sql.string(why)}" for why, rule in demands.items())
+    faults = layers.selectExpr(
+        "* EXCEPT (weights, bias)",
+        "array_size(weights) AS n_weights",
+        "array_size(bias) AS n_biases",
+        f"forall({parameters}, value -> {is_finite('value')}) AS is_finite",
+    ).selectExpr("network", "layer", f"CASE {' '.join(cases)} END AS fault")
+    if first := faults.where("fault IS NOT NULL").orderBy("network", "layer").first():
+        raise ValueError(f"network {first.network!r}, layer {first.layer} {first.fault}")
 
 
 def layer_table(spark: SparkSession, networks: Mapping[str, Network]) -> DataFrame:
@@ -103,22 +130,7 @@ def score_networks(items: DataFrame, networks: Mapping[str, Network], n_classes:
     )
 
 
-def _assemble(name: str, rows: Sequence[Row]) -> Network:
-    layers, values, n_in = [], [], rows[0].n_in
-    for number, row in enumerate(rows, 1):
-        where = f"network {name!r}, layer {number}"
-        if row.layer != number:
-            raise ValueError(f"{where} is missing or repeated")
-        if row.n_in != n_in:
-            raise ValueError(f"{where} takes {row.n_in} inputs but is given {n_in}")
-        if len(row.weights) != row.n_in * row.n_out:
-            raise ValueError(f"{where} has {len(row.weights)} weights, not {row.n_in * row.n_out}")
-        if row.bias is not None and len(row.bias) != row.n_out:
-            raise ValueError(f"{where} has {len(row.bias)} biases, not {row.n_out}")
-        layers.append(Layer(row.n_out, row.activation, row.slope, has_bias=row.bias is not None))
-        values += row.weights + (row.bias or [])
-        n_in = row.n_out
-    parameters = np.array(values, dtype=np.float64)
-    if not np.isfinite(parameters).all():
-        raise ValueError(f"network {name!r} has parameters that are not finite")
-    return Network(rows[0].n_in, tuple(layers), parameters)
+def _assemble(rows: Sequence[Row]) -> Network:
+    layers = (Layer(row.n_out, row.activation, row.slope, row.bias is not None) for row in rows)
+    values = np.concatenate([row.weights + (row.bias or []) for row in rows], dtype=np.float64)
+    return Network(rows[0].n_in, tuple(layers), values)

@@ -15,7 +15,7 @@ from scoreloom.sources.tables import read_table
 def saved_network_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each network, save it to a model folder, and list the parameters loaded from there."""
     out = Folder.for_run(spark, "networks")
-    networks.store_networks(_networks(spark, data_dir), out)
+    networks.store_layers(read_table(spark, data_dir, "network_layers"), out)
     return list_parameters(networks.stored_layers(out))
 
 

@@ -1,6 +1,7 @@
 """Network arithmetic, distributed training, and saved networks."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,9 +13,11 @@ from scoreloom.ml import shards
 from scoreloom.ml.network import ACTIVATIONS, Layer, Network, signed_log_error
 from scoreloom.ml.network_learner import PER_CLASS, NetworkLearner
 from scoreloom.ml.optimizers import Adadelta, Adam, minimize_columns
+from scoreloom.ml.recipes import ORDINAL, RECIPES
 from scoreloom.ml.saved_networks import layer_table, read_networks
 from scoreloom.ml.training import Training, kept_epoch
 from scoreloom.operators.datasets import pack_items, usable
+from scoreloom.runtime import concurrently
 from tests.support import THREE, csv_content, item_table, score_matrix, tfidf, tuples
 
 RNG = np.random.default_rng(5)
@@ -93,9 +96,9 @@ def test_columns_are_minimised_independently():
 
 
 def test_sums_over_many_shards_go_through_a_tree(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 10)
+    layout = shards.ShardLayout(shard_rows=10)
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    with shards.sharded(item_table(spark, NOISE), 8) as pieces:
+    with shards.sharded(item_table(spark, NOISE), 8, layout=layout) as pieces:
         (total,) = pieces.sum(lambda shard, factor: [factor * shard.features.sum(axis=0)], 2)
     assert pieces.n_shards == 12
     assert total == approx(2 * NOISE.sum(axis=0))
@@ -130,10 +133,20 @@ def test_early_stopping_returns_the_weights_of_the_best_epoch(spark):
     assert (errors[~held].mean(), errors[held].mean()) == approx(kept[1:], rel=1e-5)
 
 
-def test_gains_that_are_too_small_do_not_keep_training_going(spark):
-    training = Training(500, patience=3, min_gain=0.5, optimizer=Adam(0.001))
+def test_even_tiny_gains_keep_training_going(spark):
+    training = Training(120, patience=3, optimizer=Adam(1e-5), epochs_per_pass=40)
     model = NetworkLearner([Layer(PER_CLASS)], training).fit(item_table(spark, NOISE), 8, 3)
-    assert kept_epoch(model.history).number == len(model.history) == 4
+    assert kept_epoch(model.history).number == len(model.history) == 120
+
+
+def test_every_preset_ends_its_patience_after_its_best_epoch_or_at_its_cap(spark):
+    learners = [recipe.learner for recipe in (*RECIPES.values(), ORDINAL)]
+    learners = [learner for learner in learners if isinstance(learner, NetworkLearner)]
+    items = item_table(spark, NOISE, NOISE_CODES)
+    models = concurrently(spark, [partial(learner.fit, items, 8, 3) for learner in learners])
+    for learner, model in zip(learners, models):
+        last = kept_epoch(model.history).number + learner.training.patience
+        assert len(model.history) == min(last, learner.training.max_epochs)
 
 
 def test_incoming_weights_stay_within_their_cap(spark):
@@ -155,10 +168,25 @@ def test_incoming_weights_stay_within_their_cap(spark):
         ("transform(weights, w -> double('NaN')) AS weights", "finite"),
     ],
 )
-def test_damaged_networks_are_refused(spark, damage, complaint):
+def test_damaged_networks_are_refused(spark, out, damage, complaint):
     layers = layer_table(spark, {"net": small_network()})
+    damaged = layers.selectExpr(f"* EXCEPT ({damage.split()[-1]})", damage)
+    with pytest.raises(ValueError, match=complaint):
+        read_networks(damaged)
     with pytest.raises(ValueError, match=complaint):
-        read_networks(layers.selectExpr(f"* EXCEPT ({damage.split()[-1]})", damage))
+        networks.store_layers(damaged, out)
+    assert not out.exists()
+
+
+def test_networks_are_stored_without_collecting_weights(spark, out, monkeypatch):
+    layers = layer_table(spark, {"Net": small_network(1), "net": small_network(2)})
+    collect, collected = type(layers).collect, []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(layers), "collect", lambda rows: collected.append(rows) or collect(rows))
+        networks.store_layers(layers, out)
+    assert collected and not any("weights" in rows.columns for rows in collected)
+    assert sum(name.startswith("model=") for name in (out.current() / "models").names()) == 2
+    assert tuples(networks.stored_layers(out)) == tuples(layers)
 
 
 def test_continued_training_takes_exact_steps_and_saves_the_result(data, out):
