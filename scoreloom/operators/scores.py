@@ -24,9 +24,9 @@ def latest_rows(
     rows: DataFrame, keys: Sequence[str] = ("model", "id"), order: str = "written_at"
 ) -> DataFrame:
     """Each key's latest row. Rewrites and copies collapse before the shuffle, however many."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = sql.aggregate(rows, keys, {"row": f"max_by(struct({', '.join(others)}), {order})"})
-    return latest.selectExpr(*[name if name in keys else f"row.{name}" for name in rows.columns])
+    # A ``max_by`` per column, unlike one over a struct, has a buffer that a hash table can hold.
+    latest = {name: f"max_by({name}, {order})" for name in rows.columns if name not in keys}
+    return sql.aggregate(rows, keys, latest).select(*rows.columns)
 
 
 def of_models(scores: DataFrame, models: Sequence[str]) -> DataFrame:

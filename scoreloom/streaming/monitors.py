@@ -17,7 +17,7 @@ from scoreloom.operators.scores import normalize
 from scoreloom.runtime import local_table
 from scoreloom.schema import feature_columns, score_columns
 from scoreloom.sources.folders import Folder
-from scoreloom.streaming.queries import start, without_copies
+from scoreloom.streaming.queries import start, start_with_lookup, without_copies
 
 # Built from its fields, because ``date_trunc`` would pass through the session's time zone.
 _HOUR_START = """make_timestamp_ntz(
@@ -56,15 +56,16 @@ def monitor_logloss(
 
     Unsound rows, and rows of items without a known class, are counted in ``n_skipped``.
     """
-    codes = with_known_class(labelled, classes).select("id", "code")
-    rows = normalize(without_copies(scores, ["id", "model"])).join(codes, "id", "left")
     judged = f"code IS NOT NULL AND {score_columns(scores)[0]} IS NOT NULL"
-    losses = sql.aggregate(
-        rows.selectExpr("model", f"if({judged}, {row_loss(rows)}, NULL) AS loss"),
-        ["model"],
-        {"n_rows": "count(loss)", "n_skipped": "count_if(loss IS NULL)", "logloss": "avg(loss)"},
-    )
-    return start(_publisher(losses, _write_figures, out), out, interval, growing_state=True)
+    counts = {"n_rows": "count(loss)", "n_skipped": "count_if(loss IS NULL)"}
+
+    def start_query(codes: DataFrame) -> StreamingQuery:
+        rows = normalize(without_copies(scores, ["id", "model"])).join(codes, "id", "left")
+        rows = rows.selectExpr("model", f"if({judged}, {row_loss(rows)}, NULL) AS loss")
+        losses = sql.aggregate(rows, ["model"], counts | {"logloss": "avg(loss)"})
+        return start(_publisher(losses, _write_figures, out), out, interval, growing_state=True)
+
+    return start_with_lookup(with_known_class(labelled, classes).select("id", "code"), start_query)
 
 
 def monitor_idf(counts: DataFrame, out: Folder, interval: str | None = None) -> StreamingQuery:

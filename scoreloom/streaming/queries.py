@@ -1,15 +1,17 @@
 """What the streaming jobs share: how a query is started, and how copies of rows are removed."""
 
-from collections.abc import Iterable, Iterator
-from threading import Lock
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, suppress
+from threading import Lock, Thread
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreloom.matrices import to_column, to_vector
-from scoreloom.runtime import is_single_machine
+from scoreloom.runtime import is_single_machine, persisted
 from scoreloom.sources.folders import Folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -21,6 +23,7 @@ _STATE_ON_DISK = {
     # Counting the stored rows would cost an extra lookup for every row written.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -34,9 +37,7 @@ def start(
     starts, so the defaults are set only that long.
     """
     spark, defaults = out.spark, dict(_STATE_ON_DISK) if growing_state else {}
-    if is_single_machine(spark):
-        # Partitions with state are never merged, and Spark's default would make 200 of them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults[_PARTITIONS] = str(_n_partitions(spark))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", (out / "checkpoint").path).trigger(**trigger)
@@ -51,6 +52,29 @@ def start(
                 spark.conf.unset(key)
 
 
+def start_with_lookup(
+    table: DataFrame, start_query: Callable[[DataFrame], StreamingQuery]
+) -> StreamingQuery:
+    """Start a query that joins its batches by ``id`` to a table that does not change.
+
+    The table is partitioned, sorted and cached once, until the query ends, so that a batch neither
+    rereads nor reshuffles it.
+    """
+    arranged = table.repartition(_n_partitions(table.sparkSession), "id").sortWithinPartitions("id")
+    with ExitStack() as starting:
+        starting.enter_context(persisted(arranged)).count()
+        query = start_query(arranged)
+        cache = starting.pop_all()
+
+    def release() -> None:
+        # A failure of the query is reported to whoever else awaits it.
+        with cache, suppress(StreamingQueryException):
+            query.awaitTermination()
+
+    Thread(target=release, daemon=True).start()
+    return query
+
+
 def without_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """The first row to arrive for each key.
 
@@ -65,3 +89,10 @@ def without_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
             yield block.take(to_column(np.unique(combined, return_index=True)[1]))
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+
+
+def _n_partitions(spark: SparkSession) -> int:
+    """Partitions with state are never merged, so one machine does without Spark's default 200."""
+    if is_single_machine(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))

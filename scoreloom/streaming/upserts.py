@@ -13,7 +13,7 @@ from scoreloom.operators.scores import latest_rows, normalize, of_models, sound_
 from scoreloom.schema import score_columns
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.keyed_table import KeyedTable
-from scoreloom.streaming.queries import start
+from scoreloom.streaming.queries import start, start_with_lookup
 
 
 def keep_submissions(
@@ -21,11 +21,14 @@ def keep_submissions(
 ) -> StreamingQuery:
     """Keep each model's latest scores for the template's ids; see ``current_submissions``."""
 
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        wanted = latest_rows(batch).join(template.select("id"), "id")
-        _score_table(out).merge(f"batch-{batch_no}", wanted, unique=True)
+    def start_query(ids: DataFrame) -> StreamingQuery:
+        def merge(batch: DataFrame, batch_no: int) -> None:
+            wanted = latest_rows(batch).join(ids, "id")
+            _score_table(out).merge(f"batch-{batch_no}", wanted, unique=True)
 
-    return start(scores.writeStream.foreachBatch(merge), out, interval)
+        return start(scores.writeStream.foreachBatch(merge), out, interval)
+
+    return start_with_lookup(template.select("id"), start_query)
 
 
 def current_submissions(out: Folder) -> DataFrame:
