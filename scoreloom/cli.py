@@ -23,6 +23,7 @@ from scoreloom.ml.recipes import RECIPES, dropout_network
 from scoreloom.ml.saved_networks import read_networks
 from scoreloom.operators import splits
 from scoreloom.operators.blends import read_blends
+from scoreloom.operators.losses import Normalizer
 from scoreloom.operators.scores import normalize, sharpen
 from scoreloom.plans.catalog import QUERIES
 from scoreloom.runtime import fingerprint
@@ -65,6 +66,9 @@ _ARGUMENTS = {
     "--models": {"nargs": "+", "help": "the models to use; default: all"},
     "--name": {"help": "the name of the result; default: the current time"},
     "--exponent": {"type": float, "help": "sharpen the probabilities with this power"},
+    "--epsilon": {"type": float, "help": "keep scores this far from 0 and 1; default: 1e-15"},
+    "--describe": {"action": "store_true", "help": "also report statistics with exact quartiles"},
+    "--all-losses": {"action": "store_true", "help": "report all six losses of each model"},
     "--soft": {"action": "store_true", "help": "take probabilities, not top classes, for truth"},
     "--symmetric": {"action": "store_true", "help": "mirror the upper triangle"},
     "--method": {"choices": ("random", "exact", "ordered"), "default": "random"},
@@ -224,20 +228,20 @@ def _align(spark: SparkSession, options: Namespace) -> None:
     submit.submit_on_template(scores, template, _out(spark, options))
 
 
-@_command("submit", *_SCORES, "--name", "--exponent")
+@_command("submit", *_SCORES, "--name", "--exponent", "--epsilon", "--describe")
 def _submit(spark: SparkSession, options: Namespace) -> None:
     """Write each model's scores as a submission of probabilities."""
-    plain = options.exponent is None
-    normalizer = normalize if plain else partial(sharpen, exponent=options.exponent)
+    normalizer = _normalizer(options) or normalize
     scores, out = _scores(spark, options), _out(spark, options)
-    submit.submit(scores, out, options.name, options.classes, normalizer)
+    submit.submit(scores, out, options.name, options.classes, normalizer, options.describe)
 
 
-@_command("blend", *_SCORES, "--models", "--name")
+@_command("blend", *_SCORES, "--models", "--name", "--exponent", "--epsilon", "--describe")
 def _blend(spark: SparkSession, options: Namespace) -> None:
     """Write the product of several models' probabilities as one submission."""
     scores, out = _scores(spark, options), _out(spark, options)
-    blend.blend_models(scores, out, options.models, options.name, options.classes)
+    finishing = _normalizer(options), options.describe
+    blend.blend_models(scores, out, options.models, options.name, options.classes, *finishing)
 
 
 @_command("blend-files", "files", "--model-per-file", "--classes", "--out")
@@ -254,11 +258,11 @@ def _compare(spark: SparkSession, options: Namespace) -> None:
     compare.compare_models(scores, out, options.models, options.soft, options.symmetric)
 
 
-@_command("rank", *_SCORES, "--train")
+@_command("rank", *_SCORES, "--train", "--all-losses")
 def _rank(spark: SparkSession, options: Namespace) -> None:
     """Rank models by their log loss on labelled items."""
-    scores, labelled = _scores(spark, options), _labelled(spark, options)
-    ranking = compare.rank_models(scores, labelled, _out(spark, options), options.classes)
+    scores, labelled, out = _scores(spark, options), _labelled(spark, options), _out(spark, options)
+    ranking = compare.rank_models(scores, labelled, out, options.classes, options.all_losses)
     ranking.orderBy("place").show(100, truncate=False)
 
 
@@ -320,6 +324,12 @@ def _labelled(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_counts(spark, options.train, labelled=True)
 
 
+def _normalizer(options: Namespace) -> Normalizer | None:
+    given = {name: getattr(options, name) for name in ("exponent", "epsilon")}
+    given = {name: value for name, value in given.items() if value is not None}
+    return partial(sharpen if "exponent" in given else normalize, **given) if given else None
+
+
 def _out(spark: SparkSession, options: Namespace) -> Folder:
     return Folder(spark, options.out)
 

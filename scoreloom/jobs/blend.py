@@ -16,7 +16,8 @@ from scoreloom.operators.blends import (
     product_blends,
     sum_blends,
 )
-from scoreloom.operators.profiles import class_totals
+from scoreloom.operators.losses import Normalizer
+from scoreloom.operators.profiles import class_totals, describe_scores
 from scoreloom.operators.scores import count_repeats, current_scores, distinct_names, of_models
 from scoreloom.runtime import concurrently, persisted
 from scoreloom.schema import CLASSES, score_classes
@@ -25,18 +26,29 @@ from scoreloom.sources.submissions import write_submission, write_submissions
 
 
 def submit_product_blends(
-    history: DataFrame, blends: Blends, out: Folder, classes: Sequence[str] | None = None
+    history: DataFrame,
+    blends: Blends,
+    out: Folder,
+    classes: Sequence[str] | None = None,
+    normalizer: Normalizer | None = None,
+    describe: bool = False,
 ) -> DataFrame:
     """Publish one submission per blend: the product of its members' current probabilities.
 
-    Reports the class totals, the ids that only some members have, and members without rows.
+    A ``normalizer``, such as ``sharpen``, is applied to the finished blends. Reports the class
+    totals, the ids that only some members have, and members without rows; with ``describe``, also
+    each blend's exact statistics, quartiles included.
     """
     classes = classes or score_classes(history)
     scores = current_scores(of_models(history, listed_models(blends)))
     with out.publish() as version:
         blended = (version / "scores").write_table(product_blends(scores, blends))
         complete, folder = complete_rows(blended), version / "submissions"
+        complete = normalizer(complete) if normalizer else complete
         reports = _gap_reports(blended, history, blends)
+        if describe:
+            described = describe_scores(complete.withColumnRenamed("blend", "model"), classes)
+            reports["description"] = described.withColumnRenamed("model", "blend")
         reports["class_totals"] = class_totals(complete, ["blend"], classes)
         concurrently(
             out.spark,
@@ -54,13 +66,15 @@ def blend_models(
     models: Sequence[str] | None = None,
     name: str | None = None,
     classes: Sequence[str] | None = None,
+    normalizer: Normalizer | None = None,
+    describe: bool = False,
 ) -> DataFrame:
     """Publish the product blend of the models (by default, all) in ``out/<name>``.
 
-    The default name is the time of the run.
+    The default name is the time of the run. The options are those of ``submit_product_blends``.
     """
     models, name = models or distinct_names(history), name or timestamp_name()
-    return submit_product_blends(history, {name: models}, out / name, classes)
+    return submit_product_blends(history, {name: models}, out / name, classes, normalizer, describe)
 
 
 def write_sum_blends(history: DataFrame, blends: Blends, out: Folder) -> DataFrame:

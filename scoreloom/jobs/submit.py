@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.operators.losses import Normalizer
-from scoreloom.operators.profiles import summarize_scores
+from scoreloom.operators.profiles import describe_scores, summarize_scores
 from scoreloom.operators.scores import (
     distinct_names,
     is_sound,
@@ -33,12 +33,13 @@ def submit(
     name: str | None = None,
     classes: Sequence[str] | None = None,
     normalizer: Normalizer = normalize,
+    describe: bool = False,
 ) -> DataFrame:
     """Publish each model's current scores as a submission of probabilities in ``out/<name>``.
 
     The default name is the time of the run; a rerun under the same name replaces the submissions.
     Reports the dropped rows and a summary before and after normalising, and returns the class
-    totals written.
+    totals written. ``describe`` adds a report with the exact quartiles, which takes more passes.
     """
     classes = classes or score_classes(history)
     with (
@@ -47,6 +48,8 @@ def submit(
     ):
         models, raw = distinct_names(latest), sound_rows(latest)
         probabilities, folder = normalizer(raw), version / "submissions"
+        if describe:
+            version.write_reports(description=describe_scores(raw, classes))
         _, reports = concurrently(
             out.spark,
             [

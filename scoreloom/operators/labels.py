@@ -26,15 +26,24 @@ def encode_labels(labelled: DataFrame, encoding: str = "sorted") -> DataFrame:
     return lookup_join(labelled, codes, ["target"], "left").select(*labelled.columns, "code")
 
 
-def binarize(labelled: DataFrame, classes: Sequence[str], append: bool = False) -> DataFrame:
-    """``encoded_target`` and one indicator per class, for the rows whose target is a class.
-
-    They come with the id alone, or appended to all input columns.
+def binarize(
+    labelled: DataFrame,
+    classes: Sequence[str],
+    append: bool = False,
+    target: str | int = "target",
+    encoded: str | None = None,
+) -> DataFrame:
+    """The class code and one indicator per class, for the rows whose target is a class.
+
+    ``target`` is a column's name or position; the code's column is ``encoded``, by default
+    ``encoded_<target>``. They come with the id alone, or appended to all input columns.
     """
-    columns = numbered("class", len(classes))
-    return with_known_class(labelled, classes).selectExpr(
-        *map(sql.identifier, labelled.columns if append else ["id"]),
-        "code AS encoded_target",
+    target = labelled.columns[target] if isinstance(target, int) else target
+    label, columns = sql.identifier(target), numbered("class", len(classes))
+    known = labelled.where(sql.is_in(label, classes))
+    return known.selectExpr("struct(*) AS row", f"{class_code(label, classes)} AS code").selectExpr(
+        "row.*" if append else "row.id",
+        f"code AS {sql.identifier(encoded or f'encoded_{target}')}",
         *[f"{y} AS {name}" for y, name in zip(indicators("code", len(classes)), columns)],
     )
 

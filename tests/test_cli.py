@@ -10,6 +10,7 @@ from scoreloom.cli import main
 from scoreloom.jobs.ingest import loaded_counts
 from scoreloom.ml.network import Layer, Network
 from scoreloom.ml.saved_networks import save_networks
+from scoreloom.operators.losses import LOSSES
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.submissions import read_submission, write_csv, write_submission
 from scoreloom.streaming import monitors, scoring, upserts
@@ -87,6 +88,32 @@ def test_blend_then_export_gives_one_ordered_file(run, files, out):
     assert np.loadtxt(file, delimiter=",", skiprows=1) == approx(expected)
 
 
+def test_a_sharpened_blend_and_its_quartiles(run, files, out):
+    run(f"blend {files}/scores {CLASSES} --name mix --exponent 2 --describe")
+    version = (out / "mix").current()
+    _, rows = csv_content(version / "submissions" / "name=mix")
+    assert list(map(float, rows[0])) == approx([1, 4 / 14, 1 / 14, 9 / 14])
+    medians = version.report("description").where("stage = 'raw'").orderBy("label").select("q50")
+    assert [row.q50 for row in medians.collect()] == approx([4 / 14, 1 / 14, 9 / 14])
+
+
+def test_submit_with_a_wide_margin_and_quartiles(run, files, out):
+    run(f"submit {files}/scores {CLASSES} --name wide --epsilon 0.3 --describe")
+    version = (out / "wide").current()
+    _, rows = csv_content(version / "submissions" / "name=a")
+    assert list(map(float, rows[0])) == approx([1, 5 / 11, 3 / 11, 3 / 11])
+    described = version.report("description").where("model = 'b' AND label = 'Class_3'").first()
+    assert (described.q25, described.q75) == approx((0.6, 0.6))
+
+
+def test_rank_with_all_six_losses(run, files, out):
+    run(f"rank {files}/scores {CLASSES} --train {files}/train --all-losses")
+    best = out.current().report("ranking").where("place = 1").first()
+    assert set(LOSSES) < set(best.asDict())
+    assert best.multiclass_loss == approx(np.log(2))
+    assert best.binary_loss == approx(-np.log(0.5 * 0.75**2) / 3)
+
+
 def test_a_whole_folder_is_blended(run, files, out):
     run(f"blend-files {files}/scores {CLASSES}")
     assert submission(out) == dict.fromkeys((1, 10), approx([1 / 3, 1 / 6, 1 / 2]))

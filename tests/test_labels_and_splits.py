@@ -104,3 +104,12 @@ def test_both_sides_of_a_split_keep_all_columns(data, out):
     prepare.write_split(splits.random_holdout(data.train), out)
     kept, held = (out.current() / "rows" / f"held_out={side}" for side in ("false", "true"))
     assert tuples(kept.read_table().union(held.read_table())) == tuples(data.train)
+
+
+def test_the_target_and_the_encoded_column_can_be_named(spark):
+    rows = local_table(spark, [(1, "x", "Class_3"), (2, "y", "?")], "id INT, code STRING, k STRING")
+    by_name = labels.binarize(rows, THREE, target="k")
+    assert by_name.columns[:2] == ["id", "encoded_k"]
+    by_position = labels.binarize(rows, THREE, append=True, target=-1, encoded="class no")
+    assert by_position.columns[3] == "class no"
+    assert tuples(by_position) == [(1, "x", "Class_3", 2, 0, 0, 1)]
