@@ -1,12 +1,16 @@
 """Queries without an exact definition, on the sample tables: their columns, keys and bounds."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from scoreloom.jobs.inputs import checked_items
+from scoreloom.jobs.retrain import retrain
+from scoreloom.ml.recipes import RECIPES, dropout_network
+from scoreloom.plans import training
 from scoreloom.plans.catalog import QUERIES, sql_definitions
 from scoreloom.schema import CLASSES
 from tests.support import run_queries, sample_dir, sql_result
@@ -120,7 +124,11 @@ def test_approximate_colosses_are_close_to_the_exact_ones(result):
     assert both.loss_x.tolist() == approx(both.loss_y.tolist(), rel=0.05, abs=0.02, nan_ok=True)
 
 
-def test_retraining_blends_every_template_id(spark):
+def test_retraining_blends_every_template_id(spark, monkeypatch):
+    # The other recipes and the full-size ensemble have tests of their own.
+    recipes = {name: RECIPES[name] for name in ("forest", "svm_tfidf", "softmax")}
+    smaller = partial(retrain, recipes=recipes, ensemble=dropout_network(epochs=2), n_members=2)
+    monkeypatch.setattr(training, "retrain", smaller)
     rows = QUERIES["retrain_compare_and_blend"](spark, sample_dir("sf0.001")).toArrow().to_pandas()
     assert list(rows.columns) == ["id", *SCORES]
     assert sorted(rows.id) == sorted(sample("SELECT id FROM submission_template", "sf0.001").id)
