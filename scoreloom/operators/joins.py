@@ -34,7 +34,7 @@ def lookup_join(
     how: str = "inner",
     sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left or left semi join that never sends all rows of a hot key to one task.
+    """An inner, left, semi or anti join that never sends all rows of a hot key to one task.
 
     The lookup table is measured first, and broadcast if it is small. Otherwise both sides are
     shuffled, with the most frequent keys salted. ``sized_like`` stands in for the lookup table in

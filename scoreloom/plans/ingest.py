@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.jobs import ingest
+from scoreloom.jobs import ingest, refresh
 from scoreloom.schema import score_columns
 from scoreloom.sources.count_files import audit_count_files
 from scoreloom.sources.folders import Folder
@@ -21,6 +21,13 @@ def load_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.labelled.unionByName(loaded.unlabelled, allowMissingColumns=True)
 
 
+def refresh_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered labelled files into the training items, ready to be trained on."""
+    lines = read_table(spark, data_dir, "count_csv_lines")
+    stored, out = read_table(spark, data_dir, "train_counts"), Folder.for_run(spark, "refreshed")
+    return refresh.refresh_training_table(lines, stored, out, target="target", encoded="class_code")
+
+
 def load_score_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered score files as one table, and list the lines that were accepted."""
     lines = read_table(spark, data_dir, "score_csv_lines")

@@ -36,6 +36,18 @@ def read_counts(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
     return _read_csv(spark, path, header, columns)
 
 
+def read_labelled(spark: SparkSession, path: str, target: str | int = -1) -> DataFrame:
+    """A count table whose labels are in the column of that name or position, which keeps both."""
+    if is_parquet(path):
+        return spark.read.parquet(path)
+    header = _header(spark, path)
+    label = header[target] if isinstance(target, int) else target
+    if label not in header[1:]:
+        raise ValueError(f"{path} has no column {label!r} after its id")
+    columns = {"id": LongType(), **dict.fromkeys(header[1:], LongType()), label: StringType()}
+    return _read_csv(spark, path, header, columns)
+
+
 def read_template(spark: SparkSession, path: str) -> DataFrame:
     """A submission template: the id comes first, then one column named after each class."""
     if is_parquet(path):
