@@ -1,12 +1,14 @@
 """The command line: one command per job, on paths that the caller names."""
 
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.functions import sql
+from scoreloom.functions.probabilities import EPSILON
 from scoreloom.jobs import (
     blend,
     compare,
@@ -14,6 +16,7 @@ from scoreloom.jobs import (
     ingest,
     networks,
     prepare,
+    refresh,
     retrain,
     submit,
     train,
@@ -22,9 +25,10 @@ from scoreloom.jobs.inputs import TrainingData
 from scoreloom.ml.recipes import RECIPES, dropout_network
 from scoreloom.ml.saved_networks import read_networks
 from scoreloom.operators import splits
-from scoreloom.operators.blends import read_blends
-from scoreloom.operators.losses import Normalizer
-from scoreloom.operators.scores import normalize, sharpen
+from scoreloom.operators.blends import Blends, number_members, read_blends
+from scoreloom.operators.labels import binarize
+from scoreloom.operators.losses import Normalizer, judged_rows
+from scoreloom.operators.scores import distinct_names, latest_scores, normalize, sharpen
 from scoreloom.plans.catalog import QUERIES
 from scoreloom.runtime import fingerprint
 from scoreloom.schema import CLASSES, N_FEATURES, template_classes
@@ -35,7 +39,7 @@ from scoreloom.sources.folders import Folder
 from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.lines import read_lines
 from scoreloom.sources.submissions import export_submission
-from scoreloom.sources.tables import is_parquet, read_counts, read_template
+from scoreloom.sources.tables import is_parquet, read_counts, read_labelled, read_template
 from scoreloom.streaming import monitors, scoring, upserts
 
 # A command may return an exit status.
@@ -67,7 +71,12 @@ _ARGUMENTS = {
     "--name": {"help": "the name of the result; default: the current time"},
     "--exponent": {"type": float, "help": "sharpen the probabilities with this power"},
     "--epsilon": {"type": float, "help": "keep scores this far from 0 and 1; default: 1e-15"},
-    "--describe": {"action": "store_true", "help": "also report statistics with exact quartiles"},
+    "--describe": {"action": BooleanOptionalAction, "default": True, "help": "report quartiles"},
+    "--tune-on": {"nargs": "+", "help": "the same models' scores for the items of --labels"},
+    "--labels": {"help": "labelled counts that give the true classes, as CSV or .parquet"},
+    "--truth": {"help": "a CSV file of scores or indicators whose best classes count as true"},
+    "--target": {"default": "-1", "help": "the label column's name or position; default: the last"},
+    "--encoded": {"help": "the name of the class code's column; default: encoded_<target>"},
     "--all-losses": {"action": "store_true", "help": "report all six losses of each model"},
     "--soft": {"action": "store_true", "help": "take probabilities, not top classes, for truth"},
     "--symmetric": {"action": "store_true", "help": "mirror the upper triangle"},
@@ -84,6 +93,7 @@ _ARGUMENTS = {
 _TRAINING = ("--train", "--test", "--template", "--strict", "--out")
 _ENSEMBLE = ("--members", "--hidden", "--epochs")
 _SCORES = ("scores", "--model-per-file", "--classes", "--out")
+_BLEND = (*_SCORES, "--models", "--name")
 _STREAM = ("inbox", "--interval", "--out")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -152,6 +162,15 @@ def _load_scores(spark: SparkSession, options: Namespace) -> None:
     ingest.load_scores(lines, _out(spark, options), options.classes, options.model_per_file)
 
 
+@_command("refresh", "files", "--train", "--target", "--encoded", "--classes", "--out")
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Merge delivered labelled files into the training items, and write a table to train on."""
+    target = int(options.target) if options.target.removeprefix("-").isdecimal() else options.target
+    stored, out = read_labelled(spark, options.train, target), _out(spark, options)
+    lines = read_lines(spark, options.files)
+    refresh.refresh_training_table(lines, stored, out, options.classes, target, options.encoded)
+
+
 @_command("check-labels", "--train", "--template", "--out")
 def _check_labels(spark: SparkSession, options: Namespace) -> int:
     """Check that the labels are exactly the template's classes; the exit status is 1 if not."""
@@ -236,7 +255,7 @@ def _submit(spark: SparkSession, options: Namespace) -> None:
     submit.submit(scores, out, options.name, options.classes, normalizer, options.describe)
 
 
-@_command("blend", *_SCORES, "--models", "--name", "--exponent", "--epsilon", "--describe")
+@_command("blend", *_BLEND, "--exponent", "--epsilon", "--describe")
 def _blend(spark: SparkSession, options: Namespace) -> None:
     """Write the product of several models' probabilities as one submission."""
     scores, out = _scores(spark, options), _out(spark, options)
@@ -244,6 +263,34 @@ def _blend(spark: SparkSession, options: Namespace) -> None:
     blend.blend_models(scores, out, options.models, options.name, options.classes, *finishing)
 
 
+@_command("tune-blend", *_BLEND, "--tune-on", "--labels", "--exponent", "--epsilon")
+def _tune_blend(spark: SparkSession, options: Namespace) -> None:
+    """Write a product blend, sharpened by the best exponent on labelled items or a given one."""
+    if options.exponent is None and not (options.tune_on and options.labels):
+        raise SystemExit("tune-blend needs --tune-on and --labels, or --exponent")
+    scores, out = _scores(spark, options), _out(spark, options)
+    blends = _one_blend(scores, options)
+    (name,) = blends
+    epsilon = EPSILON if options.epsilon is None else options.epsilon
+    if options.exponent is None:
+        known = latest_scores(_read_scores(options.tune_on, out / "loaded_for_tuning", options))
+        labelled = read_counts(spark, options.labels, labelled=True)
+        judged = judged_rows(known, labelled, options.classes)
+        exponents = blend.tune_blends(judged, blends, out / name / "tuning", epsilon=epsilon)
+    else:
+        exponents = {name: options.exponent}
+    blend.submit_sharpened_blends(scores, blends, exponents, out / name, options.classes, epsilon)
+
+
+@_command("blend-steps", *_BLEND)
+def _blend_steps(spark: SparkSession, options: Namespace) -> None:
+    """Describe a product blend after each member joins, and as it would be submitted."""
+    scores = _scores(spark, options)
+    members = number_members(_one_blend(scores, options))
+    steps = blend.describe_blend_steps(scores, members, _out(spark, options), options.classes)
+    steps.orderBy("member_no", steps.stage.desc(), "label").show(100, truncate=False)
+
+
 @_command("blend-files", "files", "--model-per-file", "--classes", "--out")
 def _blend_files(spark: SparkSession, options: Namespace) -> None:
     """Blend all delivered score files, and report each model's missing and repeated ids."""
@@ -266,6 +313,23 @@ def _rank(spark: SparkSession, options: Namespace) -> None:
     ranking.orderBy("place").show(100, truncate=False)
 
 
+@_command("losses", "files", "--truth", "--labels", "--model-per-file", "--classes", "--out")
+def _losses(spark: SparkSession, options: Namespace) -> None:
+    """Report all six losses of score files, against a truth or against each other."""
+    if options.truth and options.labels:
+        raise SystemExit("losses takes --truth or --labels, not both")
+    out, classes, truth = _out(spark, options), options.classes, None
+    if options.truth:
+        truth = ingest.load_score_files([options.truth], out / "truth", classes)
+    elif options.labels:
+        truth = binarize(read_counts(spark, options.labels, labelled=True), classes)
+    if truth is not None:
+        truth = sql.with_exprs(truth, {"model": sql.string(options.truth or options.labels)})
+    lines = read_lines(spark, options.files)
+    report = compare.report_file_losses(lines, out, truth, classes, options.model_per_file)
+    report.orderBy("truth", "multiclass_loss").show(100, truncate=False)
+
+
 @_command("export", "submission", "--out")
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Gather a small submission into a single CSV file."""
@@ -340,7 +404,14 @@ def _training_data(spark: SparkSession, options: Namespace) -> TrainingData:
 
 
 def _scores(spark: SparkSession, options: Namespace) -> DataFrame:
-    if all(map(is_parquet, options.scores)):
-        return spark.read.parquet(*options.scores)
-    out = _out(spark, options) / "loaded"
-    return ingest.load_score_files(options.scores, out, options.classes, options.model_per_file)
+    return _read_scores(options.scores, _out(spark, options) / "loaded", options)
+
+
+def _read_scores(paths: Sequence[str], out: Folder, options: Namespace) -> DataFrame:
+    if all(map(is_parquet, paths)):
+        return out.spark.read.parquet(*paths)
+    return ingest.load_score_files(paths, out, options.classes, options.model_per_file)
+
+
+def _one_blend(scores: DataFrame, options: Namespace) -> Blends:
+    return {options.name or submit.timestamp_name(): options.models or distinct_names(scores)}

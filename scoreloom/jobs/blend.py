@@ -1,26 +1,38 @@
 """Blending models into submissions. An id is blended only if every member has scored it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from scoreloom.functions import sql
+from scoreloom.functions.probabilities import EPSILON
 from scoreloom.jobs.ingest import load_scores
 from scoreloom.jobs.submit import timestamp_name
 from scoreloom.operators.blends import (
     Blends,
+    Member,
     absent_members,
     complete_rows,
+    describe_steps,
     incomplete_ids,
     listed_models,
     product_blends,
     sum_blends,
 )
+from scoreloom.operators.joins import join_names
 from scoreloom.operators.losses import Normalizer
 from scoreloom.operators.profiles import class_totals, describe_scores
-from scoreloom.operators.scores import count_repeats, current_scores, distinct_names, of_models
+from scoreloom.operators.scores import (
+    count_repeats,
+    current_scores,
+    distinct_names,
+    missing_ids,
+    of_models,
+    raise_to,
+    repeated_ids,
+)
+from scoreloom.operators.tuning import BLEND_EXPONENTS, blend_exponent_losses, lowest_loss_exponents
 from scoreloom.runtime import concurrently, persisted
-from scoreloom.schema import CLASSES, score_classes
+from scoreloom.schema import CLASSES, score_classes, score_columns
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.submissions import write_submission, write_submissions
 
@@ -32,17 +44,18 @@ def submit_product_blends(
     classes: Sequence[str] | None = None,
     normalizer: Normalizer | None = None,
     describe: bool = False,
+    epsilon: float = EPSILON,
 ) -> DataFrame:
     """Publish one submission per blend: the product of its members' current probabilities.
 
     A ``normalizer``, such as ``sharpen``, is applied to the finished blends. Reports the class
     totals, the ids that only some members have, and members without rows; with ``describe``, also
-    each blend's exact statistics, quartiles included.
+    each blend's exact statistics, quartiles included. Scores are kept ``epsilon`` from 0 and 1.
     """
     classes = classes or score_classes(history)
     scores = current_scores(of_models(history, listed_models(blends)))
     with out.publish() as version:
-        blended = (version / "scores").write_table(product_blends(scores, blends))
+        blended = (version / "scores").write_table(product_blends(scores, blends, epsilon=epsilon))
         complete, folder = complete_rows(blended), version / "submissions"
         complete = normalizer(complete) if normalizer else complete
         reports = _gap_reports(blended, history, blends)
@@ -77,6 +90,57 @@ def blend_models(
     return submit_product_blends(history, {name: models}, out / name, classes, normalizer, describe)
 
 
+def tune_blends(
+    judged: DataFrame,
+    blends: Blends,
+    out: Folder,
+    exponents: Sequence[float] = BLEND_EXPONENTS,
+    epsilon: float = EPSILON,
+) -> dict[str, float]:
+    """Publish each blend's log loss on labelled items at each exponent, and return its best one.
+
+    A blend whose members share no labelled item gets none.
+    """
+    with out.publish() as version:
+        losses = blend_exponent_losses(judged, blends, exponents, epsilon)
+        return lowest_loss_exponents(version.write_reports(losses=losses)["losses"])
+
+
+def submit_sharpened_blends(
+    history: DataFrame,
+    blends: Blends,
+    exponents: Mapping[str, float],
+    out: Folder,
+    classes: Sequence[str] | None = None,
+    epsilon: float = EPSILON,
+) -> DataFrame:
+    """Publish each product blend raised to its own ``exponent``, which is 1 unless given.
+
+    The exponents come from ``tune_blends`` or from the caller. All reports of
+    ``submit_product_blends`` are written, and describe the submissions as sharpened.
+    """
+    powers = [(blend, float(exponents.get(blend, 1))) for blend in blends]
+
+    def sharpened(rows: DataFrame) -> DataFrame:
+        rows = join_names(rows, powers, "blend STRING, exponent DOUBLE", "blend")
+        raised = raise_to(rows, "exponent", epsilon)
+        return raised.select("blend", "id", "exponent", *score_columns(rows))
+
+    return submit_product_blends(
+        history, blends, out, classes, sharpened, describe=True, epsilon=epsilon
+    )
+
+
+def describe_blend_steps(
+    history: DataFrame, members: Sequence[Member], out: Folder, classes: Sequence[str] | None = None
+) -> DataFrame:
+    """Publish the statistics of each product blend after every member, and as submitted."""
+    scores = current_scores(of_models(history, sorted({member.model for member in members})))
+    with out.publish() as version:
+        steps = describe_steps(scores, members, classes or score_classes(history))
+        return version.write_reports(steps=steps)["steps"]
+
+
 def write_sum_blends(history: DataFrame, blends: Blends, out: Folder) -> DataFrame:
     """Publish the cell-by-cell sums and means of each blend's members' current scores.
 
@@ -102,14 +166,10 @@ def blend_score_files(
     with persisted(count_repeats(loaded)) as scores, out.publish() as version:
         products = product_blends(scores.where("n_rows = 1"), {"all": models})
         blended = (version / "scores").write_table(complete_rows(products).drop("blend"))
-
-        # Repeats are collapsed by now, so an id's list is no longer than the list of models.
-        lacking = {"models": f"array_except({sql.strings(models)}, collect_list(model))"}
-        missing = sql.aggregate(scores.join(blended, "id", "left_anti"), ["id"], lacking)
         reports = {
             "class_totals": class_totals(blended, [], classes),
-            "missing_ids": missing.selectExpr("explode(models) AS model", "id"),
-            "repeated_ids": scores.where("n_rows > 1").select("model", "id", "n_rows"),
+            "missing_ids": missing_ids(scores.join(blended, "id", "left_anti"), models),
+            "repeated_ids": repeated_ids(scores),
         }
         concurrently(
             out.spark,

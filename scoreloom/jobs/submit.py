@@ -33,13 +33,14 @@ def submit(
     name: str | None = None,
     classes: Sequence[str] | None = None,
     normalizer: Normalizer = normalize,
-    describe: bool = False,
+    describe: bool = True,
 ) -> DataFrame:
     """Publish each model's current scores as a submission of probabilities in ``out/<name>``.
 
     The default name is the time of the run; a rerun under the same name replaces the submissions.
     Reports the dropped rows and a summary before and after normalising, and returns the class
-    totals written. ``describe`` adds a report with the exact quartiles, which takes more passes.
+    totals written. The ``description`` report has the exact quartiles too; they take further
+    passes, which ``describe=False`` saves.
     """
     classes = classes or score_classes(history)
     with (

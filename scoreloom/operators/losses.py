@@ -117,18 +117,29 @@ def loss_report(
     )
     true_p = value_of_class("code", ps)
     true_share = true_p if normalizer else f"{true_p} / {sql.total(ps)}"
-    formulas = {
-        "binary_loss": f"avg({sql.total(map(terms.binary_term, ys, ps))}) / {len(ps)}",
-        "multiclass_loss": f"avg(-ln({true_share}))",
-        "per_class_loss": f"sum(-ln({true_p})) / {len(ps)}",
-        "residual_loss": f"avg({sql.total(map(terms.residual_term, ys, ps))})",
-        "distance_loss": f"avg({sql.total(map(terms.distance_term, ys, ps))})",
-        "signed_error": f"sum({sql.total(map(terms.signed_log_error, ys, scores))})",
-    }
+    formulas = _formulas(ys, ps, scores, f"-ln({true_p})")
+    formulas["multiclass_loss"] = f"avg(-ln({true_share}))"
     chosen = {name: formulas[name] for name in losses}
     return sql.aggregate(cells, by, {"n_rows": "count(*)"} | chosen)
 
 
+def losses_against(scores: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per ``truth`` and ``model``, the ``n_ids`` that they share and the six losses over these.
+
+    Both are score tables with at most one sound row per model and id. Every class at which a
+    truth's clamped score is largest counts as true, so it may hold indicators or any scores.
+    """
+    columns = score_columns(scores)
+    ys, clamped = numbered("y", len(columns)), list(map(clamp, columns))
+    marks = truth.selectExpr("*", f"{sql.largest(clamped)} AS row_top").selectExpr(
+        "model AS truth", "id", *[f"double({c} = row_top) AS {y}" for c, y in zip(clamped, ys)]
+    )
+    cells = sql.with_exprs(normalize(scores), dict(zip(columns, clamped))).join(marks, "id")
+    surprise = sql.total(f"-{y} * ln({p})" for y, p in zip(ys, columns))
+    formulas = _formulas(ys, columns, columns, surprise)
+    return sql.aggregate(cells, ["truth", "model"], {"n_ids": "count(*)"} | formulas)
+
+
 def class_loss_totals(judged: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Per model and true class, the number of rows and the log loss that they add up to."""
     losses = normalize(judged).selectExpr("*", f"{row_loss(judged)} AS loss")
@@ -151,3 +162,17 @@ def sharpening_losses(judged: DataFrame, exponents: Sequence[float]) -> DataFram
     trials = judged.selectExpr("*", f"explode({sql.doubles(exponents)}) AS exponent")
     losses = logloss(trials, ["model", "exponent"], partial(sharpen, exponent="exponent"))
     return losses.drop("raw_logloss")
+
+
+def _formulas(
+    ys: Sequence[str], ps: Sequence[str], scores: Sequence[str], surprise: str
+) -> dict[str, str]:
+    """The aggregates of ``LOSSES``, with ``surprise`` a row's sum of ``-y ln p``."""
+    return {
+        "binary_loss": f"avg({sql.total(map(terms.binary_term, ys, ps))}) / {len(ps)}",
+        "multiclass_loss": f"avg({surprise})",
+        "per_class_loss": f"sum({surprise}) / {len(ps)}",
+        "residual_loss": f"avg({sql.total(map(terms.residual_term, ys, ps))})",
+        "distance_loss": f"avg({sql.total(map(terms.distance_term, ys, ps))})",
+        "signed_error": f"sum({sql.total(map(terms.signed_log_error, ys, scores))})",
+    }

@@ -66,6 +66,18 @@ def count_repeats(scores: DataFrame) -> DataFrame:
     return sql.aggregate(scores, ["model", "id"], {"n_rows": "count(*)"} | kept)
 
 
+def repeated_ids(counted: DataFrame) -> DataFrame:
+    """Out of ``count_repeats``, each ``model`` and ``id`` with several rows, and its ``n_rows``."""
+    return counted.where("n_rows > 1").select("model", "id", "n_rows")
+
+
+def missing_ids(counted: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Out of ``count_repeats``, each ``model`` with each ``id`` that only other models have."""
+    # Repeats are collapsed by now, so an id's list is no longer than the list of models.
+    lacking = {"models": f"array_except({sql.strings(models)}, collect_list(model))"}
+    return sql.aggregate(counted, ["id"], lacking).selectExpr("explode(models) AS model", "id")
+
+
 def distinct_names(rows: DataFrame, column: str = "model") -> list[str]:
     """The names of the models (or blends) in a table, in code point order."""
     found = collect_bounded(rows.select(column).distinct(), f"{column} names")
@@ -95,13 +107,18 @@ def sharpen(scores: DataFrame, exponent: float | str = 2.0, epsilon: float = EPS
 
     An exponent above 1 makes a model more confident, and one below 1 less so.
     """
+    return raise_to(normalize(scores, epsilon), exponent, epsilon)
+
+
+def raise_to(scores: DataFrame, exponent: float | str, epsilon: float = EPSILON) -> DataFrame:
+    """Like ``sharpen`` for scores that are positive probabilities, which are raised unclamped."""
     power = exponent if isinstance(exponent, str) else sql.double(exponent)
     # Spark's ``pow`` is several times slower than ``exp`` and ``ln`` together.
     raised = {
         column: f"{column} * {column}" if exponent == 2 else f"exp({power} * ln({column}))"
         for column in score_columns(scores)
     }
-    return normalize(sql.with_exprs(normalize(scores, epsilon), raised), epsilon)
+    return normalize(sql.with_exprs(scores, raised), epsilon)
 
 
 def clip_and_log(scores: DataFrame) -> DataFrame:

@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame
 from scoreloom.functions import sql
 from scoreloom.functions.labels import value_of_class
 from scoreloom.functions.losses import surprise
-from scoreloom.functions.probabilities import clamp
+from scoreloom.functions.probabilities import EPSILON, clamp
+from scoreloom.operators.blends import Blends, complete_rows, listed_models, product_blends
 from scoreloom.operators.joins import join_names
-from scoreloom.operators.scores import distinct_names, normalize
-from scoreloom.runtime import local_table, persisted
+from scoreloom.operators.scores import distinct_names, normalize, of_models, raise_to
+from scoreloom.runtime import collect_bounded, local_table, persisted
 from scoreloom.schema import score_columns
 
-# Losses this close count as equal when a blend member is chosen.
+# The powers that a blend is tried with.
+BLEND_EXPONENTS = (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0)
+# Losses this close count as equal when a blend's member or exponent is chosen.
 _TIE = 1e-9
 
 
@@ -93,6 +96,32 @@ def _next_exponents(trials: Sequence[_Trial], tolerance: float) -> list[float]:
     return sorted({left.exponent + place * width for place in places})
 
 
+def blend_exponent_losses(
+    judged: DataFrame,
+    blends: Blends,
+    exponents: Sequence[float] = BLEND_EXPONENTS,
+    epsilon: float = EPSILON,
+) -> DataFrame:
+    """``n_ids`` and ``logloss`` of each product blend raised to each ``exponent``, in one pass.
+
+    A product of similar models is overconfident, so its best exponent is often below 1.
+    """
+    members = of_models(judged, listed_models(blends))
+    blended = complete_rows(product_blends(members, blends, {"code": "max(code)"}, epsilon))
+    trials = blended.selectExpr("*", f"explode({sql.doubles(sorted(set(exponents)))}) AS exponent")
+    loss = surprise(value_of_class("code", score_columns(judged)))
+    measures = {"n_ids": "count(*)", "logloss": f"avg({loss})"}
+    return sql.aggregate(raise_to(trials, "exponent", epsilon), ["blend", "exponent"], measures)
+
+
+def lowest_loss_exponents(losses: DataFrame) -> dict[str, float]:
+    """Out of ``blend_exponent_losses``, each blend's best exponent; the smallest wins a tie."""
+    compared = losses.selectExpr("*", "min(logloss) OVER (PARTITION BY blend) AS lowest")
+    tied = compared.where(f"logloss <= lowest + {sql.double(_TIE)}")
+    best = sql.aggregate(tied, ["blend"], {"exponent": "min(exponent)"})
+    return dict(collect_bounded(best, "blend names"))
+
+
 def greedy_blend(judged: DataFrame, n_members: int = 10) -> DataFrame:
     """Grow a mean blend by always adding the model that leaves the lowest log loss.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs import blend
-from scoreloom.jobs.compare import compare_models
+from scoreloom.jobs.compare import compare_models, report_file_losses
 from scoreloom.operators import blends, comparison, tuning
 from scoreloom.operators.scores import distinct_names
 from scoreloom.plans.tables import judged_train_scores
@@ -17,6 +17,20 @@ def submit_product_blends(spark: SparkSession, data_dir: str) -> DataFrame:
     return blend.submit_product_blends(_history(spark, data_dir), members, out)
 
 
+def tuned_blend_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each listed product blend, sharpened by what does best on the labelled items."""
+    members, out = _members(spark, data_dir), Folder.for_run(spark, "tuned-blends")
+    exponents = blend.tune_blends(judged_train_scores(spark, data_dir), members, out / "tuning")
+    return blend.submit_sharpened_blends(_history(spark, data_dir), members, exponents, out)
+
+
+def describe_blend_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact statistics of each listed product blend after every member, and as submitted."""
+    members = blends.read_members(read_table(spark, data_dir, "blend_members"))
+    out = Folder.for_run(spark, "blend-steps")
+    return blend.describe_blend_steps(_history(spark, data_dir), members, out)
+
+
 def blend_sum_and_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell-by-cell sum and mean of the members of each listed blend."""
     members, out = _members(spark, data_dir), Folder.for_run(spark, "sum-blends")
@@ -29,6 +43,12 @@ def blend_score_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return blend.blend_score_files(lines, Folder.for_run(spark, "folder-blend"))
 
 
+def score_folder_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All six losses of each delivered model, against the classes that each other one picks."""
+    lines = read_table(spark, data_dir, "score_csv_lines")
+    return report_file_losses(lines, Folder.for_run(spark, "folder-losses"))
+
+
 def blend_loss_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed blend does better as a product, as a mean, or as its best member."""
     return blends.blend_losses(judged_train_scores(spark, data_dir), _members(spark, data_dir))
