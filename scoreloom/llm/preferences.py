@@ -1,6 +1,6 @@
 """Preference pairs for training: one prompt, and two completions with loss masks.
 
-Only built-in Spark functions are used.
+Only built-in Spark functions are used. The turns are shuffled once, to bring both sides together.
 """
 
 from dataclasses import dataclass
@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import lookup_join
+from scoreloom.runtime import checkpointed
+
 _SIDES = ("chosen", "rejected")
 
 
@@ -77,22 +80,14 @@ def format_preferences(
     counterpart is all completion.
     """
     turns = _turns(chosen, "chosen", template).unionByName(_turns(rejected, "rejected", template))
-    part = F.greatest(F.expr(f"turn div {int(turns_per_part)}"), F.lit(0)).alias("part")
-    parts = (
-        turns.groupBy("conv_id", part)
-        .agg(*(_in_order(side) for side in _SIDES))
-        .withColumn("n_equal", _first_difference(F.col("chosen"), F.col("rejected")))
-    )
-    forks = parts.groupBy("conv_id").agg(
-        F.min(F.when(F.col("n_equal").isNotNull(), F.col("part"))).alias("fork")
-    )
+    turns = turns.withColumn("part", F.expr(f"greatest(turn div {int(turns_per_part)}, 0)"))
     n_common = F.when(F.col("part") > F.col("fork"), 0).otherwise(
         F.coalesce("n_equal", F.size("chosen"))
     )
     n_prompt = F.col("n_prompt_turns")
     rests = {side: F.slice(side, n_prompt + 1, F.size(side)) for side in _SIDES}
     return (
-        parts.join(forks, "conv_id")
+        lookup_join(_parts(turns), _forks(turns), ["conv_id"], "left")
         .withColumn("n_prompt_turns", n_common)
         .select(
             "conv_id",
@@ -116,6 +111,23 @@ def _turns(rows: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
     )
 
 
+def _parts(turns: DataFrame) -> DataFrame:
+    """Both sides of each part, and ``n_equal``: the turns before they differ, if they do."""
+    return (
+        turns.groupBy("conv_id", "part")
+        .agg(*(_in_order(side) for side in _SIDES))
+        .withColumn("n_equal", _first_difference(F.col("chosen"), F.col("rejected")))
+    )
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """The first part whose sides differ. Only the few pairs of several parts need to be told."""
+    long_pairs = checkpointed(turns.where("part > 0").select("conv_id").distinct())
+    parts = _parts(lookup_join(turns, long_pairs, ["conv_id"], "left_semi"))
+    differing = parts.where("n_equal IS NOT NULL")
+    return checkpointed(differing.groupBy("conv_id").agg(F.min("part").alias("fork")))
+
+
 def _in_order(side: str) -> Column:
     """The distinct turns of one side of a part, without their numbers."""
     numbered = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))

@@ -6,8 +6,10 @@ from os.path import commonprefix
 import pytest
 
 from scoreloom.llm.preferences import ChatTemplate, format_preferences
+from scoreloom.operators import joins
 from scoreloom.runtime import local_table
 from tests.llm.support import uses_python, with_clashing_columns
+from tests.support import physical_plan
 
 PLAIN = ChatTemplate(before_role="[", after_role="]", end="$", separator=" ")
 
@@ -69,5 +71,21 @@ def test_odd_rows(spark):
     ]
 
 
+def test_turns_are_shuffled_once(spark):
+    sides = (turns(spark, [(1, 0, "assistant", text)]) for text in ("yes", "no"))
+    assert physical_plan(format_preferences(*sides)).count("Exchange hashpartitioning") == 1
+
+
+def test_forks_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    sides = ([(1, n, "user", text) for n, text in enumerate(texts)] for texts in ("abc", "axc"))
+    found = format_preferences(*(turns(spark, rows) for rows in sides), PLAIN, turns_per_part=1)
+    assert found.orderBy("part").select("prompt", "rejected").collect() == [
+        ("[user]a$ ", ""),
+        ("", "[user]x$ "),
+        ("", "[user]c$ "),
+    ]
+
+
 def test_empty_tables(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).collect() == []
