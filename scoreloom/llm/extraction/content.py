@@ -2,17 +2,20 @@
 
 The evidence of the host's wrapper rules out slots that say the same on pages with different
 content, and slots made of links. Markup rules out page furniture. Of the rest, the article is the
-element so declared, or else the smallest that holds the headline and the prose.
+element so declared, or else the smallest that holds the headline and the prose. Repeated records
+that follow its prose and each begin with a short byline are reader comments.
 """
 
-import re
 from collections.abc import Iterator
 
+from scoreloom.llm.extraction.markup import tag_of
 from scoreloom.llm.extraction.patterns import SLOT, Node
 
 # Elements that are parts of an article, rather than containers of one.
 _TEXT_TAGS = {SLOT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()}
-_TAG = re.compile("[^.!?]*")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_LANDMARKS = {"article", "main"}
+_RECORD_TAGS = {"article", "div", "li"}
 
 # So many pages must agree on a slot's text before it counts as part of the template.
 _MIN_TEMPLATE_PAGES = 3
@@ -20,22 +23,29 @@ _MAX_LINK_SHARE = 0.6
 # The shares of the prose that an element needs to be the article, with a headline and without.
 _SHARE_WITH_HEADLINE = 0.2
 _SHARE_ALONE = 0.6
+# The largest share of a comment that its author's name and the date take.
+_MAX_BYLINE_SHARE = 0.2
 
 
 def main_slots(page: Node, wrapper: Node) -> list[int]:
     """The numbers, in page order, of the slots to keep. The page's pattern is used up."""
     slots = page.slots()
     link_lists = {slot for slot in slots if _is_links(slot)}
-    for known, slot in wrapper.match(page):
-        # The wrapper has counted this pattern's pages already; only the bounds may be new to it.
-        slot.evidence = known.evidence.merged(
-            slot.evidence._replace(n_pages=0, n_chars=0, n_link_chars=0)
-        )
+    records = set()
+    for known, node in wrapper.match(page):
+        if node.label == SLOT:
+            # The wrapper has counted this pattern's pages already; only the bounds may be new.
+            bounds = node.evidence._replace(n_pages=0, n_chars=0, n_link_chars=0)
+            node.evidence = known.evidence.merged(bounds)
+        elif known.repeated:
+            records.add(node)
+    signed = {slot for record in filter(_has_byline, records) for slot in record.slots()}
     _remove_furniture(page)
-    headlines = {slot for node in page.walk() if _tag(node) == "h1" for slot in node.slots()}
     unwanted = {slot for slot in link_lists if _is_links(slot)} | set(filter(_is_template, slots))
-    _remove(page, unwanted - headlines)
-    kept = set(_article(page).slots())
+    _remove(page, unwanted - _headlines(page))
+    _remove(page, {node for node in _outermost(page, "h1") if not node.slots()})
+    article = _article(page, signed)
+    kept = set(article.slots()) - _comments(article, signed)
     return [number for number, slot in enumerate(slots) if slot in kept]
 
 
@@ -49,22 +59,76 @@ def _is_template(slot: Node) -> bool:
     return is_constant and seen.n_pages >= _MIN_TEMPLATE_PAGES
 
 
+def _has_byline(record: Node) -> bool:
+    """Unlike a comment, a section of an article has a heading, or begins with its prose."""
+    if tag_of(record) not in _RECORD_TAGS or len(slots := record.slots()) < 2:
+        return False
+    is_short = _prose(slots[0]) < _MAX_BYLINE_SHARE * _prose(record)
+    return is_short and not (_begins_with_heading(record) or {"h1", "h2"} & _tags(record))
+
+
+def _begins_with_heading(node: Node) -> bool:
+    """Whether its first text is a heading; one that was ruled out does not count."""
+    texts = (part for part in node.walk() if tag_of(part) in {SLOT, *_HEADINGS} and part.slots())
+    return tag_of(next(texts, node)) in _HEADINGS
+
+
+def _headlines(page: Node) -> set[Node]:
+    """The slots of ``h1`` elements, less the site's name: a constant one outside the landmarks."""
+    declared = _slots_within(page, _LANDMARKS)
+    return {s for s in _slots_within(page, {"h1"}) if s in declared or not _is_template(s)}
+
+
+def _comments(article: Node, signed: set[Node]) -> set[Node]:
+    """The slots of the containers that follow some prose and mostly hold signed records."""
+    found, follows_prose = set(), False
+    for child in article.children:
+        is_thread = _prose_in(child, signed) > _SHARE_ALONE * _prose(child)
+        if follows_prose and is_thread and tag_of(child) not in _TEXT_TAGS:
+            found.update(child.slots())
+        follows_prose |= _prose(child) > 0 and tag_of(child) not in _HEADINGS
+    return found
+
+
 def _remove_furniture(page: Node) -> None:
-    """A suspicious name is forgiven where the page would otherwise lose its only landmark."""
+    """A suspicious name is forgiven where the page would lose its only landmark, or all its prose.
+
+    The latter happens when a frame is named after the furniture in it, as by ``sidebar-right``.
+    """
+    _lift_headlines(page)
     _remove(page, {node for node in page.walk() if node.label.endswith("!")})
-    suspects = [node for node in page.walk() if node.label.endswith("?")]
-    covered = {node for suspect in suspects for node in suspect.walk()}
-    free_tags = {_tag(node) for node in page.walk() if node not in covered}
+    suspects = {node for node in page.walk() if node.label.endswith("?")}
+    inside = {node for suspect in suspects for child in suspect.children for node in child.walk()}
+    free = set(page.walk()) - suspects - inside
+    free_tags = set(map(tag_of, free))
+    free_slots = [node for node in free if node.label == SLOT]
+    if not free_tags & _LANDMARKS and all(_is_links(s) or _is_template(s) for s in free_slots):
+        suspects -= {node for node in suspects - inside if _is_frame(node)}
     excuses = {"main"} if free_tags & {"article", "h1"} else {"main", "h1"}
     _remove(page, {node for node in suspects if not excuses & _tags(node)})
 
 
-def _article(page: Node) -> Node:
+def _is_frame(node: Node) -> bool:
+    """Whether furniture stands in it beside a plain container that begins with a heading."""
+    plain = [child for child in node.children if not child.label.endswith("?")]
+    containers = (child for child in plain if tag_of(child) not in _TEXT_TAGS)
+    return len(plain) < len(node.children) and any(map(_begins_with_heading, containers))
+
+
+def _lift_headlines(page: Node) -> None:
+    """The header of an article goes like any other, but the headline in it stays."""
+    for landmark in [node for node in page.walk() if tag_of(node) in _LANDMARKS]:
+        for header in [child for child in landmark.children if tag_of(child) == "header"]:
+            place = landmark.children.index(header)
+            landmark.children[place : place + 1] = _outermost(header, "h1")
+
+
+def _article(page: Node, signed: set[Node]) -> Node:
     scope = max(_outermost(page, "main"), key=_prose, default=page)
     declared = max(_outermost(scope, "article"), key=_headline_then_prose, default=None)
     is_teasers = declared and declared.repeated and _prose(declared) < _SHARE_ALONE * _prose(scope)
     if not declared or is_teasers:
-        return _narrowed(scope, _prose(scope))
+        return _narrowed(scope, _prose(scope), _prose_in(scope, signed))
     # Articles inside an article that has text of its own are comments on it.
     nested = {inner for child in declared.children for inner in _outermost(child, "article")}
     if sum(len(inner.slots()) for inner in nested) < len(declared.slots()):
@@ -72,21 +136,32 @@ def _article(page: Node) -> Node:
     return declared
 
 
-def _narrowed(node: Node, total: float) -> Node:
-    """Descend for as long as one container holds the article."""
+def _narrowed(node: Node, total: float, in_comments: float) -> Node:
+    """Descend for as long as one container holds the article, however long its comments are."""
     containers = [
         child
         for child in node.children
-        if not (child.repeated or child.is_group or _tag(child) in _TEXT_TAGS)
+        if not (child.repeated or child.is_group or tag_of(child) in _TEXT_TAGS)
     ]
     if "h1" in _tags(node):
-        least = _SHARE_WITH_HEADLINE * total
+        least = _SHARE_WITH_HEADLINE * (total - in_comments)
         fitting = [child for child in containers if "h1" in _tags(child) and _prose(child) > least]
-    elif any(_tag(child) in _TEXT_TAGS and _prose(child) for child in node.children):
+    elif any(tag_of(child) in _TEXT_TAGS and _prose(child) for child in node.children):
         fitting = []
     else:
         fitting = [child for child in containers if _prose(child) > _SHARE_ALONE * total]
-    return _narrowed(max(fitting, key=_prose), total) if fitting else node
+    best = max(fitting, key=_prose, default=None)
+    if best is None or _is_continued(best, node):
+        return node
+    return _narrowed(best, total, in_comments)
+
+
+def _is_continued(part: Node, parent: Node) -> bool:
+    """Whether a nameless container is followed by another with a heading of the page's own."""
+    following = parent.children[parent.children.index(part) + 1 :]
+    return part.label.startswith("div/") and any(
+        other.label.startswith("div/") and _begins_with_heading(other) for other in following
+    )
 
 
 def _headline_then_prose(node: Node) -> tuple[bool, bool, float]:
@@ -97,25 +172,29 @@ def _prose(node: Node) -> float:
     """The characters outside links and headlines that the host's pages usually have here."""
     if node.label == SLOT:
         return (node.evidence.n_chars - node.evidence.n_link_chars) / node.evidence.n_pages
-    return 0 if _tag(node) == "h1" else sum(map(_prose, node.children))
+    return 0 if tag_of(node) == "h1" else sum(map(_prose, node.children))
+
+
+def _prose_in(node: Node, slots: set[Node]) -> float:
+    return sum(_prose(slot) for slot in node.slots() if slot in slots)
 
 
 def _outermost(node: Node, tag: str) -> Iterator[Node]:
-    if _tag(node) == tag:
+    if tag_of(node) == tag:
         yield node
     else:
         for child in node.children:
             yield from _outermost(child, tag)
 
 
+def _slots_within(page: Node, tags: set[str]) -> set[Node]:
+    return {slot for node in page.walk() if tag_of(node) in tags for slot in node.slots()}
+
+
 def _remove(root: Node, unwanted: set[Node]) -> None:
     for node in root.walk():
         node.children = [child for child in node.children if child not in unwanted]
 
 
-def _tag(node: Node) -> str:
-    return _TAG.match(node.label)[0]
-
-
 def _tags(node: Node) -> set[str]:
-    return set(map(_tag, node.walk()))
+    return set(map(tag_of, node.walk()))

@@ -1,7 +1,8 @@
 """From HTML, however sloppy, to its blocks of text and the pattern of its block tags.
 
-An element's label is its tag and its first class or id, without digits. It ends in ``!`` if the
-markup declares the element to be page furniture, and in ``?`` if its names only suggest so.
+An element's label is its tag and its first class or id, without serial numbers. It ends in ``!`` if
+the markup declares the element to be page furniture, and in ``?`` if its names only suggest so. A
+``div`` without a name is told from its neighbours by how it begins, as in ``div/ul``.
 """
 
 import html
@@ -57,6 +58,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LABEL_WORD = re.compile("(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*")
+# The class c2 is a place in the template, whereas post-2 and post2041 count its fillings.
+_SERIAL_NUMBER = re.compile("[-_][0-9]+|[0-9]{3,}")
+_TAG = re.compile("[^./!?]*")
 _LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Deeper elements still separate blocks, but are not part of the pattern.
@@ -91,6 +96,11 @@ def parse(page: str) -> tuple[Node, list[Block]]:
     return builder.finish()
 
 
+def tag_of(node: Node) -> str:
+    """The tag in a node's label."""
+    return _TAG.match(node.label)[0]
+
+
 class _Builder:
     def __init__(self) -> None:
         self._stack = [_Open("", Node("body"), False)]
@@ -161,6 +171,9 @@ class _Builder:
         parent = self._stack[-1].node
         # An empty article still says where the main text would be.
         if node and node is not parent and (node.children or tag in ("article", "main")):
+            if node.label == "div":
+                first = next(part for part in node.children[0].walk() if not part.is_group)
+                node.label = f"div/{tag_of(first)}"
             append_folded(parent.children, node)
         return tag
 
@@ -185,10 +198,12 @@ def _label(tag: str, attributes: str) -> str | None:
         return None
     role = values.get("role", "").lower()
     tag = role if role in ("article", "main") else tag
-    names = f"{values.get('class', '')} {values.get('id', '')} {tag if '-' in tag else ''}".split()
-    words = [_NAME_WORD.findall(name) for name in names if not name.startswith(_DESCRIPTIVE)]
+    names = [*values.get("class", "").split(), *re.sub("[0-9]", "-", values.get("id", "")).split()]
+    names = [name for name in names + [tag] * ("-" in tag) if not name.startswith(_DESCRIPTIVE)]
+    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
     if role in _FURNITURE_ROLES:
         mark = "!"
-    elif not mark and any(word.lower() in _FURNITURE_WORDS for name in words for word in name):
+    elif not mark and words & _FURNITURE_WORDS:
         mark = "?"
-    return ".".join([tag, *("-".join(name).lower() for name in words[:1] if name)]) + mark
+    name = "-".join(_LABEL_WORD.findall(_SERIAL_NUMBER.sub("-", names[0]))) if names else ""
+    return f"{tag}.{name.lower()}{mark}" if name else tag + mark

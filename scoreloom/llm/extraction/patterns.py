@@ -78,9 +78,8 @@ class Node:
                 child.optional = True
 
     def match(self, page: "Node") -> Iterator[tuple["Node", "Node"]]:
-        """Pairs of a slot of this wrapper and the slot of a page's pattern that it stands for."""
-        if self.label == SLOT:
-            yield self, page
+        """Pairs of a node of this wrapper and the node of a page's pattern that it stands for."""
+        yield self, page
         for ours, theirs in align(self.children, _with_groups_of(self.children, page.children)):
             if ours and theirs:
                 yield from ours.match(theirs)
