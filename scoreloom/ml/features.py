@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.ml.feature import PCA, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import counts, sql
@@ -25,6 +25,8 @@ from scoreloom.sources.folders import Folder
 
 # Values within this relative distance of each other differ by rounding alone.
 _ROUNDING = 32 * np.finfo(float).eps
+# The partitions' summaries are merged in at most so many groups, and only those are collected.
+SUMMARY_GROUPS = 256
 
 
 class Transform(Protocol):
@@ -66,8 +68,8 @@ class TfIdf(Transform):
 
     @classmethod
     def fit(cls, items: DataFrame, n_features: int) -> TfIdf:
-        n_rows, n_nonzero = _summarize(items, "count", "numNonZeros") or (0, [0] * n_features)
-        return cls.from_frequencies(n_rows, n_nonzero)
+        sizes, n_nonzero = _summaries(items, n_features, "numNonZeros")
+        return cls.from_frequencies(sizes.sum(), n_nonzero.sum(axis=0))
 
     @classmethod
     def from_frequencies(cls, n_rows: int, n_nonzero: Sequence[int]) -> TfIdf:
@@ -100,10 +102,14 @@ class ZScore(Transform):
 
     @classmethod
     def fit(cls, items: DataFrame, n_features: int) -> ZScore:
-        summary = _summarize(items, "mean", "std", "min", "max")
-        if summary is None:
+        metrics = "mean", "variance", "min", "max"
+        sizes, centres, variances, lows, highs = _summaries(items, n_features, *metrics)
+        if not (n_rows := sizes.sum()):
             return cls([0.0] * n_features, [0.0] * n_features)
-        means, deviations, lowest, highest = (vector.toArray() for vector in summary)
+        means = sizes / n_rows @ centres
+        squares = (sizes - 1) @ variances + sizes @ (centres - means) ** 2
+        deviations = np.sqrt(squares / max(n_rows - 1, 1))
+        lowest, highest = lows.min(axis=0), highs.max(axis=0)
         varies = highest - lowest > _ROUNDING * np.abs(highest)
         return cls(means.tolist(), np.where(varies, deviations, 0.0).tolist())
 
@@ -201,8 +207,14 @@ def refit_gaps(fitted: TfIdf, items: DataFrame) -> DataFrame:
     return local_table(items.sparkSession, weights, schema).join(gaps, "feature", "left")
 
 
-def _summarize(items: DataFrame, *metrics: str) -> Row | None:
-    """Statistics per feature, or None without items: an ungrouped ``Summarizer`` would fail."""
-    summary = Summarizer.metrics(*metrics).summary(array_to_vector("features"))
-    groups = items.groupBy(F.lit(True)).agg(summary.alias("summary")).collect()
-    return groups[0].summary if groups else None
+def _summaries(items: DataFrame, n_features: int, *metrics: str) -> list[np.ndarray]:
+    """The sizes of some groups of partitions, and per metric a matrix by group and feature.
+
+    Without the groups, a single task would have to merge the summaries of all partitions.
+    """
+    summary = Summarizer.metrics("count", *metrics).summary(array_to_vector("features"))
+    dealt = items.selectExpr("features", f"spark_partition_id() % {SUMMARY_GROUPS} AS part")
+    groups = [found for _, found in sorted(dealt.groupBy("part").agg(summary).collect())]
+    matrices = ([group[metric].toArray() for group in groups] for metric in metrics)
+    sizes = np.array([group["count"] for group in groups], np.int64)
+    return [sizes, *[np.reshape(rows, (len(groups), n_features)) for rows in matrices]]

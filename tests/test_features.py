@@ -75,3 +75,13 @@ def test_a_later_filter_never_brings_unusable_counts_to_a_transform(spark, out):
     counts = out.write_table(count_table(spark, [(1, [1, 0]), (2, [None, 1]), (3, [-1, 1])]))
     weighted = TfIdf([1.0, 1.0]).transform(usable(pack_items(counts)))
     assert tuples(weighted.where("features[0] != 0")) == [(1, [1.0, 0.0])]
+
+
+def test_statistics_merge_over_groups_of_partitions(spark, monkeypatch):
+    monkeypatch.setattr("scoreloom.ml.features.SUMMARY_GROUPS", 3)
+    counts = np.random.default_rng(0).poisson([0.3, 2, 1e9], (50, 3))
+    items = item_table(spark, counts).repartition(7, "id")
+    fitted = ZScore.fit(items, 3)
+    assert fitted.means == approx(counts.mean(axis=0), rel=1e-12)
+    assert fitted.deviations == approx(counts.std(axis=0, ddof=1), rel=1e-9)
+    assert TfIdf.fit(items, 3) == TfIdf.from_frequencies(50, (counts > 0).sum(axis=0))
