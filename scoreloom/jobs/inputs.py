@@ -10,13 +10,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoreloom.functions import sql
 from scoreloom.functions.labels import class_code
 from scoreloom.jobs.prepare import check_label_domain
 from scoreloom.ml.features import FeatureChain, Transform
 from scoreloom.ml.predictor import Predictor
 from scoreloom.ml.recipes import Recipe
 from scoreloom.operators.datasets import pack_items, set_aside, stack_splits, usable
-from scoreloom.runtime import concurrently, fingerprint, persisted, spread, worth_caching
+from scoreloom.runtime import (
+    checkpointed,
+    concurrently,
+    fingerprint,
+    persisted,
+    spread,
+    worth_caching,
+)
 from scoreloom.schema import feature_columns, template_classes
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.tables import read_counts, read_template, table_path
@@ -103,20 +111,23 @@ class PreparedItems:
 
 @contextmanager
 def checked_items(data: TrainingData, out: Folder) -> Iterator[CheckedItems]:
-    """Publish the checks of both splits' items in ``out/checks``."""
+    """Publish the checks of both splits' items in ``out/checks``.
+
+    One aggregate serves the fingerprint and the label checks; a second pass lists unusable items.
+    """
     train = pack_items(data.train)
     test = train.limit(0) if data.test is None else pack_items(data.test, data.feature_names)
     code = f"{class_code('target', data.classes)} AS code"
     marked = spread(stack_splits(train, test.select("id", "features"))).selectExpr("*", code)
     with persisted(marked, data.cacheable) as items:
-        inputs = [items] if data.template is None else [items, data.template.select("id")]
-        labelled, checks = items.where("split = 'train'"), out / "checks"
-        # This first action fills any cache, which the checks then read side by side.
-        digest = f"{list(data.classes)} {fingerprint(*inputs)}"
-        domain, *_ = concurrently(
+        tally = _tally(items)
+        inputs = [tally] if data.template is None else [tally, data.template.select("id")]
+        labelled, checks = tally.where("split = 'train'"), out / "checks"
+        digest, domain, *_ = concurrently(
             out.spark,
             [
-                lambda: check_label_domain(labelled, data.classes, checks / "labels"),
+                lambda: f"{list(data.classes)} {fingerprint(*inputs)}",
+                lambda: check_label_domain(labelled, data.classes, checks / "labels", "n_rows"),
                 lambda: _check_codes(labelled, data),
                 lambda: _report_set_aside(items, data.classes, checks / "rows"),
             ],
@@ -140,6 +151,13 @@ def with_features(
         yield PreparedItems(data, chain, rows)
 
 
+def _tally(items: DataFrame) -> DataFrame:
+    """Per split and label, the number of items and a digest of all their values."""
+    keys = ["split", "target", "code"]
+    hashed = items.selectExpr(*keys, "CAST(xxhash64(*) AS DECIMAL(28)) AS hash")
+    return checkpointed(sql.aggregate(hashed, keys, {"n_rows": "count(*)", "hash": "sum(hash)"}))
+
+
 def _check_codes(labelled: DataFrame, data: TrainingData) -> None:
     """Outputs are named by position, so a code out of the template's order would mislabel them."""
     classes = data.classes

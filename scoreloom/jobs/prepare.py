@@ -29,10 +29,13 @@ class Check(NamedTuple):
         return all(self.verdicts.values())
 
 
-def check_label_domain(labelled: DataFrame, classes: Sequence[str], out: Folder) -> Check:
+def check_label_domain(
+    labelled: DataFrame, classes: Sequence[str], out: Folder, weight: str = "1L"
+) -> Check:
     """Check that every label is one of the classes and that every class occurs."""
     with out.publish() as version:
-        findings = (version / "findings").write_table(labels.label_domain(labelled, classes))
+        domain = labels.label_domain(labelled, classes, weight)
+        findings = (version / "findings").write_table(domain)
         verdicts = findings.selectExpr(
             "every(status != 'unknown') AS labels_known",
             "every(status != 'unused') AS classes_used",

@@ -59,12 +59,15 @@ def unknown_labels(labelled: DataFrame, classes: Sequence[str]) -> DataFrame:
     return labelled.where(f"{class_code('target', classes)} IS NULL")
 
 
-def label_domain(labelled: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Every class and label with its row count and status: ``ok``, ``unused`` or ``unknown``."""
+def label_domain(labelled: DataFrame, classes: Sequence[str], weight: str = "1L") -> DataFrame:
+    """Every class and label with its row count and status: ``ok``, ``unused`` or ``unknown``.
+
+    In a table that is already aggregated, ``weight`` tells how many rows each one stands for.
+    """
     expected = local_table(
         labelled.sparkSession, [(name, 0) for name in classes], "label STRING, n_rows BIGINT"
     )
-    seen = labelled.selectExpr("target AS label", "1L AS n_rows")
+    seen = labelled.selectExpr("target AS label", f"{weight} AS n_rows")
     status = f"""CASE
         WHEN {class_code("label", classes)} IS NULL THEN 'unknown'
         WHEN n_rows = 0 THEN 'unused'
