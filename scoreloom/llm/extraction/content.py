@@ -3,7 +3,8 @@
 The evidence of the host's wrapper rules out slots that say the same on pages with different
 content, and slots made of links. Markup rules out page furniture. Of the rest, the article is the
 element so declared, or else the smallest that holds the headline and the prose. Repeated records
-that follow its prose and each begin with a short byline are reader comments.
+that follow its prose and each begin with a short byline are reader comments, and a heading over
+nothing but a list of links goes with that list.
 """
 
 from collections.abc import Iterator
@@ -42,10 +43,11 @@ def main_slots(page: Node, wrapper: Node) -> list[int]:
     signed = {slot for record in filter(_has_byline, records) for slot in record.slots()}
     _remove_furniture(page)
     unwanted = {slot for slot in link_lists if _is_links(slot)} | set(filter(_is_template, slots))
+    link_boxes = {node for node in page.walk() if _is_link_box(node, unwanted)}
     _remove(page, unwanted - _headlines(page))
     _remove(page, {node for node in _outermost(page, "h1") if not node.slots()})
     article = _article(page, signed)
-    kept = set(article.slots()) - _comments(article, signed)
+    kept = set(article.slots()) - _appendages(article, signed, link_boxes)
     return [number for number, slot in enumerate(slots) if slot in kept]
 
 
@@ -59,6 +61,12 @@ def _is_template(slot: Node) -> bool:
     return is_constant and seen.n_pages >= _MIN_TEMPLATE_PAGES
 
 
+def _is_link_box(node: Node, unwanted: set[Node]) -> bool:
+    """Whether a container has, beside headings, only a list of which nothing is wanted."""
+    parts = [child for child in node.children if tag_of(child) not in _HEADINGS]
+    return len(parts) == 1 and tag_of(parts[0]) in ("ol", "ul") and unwanted >= {*parts[0].slots()}
+
+
 def _has_byline(record: Node) -> bool:
     """Unlike a comment, a section of an article has a heading, or begins with its prose."""
     if tag_of(record) not in _RECORD_TAGS or len(slots := record.slots()) < 2:
@@ -79,12 +87,12 @@ def _headlines(page: Node) -> set[Node]:
     return {s for s in _slots_within(page, {"h1"}) if s in declared or not _is_template(s)}
 
 
-def _comments(article: Node, signed: set[Node]) -> set[Node]:
-    """The slots of the containers that follow some prose and mostly hold signed records."""
+def _appendages(article: Node, signed: set[Node], link_boxes: set[Node]) -> set[Node]:
+    """The slots of link boxes, and of containers of mostly signed records, after some prose."""
     found, follows_prose = set(), False
     for child in article.children:
         is_thread = _prose_in(child, signed) > _SHARE_ALONE * _prose(child)
-        if follows_prose and is_thread and tag_of(child) not in _TEXT_TAGS:
+        if follows_prose and (is_thread or child in link_boxes) and tag_of(child) not in _TEXT_TAGS:
             found.update(child.slots())
         follows_prose |= _prose(child) > 0 and tag_of(child) not in _HEADINGS
     return found
@@ -96,6 +104,7 @@ def _remove_furniture(page: Node) -> None:
     The latter happens when a frame is named after the furniture in it, as by ``sidebar-right``.
     """
     _lift_headlines(page)
+    columns = {node for node in page.walk() if _has_article_and_sidebar(node)}
     _remove(page, {node for node in page.walk() if node.label.endswith("!")})
     suspects = {node for node in page.walk() if node.label.endswith("?")}
     inside = {node for suspect in suspects for child in suspect.children for node in child.walk()}
@@ -104,8 +113,14 @@ def _remove_furniture(page: Node) -> None:
     free_slots = [node for node in free if node.label == SLOT]
     if not free_tags & _LANDMARKS and all(_is_links(s) or _is_template(s) for s in free_slots):
         suspects -= {node for node in suspects - inside if _is_frame(node)}
-    excuses = {"main"} if free_tags & {"article", "h1"} else {"main", "h1"}
-    _remove(page, {node for node in suspects if not excuses & _tags(node)})
+    if not free_tags & {"article", "h1"}:
+        suspects = {node for node in suspects - columns if "h1" not in _tags(node)}
+    _remove(page, {node for node in suspects if "main" not in _tags(node)})
+
+
+def _has_article_and_sidebar(node: Node) -> bool:
+    has_sidebar = any(tag_of(part) == "aside" or "sidebar" in part.label for part in node.children)
+    return has_sidebar and any(tag_of(part) == "article" for part in node.children)
 
 
 def _is_frame(node: Node) -> bool:
@@ -116,26 +131,54 @@ def _is_frame(node: Node) -> bool:
 
 
 def _lift_headlines(page: Node) -> None:
-    """The header of an article goes like any other, but the headline in it stays."""
-    for landmark in [node for node in page.walk() if tag_of(node) in _LANDMARKS]:
-        for header in [child for child in landmark.children if tag_of(child) == "header"]:
-            place = landmark.children.index(header)
-            landmark.children[place : place + 1] = _outermost(header, "h1")
+    """The header of an article goes like any other, but the headline in it stays.
+
+    Such a header lies within a landmark, or else stands in a container directly above its text.
+    """
+    declared = {part for node in page.walk() if tag_of(node) in _LANDMARKS for part in node.walk()}
+    for parent in list(page.walk())[1:]:
+        for header in list(filter(_is_header, parent.children)):
+            place = parent.children.index(header)
+            following = parent.children[place + 1 :]
+            is_rivalled = any("h1" in _tags(part) for part in parent.children if part is not header)
+            is_over_text = any(map(_is_text, following[:1]))
+            if not is_rivalled and (parent in declared or not declared and is_over_text):
+                headlines = list(_outermost(header, "h1")) or _outermost(header, "h2")
+                parent.children[place : place + 1] = headlines
+
+
+def _is_text(node: Node) -> bool:
+    return all(map(_is_text, node.children)) if node.is_group else tag_of(node) in _TEXT_TAGS
+
+
+def _is_header(node: Node) -> bool:
+    """Whether it is a header by its tag, or by a name such as ``entry-header``."""
+    return tag_of(node) == "header" or node.label.endswith("-header?")
 
 
 def _article(page: Node, signed: set[Node]) -> Node:
     scope = max(_outermost(page, "main"), key=_prose, default=page)
     declared = max(_outermost(scope, "article"), key=_headline_then_prose, default=None)
     is_teasers = declared and declared.repeated and _prose(declared) < _SHARE_ALONE * _prose(scope)
-    if not declared or is_teasers:
-        return _narrowed(scope, _prose(scope), _prose_in(scope, signed))
+    inferred = _narrowed(scope, _prose(scope), _prose_in(scope, signed))
+    if not declared or is_teasers or _outranks(inferred, declared):
+        return inferred
     # Articles inside an article that has text of its own are comments on it.
     nested = {inner for child in declared.children for inner in _outermost(child, "article")}
     if sum(len(inner.slots()) for inner in nested) < len(declared.slots()):
         _remove(declared, nested)
+    if scope is not page and declared in scope.children and "h1" not in _tags(declared):
+        above = scope.children[: scope.children.index(declared)]
+        declared.children[:0] = [node for node in above if tag_of(node) == "h1"]
     return declared
 
 
+def _outranks(inferred: Node, declared: Node) -> bool:
+    """Whether the declared article is a teaser beside the headline and a longer text."""
+    is_apart = declared not in set(inferred.walk()) and "h1" not in _tags(declared)
+    return is_apart and "h1" in _tags(inferred) and _prose(inferred) > _prose(declared)
+
+
 def _narrowed(node: Node, total: float, in_comments: float) -> Node:
     """Descend for as long as one container holds the article, however long its comments are."""
     containers = [

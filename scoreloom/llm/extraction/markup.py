@@ -40,13 +40,14 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright foot footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
-# Class names that begin like this describe the page rather than the element.
-_DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
+# Class names that begin or end like this describe the page rather than the element.
+_DESCRIPTIVE = re.compile("^(?:category|has|no|tag|with)-|-(?:closed|disabled|enabled|free|open)$")
 
 _ATTRIBUTES = r"""(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+"""
 _TOKEN = re.compile(
@@ -55,7 +56,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style|itemprop|label|data-ad-", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LABEL_WORD = re.compile("(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*")
@@ -199,11 +200,19 @@ def _label(tag: str, attributes: str) -> str | None:
     role = values.get("role", "").lower()
     tag = role if role in ("article", "main") else tag
     names = [*values.get("class", "").split(), *re.sub("[0-9]", "-", values.get("id", "")).split()]
-    names = [name for name in names + [tag] * ("-" in tag) if not name.startswith(_DESCRIPTIVE)]
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    names = [name for name in names + [tag] * ("-" in tag) if not _DESCRIPTIVE.search(name)]
     if role in _FURNITURE_ROLES:
         mark = "!"
-    elif not mark and words & _FURNITURE_WORDS:
+    elif not mark and _suggests_furniture(tag, names, values):
         mark = "?"
     name = "-".join(_LABEL_WORD.findall(_SERIAL_NUMBER.sub("-", names[0]))) if names else ""
     return f"{tag}.{name.lower()}{mark}" if name else tag + mark
+
+
+def _suggests_furniture(tag: str, names: list[str], attributes: dict[str, str]) -> bool:
+    """Free text such as an ARIA label counts only if it is nothing but a telling word."""
+    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    words |= {attributes.get(name, "").lower() for name in ("aria-label", "itemprop")}
+    if tag in _HEADINGS:
+        words.discard("header")
+    return bool(words & _FURNITURE_WORDS) or any(name.startswith("data-ad-") for name in attributes)
