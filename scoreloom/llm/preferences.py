@@ -1,6 +1,7 @@
 """Preference pairs for training: one prompt, and two completions with loss masks.
 
 Only built-in Spark functions are used. The turns are shuffled once, to bring both sides together.
+Pairs come as two tables, or as one log of branching conversations that stores shared turns once.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import lookup_join
-from scoreloom.runtime import checkpointed
+from scoreloom.runtime import checkpointed, union_all
 
 _SIDES = ("chosen", "rejected")
 
@@ -79,8 +80,22 @@ def format_preferences(
     without a ``conv_id`` belong to no pair. Equal conversations are all prompt; one that lacks its
     counterpart is all completion.
     """
-    turns = _turns(chosen, "chosen", template).unionByName(_turns(rejected, "rejected", template))
-    turns = turns.withColumn("part", F.expr(f"greatest(turn div {int(turns_per_part)}, 0)"))
+    sides = (
+        rows.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for side, rows in zip(_SIDES, (chosen, rejected))
+    )
+    return format_branches(union_all(sides), template, turns_per_part)
+
+
+def format_branches(
+    log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+) -> DataFrame:
+    """``format_preferences`` for one table, in which ``side`` tells whose turn a row is.
+
+    A row whose side is neither ``chosen`` nor ``rejected``, null included, belongs to both
+    conversations. The prompt still ends at the first difference, wherever shared turns stand.
+    """
+    turns = _turns(log, template, turns_per_part)
     n_common = F.when(F.col("part") > F.col("fork"), 0).otherwise(
         F.coalesce("n_equal", F.size("chosen"))
     )
@@ -101,10 +116,12 @@ def format_preferences(
     )
 
 
-def _turns(rows: DataFrame, side: str, template: ChatTemplate) -> DataFrame:
-    return rows.where(F.col("conv_id").isNotNull()).select(
+def _turns(log: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """The turns with their ``part``, and their ``side`` as its number from 1; 0 stands for both."""
+    return log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.lit(side).alias("side"),
+        F.expr(f"greatest(bigint(turn) div {int(turns_per_part)}, 0) AS part"),
+        F.zeroifnull(F.array_position(F.lit(list(_SIDES)), F.col("side"))).alias("side"),
         F.col("turn").cast("long"),
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -115,7 +132,9 @@ def _parts(turns: DataFrame) -> DataFrame:
     """Both sides of each part, and ``n_equal``: the turns before they differ, if they do."""
     return (
         turns.groupBy("conv_id", "part")
-        .agg(*(_in_order(side) for side in _SIDES))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text", "side"))).alias("turns"))
+        .withColumns({side: _numbered_turns(side) for side in _SIDES})
+        .select("conv_id", "part", *(_distinct_turns(F.col(side)).alias(side) for side in _SIDES))
         .withColumn("n_equal", _first_difference(F.col("chosen"), F.col("rejected")))
     )
 
@@ -128,10 +147,16 @@ def _forks(turns: DataFrame) -> DataFrame:
     return checkpointed(differing.groupBy("conv_id").agg(F.min("part").alias("fork")))
 
 
-def _in_order(side: str) -> Column:
-    """The distinct turns of one side of a part, without their numbers."""
-    numbered = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
-    return F.transform(F.sort_array(numbered), lambda turn: turn.dropFields("turn")).alias(side)
+def _numbered_turns(side: str) -> Column:
+    """The sorted ``turns`` that are shared or belong to this side."""
+    own = F.filter("turns", lambda turn: turn["side"].isin(0, _SIDES.index(side) + 1))
+    return F.transform(own, lambda turn: turn.dropFields("side"))
+
+
+def _distinct_turns(numbered: Column) -> Column:
+    """Sorted turns without their numbers; one that was logged both as shared and as own is one."""
+    distinct = F.filter(numbered, lambda turn, at: ~turn.eqNullSafe(F.get(numbered, at - 1)))
+    return F.transform(distinct, lambda turn: turn.dropFields("turn"))
 
 
 def _first_difference(left: Column, right: Column) -> Column:

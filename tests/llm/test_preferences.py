@@ -5,7 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
-from scoreloom.llm.preferences import ChatTemplate, format_preferences
+from scoreloom.llm.preferences import ChatTemplate, format_branches, format_preferences
 from scoreloom.operators import joins
 from scoreloom.runtime import local_table
 from tests.llm.support import uses_python, with_clashing_columns
@@ -71,6 +71,23 @@ def test_odd_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("turns_per_part", [2, 1024])
+def test_a_branching_log_equals_its_two_conversations(spark, turns_per_part):
+    rng = random.Random(1)
+    choices = [None, *range(5)], ["user", "assistant", None], ["a", "b", None]
+    sides = ["chosen", "rejected", "both", None, None]
+    rows = [(at % 40, *map(rng.choice, choices), rng.choice(sides)) for at in range(240)]
+    rows += [(*row[:4], rng.choice(sides)) for row in rows[::3]]
+    schema = "conv_id BIGINT, turn INT, role STRING, text STRING, side STRING"
+    log = with_clashing_columns(local_table(spark, rows, schema))
+    tables = (
+        turns(spark, {row[:4] for row in rows if row[4] != other})
+        for other in ("rejected", "chosen")
+    )
+    expected = format_preferences(*tables, turns_per_part=turns_per_part).collect()
+    assert sorted(format_branches(log, turns_per_part=turns_per_part).collect()) == sorted(expected)
+
+
 def test_turns_are_shuffled_once(spark):
     sides = (turns(spark, [(1, 0, "assistant", text)]) for text in ("yes", "no"))
     assert physical_plan(format_preferences(*sides)).count("Exchange hashpartitioning") == 1
