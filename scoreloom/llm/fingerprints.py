@@ -68,7 +68,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     The n-th occurrences of an anchor match if they are at the same position, or shifted by the
     same distance as another pair: a moved passage counts, a stray phrase does not. Equal
-    fingerprints give 1, even empty ones. A null fingerprint counts as empty.
+    fingerprints give 1, even empty ones. A null fingerprint counts as empty. Texts of about ``k``
+    bytes or fewer have so few anchors that an edit may leave none in common.
     """
     return batches.text_function(_likenesses, "DOUBLE")(left, right)
 
