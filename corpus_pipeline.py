@@ -5,7 +5,6 @@ the ``labels`` and ``benchmark`` tables. All but the last return the columns tha
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoreloom.llm.bpe.columns import encode
 from scoreloom.llm.bpe.vocabulary import Vocabulary, tokenizer_path
@@ -32,10 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts pass unchanged.
     """
-    kept = drop_repeated_passages(docs)
-    if "n_chars" not in docs.columns:
-        return kept
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return drop_repeated_passages(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

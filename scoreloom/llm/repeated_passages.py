@@ -82,9 +82,15 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 
 def drop_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """As ``remove_repeated_passages``, without new columns and without the rows that it empties."""
+    """As ``remove_repeated_passages``, without new columns and without the rows that it empties.
+
+    A column ``n_chars``, if there is one, is counted again.
+    """
     rows = _with_cuts(docs, search).where(~F.col("cut.text").eqNullSafe(""))
-    return unpacked(rows, text=F.coalesce("cut.text", "row.text"))
+    text = F.coalesce("cut.text", "row.text")
+    if "n_chars" not in docs.columns:
+        return unpacked(rows, text=text)
+    return unpacked(rows, text=text, n_chars=F.length(text).cast(docs.schema["n_chars"].dataType))
 
 
 def _with_cuts(docs: DataFrame, search: PassageSearch) -> DataFrame:
