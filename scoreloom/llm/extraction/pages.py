@@ -4,7 +4,8 @@
    with the same layout are summed up map-side, with the evidence of what fills each slot.
 2. The layouts of a host are aligned one after the other into its wrapper, first in salted parts
    and then those parts, so that a large host is spread over many tasks.
-3. Each layout is matched against the wrapper, which decides on its slots.
+3. Each layout is matched against the wrapper, which decides on its slots. Of a large wrapper it
+   is sent only the pieces that it can match.
 4. The pages are read again, and the blocks in those slots are joined.
 """
 
@@ -22,6 +23,7 @@ from scoreloom.llm.documents import unpacked, whole_text
 from scoreloom.llm.extraction.content import main_slots
 from scoreloom.llm.extraction.markup import parse
 from scoreloom.llm.extraction.patterns import Evidence, Node
+from scoreloom.llm.extraction.pieces import assemble, label_paths, split
 from scoreloom.llm.urls import url_host
 from scoreloom.llm.workspace import workspace
 from scoreloom.operators.joins import lookup_join
@@ -34,6 +36,8 @@ _SUMMARY = "STRUCT<pattern: STRING, page: BIGINT, slots: ARRAY<ARRAY<BIGINT>>>"
 _ARROW_SUMMARY = pa.struct(
     {"pattern": pa.string(), "page": pa.int64(), "slots": pa.list_(pa.list_(pa.int64()))}
 )
+_FOLDED = "host STRING, part BIGINT, path BIGINT, pattern STRING"
+_ARROW_FOLDED = pa.schema({"host": "string", "part": "int64", "path": "int64", "pattern": "string"})
 _CONTENT = "STRUCT<pattern: STRING, blocks: ARRAY<STRUCT<slot: INT, text: STRING>>>"
 _ARROW_CONTENT = pa.struct(
     {"pattern": pa.string(), "blocks": pa.list_(pa.struct({"slot": "int32", "text": "string"}))}
@@ -46,15 +50,13 @@ def extract_main_text(pages: DataFrame, max_wrapper_nodes: int = MAX_WRAPPER_NOD
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
     out. Character references are decoded, white space within a block becomes one space, and blocks,
     which ``<br>`` also ends, are joined by line feeds. Every row is kept: null or empty HTML gives
-    the empty text, and pages without a host share one wrapper. A wrapper keeps its
-    ``max_wrapper_nodes`` most common parts; a rarer one is judged by the pages of its own layout.
+    the empty text, and pages without a host share one wrapper. A wrapper of more than
+    ``max_wrapper_nodes`` nodes is joined to its layouts in pieces, which gives the same texts.
     """
     with workspace(pages.sparkSession, "main-text") as store:
         layouts = store(_layouts(pages))
         wrappers = store(_wrappers(layouts, max_wrapper_nodes))
-        chosen = text_function(_chosen_slots, "ARRAY<INT>")("wrapper", "pattern")
-        plans = lookup_join(layouts, wrappers, ["host"]).select("layout", chosen.alias("chosen"))
-        plans = checkpointed(plans)
+        plans = checkpointed(_plans(layouts, wrappers))
 
     content = text_function(_contents, _CONTENT)(whole_text("html")).alias("content")
     rows = pages.select(F.struct("*").dropFields("html").alias("row"), content).select(
@@ -67,9 +69,9 @@ def extract_main_text(pages: DataFrame, max_wrapper_nodes: int = MAX_WRAPPER_NOD
     return unpacked(texts, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
-def infer_wrappers(pages: DataFrame, max_wrapper_nodes: int = MAX_WRAPPER_NODES) -> DataFrame:
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per ``host``, the ``wrapper`` that ``extract_main_text`` uses, as a readable expression."""
-    wrappers = _wrappers(_layouts(pages), max_wrapper_nodes)
+    wrappers = _wrappers(_layouts(pages)).drop("path")
     return wrappers.withColumn("wrapper", text_function(_expressions, "STRING")("wrapper"))
 
 
@@ -100,38 +102,65 @@ def _layouts(pages: DataFrame) -> DataFrame:
     )
 
 
-def _wrappers(layouts: DataFrame, max_nodes: int) -> DataFrame:
-    """Layouts are aligned in the order of their hashes, whatever the order of the pages."""
+def _wrappers(layouts: DataFrame, split_above: int | None = None) -> DataFrame:
+    """Per ``host``, a whole ``wrapper`` with a null ``path``, or one piece for each label path.
 
-    def generalised(patterns: DataFrame) -> DataFrame:
+    Layouts are aligned in the order of their hashes, whatever the order of the pages.
+    """
+
+    def generalised(patterns: DataFrame, split_above: int | None = None) -> DataFrame:
         ordered = patterns.repartition("host", "part").sortWithinPartitions("host", "part", "rank")
-        schema = "host STRING, part BIGINT, pattern STRING"
-        return ordered.mapInArrow(partial(_generalise, max_nodes), schema)
+        return ordered.mapInArrow(partial(_generalise, split_above), _FOLDED)
 
     salt = f"pmod(layout, {_SALTS}) AS part"
     parts = generalised(layouts.selectExpr("host", salt, "layout AS rank", "pattern"))
-    whole = generalised(parts.selectExpr("host", "0L AS part", "part AS rank", "pattern"))
-    return whole.selectExpr("host", "pattern AS wrapper")
+    parts = parts.selectExpr("host", "0L AS part", "part AS rank", "pattern")
+    return generalised(parts, split_above).selectExpr("host", "path", "pattern AS wrapper")
 
 
-def _generalise(max_nodes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _generalise(
+    split_above: int | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Fold each sorted run of patterns into one, holding only the wrapper so far."""
 
-    def folded(rows: Iterator[dict]) -> str:
+    def folded(rows: Iterator[dict]) -> Iterable[tuple[int | None, str]]:
         wrapper = Node.from_json(next(rows)["pattern"])
-        wrapper.prune(max_nodes)
         for row in rows:
             wrapper.absorb(Node.from_json(row["pattern"]))
-            wrapper.prune(max_nodes)
-        return wrapper.to_json()
+        is_large = split_above is not None and sum(1 for _ in wrapper.walk()) > split_above
+        return split(wrapper) if is_large else [(None, wrapper.to_json())]
 
     rows = (row for batch in batches for row in batch.to_pylist())
     wrappers = (
-        {"host": host, "part": part, "pattern": folded(run)}
+        {"host": host, "part": part, "path": path, "pattern": pattern}
         for (host, part), run in groupby(rows, key=lambda row: (row["host"], row["part"]))
+        for path, pattern in folded(run)
     )
     while some := list(islice(wrappers, _WRAPPERS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
+        yield pa.RecordBatch.from_pylist(some, _ARROW_FOLDED)
+
+
+def _plans(layouts: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Per ``layout``, the numbers of the slots ``chosen`` by its host's wrapper."""
+    whole, pieces = wrappers.where("path IS NULL"), wrappers.where("path IS NOT NULL")
+    chosen = text_function(_chosen_slots, "ARRAY<INT>")("wrapper", "pattern")
+    plans = lookup_join(layouts, whole, ["host"]).select("layout", chosen.alias("chosen"))
+    if pieces.isEmpty():
+        return plans
+
+    paths = text_function(_paths, "ARRAY<BIGINT>")("pattern")
+    wanted = (
+        lookup_join(layouts, pieces.select("host").distinct(), ["host"], "semi")
+        .select("*", F.posexplode(paths).alias("number", "path"))
+        .selectExpr("host", "layout", "path", "if(number > 0, NULL, pattern) AS pattern")
+    )
+    chosen = text_function(_chosen_by_pieces, "ARRAY<INT>")("pattern", "pieces")
+    return plans.unionByName(
+        lookup_join(wanted, pieces, ["host", "path"])
+        .groupBy("layout")
+        .agg(F.max("pattern").alias("pattern"), F.collect_list("wrapper").alias("pieces"))
+        .select("layout", chosen.alias("chosen"))
+    )
 
 
 def _each(function: Callable, kind: pa.DataType, *columns: pa.Array) -> pa.Array:
@@ -171,6 +200,20 @@ def _chosen_slots(wrappers: pa.Array, patterns: pa.Array) -> pa.Array:
     return _each(chosen, pa.list_(pa.int32()), wrappers, patterns)
 
 
+def _paths(patterns: pa.Array) -> pa.Array:
+    def distinct(pattern: str) -> list[int]:
+        return sorted(set(label_paths(Node.from_json(pattern)).values()))
+
+    return _each(distinct, pa.list_(pa.int64()), patterns)
+
+
+def _chosen_by_pieces(patterns: pa.Array, pieces: pa.Array) -> pa.Array:
+    def chosen(pattern: str, own_pieces: list[str]) -> list[int]:
+        return main_slots(Node.from_json(pattern), assemble(own_pieces))
+
+    return _each(chosen, pa.list_(pa.int32()), patterns, pieces)
+
+
 def _contents(pages: pa.Array) -> pa.Array:
     def content(page: str) -> dict:
         pattern, blocks = parse(page)

@@ -84,19 +84,6 @@ class Node:
             if ours and theirs:
                 yield from ours.match(theirs)
 
-    def prune(self, max_nodes: int) -> None:
-        """Forget the parts that fewest pages had, until at most ``max_nodes`` are left."""
-        nodes = list(self.walk())
-        if len(nodes) <= max_nodes:
-            return
-        support: dict[Node, int] = {}
-        for node in reversed(nodes):
-            own = node.evidence.n_pages if node.evidence else 0
-            support[node] = max([own, *map(support.get, node.children)])
-        kept = set(sorted(nodes, key=support.get, reverse=True)[:max_nodes])
-        for node in kept:
-            node.children = [child for child in node.children if child in kept]
-
     def to_json(self) -> str:
         return json.dumps(self._as_list(), separators=(",", ":"))
 
@@ -149,20 +136,27 @@ def align(ours: list[Node], theirs: list[Node]) -> list[tuple[Node | None, Node
         return list(zip(ours, theirs))
     # Each row of the table is an integer with a zero bit wherever the length rises. It is filled
     # from the ends, so that reading it from the start pairs every node as early as possible.
+    # Labels that only we have get no bit, as a wrapper may have very many of them.
+    wanted = {node.label for node in theirs}
+    shared = [node.label for node in reversed(ours) if node.label in wanted]
     places: dict[str, int] = {}
-    for bit, node in enumerate(reversed(ours)):
-        places[node.label] = places.get(node.label, 0) | 1 << bit
-    rows = [(1 << len(ours)) - 1]
+    for bit, label in enumerate(shared):
+        places[label] = places.get(label, 0) | 1 << bit
+    rows = [(1 << len(shared)) - 1]
     for node in reversed(theirs):
         hits = rows[-1] & places.get(node.label, 0)
         rows.append(((rows[-1] + hits) | (rows[-1] - hits)) & rows[0])
 
     pairs, left, right = [], ours[::-1], theirs[::-1]
     while left or right:
-        if left and right and left[-1].label == right[-1].label:
+        if left and left[-1].label not in wanted:
+            pairs.append((left.pop(), None))
+        elif left and right and left[-1].label == right[-1].label:
             pairs.append((left.pop(), right.pop()))
-        elif left and rows[len(right)] >> (len(left) - 1) & 1:
+            shared.pop()
+        elif left and rows[len(right)] >> (len(shared) - 1) & 1:
             pairs.append((left.pop(), None))
+            shared.pop()
         else:
             pairs.append((None, right.pop()))
     return pairs
