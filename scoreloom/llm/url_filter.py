@@ -9,6 +9,8 @@ A host's paths form a tree, which is generalised from the root down:
 
 A template is rejected if its share of bad URLs, smoothed towards that of its host, is high. Every
 level is an aggregate over distinct path shapes, so no task ever holds the tree of a whole host.
+Levels are added for as long as a frequent branch may be left. A branch takes along the *run* of
+frequent segments below it that have no siblings, so a long path without forks is a single level.
 """
 
 import re
@@ -32,6 +34,7 @@ SPAM_WORDS = tuple("ads adult bets betting casino pills poker porn spam viagra x
 _IDENTIFIER = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,}"
 _SHAPE = ["host", "shape"]
 _BRANCH = ["host", "template", "segment"]
+_HAS_ENDED = "size(rest) = 0"
 
 
 class Rule(NamedTuple):
@@ -55,8 +58,8 @@ class TreeSettings:
     smoothing: float = 2.0
     prior: float = 0.1
     reject_from: float = 0.8
-    # The last level takes the whole rest of a deeper path as its segment.
-    max_depth: int = 6
+    # If set, the segment at this depth takes the whole rest of a deeper path.
+    max_depth: int | None = None
 
 
 @dataclass(frozen=True)
@@ -79,11 +82,12 @@ class TemplateTree:
             F.count_if("is_bad").alias("n_bad"),
         )
         with workspace(labelled.sparkSession, "url-templates") as store:
-            shapes, levels = store(counted.withColumn("template", F.lit(""))), []
-            for depth in _depths(shapes, settings):
-                levels.append(store(_branches(shapes, depth, settings, store)))
-                shapes = store(_descend(shapes, levels[-1], depth, settings))
-            templates = _purities(shapes, settings, store)
+            shapes, ended, levels = store(_at_root(counted, settings)), [], []
+            while not levels or _may_branch(shapes, settings):
+                ended.append(shapes.where(_HAS_ENDED))
+                levels.append(store(_branches(shapes, len(levels), settings, store)))
+                shapes = store(_descend(shapes, levels[-1]))
+            templates = _purities(_completed(union_all([*ended, shapes])), settings, store)
             return cls(checkpointed(union_all(levels)), checkpointed(templates), settings)
 
     def judge(self, urls: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -98,9 +102,11 @@ class TemplateTree:
             url_host().alias("host"), _shape().alias("shape"), F.struct("*").alias("row")
         )
         with workspace(urls.sparkSession, "url-verdicts") as store:
-            shapes = store(rows.select(*_SHAPE).distinct().withColumn("template", F.lit("")))
-            for depth in _depths(shapes, self.settings):
-                shapes = store(_descend(shapes, self.branches, depth, self.settings))
+            shapes, ended = store(_at_root(rows.select(*_SHAPE).distinct(), self.settings)), []
+            for depth in range(self.branches.selectExpr("nvl(max(depth) + 1, 0)").first()[0]):
+                ended.append(shapes.where(_HAS_ENDED))
+                shapes = store(_descend(shapes, self.branches.where(F.col("depth") == depth)))
+            shapes = _completed(union_all([*ended, shapes]))
             purities = self.templates.select("host", "template", "purity")
             shapes = checkpointed(lookup_join(shapes, purities, ["host", "template"], "left"))
 
@@ -123,7 +129,10 @@ class TemplateTree:
     @classmethod
     def load(cls, folder: Folder) -> "TemplateTree":
         settings = TreeSettings(**folder.read_json("tree.json"))
-        return cls(folder.report("branches"), folder.report("templates"), settings)
+        branches = folder.report("branches")
+        if "run" not in branches.columns:
+            branches = branches.withColumn("run", F.lit(None).cast("ARRAY<STRING>"))
+        return cls(branches, folder.report("templates"), settings)
 
 
 def seed_labels(
@@ -166,12 +175,29 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("STRUCT<name: STRING, verdict: STRING>"))
 
 
-def _segments(settings: TreeSettings) -> Column:
-    return F.array_remove(F.split("shape", "/", settings.max_depth), "")
+def _at_root(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Add an empty ``template``, and the segments that it does not cover yet as the ``rest``."""
+    segments = F.array_remove(F.split("shape", "/", settings.max_depth or -1), "")
+    return shapes.withColumns({"template": F.lit(""), "rest": segments})
 
 
-def _depths(shapes: DataFrame, settings: TreeSettings) -> range:
-    return range(shapes.select(F.max(F.size(_segments(settings)))).first()[0] or 1)
+def _advanced(shapes: DataFrame) -> DataFrame:
+    """The shapes that go on, with their next ``segment`` taken off the ``rest``."""
+    return shapes.where(~F.expr(_HAS_ENDED)).withColumns(
+        {"segment": F.get("rest", 0), "rest": F.expr("slice(rest, 2, size(rest))")}
+    )
+
+
+def _may_branch(shapes: DataFrame, settings: TreeSettings) -> bool:
+    """Whether enough URLs for a frequent segment go on below any template."""
+    going = _advanced(shapes).groupBy("host", "template").agg(*_totals())
+    return not going.where(F.col("n_urls") >= settings.min_urls).isEmpty()
+
+
+def _completed(shapes: DataFrame) -> DataFrame:
+    """Below the last frequent branch, every segment is a wildcard."""
+    template = F.expr("template || repeat('/*', size(rest))")
+    return shapes.withColumn("template", template).drop("rest")
 
 
 def _totals() -> list[Column]:
@@ -179,14 +205,15 @@ def _totals() -> list[Column]:
 
 
 def _branches(shapes: DataFrame, depth: int, settings: TreeSettings, store: Store) -> DataFrame:
-    """The ``branch`` that each frequent segment leads to, below the templates found so far."""
+    """The ``branch`` and ``run`` that each frequent segment leads to below the templates so far."""
     side = (
         F.when(F.col("n_labels") < max(settings.min_labels, 1), "")
         .when(2 * F.col("n_bad") > F.col("n_labels"), "{bad}")
         .otherwise("{good}")
     )
     children = store(
-        shapes.groupBy("host", "template", F.get(_segments(settings), depth).alias("segment"))
+        _advanced(shapes)
+        .groupBy(*_BRANCH)
         .agg(*_totals())
         .where(F.col("segment").isNotNull() & (F.col("n_urls") >= settings.min_urls))
         .withColumn("side", side)
@@ -207,24 +234,43 @@ def _branches(shapes: DataFrame, depth: int, settings: TreeSettings, store: Stor
     scarcity = F.expr("try_divide(1, n_labels) + 1 / typical_labels")
     standard_error = F.sqrt(midway * (1 - midway) * scarcity)
     is_similar = F.abs(rate - F.col("typical")) <= settings.max_deviation * standard_error
-    return lookup_join(children, store(pools), siblings, "left").select(
+    branches = lookup_join(children, store(pools), siblings, "left").select(
         F.lit(depth).alias("depth"),
         *_BRANCH,
         F.when(is_similar, F.col("side")).otherwise(F.col("segment")).alias("branch"),
     )
+    # What lies below a pooled branch depends on its siblings too, so it has no run of its own.
+    run = F.when(~F.col("branch").isin("*", "{good}", "{bad}"), F.col("run"))
+    runs = store(_runs(shapes, settings))
+    return lookup_join(branches, runs, _BRANCH, "left").withColumn("run", run)
+
+
+def _runs(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The ``run`` of segments after each next one, up to the first that is rare or has siblings."""
+    is_fixed = (F.min("later") == F.max("later")) & (F.sum("n_urls") >= settings.min_urls)
+    return (
+        _advanced(shapes)
+        .select(*_BRANCH, "n_urls", F.posexplode("rest").alias("place", "later"))
+        .groupBy(*_BRANCH, "place")
+        .agg(F.when(is_fixed, F.min("later")).otherwise("*").alias("step"))
+        .groupBy(*_BRANCH)
+        .agg(F.expr("sort_array(collect_list(struct(place, step))).step || array('*') AS steps"))
+        .selectExpr(*_BRANCH, "slice(steps, 1, int(array_position(steps, '*')) - 1) AS run")
+        .where("size(run) > 0")
+    )
 
 
-def _descend(
-    shapes: DataFrame, branches: DataFrame, depth: int, settings: TreeSettings
-) -> DataFrame:
-    """Lengthen each shape's template by the branch for its next segment, if it has one."""
-    level = branches.where(F.col("depth") == depth).drop("depth")
-    shapes = shapes.withColumn("segment", F.get(_segments(settings), depth))
-    # Shapes that have ended would all share the null segment, so they bypass the join.
-    ended = shapes.where("segment IS NULL").drop("segment")
-    going = lookup_join(shapes.where("segment IS NOT NULL"), level, _BRANCH, "left")
-    going = going.withColumn("template", F.expr("template || '/' || nvl(branch, '*')"))
-    return ended.unionByName(going.drop("segment", "branch"))
+def _descend(shapes: DataFrame, level: DataFrame) -> DataFrame:
+    """The shapes that go on, each one branch further and as far along its run as they agree."""
+    agreements = "zip_with(run, rest, (ours, theirs) -> ours <=> theirs) || array(false)"
+    return (
+        lookup_join(_advanced(shapes), level.drop("depth"), _BRANCH, "left")
+        .withColumn("taken", F.expr(f"nvl(int(array_position({agreements}, false)) - 1, 0)"))
+        .withColumn("branch", F.expr("concat_ws('/', nvl(branch, '*'), slice(rest, 1, taken))"))
+        .withColumn("template", F.expr("template || '/' || branch"))
+        .withColumn("rest", F.expr("slice(rest, taken + 1, size(rest))"))
+        .drop("segment", "branch", "run", "taken")
+    )
 
 
 def _purities(shapes: DataFrame, settings: TreeSettings, store: Store) -> DataFrame:

@@ -64,6 +64,29 @@ def test_a_tree_too_large_to_broadcast(spark, labelled, monkeypatch):
     assert_new_urls_are_judged(spark, TemplateTree.fit(labelled))
 
 
+def test_sections_are_told_apart_at_any_depth(spark):
+    stems = {"http://a.test": "/a/b/c/d/e", "http://b.test": "/x" * 500}
+    rows = [
+        (f"{site}{stems[site]}/{section}/{slug}", section == "casino")
+        for site, section, slug in product(stems, ["casino", "news"], SLUGS)
+    ]
+    rows += [("http://c.test" + "/loop" * length, False) for length in range(1, 200)]
+    rows += [("http://d.test" + "/rare" * 5000, False)]
+    tree = TemplateTree.fit(local_table(spark, rows, "url STRING, is_bad BOOLEAN"))
+    expected = {
+        "http://a.test/a/b/c": ("/a/b/c", "allow"),
+        "http://a.test/a/b/other/d/e/casino/fresh": ("/a/b/*/*/*/*/*", "allow"),
+        "http://c.test" + "/loop" * 197: ("/loop" * 195 + "/*/*", "allow"),
+        "http://d.test" + "/rare" * 5000: ("/*" * 5000, "allow"),
+    }
+    for site, stem in stems.items():
+        expected[f"{site}{stem}/casino/fresh"] = f"{stem}/casino/*", "block"
+        expected[f"{site}{stem}/news/fresh"] = f"{stem}/news/*", "allow"
+    found = tree.judge(urls(spark, expected)).collect()
+    assert {row.url: (row.template, row.verdict) for row in found} == expected
+    assert tree.branches.select("depth").distinct().count() == 2
+
+
 def test_purity_is_smoothed_towards_the_host_and_the_prior(tree):
     host_purity = (1 + 2 * 0.1) / 3
     found = tree.templates.where("host = 'c.test'").first()
