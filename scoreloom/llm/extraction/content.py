@@ -7,7 +7,8 @@ that follow its prose and each begin with a short byline are reader comments, an
 nothing but a list of links goes with that list.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from scoreloom.llm.extraction.markup import tag_of
 from scoreloom.llm.extraction.patterns import SLOT, Node
@@ -40,10 +41,11 @@ def main_slots(page: Node, wrapper: Node) -> list[int]:
             node.evidence = known.evidence.merged(bounds)
         elif known.repeated:
             records.add(node)
-    signed = {slot for record in filter(_has_byline, records) for slot in record.slots()}
+    signed = _signed(page, records)
     _remove_furniture(page)
     unwanted = {slot for slot in link_lists if _is_links(slot)} | set(filter(_is_template, slots))
-    link_boxes = {node for node in page.walk() if _is_link_box(node, unwanted)}
+    wanted = _holding(page, lambda node: node.label == SLOT and node not in unwanted)
+    link_boxes = {node for node in page.walk() if _is_link_box(node, wanted)}
     _remove(page, unwanted - _headlines(page))
     _remove(page, {node for node in _outermost(page, "h1") if not node.slots()})
     article = _article(page, signed)
@@ -61,23 +63,36 @@ def _is_template(slot: Node) -> bool:
     return is_constant and seen.n_pages >= _MIN_TEMPLATE_PAGES
 
 
-def _is_link_box(node: Node, unwanted: set[Node]) -> bool:
+def _is_link_box(node: Node, wanted: set[Node]) -> bool:
     """Whether a container has, beside headings, only a list of which nothing is wanted."""
     parts = [child for child in node.children if tag_of(child) not in _HEADINGS]
-    return len(parts) == 1 and tag_of(parts[0]) in ("ol", "ul") and unwanted >= {*parts[0].slots()}
+    return len(parts) == 1 and tag_of(parts[0]) in ("ol", "ul") and parts[0] not in wanted
 
 
-def _has_byline(record: Node) -> bool:
-    """Unlike a comment, a section of an article has a heading, or begins with its prose."""
-    if tag_of(record) not in _RECORD_TAGS or len(slots := record.slots()) < 2:
-        return False
-    is_short = _prose(slots[0]) < _MAX_BYLINE_SHARE * _prose(record)
-    return is_short and not (_begins_with_heading(record) or {"h1", "h2"} & _tags(record))
+def _signed(page: Node, records: set[Node]) -> set[Node]:
+    """The slots of the records that begin with a byline.
+
+    Unlike a comment, a section of an article has a heading, or begins with its prose.
+    """
+    prose, titled = _prose_by_node(page), _holding(page, _is_tag("h1", "h2"))
+    first_slot, headed, signed = {}, set(), set()
+    for node in _bottom_up(page):
+        if node.label == SLOT:
+            first_slot[node] = node
+        elif first := next(filter(first_slot.get, node.children), None):
+            first_slot[node] = first_slot[first]
+            if first in headed or tag_of(node) in _HEADINGS:
+                headed.add(node)
+            elif node in records and node not in titled and tag_of(node) in _RECORD_TAGS:
+                if prose[first_slot[node]] < _MAX_BYLINE_SHARE * prose[node]:
+                    signed.add(node)
+    return {node for node in _within(page, lambda node: node in signed) if node.label == SLOT}
 
 
 def _begins_with_heading(node: Node) -> bool:
     """Whether its first text is a heading; one that was ruled out does not count."""
-    texts = (part for part in node.walk() if tag_of(part) in {SLOT, *_HEADINGS} and part.slots())
+    filled = _holding(node, _is_tag(SLOT))
+    texts = filter(_is_tag(SLOT, *_HEADINGS), (part for part in node.walk() if part in filled))
     return tag_of(next(texts, node)) in _HEADINGS
 
 
@@ -107,15 +122,15 @@ def _remove_furniture(page: Node) -> None:
     columns = {node for node in page.walk() if _has_article_and_sidebar(node)}
     _remove(page, {node for node in page.walk() if node.label.endswith("!")})
     suspects = {node for node in page.walk() if node.label.endswith("?")}
-    inside = {node for suspect in suspects for child in suspect.children for node in child.walk()}
+    inside = {child for node in _within(page, lambda n: n in suspects) for child in node.children}
     free = set(page.walk()) - suspects - inside
     free_tags = set(map(tag_of, free))
     free_slots = [node for node in free if node.label == SLOT]
     if not free_tags & _LANDMARKS and all(_is_links(s) or _is_template(s) for s in free_slots):
         suspects -= {node for node in suspects - inside if _is_frame(node)}
     if not free_tags & {"article", "h1"}:
-        suspects = {node for node in suspects - columns if "h1" not in _tags(node)}
-    _remove(page, {node for node in suspects if "main" not in _tags(node)})
+        suspects = suspects - columns - _holding(page, _is_tag("h1"))
+    _remove(page, suspects - _holding(page, _is_tag("main")))
 
 
 def _has_article_and_sidebar(node: Node) -> bool:
@@ -135,12 +150,12 @@ def _lift_headlines(page: Node) -> None:
 
     Such a header lies within a landmark, or else stands in a container directly above its text.
     """
-    declared = {part for node in page.walk() if tag_of(node) in _LANDMARKS for part in node.walk()}
-    for parent in list(page.walk())[1:]:
+    declared, titled = _within(page, _is_tag(*_LANDMARKS)), _holding(page, _is_tag("h1"))
+    for parent in islice(page.walk(), 1, None):
         for header in list(filter(_is_header, parent.children)):
             place = parent.children.index(header)
             following = parent.children[place + 1 :]
-            is_rivalled = any("h1" in _tags(part) for part in parent.children if part is not header)
+            is_rivalled = any(part in titled for part in parent.children if part is not header)
             is_over_text = any(map(_is_text, following[:1]))
             if not is_rivalled and (parent in declared or not declared and is_over_text):
                 headlines = list(_outermost(header, "h1")) or _outermost(header, "h2")
@@ -181,22 +196,24 @@ def _outranks(inferred: Node, declared: Node) -> bool:
 
 def _narrowed(node: Node, total: float, in_comments: float) -> Node:
     """Descend for as long as one container holds the article, however long its comments are."""
-    containers = [
-        child
-        for child in node.children
-        if not (child.repeated or child.is_group or tag_of(child) in _TEXT_TAGS)
-    ]
-    if "h1" in _tags(node):
-        least = _SHARE_WITH_HEADLINE * (total - in_comments)
-        fitting = [child for child in containers if "h1" in _tags(child) and _prose(child) > least]
-    elif any(tag_of(child) in _TEXT_TAGS and _prose(child) for child in node.children):
-        fitting = []
-    else:
-        fitting = [child for child in containers if _prose(child) > _SHARE_ALONE * total]
-    best = max(fitting, key=_prose, default=None)
-    if best is None or _is_continued(best, node):
-        return node
-    return _narrowed(best, total, in_comments)
+    prose, titled = _prose_by_node(node), _holding(node, _is_tag("h1"))
+    while True:
+        containers = [
+            child
+            for child in node.children
+            if not (child.repeated or child.is_group or tag_of(child) in _TEXT_TAGS)
+        ]
+        if node in titled:
+            least = _SHARE_WITH_HEADLINE * (total - in_comments)
+            fitting = [child for child in containers if child in titled and prose[child] > least]
+        elif any(tag_of(child) in _TEXT_TAGS and prose[child] for child in node.children):
+            fitting = []
+        else:
+            fitting = [child for child in containers if prose[child] > _SHARE_ALONE * total]
+        best = max(fitting, key=prose.get, default=None)
+        if best is None or _is_continued(best, node):
+            return node
+        node = best
 
 
 def _is_continued(part: Node, parent: Node) -> bool:
@@ -213,25 +230,61 @@ def _headline_then_prose(node: Node) -> tuple[bool, bool, float]:
 
 def _prose(node: Node) -> float:
     """The characters outside links and headlines that the host's pages usually have here."""
-    if node.label == SLOT:
-        return (node.evidence.n_chars - node.evidence.n_link_chars) / node.evidence.n_pages
-    return 0 if tag_of(node) == "h1" else sum(map(_prose, node.children))
+    return _prose_by_node(node)[node]
+
+
+def _prose_by_node(root: Node) -> dict[Node, float]:
+    prose = {}
+    for node in _bottom_up(root):
+        if seen := node.evidence:
+            prose[node] = (seen.n_chars - seen.n_link_chars) / seen.n_pages
+        else:
+            prose[node] = 0 if tag_of(node) == "h1" else sum(map(prose.get, node.children))
+    return prose
 
 
 def _prose_in(node: Node, slots: set[Node]) -> float:
     return sum(_prose(slot) for slot in node.slots() if slot in slots)
 
 
-def _outermost(node: Node, tag: str) -> Iterator[Node]:
-    if tag_of(node) == tag:
-        yield node
-    else:
-        for child in node.children:
-            yield from _outermost(child, tag)
+def _outermost(root: Node, tag: str) -> Iterator[Node]:
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        if tag_of(node) == tag:
+            yield node
+        else:
+            waiting += reversed(node.children)
 
 
 def _slots_within(page: Node, tags: set[str]) -> set[Node]:
-    return {slot for node in page.walk() if tag_of(node) in tags for slot in node.slots()}
+    return {node for node in _within(page, _is_tag(*tags)) if node.label == SLOT}
+
+
+def _is_tag(*tags: str) -> Callable[[Node], bool]:
+    return lambda node: tag_of(node) in tags
+
+
+def _within(root: Node, fits: Callable[[Node], bool]) -> set[Node]:
+    """The nodes that fit, and all below them."""
+    found = set()
+    for node in root.walk():
+        if node in found or fits(node):
+            found.update([node, *node.children])
+    return found
+
+
+def _holding(root: Node, fits: Callable[[Node], bool]) -> set[Node]:
+    """The nodes that fit, and all above them."""
+    found = set()
+    for node in _bottom_up(root):
+        if fits(node) or not found.isdisjoint(node.children):
+            found.add(node)
+    return found
+
+
+def _bottom_up(root: Node) -> Iterator[Node]:
+    return reversed(list(root.walk()))
 
 
 def _remove(root: Node, unwanted: set[Node]) -> None:

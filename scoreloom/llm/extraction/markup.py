@@ -65,9 +65,6 @@ _SERIAL_NUMBER = re.compile("[-_][0-9]+|[0-9]{3,}")
 _TAG = re.compile("[^./!?]*")
 _LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# Deeper elements still separate blocks, but are not part of the pattern.
-MAX_DEPTH = 64
-
 
 class Block(NamedTuple):
     text: str
@@ -154,8 +151,6 @@ class _Builder:
         is_furniture = label is None or label.endswith(("!", "?"))
         if parent is None or label is None:
             self._push(tag, None, True)
-        elif len(self._stack) > MAX_DEPTH:
-            self._push(tag, None if is_furniture else parent, is_furniture)
         else:
             self._push(tag, Node(label), is_furniture)
 
@@ -171,7 +166,7 @@ class _Builder:
             self._link_depth = 0
         parent = self._stack[-1].node
         # An empty article still says where the main text would be.
-        if node and node is not parent and (node.children or tag in ("article", "main")):
+        if node and (node.children or tag in ("article", "main")):
             if node.label == "div":
                 first = next(part for part in node.children[0].walk() if not part.is_group)
                 node.label = f"div/{tag_of(first)}"

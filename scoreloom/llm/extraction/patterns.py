@@ -4,6 +4,8 @@ A pattern is a sequence of *elements* (a start tag, a pattern, the end tag), tex
 *groups*, any of which may be optional or repeated; there are no alternatives. Two patterns are
 generalised by aligning them: differing texts share a slot, what only one of them has becomes
 optional, and what follows itself becomes a repeated group.
+
+Unclosed tags can nest thousands deep, so nothing that works on a pattern may recurse.
 """
 
 import json
@@ -60,55 +62,67 @@ class Node:
 
     def absorb(self, other: "Node") -> None:
         """Generalise this pattern to cover another with the same label, which is used up."""
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        if self.label == SLOT:
-            self.blocks += other.blocks
-            self.evidence = self.evidence and self.evidence.merged(other.evidence)
-            return
-        pairs = align(self.children, other.children)
-        if not all(ours and theirs for ours, theirs in pairs):
-            ours = _with_groups_of(other.children, self.children)
-            pairs = align(ours, _with_groups_of(self.children, other.children))
-        self.children = [ours or theirs for ours, theirs in pairs]
-        for child, (ours, theirs) in zip(self.children, pairs):
-            if ours and theirs:
-                ours.absorb(theirs)
-            else:
-                child.optional = True
+        waiting = [(self, other)]
+        while waiting:
+            node, other = waiting.pop()
+            node.optional |= other.optional
+            node.repeated |= other.repeated
+            if node.label == SLOT:
+                node.blocks += other.blocks
+                node.evidence = node.evidence and node.evidence.merged(other.evidence)
+                continue
+            pairs = align(node.children, other.children)
+            if not all(ours and theirs for ours, theirs in pairs):
+                ours = _with_groups_of(other.children, node.children)
+                pairs = align(ours, _with_groups_of(node.children, other.children))
+            node.children = [ours or theirs for ours, theirs in pairs]
+            for child, (ours, theirs) in zip(node.children, pairs):
+                if ours and theirs:
+                    waiting.append((ours, theirs))
+                else:
+                    child.optional = True
 
     def match(self, page: "Node") -> Iterator[tuple["Node", "Node"]]:
         """Pairs of a node of this wrapper and the node of a page's pattern that it stands for."""
-        yield self, page
-        for ours, theirs in align(self.children, _with_groups_of(self.children, page.children)):
-            if ours and theirs:
-                yield from ours.match(theirs)
+        waiting = [(self, page)]
+        while waiting:
+            known, node = waiting.pop()
+            yield known, node
+            pairs = align(known.children, _with_groups_of(known.children, node.children))
+            waiting += filter(all, reversed(pairs))
 
     def to_json(self) -> str:
-        return json.dumps(self._as_list(), separators=(",", ":"))
+        """A flat list of the nodes in page order, each with the number of its children."""
+        return json.dumps([node._as_list() for node in self.walk()], separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Node":
-        return cls._from_list(*json.loads(text))
+        built = []
+        for label, n_children, optional, repeated, *evidence in reversed(json.loads(text)):
+            children = [built.pop() for _ in range(n_children)]
+            found = Evidence(*evidence) if evidence else None
+            built.append(cls(label, children, bool(optional), bool(repeated), found))
+        return built.pop()
 
     def __str__(self) -> str:
         """The expression, as in ``<ul><li>#text</>+</>?``."""
-        inner = "".join(map(str, self.children))
-        mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        if self.label == SLOT:
-            return SLOT + mark
-        return f"({inner}){mark}" if self.is_group else f"<{self.label}>{inner}</>{mark}"
+        parts, waiting = [], [self]
+        while waiting:
+            node = waiting.pop()
+            if isinstance(node, str):
+                parts.append(node)
+                continue
+            mark = ("", "?", "+", "*")[node.optional + 2 * node.repeated]
+            if node.label == SLOT:
+                parts.append(SLOT + mark)
+            else:
+                start, end = ("(", ")") if node.is_group else (f"<{node.label}>", "</>")
+                waiting += [end + mark, *reversed(node.children), start]
+        return "".join(parts)
 
     def _as_list(self) -> list:
-        children = [child._as_list() for child in self.children]
         flags = int(self.optional), int(self.repeated)
-        return [self.label, children, *flags, *(self.evidence or ())]
-
-    @classmethod
-    def _from_list(cls, label: str, children: list, optional: int, repeated: int, *evidence: int):
-        nodes = [cls._from_list(*child) for child in children]
-        found = Evidence(*evidence) if evidence else None
-        return cls(label, nodes, bool(optional), bool(repeated), found)
+        return [self.label, len(self.children), *flags, *(self.evidence or ())]
 
 
 def append_folded(sequence: list[Node], node: Node) -> None:
