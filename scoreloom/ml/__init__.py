@@ -3,5 +3,6 @@
 A *learner* holds settings and has ``fit(items, n_features, n_classes)``, where items have an
 ``id``, a ``features`` array and a class ``code``. It returns a *model*, which has
 ``transform(items)``, ``save(folder)`` and ``load(folder)``. The rows stay on the executors
-throughout; only state of the size of the model is broadcast or collected.
+throughout. Only state whose size the settings fix is broadcast or collected; a forest, which grows
+with its rows, is a table.
 """

@@ -1,121 +1,295 @@
-"""Random forests, grown by MLlib on all rows."""
+"""Random forests of fully grown trees, fitted to all rows and kept as tables.
+
+Such a forest is larger than its training data, so neither the driver nor any task holds it.
+
+1. Rows with equal features and class collapse into one row with a count.
+2. The trees are divided into *groves*. The trees of a grove share a *trunk*: top levels that cut
+   the rows into *cells* that fit a task (Gieseke and Igel, 2018). A table that fits needs none.
+3. A task takes all rows of one cell, and grows one *crown* per tree of the grove on a bootstrap
+   sample of them. The rows are thus shuffled per grove rather than per tree.
+4. To be scored, rows descend the same trunks and meet the crowns of their cell, a slice at a time.
+
+All randomness follows from the seed and the rows' values, and votes are added as integers, so the
+scores depend neither on the partitioning nor on which tasks were repeated.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import count
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from scoreloom.functions import sql
+from scoreloom.matrices import to_column, to_matrix, to_vector
 from scoreloom.ml.network_learner import NetworkModel
-from scoreloom.ml.shards import ShardLayout
-from scoreloom.runtime import concurrently
+from scoreloom.ml.shards import MAX_SHARD_VALUES
+from scoreloom.ml.trees import MAX_ROWS, Examples, Growth, Tree, grow
+from scoreloom.operators.joins import lookup_join
+from scoreloom.runtime import checkpointed, concurrently, local_table, union_all
 from scoreloom.schema import numbered
 from scoreloom.sources.folders import Folder
 
-# What one pass over the rows may gather, over all groves.
-_HISTOGRAM_MB = 256
+# One row per ``Tree``. A trunk's ``number`` is its tier, and a crown's is that of its tree.
+TREE_SCHEMA = (
+    "cell BIGINT, number INT, feature ARRAY<INT>, threshold ARRAY<FLOAT>, child ARRAY<INT>,"
+    " mixed ARRAY<DOUBLE>"
+)
+# One tier of a trunk cuts a cell into about this many, each side of a cut getting a fair share.
+_FAN_OUT = 256
+_LEAST_SHARE = 0.2
+# Cells are aimed this full, so that few of them overflow by the error of the trunk's sample.
+_FILL = 0.8
+_WHOLE_VOTE = 2**40
+_TASKS_PER_CORE = 8
+_SINGLE = "CAST(features AS ARRAY<FLOAT>)"
 
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """Trees split at ``max_bins`` quantiles of each feature, down to ``max_depth`` levels.
+    """Each split is the best of a random square root of the features, in single precision.
 
-    A tree has at most ``2 ** max_depth`` leaves, and every scoring task holds the whole forest.
-    On a table large enough to fill all those leaves, choose the depth by the memory at hand.
-
-    MLlib shuffles a histogram per node and shard, so few shards are cheapest. The cores are kept
-    busy by growing the trees in ``n_groves`` groups side by side, each on all rows.
+    Attributes:
+        max_depth: A limit on the crowns. By default they grow until their leaves are pure.
+        n_groves: More groves give more varied trunks, and cost more shuffles of the rows.
+        cell_rows: The most distinct rows that a task grows on, and about as many as it scores.
+        trunk_sample_rows: The rows of a cell from which its trunk's cuts are chosen. They only
+            decide which task gets a row; every leaf is fitted to all rows that reach it.
     """
 
     n_trees: int = 300
-    max_depth: int = 20
-    min_leaf_rows: int = 8
-    max_bins: int = 32
-    n_groves: int = 4
-    layout: ShardLayout = ShardLayout(shard_rows=250_000)
+    max_depth: int | None = None
+    min_leaf_rows: int = 1
+    n_groves: int = 8
+    cell_rows: int = 100_000
+    trunk_sample_rows: int = 20_000
     seed: int = 1
 
     def fit(self, items: DataFrame, n_features: int, n_classes: int) -> ForestModel | NetworkModel:
-        n_rows = items.count()
-        if not n_rows:
+        spark = items.sparkSession
+        # Rows that differ only in their class cannot be parted, so one cell must hold them.
+        cell_rows = max(min(self.cell_rows, MAX_SHARD_VALUES // n_features, MAX_ROWS), n_classes)
+        shape = ForestShape(n_classes, min(self.n_groves, self.n_trees), cell_rows)
+        single = items.selectExpr(f"{_SINGLE} AS features", "code")
+        counted = sql.aggregate(single, ["features", "code"], {"n_copies": "count(*)"})
+
+        trunks, crowns, n_tiers = [local_table(spark, [], TREE_SCHEMA)], [], 0
+        with Folder.scratch(spark, "forest") as scratch:
+            distinct = scratch.write_table(counted.selectExpr("*", "xxhash64(features) AS key"))
+            for rows in shape.waves(distinct):
+                tiers, grown = self._grow_groves(rows, shape)
+                trunks += tiers
+                crowns.append(grown)
+                n_tiers = max(n_tiers, len(tiers))
+        if not crowns:
             return NetworkModel.uniform(n_features, n_classes)
-        # Bootstrap draws follow the rows' partition and order, so both are fixed by the ids.
-        n_shards = self.layout.n_shards(n_rows, n_features)
-        ordered = items.repartition(n_shards, "id").sortWithinPartitions("id")
-        # Declaring the classes gives a class without training rows its place in the output.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-        examples = ordered.select(
-            array_to_vector("features").alias("features"),
-            F.expr("double(code)").alias("label", metadata=classes),
-        )
-        groves = range(min(self.n_groves, self.n_trees))
-        fits = [partial(self._classifier(grove).fit, examples) for grove in groves]
-        return ForestModel(concurrently(items.sparkSession, fits, len(fits)))
-
-    def _classifier(self, grove: int) -> _Classifier:
-        return _Classifier(
-            numTrees=len(range(grove, self.n_trees, self.n_groves)),
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
-            maxMemoryInMB=_HISTOGRAM_MB // self.n_groves + 1,
-            cacheNodeIds=True,
-            featureSubsetStrategy="sqrt",
-            # MLlib adds the shard's number to the seed, so the groves' seeds lie far apart.
-            seed=self.seed + (grove << 32),
+        return ForestModel(shape, n_tiers, union_all(trunks), union_all(crowns))
+
+    def _grow_groves(self, rows: DataFrame, shape: ForestShape) -> tuple[list, DataFrame]:
+        """Add tiers to the trunks until every cell fits a task, and then grow the crowns."""
+        tiers, is_crowded = [], f"size > {shape.cell_rows}"
+        with Folder.scratch(rows.sparkSession, "cells") as scratch:
+            for tier in count():
+                sizes = _cell_sizes(rows)
+                n_cells, n_crowded = sizes.selectExpr("count(*)", f"count_if({is_crowded})").first()
+                if not n_crowded:
+                    return tiers, _grow_in_cells(rows, n_cells, partial(self._crowns, shape))
+                draw = f"pmod(xxhash64({self.seed:d}L, cell, {tier}, key), size)"
+                crowded = lookup_join(rows, sizes.where(is_crowded), ["cell"])
+                sample = crowded.where(f"{draw} < {self.trunk_sample_rows:d}")
+                tiers.append(_grow_in_cells(sample, n_crowded, partial(self._trunk, shape, tier)))
+                rows = (scratch / str(tier)).write_table(_descend(rows, tiers[-1], shape))
+
+    def _trunk(self, shape: ForestShape, tier: int, sample: pa.Table) -> pa.Table:
+        examples, n_copies = _examples(sample, shape.n_classes)
+        cell, size = sample["cell"][0].as_py(), sample["size"][0].as_py()
+        leaf_share = max(_FILL * shape.cell_rows / size, 1 / _FAN_OUT)
+        growth = Growth(
+            math.isqrt(examples.features.shape[1]),
+            max_leaf_rows=leaf_share * len(sample),
+            least_share=_LEAST_SHARE,
         )
+        rng = np.random.default_rng([self.seed, cell % 2**64, self.n_trees + tier])
+        return _tree_rows(cell, [tier], [grow(examples, np.ones_like(n_copies), growth, rng)])
+
+    def _crowns(self, shape: ForestShape, rows: pa.Table) -> pa.Table:
+        examples, n_copies = _examples(rows, shape.n_classes)
+        cell, grove = rows["cell"][0].as_py(), rows["grove"][0].as_py()
+        growth = Growth(math.isqrt(examples.features.shape[1]), self.max_depth, self.min_leaf_rows)
+
+        def crown(number: int) -> Tree:
+            rng = np.random.default_rng([self.seed, cell % 2**64, number])
+            drawn = rng.poisson(n_copies)
+            return grow(examples, drawn if drawn.any() else n_copies, growth, rng)
+
+        numbers = range(grove, self.n_trees, shape.n_groves)
+        return _tree_rows(cell, numbers, list(map(crown, numbers)))
+
+
+@dataclass(frozen=True)
+class ForestShape:
+    """What growing and scoring must agree on."""
+
+    n_classes: int
+    n_groves: int
+    cell_rows: int
+
+    def waves(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows in the first ``cell`` of each ``grove``, for a few groves at a time.
+
+        A wave has just enough groves to keep all cores busy, so the executors' disks hold a single
+        copy of a large table at a time. The waves do not affect any result.
+        """
+        if n_rows := rows.count():
+            at_once = math.ceil(_most_tasks(rows) * self.cell_rows / n_rows)
+            for first in range(0, self.n_groves, at_once):
+                groves = f"sequence({first}, {min(first + at_once, self.n_groves) - 1})"
+                copies = rows.selectExpr("*", f"explode({groves}) AS grove")
+                yield copies.selectExpr("*", "bigint(grove) AS cell")
 
 
 @dataclass(frozen=True)
 class ForestModel:
     """A fitted forest; an item's probabilities are the mean of those of the leaves it reaches."""
 
-    groves: Sequence[RandomForestClassificationModel]
+    shape: ForestShape
+    n_tiers: int
+    trunks: DataFrame
+    crowns: DataFrame
 
     def transform(self, items: DataFrame) -> DataFrame:
-        """Replace ``features`` by the class probabilities."""
-        n_classes, n_trees = self.groves[0].numClasses, sum(g.getNumTrees for g in self.groves)
-        voted = items.withColumn("features", array_to_vector("features"))
-        shares = {}
-        for name, grove in zip(numbered("grove", len(self.groves)), self.groves):
-            votes = vector_to_array("probability").alias(name)
-            voted = grove.transform(voted).select(*voted.columns, votes)
-            shares[name] = sql.double(grove.getNumTrees / n_trees)
-        means = (
-            sql.total([f"{share} * {name}[{code}]" for name, share in shares.items()])
-            for code in range(n_classes)
+        """Replace ``features`` by the class probabilities.
+
+        This joins the items to the forest and runs at once; score a stream with ``foreachBatch``.
+        """
+        spark, classes = items.sparkSession, numbered("class", self.shape.n_classes)
+        schema = ", ".join(f"{name} BIGINT" for name in ["key", *classes])
+        others = [sql.identifier(name) for name in items.columns if name != "features"]
+        keyed = items.selectExpr(
+            "monotonically_increasing_id() AS key",
+            f"{_SINGLE} AS features",
+            f"struct({', '.join(others)}) AS others",
         )
-        scored = sql.with_exprs(voted, {"features": sql.array(means)}).select(*items.columns)
-        return sql.unpack(scored, "features", numbered("class", n_classes))
+        with Folder.scratch(spark, "votes") as scratch:
+            keyed = (scratch / "items").write_table(keyed)
+            votes = [local_table(spark, [], schema)]
+            for rows in self.shape.waves(keyed.drop("others")):
+                votes.append(self._votes(rows, schema, scratch / f"wave-{len(votes)}"))
+            sums = sql.aggregate(union_all(votes), ["key"], {c: f"sum({c})" for c in classes})
+            shares = [f"{name} / {sql.total(classes)} AS {name}" for name in classes]
+            return checkpointed(keyed.join(sums, "key").selectExpr("others.*", *shares))
+
+    def _votes(self, rows: DataFrame, schema: str, target: Folder) -> DataFrame:
+        with Folder.scratch(rows.sparkSession, "cells") as scratch:
+            for tier in range(self.n_tiers):
+                trunks = self.trunks.where(f"number = {tier}")
+                rows = (scratch / str(tier)).write_table(_descend(rows, trunks, self.shape))
+            vote = partial(_vote, self.shape.n_classes)
+            return target.write_table(_meet(rows, self.crowns, self.shape, vote, schema))
+
+    def tree_sizes(self) -> DataFrame:
+        """Per ``tree``, the cells that it was grown in and its leaves."""
+        sizes = {"n_cells": "count(*)", "n_leaves": "sum((size(feature) + 1) DIV 2)"}
+        return sql.aggregate(self.crowns.withColumnRenamed("number", "tree"), ["tree"], sizes)
 
     def save(self, folder: Folder) -> None:
-        paths = [(folder / "forest" / str(number)).path for number in range(len(self.groves))]
-        concurrently(folder.spark, map(partial, (grove.save for grove in self.groves), paths))
+        tables = {"trunks": self.trunks, "crowns": self.crowns}
+        writes = [partial((folder / name).write_table, rows) for name, rows in tables.items()]
+        concurrently(folder.spark, writes)
+        folder.write_json("forest.json", {"shape": asdict(self.shape), "n_tiers": self.n_tiers})
 
     @classmethod
     def load(cls, folder: Folder) -> ForestModel:
-        groves = folder / "forest"
-        paths = [(groves / name).path for name in sorted(groves.names(), key=int)]
-        return cls([RandomForestClassificationModel.load(path) for path in paths])
+        about = folder.read_json("forest.json")
+        tables = ((folder / name).read_table(TREE_SCHEMA) for name in ("trunks", "crowns"))
+        return cls(ForestShape(**about["shape"]), about["n_tiers"], *tables)
+
+
+def _most_tasks(rows: DataFrame) -> int:
+    return _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _cell_sizes(rows: DataFrame) -> DataFrame:
+    return checkpointed(sql.aggregate(rows, ["cell"], {"size": "count(*)"}))
+
+
+def _grow_in_cells(
+    rows: DataFrame, n_cells: int, grower: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
+    """Cells are dealt out by number: hashing a few costly ones would leave some cores idle."""
+    n_tasks = min(n_cells, _most_tasks(rows))
+    dealt = rows.selectExpr("*", f"int(pmod(cell, {n_tasks})) AS task")
+    cells = dealt.repartitionById(n_tasks, "task").groupBy("task", "cell")
+    return checkpointed(cells.applyInArrow(lambda cell: grower(cell), TREE_SCHEMA))
+
+
+def _descend(rows: DataFrame, trunks: DataFrame, shape: ForestShape) -> DataFrame:
+    """Move the rows of each cell that has a trunk into the cells at its leaves."""
+    parted, staying = (
+        lookup_join(rows, trunks.select("cell"), ["cell"], how) for how in ("semi", "anti")
+    )
+    schema = StructType([*rows.schema, StructField("leaf", IntegerType())])
+    routed = _meet(parted, trunks, shape, _route, schema)
+    moved = sql.with_exprs(routed, {"cell": "xxhash64(cell, leaf)"}).drop("leaf")
+    return staying.unionByName(moved)
 
 
-class _Forest(RandomForestClassificationModel):
-    """PySpark 4.1 wraps every tree while it lists a model's parameters, which takes seconds.
+def _meet(
+    rows: DataFrame,
+    trees: DataFrame,
+    shape: ForestShape,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Call ``function`` on each slice of a cell's rows, and on the trees of that cell.
 
-    It skips plain properties, so here the trees are wrapped only when someone asks for them.
+    A cell that draws many rows gets as many slices, each with its own copy of the trees.
     """
+    slices = _cell_sizes(rows).selectExpr("cell", f"ceil(size / {shape.cell_rows}) AS n_slices")
+
+    def sliced(table: DataFrame, slice_no: str):
+        marked = lookup_join(table, slices, ["cell"]).selectExpr("*", f"{slice_no} AS slice")
+        return marked.drop("n_slices").groupBy("cell", "slice")
+
+    left = sliced(rows, "pmod(xxhash64(key), n_slices)")
+    right = sliced(trees, "explode(sequence(0L, n_slices - 1))")
+    return left.cogroup(right).applyInArrow(lambda some, own: function(some, own), schema)
+
+
+def _route(rows: pa.Table, trunks: pa.Table) -> pa.Table:
+    (trunk,) = _trees(trunks)
+    leaves = trunk.leaves(to_matrix(rows["features"].combine_chunks()))
+    return rows.drop_columns("slice").append_column("leaf", to_column(leaves))
+
+
+def _vote(n_classes: int, rows: pa.Table, crowns: pa.Table) -> pa.Table:
+    features = to_matrix(rows["features"].combine_chunks())
+    shares = sum(tree.shares(features, n_classes) for tree in _trees(crowns.sort_by("number")))
+    votes = np.rint(_WHOLE_VOTE * shares).astype(np.int64)
+    return pa.table([rows["key"], *map(to_column, votes.T)], ["key", *numbered("class", n_classes)])
+
+
+def _examples(rows: pa.Table, n_classes: int) -> tuple[Examples, np.ndarray]:
+    """A cell's rows in an order that does not depend on their arrival, and their counts."""
+    rows = rows.sort_by([("key", "ascending"), ("code", "ascending")])
+    codes, keys, n_copies = (
+        to_vector(rows[name].combine_chunks()) for name in ("code", "key", "n_copies")
+    )
+    return Examples(to_matrix(rows["features"].combine_chunks()), codes, keys, n_classes), n_copies
+
 
-    @property
-    def trees(self) -> list:
-        return super().trees
+def _tree_rows(cell: int, numbers: Sequence[int], trees: Sequence[Tree]) -> pa.Table:
+    places = np.full(len(trees), cell, np.int64), np.array(numbers, np.int32)
+    arrays = [pa.concat_arrays([to_column(one[None]) for one in field]) for field in zip(*trees)]
+    return pa.table([*map(to_column, places), *arrays], ["cell", "number", *Tree._fields])
 
 
-class _Classifier(RandomForestClassifier):
-    def _create_model(self, java_model) -> _Forest:
-        return _Forest(java_model)
+def _trees(rows: pa.Table) -> Iterator[Tree]:
+    for arrays in zip(*rows.select(Tree._fields).columns):
+        yield Tree(*(to_vector(array.values) for array in arrays))

@@ -43,9 +43,10 @@ class Predictor:
         return cls(feature_names, classes, chain, model, recipe.normalize)
 
     def score(self, counts: DataFrame) -> DataFrame:
-        """The usable rows of a count table, or of a stream, with scores in place of the counts.
+        """The usable rows of a count table, with scores in place of the counts.
 
-        Features are found by name, and all other columns are kept.
+        Features are found by name, and all other columns are kept. Every model but a forest also
+        takes a stream.
         """
         items = usable(pack_items(counts, self.feature_names))
         return self.score_prepared(self.chain.transform(items))
