@@ -2,12 +2,13 @@
 
 An exact solver needs the kernel between all pairs of rows. Here the decision function is built
 on a fixed number of *landmark* rows (the Nystroem method; Williams and Seeger, 2001) and fitted
-to all rows, so a pass is linear in the table. Each class is separated from the rest by a hinge
-loss with a rounded corner (Chapelle, 2007), and the landmarks also precondition the search (Rudi,
-Carratino and Rosasco, 2017).
+to all rows, so a pass is linear in the table. Each pair of classes is separated by a *machine* of
+its own, with a hinge loss whose corner is rounded (Chapelle, 2007). The landmarks also
+precondition the search (Rudi, Carratino and Rosasco, 2017).
 
-Probabilities come from a softmax layer over the margins. It is fitted on margins from classifiers
-that did not see the row (Platt, 1999); these are trained in the same passes as the final one.
+``pairwise`` turns the machines' margins into probabilities. It is fitted on margins from machines
+that did not see the row. Those are trained in the same passes as the final ones, and a row's
+kernel values are computed once per pass for all of them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.matrices import map_features, tiles, to_matrix
-from scoreloom.ml.network import Layer, Network
 from scoreloom.ml.network_learner import NetworkModel
 from scoreloom.ml.optimizers import minimize_columns
+from scoreloom.ml.pairwise import ClassPairs, PairSigmoids
 from scoreloom.ml.shards import Shard, ShardLayout, Shards, sharded
 from scoreloom.operators.splits import uniform_draw
 from scoreloom.schema import numbered
@@ -30,8 +31,6 @@ from scoreloom.sources.folders import Folder
 
 # The hinge is a parabola within this distance of its corner.
 _ROUNDING = 0.25
-# A weak pull on the calibration keeps it finite where the margins separate the classes.
-_CALIBRATION_RIDGE = 1.0
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,7 +56,7 @@ class KernelExpansion:
 class KernelSvmLearner:
     """``c`` weighs margin violations against smoothness; ``gamma`` defaults to 1 / features.
 
-    The classifier and its calibration are both fitted to the relative ``tolerance``. If either
+    The machines and their sigmoids are both fitted to the relative ``tolerance``. If either
     needs more than ``max_passes``, ``fit`` raises ``NotConverged``.
     """
 
@@ -77,30 +76,18 @@ class KernelSvmLearner:
         with sharded(items, n_features, fold, layout=self.layout) as shards:
             if not shards.n_rows:
                 return NetworkModel.uniform(n_features, n_classes)
+            pairs = ClassPairs(*shards.sum(_class_sizes, n_classes))
             landmarks = self._landmarks(items, shards.n_rows)
-            kernel = KernelExpansion(landmarks, self.gamma or 1 / n_features)
-            weights = self._solve(shards, kernel, n_classes)
+            kernel = KernelExpansion(landmarks, self.gamma or 1 / n_features, landmarks[:, :0])
+            if not (n_pairs := len(pairs)):
+                return KernelSvmModel(kernel, PairSigmoids(pairs, np.zeros(0), np.zeros(0)))
+            weights = self._solve(shards, kernel, pairs)
 
-        by_fold = replace(kernel, weights=weights[:, :-n_classes])
-        margins = map_features(items, by_fold.margins)
-        unseen = {"features": f"slice(features, {fold} * {n_classes} + 1, {n_classes})"}
-        with sharded(sql.with_exprs(margins, unseen), n_classes, layout=self.layout) as shards:
-            calibration = self._calibrate(shards, n_classes)
-        return KernelSvmModel(replace(kernel, weights=weights[:, -n_classes:].copy()), calibration)
-
-    def _calibrate(self, margins: Shards, n_classes: int) -> NetworkModel:
-        """The softmax layer with the least log loss, starting from each class's own margin."""
-        shape = Network(n_classes, (Layer(n_classes, "softmax"),))
-        start = np.append(2 * np.eye(n_classes), np.zeros(n_classes))[:, None]
-
-        def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            loss, gradient = margins.sum(partial(_log_loss_sums, shape), point[:, 0])
-            pull = _CALIBRATION_RIDGE * (point - start)
-            value = loss + (pull * (point - start)).sum(axis=0) / 2
-            return value / margins.n_rows, (gradient[:, None] + pull) / margins.n_rows
-
-        best = minimize_columns(objective, start, self.max_passes, self.tolerance)
-        return NetworkModel(shape.with_parameters(best[:, 0]))
+        margins = map_features(items, replace(kernel, weights=weights[:, :-n_pairs]).margins)
+        unseen = {"features": f"slice(features, {fold} * {n_pairs} + 1, {n_pairs})"}
+        with sharded(sql.with_exprs(margins, unseen), n_pairs, layout=self.layout) as shards:
+            sigmoids = PairSigmoids.fit(pairs, shards, self.max_passes, self.tolerance)
+        return KernelSvmModel(replace(kernel, weights=weights[:, -n_pairs:].copy()), sigmoids)
 
     def _landmarks(self, items: DataFrame, n_rows: int) -> np.ndarray:
         """A random choice of rows; thinning them first leaves the final sort only a few."""
@@ -109,72 +96,78 @@ class KernelSvmLearner:
         chosen = thinned.orderBy("draw", "id").limit(self.n_landmarks).toArrow()
         return to_matrix(chosen["features"].combine_chunks()).astype(np.float64)
 
-    def _solve(self, shards: Shards, kernel: KernelExpansion, n_classes: int) -> np.ndarray:
-        """Landmark weights, one column per class: for each left-out fold, and last for all rows."""
+    def _solve(self, shards: Shards, kernel: KernelExpansion, pairs: ClassPairs) -> np.ndarray:
+        """Landmark weights, one column per pair: for each left-out fold, and last for all rows."""
         gram = kernel.similarities(kernel.landmarks)
         eigenvalues, eigenvectors = np.linalg.eigh(gram)
         reliable = eigenvalues > 1e-12 * eigenvalues[-1]
-        eigenvalues, eigenvectors = eigenvalues[reliable], eigenvectors[:, reliable]
+        eigenvalues, eigenvectors = eigenvalues[reliable, None], eigenvectors[:, reliable]
         # About a tenth of the rows end up in the hinge's corner, where the loss has curvature.
-        curvature = 0.1 * self.c / (2 * _ROUNDING) * shards.n_rows / len(gram)
-        basis = eigenvectors / np.sqrt(eigenvalues + curvature * eigenvalues**2)
-        roughness = (1 / (1 + curvature * eigenvalues))[:, None]
-        task = partial(_hinge_sums, kernel.gamma, n_classes)
+        n_rows = np.tile(pairs.sizes[pairs.sides].sum(axis=0), self.n_folds + 1)
+        curvature = 0.1 * self.c / (2 * _ROUNDING) * n_rows / len(gram)
+        roughness = 1 / (1 + curvature * eigenvalues)
+        scale = np.sqrt(roughness / eigenvalues)
+        task = partial(_hinge_sums, kernel.gamma, pairs)
 
         def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            losses, gradient = shards.sum(task, (kernel.landmarks, basis @ point))
+            losses, gradient = shards.sum(task, (kernel.landmarks, eigenvectors @ (scale * point)))
             value = (roughness * point * point).sum(axis=0) / 2 + self.c * losses
-            return value, roughness * point + self.c * basis.T @ gradient
+            return value, roughness * point + self.c * scale * (eigenvectors.T @ gradient)
 
-        start = np.zeros((len(eigenvalues), (self.n_folds + 1) * n_classes))
-        return basis @ minimize_columns(objective, start, self.max_passes, self.tolerance)
+        best = minimize_columns(objective, np.zeros_like(scale), self.max_passes, self.tolerance)
+        return eigenvectors @ (scale * best)
 
 
 @dataclass(frozen=True)
 class KernelSvmModel:
-    """One margin per class, and the softmax layer that turns margins into probabilities."""
+    """One margin per pair of classes, and the sigmoids that turn them into probabilities."""
 
     kernel: KernelExpansion
-    calibration: NetworkModel
+    sigmoids: PairSigmoids
 
     def transform(self, items: DataFrame) -> DataFrame:
         """Replace ``features`` by the class probabilities."""
-        kernel, softmax = self.kernel, self.calibration.network
-        scored = map_features(items, lambda features: softmax.outputs(kernel.margins(features)))
-        return sql.unpack(scored, "features", numbered("class", softmax.n_inputs))
+        kernel, sigmoids = self.kernel, self.sigmoids
+        scored = map_features(items, lambda rows: sigmoids.probabilities(kernel.margins(rows)))
+        return sql.unpack(scored, "features", numbered("class", len(sigmoids.pairs.sizes)))
 
     def save(self, folder: Folder) -> None:
-        landmarks, weights = self.kernel.landmarks.tolist(), self.kernel.weights.tolist()
-        kernel = {"landmarks": landmarks, "gamma": self.kernel.gamma, "weights": weights}
-        folder.write_json("kernel.json", kernel)
-        self.calibration.save(folder)
+        machines = {
+            "landmarks": self.kernel.landmarks.tolist(),
+            "gamma": self.kernel.gamma,
+            "weights": self.kernel.weights.tolist(),
+            "class_sizes": self.sigmoids.pairs.sizes.tolist(),
+            "slopes": self.sigmoids.slopes.tolist(),
+            "intercepts": self.sigmoids.intercepts.tolist(),
+        }
+        folder.write_json("machines.json", machines)
 
     @classmethod
     def load(cls, folder: Folder) -> KernelSvmModel:
-        saved = folder.read_json("kernel.json")
-        landmarks, weights = np.array(saved["landmarks"]), np.array(saved["weights"])
-        return cls(KernelExpansion(landmarks, saved["gamma"], weights), NetworkModel.load(folder))
+        saved = {name: np.array(value) for name, value in folder.read_json("machines.json").items()}
+        return cls(
+            KernelExpansion(saved["landmarks"], float(saved["gamma"]), saved["weights"]),
+            PairSigmoids(ClassPairs(saved["class_sizes"]), saved["slopes"], saved["intercepts"]),
+        )
 
 
-def _log_loss_sums(shape: Network, shard: Shard, parameters: np.ndarray) -> list[np.ndarray]:
-    """The shard's summed log loss under a softmax layer, and its gradient."""
-    layer, wanted = shape.with_parameters(parameters), np.eye(shape.n_inputs)[shard.codes]
-    chances = (layer.outputs(shard.features) * wanted).sum(axis=1)
-    gradient = layer.gradient(shard.features, wanted, cross_entropy=True)
-    return [-np.log(np.maximum(chances, np.finfo(float).tiny)).sum(), len(wanted) * gradient]
+def _class_sizes(shard: Shard, n_classes: int) -> list[np.ndarray]:
+    return [np.bincount(shard.codes, minlength=n_classes)]
 
 
-def _hinge_sums(gamma: float, n_classes: int, shard: Shard, model: tuple) -> list[np.ndarray]:
-    """Per column of weights, the shard's summed loss and gradient outside that column's fold."""
+def _hinge_sums(gamma: float, pairs: ClassPairs, shard: Shard, model: tuple) -> list[np.ndarray]:
+    """Per column of weights, the summed loss and gradient of its two classes outside its fold."""
     landmarks, weights = model
-    kernel = KernelExpansion(landmarks, gamma)
-    column_fold, column_class = np.divmod(np.arange(weights.shape[1]), n_classes)
+    kernel, folds = KernelExpansion(landmarks, gamma), np.arange(weights.shape[1] // len(pairs))
     losses, gradient = np.zeros(weights.shape[1]), np.zeros_like(weights)
-    for tile in tiles(len(shard.codes), 256):
-        similarities = kernel.similarities(shard.features[tile])
-        signs = np.where(shard.codes[tile, None] == column_class, 1.0, -1.0)
-        shortfall = 1 + _ROUNDING - signs * (similarities @ weights)
-        pull = (shortfall / (2 * _ROUNDING)).clip(0, 1) * (shard.groups[tile, None] != column_fold)
-        losses += (pull * (shortfall - _ROUNDING * pull)).sum(axis=0)
-        gradient -= similarities.T @ (signs * pull)
+    for rows, own, is_first in pairs.by_class(shard.codes):
+        columns = (len(pairs) * folds[:, None] + own).ravel()
+        signs, own_weights = np.tile(2.0 * is_first - 1, len(folds)), weights[:, columns]
+        for tile in tiles(len(rows), 256):
+            similarities = kernel.similarities(shard.features[rows[tile]])
+            shortfall = 1 + _ROUNDING - signs * (similarities @ own_weights)
+            is_seen = shard.groups[rows[tile], None] != columns // len(pairs)
+            pull = (shortfall / (2 * _ROUNDING)).clip(0, 1) * is_seen
+            losses[columns] += (pull * (shortfall - _ROUNDING * pull)).sum(axis=0)
+            gradient[:, columns] -= similarities.T @ (signs * pull)
     return [losses, gradient]
