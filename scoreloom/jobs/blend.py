@@ -20,7 +20,7 @@ from scoreloom.operators.blends import (
 )
 from scoreloom.operators.joins import join_names
 from scoreloom.operators.losses import Normalizer
-from scoreloom.operators.profiles import class_totals, describe_scores
+from scoreloom.operators.profiles import describe_scores
 from scoreloom.operators.scores import (
     count_repeats,
     current_scores,
@@ -62,14 +62,12 @@ def submit_product_blends(
         if describe:
             described = describe_scores(complete.withColumnRenamed("blend", "model"), classes)
             reports["description"] = described.withColumnRenamed("model", "blend")
-        reports["class_totals"] = class_totals(complete, ["blend"], classes)
-        concurrently(
-            out.spark,
-            [
-                lambda: write_submissions(complete, "blend", list(blends), folder, classes),
-                lambda: version.write_reports(**reports),
-            ],
-        )
+
+        def write() -> None:
+            totals = write_submissions(complete, "blend", list(blends), folder, classes)
+            version.write_reports(class_totals=totals)
+
+        concurrently(out.spark, [write, lambda: version.write_reports(**reports)])
     return complete
 
 
@@ -166,17 +164,10 @@ def blend_score_files(
     with persisted(count_repeats(loaded)) as scores, out.publish() as version:
         products = product_blends(scores.where("n_rows = 1"), {"all": models})
         blended = (version / "scores").write_table(complete_rows(products).drop("blend"))
-        reports = {
-            "class_totals": class_totals(blended, [], classes),
-            "missing_ids": missing_ids(scores.join(blended, "id", "left_anti"), models),
-            "repeated_ids": repeated_ids(scores),
-        }
-        concurrently(
-            out.spark,
-            [
-                lambda: write_submission(blended, version / "submission", classes),
-                lambda: version.write_reports(**reports),
-            ],
+        version.write_reports(
+            class_totals=write_submission(blended, version / "submission", classes),
+            missing_ids=missing_ids(scores.join(blended, "id", "left_anti"), models),
+            repeated_ids=repeated_ids(scores),
         )
     return blended
 

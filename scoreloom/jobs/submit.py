@@ -38,31 +38,35 @@ def submit(
     """Publish each model's current scores as a submission of probabilities in ``out/<name>``.
 
     The default name is the time of the run; a rerun under the same name replaces the submissions.
-    Reports the dropped rows and a summary before and after normalising, and returns the class
-    totals written. The ``description`` report has the exact quartiles too; they take further
-    passes, which ``describe=False`` saves.
+    Returns the class totals written, which for a single model are taken during the write.
+
+    Reports those totals, the dropped rows, and a ``description`` of the scores before and after
+    normalising. Its exact quartiles take a further pass, which ``describe=False`` saves; then only
+    ``summary_raw`` and ``summary_normalized`` are written.
     """
     classes = classes or score_classes(history)
     with (
         persisted(latest_scores(history)) as latest,
         (out / (name or timestamp_name())).publish() as version,
     ):
-        models, raw = distinct_names(latest), sound_rows(latest)
+        models, raw = distinct_names(latest), sound_rows(latest).drop("written_at")
         probabilities, folder = normalizer(raw), version / "submissions"
+
+        def write() -> DataFrame:
+            totals = write_submissions(probabilities, "model", models, folder, classes)
+            return version.write_reports(class_totals=totals)["class_totals"]
+
+        def report() -> None:
+            version.write_reports(
+                summary_raw=summarize_scores(raw, ["model"], classes),
+                summary_normalized=summarize_scores(probabilities, ["model"], classes),
+                dropped_rows=latest.where(f"NOT {is_sound(latest)}"),
+            )
+
+        steps = [write, report]
         if describe:
-            version.write_reports(description=describe_scores(raw, classes))
-        _, reports = concurrently(
-            out.spark,
-            [
-                lambda: write_submissions(probabilities, "model", models, folder, classes),
-                lambda: version.write_reports(
-                    summary_raw=summarize_scores(raw, ["model"], classes),
-                    summary_normalized=summarize_scores(probabilities, ["model"], classes),
-                    dropped_rows=latest.where(f"NOT {is_sound(latest)}"),
-                ),
-            ],
-        )
-    return reports["summary_normalized"].select("model", "label", "n_rows", "total")
+            steps.append(lambda: version.write_reports(description=describe_scores(raw, classes)))
+        return concurrently(out.spark, steps)[0]
 
 
 def submit_on_template(history: DataFrame, template: DataFrame, out: Folder) -> DataFrame:

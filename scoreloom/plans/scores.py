@@ -81,7 +81,7 @@ def align_to_template(spark: SparkSession, data_dir: str) -> DataFrame:
 def submit_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a submission of probabilities per model, and return the class totals written."""
     out = Folder.for_run(spark, "submissions")
-    return submit.submit(_history(spark, data_dir), out, describe=False)
+    return submit.submit(_history(spark, data_dir), out)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

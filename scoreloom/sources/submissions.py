@@ -9,11 +9,13 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scoreloom.functions import sql
 from scoreloom.operators.joins import join_names
+from scoreloom.operators.profiles import class_totals
+from scoreloom.runtime import local_table
 from scoreloom.schema import numbered, score_columns
 from scoreloom.sources.folders import Folder
 
@@ -32,10 +34,19 @@ def write_csv(rows: DataFrame, folder: Folder, *partition_by: str, header: bool
     )
 
 
-def write_submission(scores: DataFrame, folder: Folder, classes: Sequence[str]) -> None:
-    """Write one submission with the scores as they are."""
-    rows = scores.selectExpr("id", *_headed(scores, classes))
-    write_csv(rows.sortWithinPartitions("id"), folder)
+def write_submission(scores: DataFrame, folder: Folder, classes: Sequence[str]) -> DataFrame:
+    """Write one submission with the scores as they are, and return its ``class_totals``.
+
+    The totals are taken from the rows as they pass into the files. They cost no second pass, and
+    hold for what was written even if the scores would come out otherwise when computed again.
+    """
+    seen, columns = Observation(), score_columns(scores)
+    measures = [F.count("*").alias("n_rows"), *(F.sum(name).alias(name) for name in columns)]
+    rows = scores.select("id", *columns).observe(seen, *measures)
+    write_csv(rows.selectExpr("id", *_headed(rows, classes)).sortWithinPartitions("id"), folder)
+    measured = seen.get
+    totals = [(label, measured["n_rows"], measured[name]) for label, name in zip(classes, columns)]
+    return local_table(folder.spark, totals, "label STRING, n_rows BIGINT, total DOUBLE")
 
 
 def read_submission(folder: Folder, classes: Sequence[str]) -> DataFrame:
@@ -53,14 +64,23 @@ def export_submission(source: Folder, target: Folder) -> None:
 
 def write_submissions(
     scores: DataFrame, by: str, names: Sequence[str], folder: Folder, classes: Sequence[str]
-) -> None:
+) -> DataFrame:
     """Write one submission for each of the names in the column ``by``, all in a single pass.
 
     Each goes to the subfolder ``name=<folder_name(name)>``; an index keeps the exact names.
     Rows are regrouped so that a task writes few files, each name in enough slices to keep all cores
     busy. Rebalancing splits the slices of a dominant name further.
+
+    Returns the ``class_totals`` of the names that have rows. A lone submission is written where
+    its rows lie and totalled on the way; the totals of several are computed when they are read.
     """
     subfolders = {name: folder_name(name) for name in names}
+    named = scores.where(sql.is_in(by, names))
+    if len(subfolders) == 1:
+        totals = write_submission(named, folder / f"name={subfolders[names[0]]}", classes)
+        folder.write_json(_INDEX, subfolders)
+        return totals.where("n_rows > 0").selectExpr(f"{sql.string(names[0])} AS {by}", "*")
+
     n_slices = math.ceil(4 * folder.spark.sparkContext.defaultParallelism / max(len(names), 1))
     rows = join_names(scores, subfolders.items(), f"{by} STRING, subfolder STRING", by).selectExpr(
         "subfolder AS name",
@@ -71,6 +91,7 @@ def write_submissions(
     regrouped = rows.hint("rebalance", "name", "slice").drop("slice")
     write_csv(regrouped.sortWithinPartitions("name", "id"), folder, "name")
     folder.write_json(_INDEX, subfolders)
+    return class_totals(named, [by], classes)
 
 
 def read_submissions(folder: Folder, by: str, classes: Sequence[str]) -> DataFrame:
