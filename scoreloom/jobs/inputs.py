@@ -14,6 +14,7 @@ from scoreloom.functions import sql
 from scoreloom.functions.labels import class_code
 from scoreloom.jobs.prepare import check_label_domain
 from scoreloom.ml.features import FeatureChain, Transform
+from scoreloom.ml.journal import Journal
 from scoreloom.ml.predictor import Predictor
 from scoreloom.ml.recipes import Recipe
 from scoreloom.operators.datasets import pack_items, set_aside, stack_splits, usable
@@ -87,6 +88,10 @@ class CheckedItems(NamedTuple):
         """What a restart compares, to tell whether a published model is still the right one."""
         return f"{recipe.settings} on {self.fingerprint}"
 
+    def resumable(self, recipe: Recipe, out: Folder) -> Recipe:
+        """The recipe such that its fit to these items keeps its progress in ``out/progress``."""
+        return recipe.with_journal(Journal(out / "progress", self.settings(recipe)))
+
 
 @dataclass(frozen=True)
 class PreparedItems:

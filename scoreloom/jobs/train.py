@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
 from scoreloom.jobs.inputs import PreparedItems, TrainingData, checked_items, with_features
+from scoreloom.ml.forest import ForestModel
 from scoreloom.ml.network_learner import NetworkLearner, NetworkModel
 from scoreloom.ml.predictor import Predictor
 from scoreloom.ml.recipes import Recipe
 from scoreloom.operators import blends, labels, losses
 from scoreloom.operators.datasets import pack_items, set_aside, usable, with_known_class
-from scoreloom.operators.profiles import class_totals
 from scoreloom.operators.splits import SEED, random_holdout
 from scoreloom.operators.templates import on_template
 from scoreloom.runtime import concurrently, persisted, spread, union_all
@@ -34,12 +34,13 @@ def train_models(
     """Train each recipe and publish its model, scores, submission and reports in ``out/<name>``.
 
     Recipes train side by side, and those with the same features share them. With ``resume``, a
-    recipe that is already published with the same settings and inputs is skipped. Returns each
-    recipe's scores for the items of both splits.
+    recipe that is already published with the same settings and inputs is skipped, and a network
+    that was stopped goes on from its last pass. Data without a template gives no submissions.
+    Returns each recipe's scores for the items of both splits.
     """
     with checked_items(data, out) as items, ExitStack() as caches:
         pending = {
-            name: recipe
+            name: items.resumable(recipe, out / name) if resume else recipe
             for name, recipe in recipes.items()
             if not (resume and (out / name).is_finished(items.settings(recipe)))
         }
@@ -56,13 +57,15 @@ def train_models(
 def score_items(trained: Folder, counts: DataFrame, out: Folder) -> DataFrame:
     """Score a count table with the model last published in ``trained``, and write a submission.
 
-    Reports the items that could not be scored.
+    Reports the class totals written, and the items that could not be scored.
     """
     predictor = Predictor.load(trained.current() / "model")
     with out.publish() as version:
         scores = (version / "scores").write_table(predictor.score(counts))
-        write_submission(scores, version / "submission", predictor.classes)
-        version.write_reports(set_aside=set_aside(pack_items(counts, predictor.feature_names)))
+        version.write_reports(
+            class_totals=write_submission(scores, version / "submission", predictor.classes),
+            set_aside=set_aside(pack_items(counts, predictor.feature_names)),
+        )
     return scores
 
 
@@ -74,7 +77,7 @@ def score_training_rows(data: TrainingData, recipe: Recipe, out: Folder) -> Data
     with checked_items(data, out) as items, out.publish(items.settings(recipe)) as version:
         counted = items.rows.where("split = 'train'").selectExpr("*", "features AS counts")
         with with_features(counted, recipe.features, data) as prepared:
-            predictor = prepared.fit(recipe)
+            predictor = prepared.fit(items.resumable(recipe, out))
             scores = _mark_held_out(predictor.score_prepared(prepared.rows), recipe)
             decode = labels.decode_ordinal if "score" in scores.columns else labels.decode_top_class
             rows = (version / "scores").write_table(decode(scores, data.classes))
@@ -97,7 +100,7 @@ def trace_training(data: TrainingData, recipe: Recipe, out: Folder) -> DataFrame
     """Train a network, publish the model of its best epoch, and return the learning curve."""
     with checked_items(data, out) as items:
         with with_features(items.rows, recipe.features, data) as prepared:
-            predictor = prepared.fit(recipe)
+            predictor = prepared.fit(items.resumable(recipe, out))
     with out.publish(items.settings(recipe)) as version:
         predictor.save(version / "model")
         curve = predictor.model.learning_curve(out.spark)
@@ -165,27 +168,31 @@ def _train_and_publish(recipe: Recipe, prepared: PreparedItems, out: Folder, set
                 lambda: predictor.save(version / "model"),
             ],
         )
-        submitted = on_template(scores, data.template) if recipe.template_ids else scores
-        submitted = submitted.where("split = 'test'")
-        reports = _reports(scores, submitted, data)
-        if isinstance(predictor.model, NetworkModel):
-            reports["learning_curve"] = predictor.model.learning_curve(out.spark)
-        concurrently(
-            out.spark,
-            [
-                lambda: write_submission(submitted, version / "submission", data.classes),
-                lambda: version.write_reports(**reports),
-            ],
-        )
+        reports = _training_reports(scores.where("split = 'train'"), predictor)
+        steps = [partial(version.write_reports, **reports)]
+        if data.template is not None:
+            steps.append(partial(_submit, scores, recipe, data, version))
+        concurrently(out.spark, steps)
 
 
-def _reports(scores: DataFrame, submitted: DataFrame, data: TrainingData) -> dict[str, DataFrame]:
-    judged, scored = scores.where("split = 'train'"), scores.where("split = 'test'")
+def _training_reports(judged: DataFrame, predictor: Predictor) -> dict[str, DataFrame]:
     rounded = {name: f"round({name}, 3)" for name in losses.LOSSES}
-    return {
+    reports = {
         "training_logloss": losses.logloss(judged, by=[]),
         "training_losses": sql.with_exprs(losses.loss_report(judged, by=[]), rounded),
         "training_preview": judged.orderBy("id").limit(PREVIEW_ROWS),
-        "class_totals": class_totals(submitted, [], data.classes),
-        "unscored_ids": data.template.select("id").join(scored, "id", "left_anti"),
     }
+    if isinstance(predictor.model, NetworkModel):
+        reports["learning_curve"] = predictor.model.learning_curve(judged.sparkSession)
+    if isinstance(predictor.model, ForestModel):
+        reports["tree_sizes"] = predictor.model.tree_sizes()
+    return reports
+
+
+def _submit(scores: DataFrame, recipe: Recipe, data: TrainingData, version: Folder) -> None:
+    scored = scores.where("split = 'test'")
+    submitted = on_template(scored, data.template) if recipe.template_ids else scored
+    version.write_reports(
+        class_totals=write_submission(submitted, version / "submission", data.classes),
+        unscored_ids=data.template.select("id").join(scored, "id", "left_anti"),
+    )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions import sql
 from scoreloom.matrices import map_features
+from scoreloom.ml.journal import Journal
 from scoreloom.ml.network import Layer, Network
 from scoreloom.ml.saved_networks import load_layers, read_networks, save_networks
 from scoreloom.ml.shards import Shards, sharded
@@ -28,11 +29,13 @@ PER_CLASS = 0
 class NetworkLearner:
     """``layers`` ends with the output layer.
 
-    With the width ``PER_CLASS`` it learns the class indicators; with 1 it regresses the code.
+    With the width ``PER_CLASS`` it learns the class indicators; with 1 it regresses the code. A
+    ``journal`` lets a stopped fit go on; it is no setting, since it does not change the result.
     """
 
     layers: Sequence[Layer]
     training: Training
+    journal: Journal | None = field(default=None, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if self.layers[-1].width not in (PER_CLASS, 1):
@@ -58,7 +61,7 @@ class NetworkLearner:
         targets = np.eye(n_classes) if output.width == PER_CLASS else np.arange(n_classes)[:, None]
         layers = [*hidden, replace(output, width=targets.shape[1])]
         untrained = Network.random(n_features, layers, self.training.seed)
-        return NetworkModel(*train(untrained, shards, targets, self.training))
+        return NetworkModel(*train(untrained, shards, targets, self.training, self.journal))
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from scoreloom.ml.features import (
     ZScore,
 )
 from scoreloom.ml.forest import ForestLearner
+from scoreloom.ml.journal import Journal
 from scoreloom.ml.kernel_svm import KernelSvmLearner
 from scoreloom.ml.network import Layer, signed_log_error
 from scoreloom.ml.network_learner import PER_CLASS, NetworkLearner
@@ -26,6 +27,7 @@ TFIDF = (TfIdf,)
 PROJECTED = (TfIdf, PrincipalComponents)
 STABILIZED = (TfIdf, Anscombe, ZScore)
 STEEP_SLOPE = 2.0
+SYNC_ROWS = 2000
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,12 @@ class Recipe:
         training = replace(self.learner.training, **changes)
         return replace(self, learner=replace(self.learner, training=training))
 
+    def with_journal(self, journal: Journal) -> Recipe:
+        """The recipe such that a network's fit is recorded pass by pass, and can be resumed."""
+        if not isinstance(self.learner, NetworkLearner):
+            return self
+        return replace(self, learner=replace(self.learner, journal=journal))
+
 
 def _network(layers: Sequence[Layer], max_epochs: int, rate: float, **training) -> NetworkLearner:
     return NetworkLearner(tuple(layers), Training(max_epochs, optimizer=Adam(rate), **training))
@@ -73,7 +81,7 @@ def _steep(hidden: Sequence[int], max_epochs: int, holdout: float) -> Recipe:
 
 RECIPES = {
     "forest": Recipe(TFIDF, ForestLearner(n_trees=300), template_ids=True),
-    "pca_forest": Recipe(PROJECTED, ForestLearner(n_trees=200, max_depth=12), template_ids=True),
+    "pca_forest": Recipe(PROJECTED, ForestLearner(n_trees=200), template_ids=True),
     "svm_counts": Recipe(RAW_COUNTS, KernelSvmLearner(c=10), template_ids=True),
     "svm_tfidf": Recipe(TFIDF, KernelSvmLearner(c=10), template_ids=True),
     "softmax": Recipe(
@@ -126,10 +134,13 @@ RECIPES = {
 ORDINAL = Recipe(TFIDF, _network(_sigmoid(16) + _linear(1), max_epochs=1000, rate=0.04))
 
 
-def dropout_network(hidden: Sequence[int] = (1024, 512, 256), epochs: int = 50) -> Recipe:
+def dropout_network(
+    hidden: Sequence[int] = (1024, 512, 256), epochs: int = 50, sync_rows: int | None = SYNC_ROWS
+) -> Recipe:
     """A deep rectifier network with dropout (Srivastava et al., 2014), meant for ensembles.
 
-    It drops 5% of the inputs and half of every hidden layer's units.
+    It drops 5% of the inputs and half of every hidden layer's units. Its shards average their
+    weights after every ``sync_rows`` rows of each.
     """
     units = [(width, "relu") for width in hidden] + [(PER_CLASS, "softmax")]
     layers = [
@@ -146,5 +157,6 @@ def dropout_network(hidden: Sequence[int] = (1024, 512, 256), epochs: int = 50)
         max_squared_norm=10,
         batch_rows=128,
         epochs_per_pass=7,
+        sync_rows=sync_rows,
     )
     return Recipe((SqrtShift,), NetworkLearner(tuple(layers), training))

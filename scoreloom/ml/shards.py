@@ -28,7 +28,7 @@ from scoreloom.runtime import persisted
 MAX_SHARD_VALUES = 25_000_000
 # No task, and no collection, handles more partial sums than this.
 FAN_IN = 32
-_SUM_SCHEMA = "slot BIGINT, terms BINARY"
+SUM_SCHEMA = "slot BIGINT, terms BINARY"
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,8 @@ class Shard(NamedTuple):
     groups: np.ndarray
 
 
-ShardTask = Callable[[Shard, Any], Sequence[np.ndarray | float]]
+Terms = Sequence[np.ndarray | float]
+ShardTask = Callable[[Shard, Any], Terms]
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,8 @@ class Shards:
         """
         shared = self.blocks.sparkSession.sparkContext.broadcast(model)
         try:
-            sums = self.blocks.mapInArrow(partial(_run, task, shared), _SUM_SCHEMA)
-            n_sums = self.n_shards
-            while n_sums > FAN_IN:
-                teams = sums.selectExpr("*", f"slot DIV {FAN_IN} AS team").groupBy("team")
-                sums, n_sums = teams.applyInArrow(_add_team, _SUM_SCHEMA), -(-n_sums // FAN_IN)
-            return _add(sums.toArrow())
+            sums = self.blocks.mapInArrow(partial(_run, task, shared), SUM_SCHEMA)
+            return add_up(sums, self.n_shards)
         finally:
             shared.destroy()
 
@@ -106,6 +103,26 @@ def sharded(
         yield Shards(blocks, n_shards, n_rows)
 
 
+def unpack_shard(number: int, blocks: Iterable[pa.BinaryScalar]) -> Shard:
+    """The shard that consists of these ``Shards.blocks``, in their order."""
+    pieces = [pickle.loads(block.as_buffer()) for block in blocks]
+    return Shard(number, *map(np.concatenate, zip(*pieces)))
+
+
+def sum_row(slot: int, terms: Terms) -> pa.RecordBatch:
+    """The terms of the shard with that number, as a row of ``SUM_SCHEMA``."""
+    columns = [to_column(np.array([slot], np.int64)), to_column(pickle.dumps(list(terms)))]
+    return pa.record_batch(columns, ["slot", "terms"])
+
+
+def add_up(sums: DataFrame, n_sums: int) -> list[np.ndarray]:
+    """Add rows of ``SUM_SCHEMA`` in slot order, on the executors until few are left."""
+    while n_sums > FAN_IN:
+        branches = sums.selectExpr("*", f"slot DIV {FAN_IN} AS branch").groupBy("branch")
+        sums, n_sums = branches.applyInArrow(_add_branch, SUM_SCHEMA), -(-n_sums // FAN_IN)
+    return _add(sums.toArrow())
+
+
 def _pack(dtype: type, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cached as bytes, rows reach Python on every pass without being converted value by value."""
     for batch in batches:
@@ -117,20 +134,13 @@ def _pack(dtype: type, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _run(
     task: ShardTask, model: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = [pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"]]
-    if blocks:
+    if blocks := [block for batch in batches for block in batch["block"]]:
         number = TaskContext.get().partitionId()
-        terms = task(Shard(number, *map(np.concatenate, zip(*blocks))), model.value)
-        yield _sum_row(number, terms)
-
+        yield sum_row(number, task(unpack_shard(number, blocks), model.value))
 
-def _add_team(sums: pa.Table) -> pa.Table:
-    return pa.Table.from_batches([_sum_row(sums["team"][0].as_py(), _add(sums))])
 
-
-def _sum_row(slot: int, terms: Sequence[np.ndarray | float]) -> pa.RecordBatch:
-    columns = [to_column(np.array([slot], np.int64)), to_column(pickle.dumps(list(terms)))]
-    return pa.record_batch(columns, ["slot", "terms"])
+def _add_branch(sums: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([sum_row(sums["branch"][0].as_py(), _add(sums))])
 
 
 def _add(sums: pa.Table) -> list[np.ndarray]:

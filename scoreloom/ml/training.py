@@ -1,29 +1,39 @@
 """Data-parallel training of networks.
 
 Every shard starts a pass from the same weights and runs mini-batch descent over its own rows;
-the results are then averaged by row count (McDonald, Hall and Mann, 2010). Each pass also
-measures the averaged weights of the epochs before, so early stopping needs no pass of its own.
-Every choice is a setting of ``Training``; none follows from the cluster or the table's size.
+the results are then averaged by row count (McDonald, Hall and Mann, 2010). With ``sync_rows``, the
+shards of a team also average their weights every so many rows, without leaving their tasks
+(hierarchical local descent; Lin et al., 2020). Each pass also measures the averaged weights of the
+epochs before, so early stopping needs no pass of its own.
+
+Every choice is a setting of ``Training``. The number of shards follows from its layout and the
+number of rows; nothing follows from the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise, starmap
+from itertools import islice, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
 from scoreloom.matrices import tiles
+from scoreloom.ml.journal import Journal
 from scoreloom.ml.network import ErrorSignal, Network, plain_error
 from scoreloom.ml.optimizers import Adadelta, Adam
-from scoreloom.ml.shards import Shard, ShardLayout, Shards
+from scoreloom.ml.shards import Shard, ShardLayout, Shards, Terms
+from scoreloom.ml.teams import TeamSum, in_teams
 
 # Rows that go through a network at a time, and parameters updated at a time: both stay in cache.
 _TILE_ROWS = 2048
 _TILE_PARAMETERS = 32_768
+# A team adds weights as whole multiples of 1 / _WEIGHT_SCALE, which they must not outgrow.
+_WEIGHT_SCALE = 2.0**40
+_LARGEST_WEIGHT = 2.0**22
 
 
 @dataclass(frozen=True)
@@ -36,8 +46,11 @@ class Training:
         cross_entropy: Minimise the log loss of a softmax output instead of the squared error.
         max_squared_norm: A cap on the sum of each unit's squared incoming weights.
         batch_rows: The most rows in a mini-batch.
-        epochs_per_pass: The epochs between two averagings. The first pass has only one, because
-            young networks drift apart fastest.
+        epochs_per_pass: The epochs between two averagings of all shards. The first pass has only
+            one, because young networks drift apart fastest.
+        sync_rows: If set, a team averages its weights whenever each of its shards has trained on
+            about so many rows, and at the end of each epoch.
+        team_shards: The most shards in such a team.
         layout: How the rows are divided among the tasks.
     """
 
@@ -52,6 +65,8 @@ class Training:
     max_squared_norm: float | None = None
     batch_rows: int = 32
     epochs_per_pass: int = 5
+    sync_rows: int | None = None
+    team_shards: int = 32
     layout: ShardLayout = ShardLayout()
     seed: int = 1
 
@@ -69,35 +84,71 @@ def kept_epoch(history: Sequence[Epoch]) -> Epoch:
     return min(history, key=lambda epoch: epoch.holdout_error)
 
 
+@dataclass
+class _Progress:
+    """All that one pass hands to the next.
+
+    ``state`` stacks the weights and the optimiser's two averages. ``unmeasured`` holds the weights
+    after each epoch of the last pass, and ``best`` those of the kept epoch.
+    """
+
+    state: np.ndarray
+    unmeasured: np.ndarray
+    best: np.ndarray
+    history: list[Epoch] = field(default_factory=list)
+    n_passes: int = 0
+
+    @classmethod
+    def start(cls, network: Network, journal: Journal | None) -> _Progress:
+        if journal and (entry := journal.latest()):
+            n_passes, arrays = entry
+            errors = arrays.pop("errors").tolist()
+            history = [Epoch(number, *pair) for number, pair in enumerate(errors, 1)]
+            return cls(**arrays, history=history, n_passes=n_passes)
+        state = np.zeros((3, len(network.parameters)), np.float32)
+        state[0] = network.parameters
+        return cls(state, state[:0], state[0])
+
+    def record(self, journal: Journal) -> None:
+        arrays = {"state": self.state, "unmeasured": self.unmeasured, "best": self.best}
+        journal.record(self.n_passes, arrays | {"errors": [epoch[1:] for epoch in self.history]})
+
+
 def train(
-    network: Network, shards: Shards, targets: np.ndarray, training: Training
+    network: Network,
+    shards: Shards,
+    targets: np.ndarray,
+    training: Training,
+    journal: Journal | None = None,
 ) -> tuple[Network, list[Epoch]]:
     """Train on group 0 of the shards and hold out group 1; ``targets`` has a row per class code.
 
     Returns the trained network and, if rows are held out, the errors of every finished epoch.
-    Without rows to train on, the network comes back blank.
+    Without rows to train on, the network comes back blank. With a ``journal``, every pass is
+    recorded there, and a fit that was stopped goes on from its last one to the same result.
     """
     if not shards.n_rows:
         return network.blank(), []
-    shape = network.with_parameters(None)
-    task = partial(_train_shard, shape, targets.astype(np.float32), training)
-    state = np.zeros((3, len(network.parameters)), np.float32)
-    state[0] = network.parameters
-    history, unmeasured, best = [], [], state[0]
-
-    for epochs in _passes(training):
-        sizes, errors, states, snapshots = shards.sum(task, (epochs, state, unmeasured))
-        for parameters, squared_errors in zip(unmeasured, errors):
-            history.append(Epoch(len(history) + 1, *_mean_errors(squared_errors, sizes)))
-            if kept_epoch(history) == history[-1]:
-                best = parameters
-            if len(history) - kept_epoch(history).number >= training.patience:
-                return network.with_parameters(best.astype(np.float64)), history
-        if not sizes[0]:
-            return network.blank(), []
-        state, unmeasured = states / int(sizes[0]), snapshots / int(sizes[0])
-    final = best if training.holdout else state[0]
-    return network.with_parameters(final.astype(np.float64)), history
+    now = _Progress.start(network, journal)
+    task = partial(_train_team, network.with_parameters(None), targets.astype(np.float32), training)
+    with _pass_runner(shards, task, training) as run_pass:
+        for epochs in islice(_passes(training), now.n_passes, None):
+            sizes, errors, states, snapshots = run_pass((epochs, now.state, now.unmeasured))
+            for parameters, squared_errors in zip(now.unmeasured, errors):
+                epoch = Epoch(len(now.history) + 1, *_mean_errors(squared_errors, sizes))
+                now.history.append(epoch)
+                if kept_epoch(now.history) == epoch:
+                    now.best = parameters
+                if epoch.number - kept_epoch(now.history).number >= training.patience:
+                    return network.with_parameters(now.best.astype(np.float64)), now.history
+            if not sizes[0]:
+                return network.blank(), []
+            now.state, now.unmeasured = states / int(sizes[0]), snapshots / int(sizes[0])
+            now.n_passes += 1
+            if journal:
+                now.record(journal)
+    final = now.best if training.holdout else now.state[0]
+    return network.with_parameters(final.astype(np.float64)), now.history
 
 
 def descend(
@@ -132,53 +183,111 @@ def _mean_errors(squared_errors: np.ndarray, sizes: np.ndarray) -> tuple[float,
     return fit_error, float(squared_errors[1] / sizes[1]) if sizes[1] else fit_error
 
 
-def _train_shard(
-    shape: Network, targets: np.ndarray, training: Training, shard: Shard, model: tuple
-) -> list[np.ndarray]:
-    """One shard's part of a pass. Weights come back multiplied by the rows they were fitted on."""
+@contextmanager
+def _pass_runner(shards: Shards, task: Callable, training: Training) -> Iterator[Callable]:
+    """A function that runs one pass. Without ``sync_rows`` every shard works by itself."""
+    if training.sync_rows:
+        with in_teams(shards, training.team_shards) as teams:
+            yield partial(teams.sum, task)
+    else:
+        yield partial(shards.sum, lambda shard, model: task([shard], model, None)[0])
+
+
+class _Replica:
+    """One shard's copy of the network and of the optimiser's state, during a pass."""
+
+    def __init__(
+        self,
+        shape: Network,
+        targets: np.ndarray,
+        training: Training,
+        shard: Shard,
+        state: np.ndarray,
+    ) -> None:
+        self.training, self.shard, self.wanted = training, shard, targets[shard.codes]
+        self.fit_rows = np.flatnonzero(shard.groups == 0)
+        self.state = state.copy()
+        self.network = shape.with_parameters(self.state[0])
+        self.snapshots: list[np.ndarray] = []
+
+    def stints(self, epoch: int, n_stints: int) -> Iterator[None]:
+        """Train for one epoch, pausing after each of so many equal parts of it."""
+        rng = np.random.default_rng([self.training.seed, epoch, self.shard.number])
+        for stint in np.array_split(rng.permutation(self.fit_rows), n_stints):
+            if len(stint):
+                for rows in np.array_split(stint, -(-len(stint) // self.training.batch_rows)):
+                    self._step(rows, rng)
+            yield
+
+    def terms(self, unmeasured: np.ndarray) -> Terms:
+        """The shard's part of a pass. Weights are multiplied by the rows they were fitted on."""
+        features, groups = self.shard.features, self.shard.groups
+        errors = np.zeros((len(unmeasured), 2))
+        for by_group, network in zip(errors, map(self.network.with_parameters, unmeasured)):
+            for tile in tiles(len(groups), _TILE_ROWS):
+                misses = self.wanted[tile] - network.outputs(features[tile])
+                by_group += np.bincount(groups[tile], (misses * misses).mean(axis=1), minlength=2)
+        weighted = (np.array(rows) * len(self.fit_rows) for rows in (self.state, self.snapshots))
+        return [np.bincount(groups, minlength=2), errors, *weighted]
+
+    def _step(self, rows: np.ndarray, rng: np.random.Generator) -> None:
+        training, state, inputs = self.training, self.state, self.shard.features[rows]
+        gradient = self.network.gradient(
+            inputs, self.wanted[rows], training.error_signal, training.cross_entropy, rng
+        )
+        for tile in tiles(len(gradient), _TILE_PARAMETERS):
+            if training.l1 or training.l2:
+                weights = state[0, tile]
+                gradient[tile] += training.l1 * np.sign(weights) + training.l2 * weights
+            training.optimizer.step(*state[:, tile], gradient[tile])
+        if training.max_squared_norm:
+            for weights, _ in self.network.split(state[0]):
+                norms = np.einsum("ij,ij->i", weights, weights)
+                over = norms > training.max_squared_norm
+                weights[over] *= np.sqrt(training.max_squared_norm / norms[over])[:, None]
+
+
+def _train_team(
+    shape: Network,
+    targets: np.ndarray,
+    training: Training,
+    shards: Sequence[Shard],
+    model: tuple,
+    team_sum: TeamSum | None,
+) -> list[Terms]:
+    """One pass over the shards that a task holds, in step with the rest of their team, if any."""
     epochs, state, unmeasured = model
-    wanted = targets[shard.codes]
-    errors = np.zeros((len(unmeasured), 2))
-    for by_group, parameters in zip(errors, unmeasured):
-        for tile in tiles(len(wanted), _TILE_ROWS):
-            misses = wanted[tile] - shape.with_parameters(parameters).outputs(shard.features[tile])
-            by_group += np.bincount(shard.groups[tile], (misses * misses).mean(axis=1), minlength=2)
-
-    fit_rows = np.flatnonzero(shard.groups == 0)
-    n_batches = -(-len(fit_rows) // training.batch_rows)
-    state = state.copy()
-    network = shape.with_parameters(state[0])
-    snapshots = []
+    replicas, n_stints = [_Replica(shape, targets, training, shard, state) for shard in shards], 1
+    if team_sum:
+        own_rows = sum(len(replica.fit_rows) for replica in replicas)
+        n_rows, n_shards = team_sum(np.array([own_rows, len(shards)], np.int64)).tolist()
+        n_stints = -(-n_rows // (n_shards * training.sync_rows))
     for epoch in epochs:
-        rng = np.random.default_rng([training.seed, epoch, shard.number])
-        if len(fit_rows):
-            for rows in np.array_split(rng.permutation(fit_rows), n_batches):
-                _step(network, state, shard.features[rows], wanted[rows], training, rng)
+        running = [replica.stints(epoch, n_stints) for replica in replicas]
+        for _ in range(n_stints):
+            for stints in running:
+                next(stints)
+            if team_sum:
+                _average_weights(replicas, state.shape[1], n_rows, team_sum)
         if training.holdout:
-            snapshots.append(state[0] * len(fit_rows))
-    sizes = np.bincount(shard.groups, minlength=2)
-    return [sizes, errors, state * len(fit_rows), np.array(snapshots)]
+            for replica in replicas:
+                replica.snapshots.append(replica.state[0].copy())
+    return [replica.terms(unmeasured) for replica in replicas]
 
 
-def _step(
-    network: Network,
-    state: np.ndarray,
-    inputs: np.ndarray,
-    wanted: np.ndarray,
-    training: Training,
-    rng: np.random.Generator,
+def _average_weights(
+    replicas: Sequence[_Replica], n_weights: int, team_rows: int, team_sum: TeamSum
 ) -> None:
-    """One mini-batch update of ``state``, whose first row is the network's parameter vector."""
-    gradient = network.gradient(inputs, wanted, training.error_signal, training.cross_entropy, rng)
-    for tile in tiles(len(gradient), _TILE_PARAMETERS):
-        if training.l1 or training.l2:
-            gradient[tile] += training.l1 * np.sign(state[0, tile]) + training.l2 * state[0, tile]
-        training.optimizer.step(*state[:, tile], gradient[tile])
-    if training.max_squared_norm:
-        for weights, _ in network.split(state[0]):
-            norms = np.einsum("ij,ij->i", weights, weights)
-            over = norms > training.max_squared_norm
-            weights[over] *= np.sqrt(training.max_squared_norm / norms[over])[:, None]
+    """The optimiser's averages stay each shard's own until the pass ends."""
+    scaled = np.zeros(n_weights, np.int64)
+    for replica in replicas:
+        weights, share = replica.state[0], len(replica.fit_rows) / team_rows
+        if not np.abs(weights).max() < _LARGEST_WEIGHT:
+            raise FloatingPointError("training has diverged; lower the learning rate")
+        scaled += (weights * (share * _WEIGHT_SCALE)).astype(np.int64)
+    mean = team_sum(scaled).astype(np.float32) / _WEIGHT_SCALE
+    for replica in replicas:
+        replica.state[0] = mean
 
 
 def _exact_gradients(

@@ -67,6 +67,11 @@ class Folder:
         """The number of a folder that is a version."""
         return int(self.name.removeprefix("v"))
 
+    @property
+    def absolute(self) -> str:
+        """The path with its file system, as a table's location must be given."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def uri(self) -> str:
         """The absolute, percent-encoded address, for readers and writers other than Spark's."""
@@ -86,15 +91,31 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def write_json(self, name: str, value: Any) -> None:
-        """Store a small document such as fitted statistics or a run's settings."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a new file of a few megabytes at most."""
         overwrite = False
         with closing(self._file_system.create((self / name)._hadoop_path, overwrite)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
+        self._own_files.add(name)
 
-    def read_json(self, name: str) -> Any:
+    def read_bytes(self, name: str) -> bytes:
         with closing(self._file_system.open((self / name)._hadoop_path)) as stream:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes()
+
+    def discard(self, name: str) -> None:
+        """Remove a file that was written through this very object; any other is refused."""
+        if name not in self._own_files:
+            raise PermissionError(f"{(self / name).path} was not written here")
+        recursive = False
+        self._file_system.delete((self / name)._hadoop_path, recursive)
+        self._own_files.remove(name)
+
+    def write_json(self, name: str, value: Any) -> None:
+        """Store a small document such as fitted statistics or a run's settings."""
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def read_json(self, name: str) -> Any:
+        return json.loads(self.read_bytes(name))
 
     def write_table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows as Parquet and return them as read back, with their lineage cut."""
@@ -152,6 +173,10 @@ class Folder:
         in_name_order = self._file_system.globStatus(pattern._hadoop_path) or []
         return (self / entry.getPath().getName() for entry in reversed(in_name_order))
 
+    @cached_property
+    def _own_files(self) -> set[str]:
+        return set()
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
