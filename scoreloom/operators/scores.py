@@ -14,6 +14,8 @@ from scoreloom.operators.joins import join_names, lookup_join
 from scoreloom.runtime import collect_bounded
 from scoreloom.schema import numbered, score_columns
 
+# The metadata of the ``id`` column of a table that is stored in buckets by id.
+BUCKETED = {"bucketed": True}
 # A raw row sum closer to zero than this counts as zero.
 _ZERO_SUM = 1e-9
 # By how much a probability must pass the threshold, so that rounding never decides.
@@ -29,6 +31,20 @@ def latest_rows(
     return sql.aggregate(rows, keys, latest).select(*rows.columns)
 
 
+def is_bucketed(scores: DataFrame) -> bool:
+    """Whether the rows come from a table that is bucketed by id. This is only ever a hint."""
+    return scores.schema["id"].metadata == BUCKETED
+
+
+def by_id(scores: DataFrame) -> DataFrame:
+    """Bring the rows of each id together, before they are multiplied by the blends that use them.
+
+    Bucketed rows stay where they are. Should they have been moved since they were read, Spark adds
+    the shuffle wherever a later step needs it.
+    """
+    return scores.withMetadata("id", {}) if is_bucketed(scores) else scores.repartition("id")
+
+
 def of_models(scores: DataFrame, models: Sequence[str]) -> DataFrame:
     """Only the rows of these models, by a filter that reaches the scan."""
     return scores.where(sql.is_in("model", models))

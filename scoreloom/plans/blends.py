@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.jobs import blend
 from scoreloom.jobs.compare import compare_models, report_file_losses
 from scoreloom.operators import blends, comparison, tuning
-from scoreloom.operators.scores import distinct_names
+from scoreloom.operators.scores import current_scores, distinct_names
 from scoreloom.plans.tables import judged_train_scores
+from scoreloom.sources.bucketed_scores import publish_bucketed
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.tables import read_table
 
@@ -54,6 +55,12 @@ def blend_loss_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return blends.blend_losses(judged_train_scores(spark, data_dir), _members(spark, data_dir))
 
 
+def blend_member_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scores in buckets by id, and tell how close each listed blend is to each member."""
+    stored = publish_bucketed(_history(spark, data_dir), Folder.for_run(spark, "bucketed-scores"))
+    return blends.member_agreement(current_scores(stored), _members(spark, data_dir))
+
+
 def pair_blend_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For any two models, how much their product blend gains over the better one."""
     models = distinct_names(read_table(spark, data_dir, "train_scores"))
