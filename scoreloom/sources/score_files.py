@@ -1,8 +1,9 @@
 """Delivered score files: an id column of any name, then the classes in any order."""
 
+import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.functions import sql
 from scoreloom.functions.probabilities import is_finite
@@ -11,6 +12,22 @@ from scoreloom.runtime import checkpointed
 from scoreloom.schema import CLASSES, numbered
 from scoreloom.sources import lines as text
 
+_IS_CSV = "endswith(path, '.csv')"
+
+
+def model_of_path(model_per_file: bool) -> str:
+    """The model that a file's ``path`` names: the file itself, or else its folder."""
+    folder = "left(path, length(path) - length(substring_index(path, '/', -1)) - 1)"
+    return "path" if model_per_file else f"if(contains(path, '/'), {folder}, path)"
+
+
+def short_model_name(spark: SparkSession, paths: Sequence[str], model_per_file: bool) -> str:
+    """``model_of_path`` less the folders that all CSV files share, found from their listing."""
+    files = text.list_files(spark, list(paths)).where(_IS_CSV)
+    model = model_of_path(model_per_file)
+    extremes = files.selectExpr(f"nvl(min({model}), '')", f"nvl(max({model}), '')").first()
+    return f"substring({model}, {os.path.commonprefix(list(extremes)).rfind('/') + 2})"
+
 
 def parse_score_lines(
     lines: DataFrame, classes: Sequence[str] = CLASSES, model_per_file: bool = False
@@ -26,7 +43,7 @@ def parse_score_lines(
     n_classes = len(classes)
     fault = text.line_fault("line", str(n_classes + 1), text.DECIMAL_NUMBER, n_classes)
     status = f"""CASE
-        WHEN NOT endswith(path, '.csv') THEN 'not_csv'
+        WHEN NOT {_IS_CSV} THEN 'not_csv'
         WHEN places IS NULL THEN 'bad_header'
         WHEN line_no = 1 THEN 'header'
         ELSE {fault}
@@ -40,15 +57,13 @@ def parse_score_lines(
         .selectExpr("*", f"coalesce(verdict, if({finite}, 'accepted', 'not_finite')) AS status")
     )
 
-    folder = "left(path, length(path) - length(substring_index(path, '/', -1)) - 1)"
-    model = "path" if model_per_file else f"if(contains(path, '/'), {folder}, path)"
     first_field = text.stripped("substring_index(line, ',', 1)")
     return typed.selectExpr(
         "path",
         "line_no",
         "line",
         "status",
-        f"{model} AS model",
+        f"{model_of_path(model_per_file)} AS model",
         f"if(status = 'accepted', bigint({first_field}), NULL) AS id",
         *[
             f"if(status = 'accepted', numbers[places[{code}]], NULL) AS {column}"
@@ -59,7 +74,7 @@ def parse_score_lines(
 
 def _class_places(lines: DataFrame, classes: Sequence[str]) -> DataFrame:
     """For each file with a good header, the field (from 0) that holds each class."""
-    headers = lines.where("line_no = 1").selectExpr("path", f"{text.fields('line')} AS names")
+    headers = text.header_lines(lines).selectExpr("path", f"{text.fields('line')} AS names")
     after_id = f"slice(names, 2, {len(classes)})"
     places = f"transform({sql.strings(classes)}, name -> int(array_position({after_id}, name)))"
     return checkpointed(

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from scoreloom.jobs import blend, ingest
-from scoreloom.sources.lines import read_lines
+from scoreloom.sources.lines import header_lines, read_lines
 from scoreloom.sources.tables import read_counts
 from tests.support import THREE, csv_content, tuples
 
@@ -44,6 +44,29 @@ def test_no_line_is_lost_when_the_number_of_cores_changes(spark, tmp_path):
     assert tuples(lines.drop("path")) == sorted([(n, str(n)) for n in range(1, 5001)] * 3)
 
 
+def test_only_an_index_is_stored_and_headers_come_from_it(spark, tmp_path):
+    def stored_files():
+        return set(filter(Path.is_file, Path(spark.conf.get("spark.checkpoint.dir")).rglob("*")))
+
+    text = HEADER + "".join(f"{number},{number**0.5},0,0\n" for number in range(50_000))
+    folder, before = deliver(tmp_path / "in", {"a.csv": text, "empty.csv": ""}), stored_files()
+    lines = read_lines(spark, folder)
+    assert lines.count() == 50_001
+    assert sum(file.stat().st_size for file in stored_files() - before) < 10_000
+
+    (tmp_path / "in" / "a.csv").unlink()
+    assert tuples(header_lines(lines).drop("path")) == [(1, HEADER.strip())]
+
+
+def test_files_of_other_models_are_not_opened(tmp_path, out):
+    files = {f"runs/{model}/1.csv": f"{HEADER}1,1,0,0\n" for model in ("a b+c", "x/a b+c")}
+    folder = deliver(tmp_path / "in", files | {"runs/broken/1.csv.gz": "this is not gzip"})
+    scores = ingest.load_score_files([folder], out, THREE, models=["a b+c"])
+    assert tuples(scores) == [("a b+c", 1, 1, 0, 0)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingest.load_score_files([folder], out, THREE)
+
+
 def test_a_changed_file_replaces_its_earlier_rows(spark, tmp_path, out):
     first = {"a.csv": "id,feat_1\n1,5\n2,x\n3,7\n", "b.csv": "id,feat_1\n9,9\n"}
     repaired = {"a.csv": "id,feat_1\n1,5\n3,7\n4,8\n"}
