@@ -12,6 +12,7 @@ from scoreloom.functions.probabilities import EPSILON
 from scoreloom.jobs import (
     blend,
     compare,
+    delivered,
     ensembles,
     ingest,
     networks,
@@ -22,7 +23,7 @@ from scoreloom.jobs import (
     train,
 )
 from scoreloom.jobs.inputs import TrainingData
-from scoreloom.ml.recipes import RECIPES, dropout_network
+from scoreloom.ml.recipes import RECIPES, SYNC_ROWS, Recipe, dropout_network
 from scoreloom.ml.saved_networks import read_networks
 from scoreloom.operators import splits
 from scoreloom.operators.blends import Blends, number_members, read_blends
@@ -33,6 +34,7 @@ from scoreloom.plans.catalog import QUERIES
 from scoreloom.runtime import fingerprint
 from scoreloom.schema import CLASSES, N_FEATURES, template_classes
 from scoreloom.session import cluster_session, local_session
+from scoreloom.sources.bucketed_scores import is_bucketed_folder, publish_bucketed, read_bucketed
 from scoreloom.sources.count_files import audit_count_files
 from scoreloom.sources.deliveries import stream_folder
 from scoreloom.sources.folders import Folder
@@ -49,7 +51,7 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "one of those listed below"},
     "data_dir": {"help": "a folder with the standard Parquet tables"},
     "files": {"nargs": "+", "help": "CSV files or folders of them"},
-    "scores": {"nargs": "+", "help": "a .parquet score table, or CSV files or folders of them"},
+    "scores": {"nargs": "+", "help": "a .parquet or bucketed score table, or CSV files or folders"},
     "recipes": {"nargs": "+", "choices": RECIPES, "metavar": "RECIPE", "help": ", ".join(RECIPES)},
     "model": {"help": "a recipe's folder in the output of the train command"},
     "submission": {"help": "the folder of one submission"},
@@ -87,11 +89,14 @@ _ARGUMENTS = {
     "--members": {"type": int, "default": 20, "help": "the number of networks in the ensemble"},
     "--hidden": {"type": int, "nargs": "+", "default": (1024, 512, 256), "help": "their widths"},
     "--epochs": {"type": int, "default": 50, "help": "their number of epochs"},
+    "--sync-rows": {"type": int, "default": SYNC_ROWS, "help": "a shard's rows between averagings"},
+    "--trained": {"nargs": "+", "required": True, "help": "folders that the train command wrote"},
+    "--buckets": {"type": int, "help": "the number of buckets; default: by the table's size"},
     "--recipes": {"nargs": "+", "choices": RECIPES, "metavar": "RECIPE", "default": list(RECIPES)},
     "--blend": {"nargs": "+", "default": retrain.DEFAULT_BLEND, "help": "the models to blend"},
 }
 _TRAINING = ("--train", "--test", "--template", "--strict", "--out")
-_ENSEMBLE = ("--members", "--hidden", "--epochs")
+_ENSEMBLE = ("--members", "--hidden", "--epochs", "--sync-rows")
 _SCORES = ("scores", "--model-per-file", "--classes", "--out")
 _BLEND = (*_SCORES, "--models", "--name")
 _STREAM = ("inbox", "--interval", "--out")
@@ -201,7 +206,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 @_command("ensemble", *_TRAINING, *_ENSEMBLE)
 def _ensemble(spark: SparkSession, options: Namespace) -> None:
     """Train dropout networks and write the sum of their probabilities."""
-    data, recipe = _training_data(spark, options), dropout_network(options.hidden, options.epochs)
+    data, recipe = _training_data(spark, options), _ensemble_member(options)
     ensembles.train_ensemble(data, recipe, _out(spark, options), options.members)
 
 
@@ -212,7 +217,7 @@ def _retrain(spark: SparkSession, options: Namespace) -> None:
         _training_data(spark, options),
         _out(spark, options),
         recipes={name: RECIPES[name] for name in options.recipes},
-        ensemble=dropout_network(options.hidden, options.epochs),
+        ensemble=_ensemble_member(options),
         n_members=options.members,
         blend=options.blend,
     )
@@ -225,6 +230,15 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     train.score_items(Folder(spark, options.model), counts, _out(spark, options))
 
 
+@_command("score-files", "files", "--trained", "--out")
+def _score_files(spark: SparkSession, options: Namespace) -> None:
+    """Score delivered count files with trained models, and quarantine bad lines."""
+    models = {folder.name: folder for folder in map(partial(Folder, spark), options.trained)}
+    if len(models) < len(options.trained):
+        raise SystemExit("the folders of --trained name the models, so their names must differ")
+    delivered.score_count_files(read_lines(spark, options.files), models, _out(spark, options))
+
+
 @_command("score-networks", "layers", "--train", "--test", "--classes", "--out")
 def _score_networks(spark: SparkSession, options: Namespace) -> None:
     """Write the raw outputs of saved networks that take the TF-IDF of the training counts."""
@@ -240,6 +254,12 @@ def _upsert(spark: SparkSession, options: Namespace) -> None:
     KeyedTable(_out(spark, options)).merge(f"{options.delivery}: {fingerprint(rows)}", rows)
 
 
+@_command("bucket", *_SCORES, "--buckets")
+def _bucket(spark: SparkSession, options: Namespace) -> None:
+    """Store the latest scores in buckets by id, so that blends and comparisons need no shuffle."""
+    publish_bucketed(_scores(spark, options), _out(spark, options), options.buckets)
+
+
 @_command("align", *_SCORES, "--template")
 def _align(spark: SparkSession, options: Namespace) -> None:
     """Write each model's scores, unchanged, with exactly the template's ids."""
@@ -384,6 +404,10 @@ def _arrivals(spark: SparkSession, options: Namespace) -> DataFrame:
     return stream_folder(spark, options.inbox)
 
 
+def _ensemble_member(options: Namespace) -> Recipe:
+    return dropout_network(options.hidden, options.epochs, options.sync_rows)
+
+
 def _labelled(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_counts(spark, options.train, labelled=True)
 
@@ -410,7 +434,10 @@ def _scores(spark: SparkSession, options: Namespace) -> DataFrame:
 def _read_scores(paths: Sequence[str], out: Folder, options: Namespace) -> DataFrame:
     if all(map(is_parquet, paths)):
         return out.spark.read.parquet(*paths)
-    return ingest.load_score_files(paths, out, options.classes, options.model_per_file)
+    if len(paths) == 1 and is_bucketed_folder(folder := Folder(out.spark, paths[0])):
+        return read_bucketed(folder)
+    models = getattr(options, "models", None)
+    return ingest.load_score_files(paths, out, options.classes, options.model_per_file, models)
 
 
 def _one_blend(scores: DataFrame, options: Namespace) -> Blends:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs import train
+from scoreloom.jobs.delivered import score_count_files
 from scoreloom.jobs.ensembles import train_ensemble
 from scoreloom.jobs.inputs import TrainingData
 from scoreloom.jobs.retrain import retrain
@@ -17,7 +18,7 @@ from scoreloom.sources.tables import read_table
 
 
 def forest_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities from 300 trees on TF-IDF features."""
+    """Probabilities from 300 fully grown trees on TF-IDF features."""
     return _classifier_scores(spark, data_dir, "forest")
 
 
@@ -36,6 +37,17 @@ def svm_tfidf_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classifier_scores(spark, data_dir, "svm_tfidf")
 
 
+def score_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save both forests and a kernel classifier; load them to score new and training rows."""
+    data = TrainingData(read_table(spark, data_dir, "train_counts"), CLASSES)
+    names = {"forest": "forest", "pca_forest": "pca_forest", "svm": "svm_tfidf"}
+    out = Folder.for_run(spark, "delivered")
+    train.train_models(data, {name: RECIPES[own] for name, own in names.items()}, out / "models")
+    models = {name: out / "models" / name for name in names}
+    lines = read_table(spark, data_dir, "count_csv_lines")
+    return score_count_files(lines, models, out / "scored", stored=data.train)
+
+
 def softmax_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities from the baseline: a single softmax layer on TF-IDF features."""
     return _network_scores(spark, data_dir, ["softmax"]).drop("preset")

@@ -119,6 +119,13 @@ def test_a_whole_folder_is_blended(run, files, out):
     assert submission(out) == dict.fromkeys((1, 10), approx([1 / 3, 1 / 6, 1 / 2]))
 
 
+def test_bucketed_scores_are_blended(run, files, out):
+    run(f"bucket {files}/scores {CLASSES} --buckets 2", out / "stored")
+    run(f"blend {out.path}/stored {CLASSES} --name mix --no-describe")
+    totals = (out / "mix").current().report("class_totals").orderBy("label").collect()
+    assert [row.total for row in totals] == approx([2 / 3, 1 / 3, 1])
+
+
 def test_submit_with_an_exponent(run, files, out):
     run(f"submit {files}/scores {CLASSES} --name sharp --exponent 2")
     _, rows = csv_content((out / "sharp").current() / "submissions" / "name=a")
