@@ -80,6 +80,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file, as that of a small table may."""
+        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+
     def size(self) -> int:
         """The bytes stored in and below the folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
