@@ -1,7 +1,7 @@
 """Ready-made queries of ``(spark, data_dir)`` over a folder of corpus tables.
 
-The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``. Each query applies one
-operator, with its default settings, to a whole table.
+The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Each query
+applies one operator, with its default settings, to a whole table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from scoreloom.llm.bpe.columns import encode
 from scoreloom.llm.bpe.vocabulary import Vocabulary, tokenizer_path
 from scoreloom.llm.decontamination import flag_contaminated
+from scoreloom.llm.exact_duplicates import ExactDeduplicator
 from scoreloom.llm.extraction.pages import extract_main_text
 from scoreloom.llm.near_duplicates.classes import near_duplicate_classes
 from scoreloom.llm.quality.classifier import QualityClassifier
 from scoreloom.llm.repeated_passages import remove_repeated_passages
 from scoreloom.llm.token_files.dataset import read_token_files, write_token_files
 from scoreloom.llm.url_filter import Rule, TemplateTree, seed_labels
+from scoreloom.llm.whitening import Grid, Whitening, identity_error
+from scoreloom.runtime import checkpointed
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.tables import read_table
+from scoreloom.sources.tables import read_table, table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+EMBEDDING_GRID = Grid(scale=1024, offset=100_000)
+N_COMPONENTS = 8
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -70,6 +75,33 @@ SELECT doc_id, max(share) AS containment, list(item_id ORDER BY item_id) AS item
 FROM shares WHERE share >= 0.8 GROUP BY doc_id
 """
 
+# The exact columns of ``whitened_embeddings``, in DuckDB's SQL, for vectors of equal length.
+EMBEDDING_DEVIATIONS_SQL = """
+WITH cells AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS dimension,
+           floor(1024 * unnest(embedding)::DOUBLE)::BIGINT + 100000 AS x
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)
+), centred AS (
+    SELECT vec_id, count(*) OVER whole AS n, n * x - sum(x) OVER whole AS scaled
+    FROM cells WINDOW whole AS (PARTITION BY dimension)
+)
+SELECT vec_id, unnest(range(1, 9))::INTEGER AS component, n, deviation
+FROM (SELECT vec_id, n, sum(scaled * scaled)::BIGINT AS deviation FROM centred GROUP BY ALL)
+"""
+
+# ``exact_copy_groups`` by grouping on the texts themselves, in DuckDB's SQL, for unique ids.
+EXACT_COPY_GROUPS_SQL = """
+WITH folded AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                             'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = keep_id AS kept, sha256(text) AS text_sha256
+FROM folded WINDOW copies AS (PARTITION BY text)
+"""
+
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return the token count and digests of both results."""
@@ -122,6 +154,47 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(version).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along each leading component, and how white the result is."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = Whitening.fit(vectors, N_COMPONENTS, EMBEDDING_GRID)
+    rows = checkpointed(model.transform(vectors).drop("embedding"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.n_rows).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        F.col("col").alias("whitened"),
+        F.lit(model.explained).cast("ARRAY<DOUBLE>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+        # From some millions of rows on, a deviation outgrows 64 bits and is only found here.
+        F.col("deviation").cast("string").alias("deviation_digits"),
+    )
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays of those with its text, whatever the case of A-Z."""
+    inbox = Folder(spark, table_path(data_dir, "documents"))
+    deduplicator = ExactDeduplicator(inbox, Folder.for_run(spark, "exact-copies"))
+    deduplicator.catch_up()
+    verdicts = deduplicator.verdicts()
+    return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def run_summaries(found: DataFrame) -> DataFrame:
+    """Of ``find_runs``, per document: the first longest run, and digests of the whole result."""
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10))"
+    return found.selectExpr("doc_id", "runs", "collapsed", f"{longest} AS longest").selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The classifier fitted on the labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())

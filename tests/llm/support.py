@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def tiny_batches(spark: SparkSession):
 
 def corpus_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in ("documents", "pages", "benchmark", "labels", "conversations"):
+        for name in ("documents", "pages", "benchmark", "labels", "conversations", "embeddings"):
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(statement).to_arrow_table()
 
@@ -95,3 +96,17 @@ def common_subsequence(a: list, b: list) -> int:
         for at, y in enumerate(b):
             row.append(above[at] + 1 if x == y else max(row[at], above[at + 1]))
     return row[-1]
+
+
+def brute_force_runs(text: str | None, min_words: int = 6, min_repeats: int = 4) -> tuple:
+    """The words, their runs as start, length and period, and the words that no run repeats."""
+    words, periods = re.findall("[^ \t-\r]+", text or ""), {}
+    ids = np.unique(np.array(words, object), return_inverse=True)[1]
+    for period in range(len(words) // min_repeats, 0, -1):
+        edges = np.flatnonzero(np.diff(ids[period:] == ids[:-period], prepend=0, append=0))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end + period - start >= max(min_words, min_repeats * period):
+                periods[start, end + period - start] = period
+    runs = sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+    repeated = {at for start, size, period in runs for at in range(start + period, start + size)}
+    return words, runs, [word for at, word in enumerate(words) if at not in repeated]
