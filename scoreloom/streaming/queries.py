@@ -1,6 +1,6 @@
 """What the streaming jobs share: how a query is started, and how copies of rows are removed."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, suppress
 from threading import Lock, Thread
 
@@ -23,12 +23,18 @@ _STATE_ON_DISK = {
     # Counting the stored rows would cost an extra lookup for every row written.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# For few, large batches: a task closes its store when it is done, which frees its disk and memory.
+CLOSE_IDLE_STORES = {f"{_STATE_STORE}.unloadOnCommit": "true"}
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
 def start(
-    writer: DataStreamWriter, out: Folder, interval: str | None, growing_state: bool = False
+    writer: DataStreamWriter,
+    out: Folder,
+    interval: str | None,
+    growing_state: bool = False,
+    more_defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Run a batch every ``interval``, such as ``"1 minute"``; without one, catch up and stop.
 
@@ -37,7 +43,7 @@ def start(
     starts, so the defaults are set only that long.
     """
     spark, defaults = out.spark, dict(_STATE_ON_DISK) if growing_state else {}
-    defaults[_PARTITIONS] = str(_n_partitions(spark))
+    defaults |= {_PARTITIONS: str(_n_partitions(spark)), **(more_defaults or {})}
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", (out / "checkpoint").path).trigger(**trigger)
