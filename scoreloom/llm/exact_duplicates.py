@@ -25,7 +25,7 @@ from scoreloom.operators.joins import lookup_join
 from scoreloom.runtime import local_table
 from scoreloom.sources.deliveries import MAX_FILES_PER_BATCH, stream_folder
 from scoreloom.sources.folders import Folder
-from scoreloom.streaming.queries import start
+from scoreloom.streaming.queries import CLOSE_IDLE_STORES, start
 
 _LOCATOR = ["file", "row_no"]
 _LEDGER = "doc_id BIGINT, digest BINARY, file STRING, row_no BIGINT"
@@ -109,7 +109,8 @@ class ExactDeduplicator:
             return _groups(self._ledger(), self._key().alias("key"))
         arrivals = stream_folder(spark, (self.state / "ledger").path, files_per_batch)
         writer = _groups(arrivals, self._key()).writeStream.outputMode("update").format("noop")
-        start(writer, folder, None, growing_state=True).awaitTermination()
+        query = start(writer, folder, None, growing_state=True, more_defaults=CLOSE_IDLE_STORES)
+        query.awaitTermination()
         entries = spark.read.format("statestore").load((folder / "checkpoint").path)
         return entries.select("key.*", "value.*").toDF("key", "keeper", "group_size")
 
