@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.operators.joins import lookup_join
-from scoreloom.runtime import checkpointed, union_all
+from scoreloom.runtime import union_all
 
 _SIDES = ("chosen", "rejected")
+_MASK_SO_FAR = "STRUCT<length: INT, spans: ARRAY<STRUCT<start: INT, end: INT>>>"
+# Appending copies an array, so the spans of a long completion are gathered in stretches.
+_STRETCH_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,18 @@ class ChatTemplate:
             spans = F.when(is_trained, F.array_append(so_far["spans"], span))
             return F.struct(end.alias("length"), spans.otherwise(so_far["spans"]).alias("spans"))
 
-        nothing = F.struct(F.lit(0), F.array()).cast(
-            "STRUCT<length: INT, spans: ARRAY<STRUCT<start: INT, end: INT>>>"
-        )
-        return F.aggregate(turns, nothing, add)["spans"]
+        def add_stretch(so_far: Column, first: Column) -> Column:
+            begun = F.struct(so_far["length"], F.array()).cast(_MASK_SO_FAR)
+            stretch = F.slice(turns, first + 1, _STRETCH_TURNS)
+
+            def joined(own: Column) -> Column:
+                return own.withField("spans", F.concat(so_far["spans"], own["spans"]))
+
+            return F.aggregate(stretch, begun, add, joined)
+
+        firsts = F.sequence(F.lit(0), F.size(turns), F.lit(_STRETCH_TURNS))
+        nothing = F.struct(F.lit(0), F.array()).cast(_MASK_SO_FAR)
+        return F.aggregate(firsts, nothing, add_stretch)["spans"]
 
     def _header(self, turn: Column) -> Column:
         return F.concat(F.lit(self.before_role), turn["role"], F.lit(self.after_role))
@@ -59,21 +69,15 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 1024,
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Split each pair of conversations after its longest common prefix of turns.
 
-    Both tables have ``conv_id``, ``turn`` (counted from 0 or 1), ``role`` and ``text``; other
-    columns are ignored. The result has ``conv_id``, ``part``, ``n_prompt_turns``, ``prompt``,
-    ``chosen``, ``rejected``, ``chosen_mask``, ``rejected_mask`` and ``trainable``: whether both
-    completions in the row have something to learn from.
-
-    A pair is one row, part 0. So that no conversation can overwhelm a task, every further
-    ``turns_per_part`` turn numbers go into a further part; concatenated, the parts give the whole
-    prompt and completions.
+    Both tables have ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turn
+    numbers only order each side, and the sides are compared by position. The result has one row per
+    pair: ``conv_id``, ``n_prompt_turns``, ``prompt``, ``chosen``, ``rejected``, ``chosen_mask``,
+    ``rejected_mask`` and ``trainable``, whether both completions have something to learn from.
+    A pair may have any number of turns; a task holds no more of it than goes into its row.
 
     Repeated rows count once. Turns that share a number are ordered by role and text, and those
     without a number come first. A null text is empty and a null role is ``missing_role``. Rows
@@ -84,43 +88,35 @@ def format_preferences(
         rows.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
         for side, rows in zip(_SIDES, (chosen, rejected))
     )
-    return format_branches(union_all(sides), template, turns_per_part)
+    return format_branches(union_all(sides), template)
 
 
-def format_branches(
-    log: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
-) -> DataFrame:
+def format_branches(log: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """``format_preferences`` for one table, in which ``side`` tells whose turn a row is.
 
     A row whose side is neither ``chosen`` nor ``rejected``, null included, belongs to both
     conversations. The prompt still ends at the first difference, wherever shared turns stand.
     """
-    turns = _turns(log, template, turns_per_part)
-    n_common = F.when(F.col("part") > F.col("fork"), 0).otherwise(
-        F.coalesce("n_equal", F.size("chosen"))
-    )
     n_prompt = F.col("n_prompt_turns")
-    rests = {side: F.slice(side, n_prompt + 1, F.size(side)) for side in _SIDES}
+    rests = {f"{side}_rest": F.slice(side, n_prompt + 1, F.size(side)) for side in _SIDES}
     return (
-        lookup_join(_parts(turns), _forks(turns), ["conv_id"], "left")
-        .withColumn("n_prompt_turns", n_common)
+        _pairs(_turns(log, template))
+        .withColumns(rests)
         .select(
             "conv_id",
-            "part",
             n_prompt,
             template.render(F.slice("chosen", 1, n_prompt)).alias("prompt"),
-            *(template.render(rest).alias(side) for side, rest in rests.items()),
-            *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
+            *(template.render(F.col(f"{side}_rest")).alias(side) for side in _SIDES),
+            *(template.mask(F.col(f"{side}_rest")).alias(f"{side}_mask") for side in _SIDES),
         )
         .withColumn("trainable", F.expr("size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
     )
 
 
-def _turns(log: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """The turns with their ``part``, and their ``side`` as its number from 1; 0 stands for both."""
+def _turns(log: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The turns with their ``side`` as its number from 1; 0 stands for both."""
     return log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.expr(f"greatest(bigint(turn) div {int(turns_per_part)}, 0) AS part"),
         F.zeroifnull(F.array_position(F.lit(list(_SIDES)), F.col("side"))).alias("side"),
         F.col("turn").cast("long"),
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
@@ -128,25 +124,17 @@ def _turns(log: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataF
     )
 
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """Both sides of each part, and ``n_equal``: the turns before they differ, if they do."""
+def _pairs(turns: DataFrame) -> DataFrame:
+    """Both sides of each pair, and ``n_prompt_turns``: the turns before they differ."""
     return (
-        turns.groupBy("conv_id", "part")
+        turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text", "side"))).alias("turns"))
         .withColumns({side: _numbered_turns(side) for side in _SIDES})
-        .select("conv_id", "part", *(_distinct_turns(F.col(side)).alias(side) for side in _SIDES))
-        .withColumn("n_equal", _first_difference(F.col("chosen"), F.col("rejected")))
+        .select("conv_id", *(_distinct_turns(F.col(side)).alias(side) for side in _SIDES))
+        .withColumn("n_prompt_turns", _n_common(F.col("chosen"), F.col("rejected")))
     )
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """The first part whose sides differ. Only the few pairs of several parts need to be told."""
-    long_pairs = checkpointed(turns.where("part > 0").select("conv_id").distinct())
-    parts = _parts(lookup_join(turns, long_pairs, ["conv_id"], "left_semi"))
-    differing = parts.where("n_equal IS NOT NULL")
-    return checkpointed(differing.groupBy("conv_id").agg(F.min("part").alias("fork")))
-
-
 def _numbered_turns(side: str) -> Column:
     """The sorted ``turns`` that are shared or belong to this side."""
     own = F.filter("turns", lambda turn: turn["side"].isin(0, _SIDES.index(side) + 1))
@@ -159,7 +147,7 @@ def _distinct_turns(numbered: Column) -> Column:
     return F.transform(distinct, lambda turn: turn.dropFields("turn"))
 
 
-def _first_difference(left: Column, right: Column) -> Column:
-    """How many leading elements two arrays share; null if they are equal."""
-    place = F.array_position(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False)
-    return (F.nullifzero(place) - 1).cast("int")
+def _n_common(left: Column, right: Column) -> Column:
+    """How many leading elements two arrays share."""
+    agreements = F.array_append(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False)
+    return (F.array_position(agreements, False) - 1).cast("int")

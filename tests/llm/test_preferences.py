@@ -6,7 +6,6 @@ from os.path import commonprefix
 import pytest
 
 from scoreloom.llm.preferences import ChatTemplate, format_branches, format_preferences
-from scoreloom.operators import joins
 from scoreloom.runtime import local_table
 from tests.llm.support import uses_python, with_clashing_columns
 from tests.support import physical_plan
@@ -22,33 +21,32 @@ def rendered(conversation):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in conversation)
 
 
-@pytest.mark.parametrize("turns_per_part", [3, 1024])
-def test_prompt_completions_and_masks(spark, turns_per_part):
+@pytest.mark.parametrize("spacings", [(1, 1), (2000, 2000), (10, 1000)])
+def test_prompt_completions_and_masks(spark, spacings):
     rng = random.Random(0)
 
-    def some_turns():
+    def some_turns(least=0):
         roles, texts = ["user", "assistant"], ["yes", "é😀", "<|im_end|>\n"]
-        return [(rng.choice(roles), rng.choice(texts)) for _ in range(rng.randrange(7))]
+        return [(rng.choice(roles), rng.choice(texts)) for _ in range(least + rng.randrange(7))]
 
-    starts = [[("system", "Be brief."), *some_turns()] for _ in range(80)]
+    starts = [[("system", "Be brief."), *some_turns(least)] for least in [0] * 80 + [1023, 5000]]
     pairs = [(start + some_turns(), start + some_turns()) for start in starts]
+    pairs.append((starts[0] + some_turns(5000), starts[0] + some_turns(250)))
     sides = (
-        [(at, n, *turn) for at, pair in enumerate(pairs) for n, turn in enumerate(pair[side])]
-        for side in (0, 1)
+        [(at, step * n, *turn) for at, two in enumerate(pairs) for n, turn in enumerate(two[side])]
+        for side, step in enumerate(spacings)
     )
-    tables = (turns(spark, rng.sample(rows, len(rows))) for rows in sides)
-    found = format_preferences(*tables, turns_per_part=turns_per_part)
+    found = format_preferences(*(turns(spark, rng.sample(rows, len(rows))) for rows in sides))
     assert not uses_python(found)
-    rows = found.orderBy("conv_id", "part").collect()
-    for conv_id, pair in enumerate(pairs):
-        parts, prompt = [row for row in rows if row.conv_id == conv_id], commonprefix(pair)
-        assert "".join(row.prompt for row in parts) == rendered(prompt)
-        assert sum(row.n_prompt_turns for row in parts) == len(prompt)
+    for row, pair in zip(sorted(found.collect()), pairs, strict=True):
+        prompt = commonprefix(pair)
+        assert (row.n_prompt_turns, row.prompt) == (len(prompt), rendered(prompt))
         for side, conversation in zip(("chosen", "rejected"), pair):
             rest = conversation[len(prompt) :]
-            assert "".join(row[side] for row in parts) == rendered(rest)
-            masked = [row[side][start:end] for row in parts for start, end in row[f"{side}_mask"]]
+            assert row[side] == rendered(rest)
+            masked = [row[side][start:end] for start, end in row[f"{side}_mask"]]
             assert masked == [f"{text}<|im_end|>" for role, text in rest if role == "assistant"]
+        assert row.trainable == bool(row.chosen_mask and row.rejected_mask)
 
 
 def test_odd_rows(spark):
@@ -71,8 +69,7 @@ def test_odd_rows(spark):
     ]
 
 
-@pytest.mark.parametrize("turns_per_part", [2, 1024])
-def test_a_branching_log_equals_its_two_conversations(spark, turns_per_part):
+def test_a_branching_log_equals_its_two_conversations(spark):
     rng = random.Random(1)
     choices = [None, *range(5)], ["user", "assistant", None], ["a", "b", None]
     sides = ["chosen", "rejected", "both", None, None]
@@ -84,8 +81,8 @@ def test_a_branching_log_equals_its_two_conversations(spark, turns_per_part):
         turns(spark, {row[:4] for row in rows if row[4] != other})
         for other in ("rejected", "chosen")
     )
-    expected = format_preferences(*tables, turns_per_part=turns_per_part).collect()
-    assert sorted(format_branches(log, turns_per_part=turns_per_part).collect()) == sorted(expected)
+    expected = format_preferences(*tables).collect()
+    assert sorted(format_branches(log).collect()) == sorted(expected)
 
 
 def test_turns_are_shuffled_once(spark):
@@ -93,15 +90,10 @@ def test_turns_are_shuffled_once(spark):
     assert physical_plan(format_preferences(*sides)).count("Exchange hashpartitioning") == 1
 
 
-def test_forks_too_many_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+def test_turns_that_agree_after_the_fork_stay_in_the_completions(spark):
     sides = ([(1, n, "user", text) for n, text in enumerate(texts)] for texts in ("abc", "axc"))
-    found = format_preferences(*(turns(spark, rows) for rows in sides), PLAIN, turns_per_part=1)
-    assert found.orderBy("part").select("prompt", "rejected").collect() == [
-        ("[user]a$ ", ""),
-        ("", "[user]x$ "),
-        ("", "[user]c$ "),
-    ]
+    found = format_preferences(*(turns(spark, rows) for rows in sides), PLAIN)
+    assert found.select("prompt", "rejected").collect() == [("[user]a$ ", "[user]x$ [user]c$ ")]
 
 
 def test_empty_tables(spark):
