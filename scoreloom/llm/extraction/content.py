@@ -5,6 +5,10 @@ content, and slots made of links. Markup rules out page furniture. Of the rest,
 element so declared, or else the smallest that holds the headline and the prose. Repeated records
 that follow its prose and each begin with a short byline are reader comments, and a heading over
 nothing but a list of links goes with that list.
+
+Inside the article, weak signs are not enough. A name that merely holds a furniture word needs the
+wrapper's evidence too. Headings over kept text, the cells of kept tables and unnamed paragraphs
+among kept ones stay, even if all pages share them.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,11 +20,11 @@ from scoreloom.llm.extraction.patterns import SLOT, Node
 # Elements that are parts of an article, rather than containers of one.
 _TEXT_TAGS = {SLOT, *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_TABLE_TAGS = {"caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"}
+_FLOW_TAGS = {*_TEXT_TAGS, *_TABLE_TAGS, "dd", "dt", "figcaption", "li", "section", "summary"}
 _LANDMARKS = {"article", "main"}
 _RECORD_TAGS = {"article", "div", "li"}
 
-# So many pages must agree on a slot's text before it counts as part of the template.
-_MIN_TEMPLATE_PAGES = 3
 _MAX_LINK_SHARE = 0.6
 # The shares of the prose that an element needs to be the article, with a headline and without.
 _SHARE_WITH_HEADLINE = 0.2
@@ -33,7 +37,7 @@ def main_slots(page: Node, wrapper: Node) -> list[int]:
     """The numbers, in page order, of the slots to keep. The page's pattern is used up."""
     slots = page.slots()
     link_lists = {slot for slot in slots if _is_links(slot)}
-    records = set()
+    records = {node for node in page.walk() if node.repeated and node.label != SLOT}
     for known, node in wrapper.match(page):
         if node.label == SLOT:
             # The wrapper has counted this pattern's pages already; only the bounds may be new.
@@ -42,14 +46,18 @@ def main_slots(page: Node, wrapper: Node) -> list[int]:
         elif known.repeated:
             records.add(node)
     signed = _signed(page, records)
+    _settle_hints(page, signed)
     _remove_furniture(page)
+    outline = {node: _ungrouped(node) for node in page.walk() if not node.is_group}
     unwanted = {slot for slot in link_lists if _is_links(slot)} | set(filter(_is_template, slots))
     wanted = _holding(page, lambda node: node.label == SLOT and node not in unwanted)
     link_boxes = {node for node in page.walk() if _is_link_box(node, wanted)}
+    unwanted |= _hinted_headings(page)
     _remove(page, unwanted - _headlines(page))
     _remove(page, {node for node in _outermost(page, "h1") if not node.slots()})
     article = _article(page, signed)
     kept = set(article.slots()) - _appendages(article, signed, link_boxes)
+    kept |= _supporting(article, outline, kept)
     return [number for number, slot in enumerate(slots) if slot in kept]
 
 
@@ -59,8 +67,7 @@ def _is_links(slot: Node) -> bool:
 
 def _is_template(slot: Node) -> bool:
     seen = slot.evidence
-    is_constant = seen.least_text == seen.greatest_text and seen.least_page != seen.greatest_page
-    return is_constant and seen.n_pages >= _MIN_TEMPLATE_PAGES
+    return seen.least_text == seen.greatest_text and seen.least_page != seen.greatest_page
 
 
 def _is_link_box(node: Node, wanted: set[Node]) -> bool:
@@ -113,6 +120,79 @@ def _appendages(article: Node, signed: set[Node], link_boxes: set[Node]) -> set[
     return found
 
 
+def _supporting(article: Node, outline: dict[Node, list[Node]], kept: set[Node]) -> set[Node]:
+    """The slots that were ruled out as constant or as links, but belong to the text that is kept.
+
+    ``outline`` has the parts of each node as they were before those slots went, parents first.
+    """
+    filled, titles, linked = set(kept), set(), set()
+    for node, parts in reversed(outline.items()):
+        if not filled.isdisjoint(parts):
+            filled.add(node)
+        if tag_of(node) in (*_HEADINGS, "th") or parts and titles.issuperset(parts):
+            titles.add(node)
+        elif not linked.isdisjoint(parts) or node.label == SLOT and _is_links(node):
+            linked.add(node)
+
+    found, containers = [], [article]
+    for container in containers:
+        parts = outline.get(container, [])
+        places = [place for place, part in enumerate(parts) if part in filled]
+        containers += [parts[place] for place in places]
+        is_closed = tag_of(article) == "article" or tag_of(container) in _FLOW_TAGS
+        next_title = "h0"
+        for place, part in reversed(list(enumerate(parts)) if places else []):
+            if part in titles and tag_of(part) not in _TABLE_TAGS:
+                # A title stands over the text up to the next title of its own rank or a higher one.
+                rank = tag_of(part) if tag_of(part) in _HEADINGS else "h6"
+                is_wanted, next_title = rank < next_title, min(rank, next_title)
+            else:
+                is_plain = part.label in _FLOW_TAGS or tag_of(part) in _TABLE_TAGS
+                is_inside = is_closed or places[0] < place < places[-1]
+                is_wanted = part in filled or is_plain and is_inside and part not in linked
+                next_title = "h7" if is_wanted else next_title
+            if is_wanted and part not in filled and tag_of(part) != "h1":
+                found.append(part)
+    for part in found:
+        found += outline[part]
+    return {node for node in found if node.label == SLOT}
+
+
+def _ungrouped(node: Node) -> list[Node]:
+    return [p for child in node.children for p in (child.children if child.is_group else [child])]
+
+
+def _settle_hints(page: Node, signed: set[Node]) -> None:
+    """Turn the hint ``~`` into the suspicion ``?``, except where the article may be.
+
+    There it takes evidence as well: that most of the element's text is links, constant or signed.
+    """
+    hinted = [node for node in page.walk() if node.label.endswith("~")]
+    if not hinted:
+        return
+    titled = {n for n in islice(page.walk(), 1, None) if "h1" in map(tag_of, n.children)}
+    near = _within(page, lambda node: tag_of(node) in _LANDMARKS or node in titled)
+    inside, balance = {child for node in near for child in node.children}, {}
+    for node in _bottom_up(page):
+        if seen := node.evidence:
+            is_own = not (_is_links(node) or _is_template(node) or node in signed)
+            balance[node] = (1 if is_own else -1) * seen.n_chars / seen.n_pages
+        elif tag_of(node) in (*_HEADINGS, "th"):
+            balance[node] = 0
+        else:
+            balance[node] = sum(map(balance.get, node.children))
+    for node in hinted:
+        may_be_text = node in inside or tag_of(node) in _FLOW_TAGS | _LANDMARKS
+        if balance[node] < 0 or not may_be_text:
+            node.label = f"{node.label[:-1]}?"
+
+
+def _hinted_headings(page: Node) -> set[Node]:
+    """Their slots. Like constant headings, they stay only over text that does."""
+    hinted = _within(page, lambda node: node.label.endswith("~") and tag_of(node) in _HEADINGS)
+    return {node for node in hinted if node.label == SLOT}
+
+
 def _remove_furniture(page: Node) -> None:
     """A suspicious name is forgiven where the page would lose its only landmark, or all its prose.
 

@@ -1,7 +1,8 @@
 """From HTML, however sloppy, to its blocks of text and the pattern of its block tags.
 
 An element's label is its tag and its first class or id, without serial numbers. It ends in ``!`` if
-the markup declares the element to be page furniture, and in ``?`` if its names only suggest so. A
+the markup declares the element to be page furniture, and in ``?`` if one of its names says so, as
+``share-bar`` does. It ends in ``~`` if a name merely holds such a word, as ``side-effects`` does. A
 ``div`` without a name is told from its neighbours by how it begins, as in ``div/ul``.
 """
 
@@ -10,7 +11,7 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-from scoreloom.llm.extraction.patterns import SLOT, Node, append_folded
+from scoreloom.llm.extraction.patterns import SLOT, Folding, Node
 
 # Kinds of HTML elements.
 _BLOCKS = set(
@@ -39,12 +40,22 @@ _FURNITURE_TAGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+_ADVERT_WORDS = set("ad ads adsbygoogle adsense advert advertisement adverts".split())
+_SURE_WORDS = _ADVERT_WORDS | set(
+    "breadcrumb breadcrumbs disqus masthead navbar newsletter pager pagination popup promo sidebar "
+    "signup sponsored toolbar topbar".split()
+)
+_FURNITURE_WORDS = _SURE_WORDS | set(
+    "advertising alert banner comment comments consent cookie cookies copyright foot footer gdpr "
+    "header menu modal nav navigation notice related replies reply share sharing side social "
+    "sponsor subscribe widget".split()
+)
+# Words that tell where furniture stands or what form it has, and nothing about a subject.
+_LAYOUT_WORDS = set(
+    "area article articles bar block body bottom box btn button buttons col column container "
+    "content entry form global icon icons inner item items layout left link links list main page "
+    "panel post posts primary reader right row secondary section site slot stories thread tools "
+    "top unit user wrap wrapper zone".split()
 )
 # Class names that begin or end like this describe the page rather than the element.
 _DESCRIPTIVE = re.compile("^(?:category|has|no|tag|with)-|-(?:closed|disabled|enabled|free|open)$")
@@ -62,7 +73,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LABEL_WORD = re.compile("(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*")
 # The class c2 is a place in the template, whereas post-2 and post2041 count its fillings.
 _SERIAL_NUMBER = re.compile("[-_][0-9]+|[0-9]{3,}")
-_TAG = re.compile("[^./!?]*")
+_TAG = re.compile("[^./!?~]*")
 _LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -76,6 +87,7 @@ class _Open(NamedTuple):
     tag: str
     # The node that takes this element's content, or None if the content is never shown.
     node: Node | None
+    content: Folding | None
     in_furniture: bool
 
 
@@ -101,7 +113,8 @@ def tag_of(node: Node) -> str:
 
 class _Builder:
     def __init__(self) -> None:
-        self._stack = [_Open("", Node("body"), False)]
+        body = Node("body")
+        self._stack = [_Open("", body, Folding(body.children), False)]
         self._n_open: Counter[str] = Counter()
         self._blocks: list[Block] = []
         self._texts: list[str] = []
@@ -122,7 +135,9 @@ class _Builder:
             self._end_text()
         elif tag not in _WITHOUT_EFFECT:
             label = _label(tag, attributes)
-            is_unwanted = label is None or label.endswith(("!", "?")) or self._n_open[tag]
+            # In code, class names tell how to colour a token.
+            marks = ("!",) if self._n_open["pre"] else ("!", "?")
+            is_unwanted = label is None or label.endswith(marks) or self._n_open[tag]
             if is_unwanted and not attributes.endswith("/"):
                 self._push(tag, None, True)
             if tag == "a" and "href" in attributes.lower():
@@ -156,28 +171,28 @@ class _Builder:
 
     def _push(self, tag: str, node: Node | None, is_furniture: bool) -> None:
         self._n_open[tag] += 1
-        self._stack.append(_Open(tag, node, is_furniture or self._stack[-1].in_furniture))
+        content = node and Folding(node.children)
+        self._stack.append(_Open(tag, node, content, is_furniture or self._stack[-1].in_furniture))
 
     def _pop(self) -> str:
         self._end_text()
-        tag, node, _ = self._stack.pop()
+        tag, node, *_ = self._stack.pop()
         self._n_open[tag] -= 1
         if self._link_depth > len(self._stack):
             self._link_depth = 0
-        parent = self._stack[-1].node
         # An empty article still says where the main text would be.
         if node and (node.children or tag in ("article", "main")):
             if node.label == "div":
                 first = next(part for part in node.children[0].walk() if not part.is_group)
                 node.label = f"div/{tag_of(first)}"
-            append_folded(parent.children, node)
+            self._stack[-1].content.append(node)
         return tag
 
     def _end_text(self) -> None:
-        _, node, in_furniture = self._stack[-1]
+        _, node, content, in_furniture = self._stack[-1]
         if node and self._texts:
             if text := " ".join("".join(self._texts).split()):
-                append_folded(node.children, Node(SLOT, blocks=[len(self._blocks)]))
+                content.append(Node(SLOT, blocks=[len(self._blocks)]))
                 self._blocks.append(Block(text, min(self._n_link_chars, len(text)), in_furniture))
             self._texts, self._n_link_chars = [], 0
 
@@ -198,16 +213,31 @@ def _label(tag: str, attributes: str) -> str | None:
     names = [name for name in names + [tag] * ("-" in tag) if not _DESCRIPTIVE.search(name)]
     if role in _FURNITURE_ROLES:
         mark = "!"
-    elif not mark and _suggests_furniture(tag, names, values):
-        mark = "?"
+    elif not mark:
+        mark = _mark_by_names(tag, names, values)
     name = "-".join(_LABEL_WORD.findall(_SERIAL_NUMBER.sub("-", names[0]))) if names else ""
     return f"{tag}.{name.lower()}{mark}" if name else tag + mark
 
 
-def _suggests_furniture(tag: str, names: list[str], attributes: dict[str, str]) -> bool:
+def _mark_by_names(tag: str, names: list[str], attributes: dict[str, str]) -> str:
     """Free text such as an ARIA label counts only if it is nothing but a telling word."""
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    words |= {attributes.get(name, "").lower() for name in ("aria-label", "itemprop")}
-    if tag in _HEADINGS:
-        words.discard("header")
-    return bool(words & _FURNITURE_WORDS) or any(name.startswith("data-ad-") for name in attributes)
+    labels = {attributes.get(name, "").lower() for name in ("aria-label", "itemprop")}
+    if labels & _FURNITURE_WORDS or any(name.startswith("data-ad-") for name in attributes):
+        return "?"
+    worded = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+    known = _FURNITURE_WORDS - {"header"} if tag in _HEADINGS else _FURNITURE_WORDS
+    if not (telling := [words for words in worded if words & known]):
+        return ""
+    return "?" if any(_names_furniture(tag, words, attributes) for words in telling) else "~"
+
+
+def _names_furniture(tag: str, words: set[str], attributes: dict[str, str]) -> bool:
+    """Whether a name with a telling word cannot well be about the element's subject instead."""
+    # Headings and sections are given anchors made of their titles, and tables have headers too.
+    if tag in _HEADINGS or tag in ("caption", "tfoot", "th", "thead", "tr"):
+        return words <= _ADVERT_WORDS
+    if tag == "section" and "class" not in attributes and not words & {"comment", "comments"}:
+        return words <= _SURE_WORDS
+    if tag not in _BLOCKS and len(words) == 1:
+        return words <= _SURE_WORDS
+    return bool(words & _SURE_WORDS) or words - _LAYOUT_WORDS <= _FURNITURE_WORDS

@@ -3,7 +3,9 @@
 1. Each page is reduced to its *layout*: its pattern with repetitions folded. Pages of one host
    with the same layout are summed up map-side, with the evidence of what fills each slot.
 2. The layouts of a host are aligned one after the other into its wrapper, first in salted parts
-   and then those parts, so that a large host is spread over many tasks.
+   and then those parts, so that a large host is spread over many tasks. An element whose label
+   just one layout has could be aligned with nothing, and is left out; the layout's own evidence is
+   all there is. So a wrapper does not grow where every page has an id of its own.
 3. Each layout is matched against the wrapper, which decides on its slots. Of a large wrapper it
    is sent only the pieces that it can match.
 4. The pages are read again, and the blocks in those slots are joined.
@@ -55,7 +57,7 @@ def extract_main_text(pages: DataFrame, max_wrapper_nodes: int = MAX_WRAPPER_NOD
     """
     with workspace(pages.sparkSession, "main-text") as store:
         layouts = store(_layouts(pages))
-        wrappers = store(_wrappers(layouts, max_wrapper_nodes))
+        wrappers = store(_wrappers(_shared_parts(layouts), max_wrapper_nodes))
         plans = checkpointed(_plans(layouts, wrappers))
 
     content = text_function(_contents, _CONTENT)(whole_text("html")).alias("content")
@@ -70,7 +72,7 @@ def extract_main_text(pages: DataFrame, max_wrapper_nodes: int = MAX_WRAPPER_NOD
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per ``host``, the ``wrapper`` that ``extract_main_text`` uses, as a readable expression."""
+    """Per ``host``, the ``wrapper`` that covers all its pages, as a readable expression."""
     wrappers = _wrappers(_layouts(pages)).drop("path")
     return wrappers.withColumn("wrapper", text_function(_expressions, "STRING")("wrapper"))
 
@@ -102,6 +104,22 @@ def _layouts(pages: DataFrame) -> DataFrame:
     )
 
 
+def _shared_parts(layouts: DataFrame) -> DataFrame:
+    """The layouts without the elements whose label no other layout of their host has."""
+    # In a pattern's JSON, each node is a list that starts with its label.
+    labels = F.array_distinct(F.regexp_extract_all("pattern", F.lit(r'\["([^"(]+)"')))
+    private = (
+        layouts.select("host", "layout", F.explode(labels).alias("label"))
+        .groupBy("host", "label")
+        .agg(F.count("*").alias("n_layouts"), F.min("layout").alias("layout"))
+        .where("n_layouts = 1")
+        .groupBy("layout")
+        .agg(F.collect_list("label").alias("private"))
+    )
+    pruned = text_function(_pruned, "STRING")("pattern", F.coalesce("private", F.array()))
+    return layouts.join(private, "layout", "left").select("host", "layout", pruned.alias("pattern"))
+
+
 def _wrappers(layouts: DataFrame, split_above: int | None = None) -> DataFrame:
     """Per ``host``, a whole ``wrapper`` with a null ``path``, or one piece for each label path.
 
@@ -191,6 +209,15 @@ def _with_evidence(patterns: pa.Array, evidence: pa.Array) -> pa.Array:
     return _each(annotated, pa.string(), patterns, evidence)
 
 
+def _pruned(patterns: pa.Array, labels: pa.Array) -> pa.Array:
+    def without(text: str, private: list[str]) -> str:
+        pattern = Node.from_json(text)
+        pattern.prune(set(private))
+        return pattern.to_json()
+
+    return _each(without, pa.string(), patterns, labels)
+
+
 def _chosen_slots(wrappers: pa.Array, patterns: pa.Array) -> pa.Array:
     parsed = {text: Node.from_json(text) for text in wrappers.unique().to_pylist()}
 

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 SLOT = "#text"
-_LONGEST_GROUP = 4
 
 
 class Evidence(NamedTuple):
@@ -91,6 +90,12 @@ class Node:
             pairs = align(known.children, _with_groups_of(known.children, node.children))
             waiting += filter(all, reversed(pairs))
 
+    def prune(self, labels: set[str]) -> None:
+        """Remove the elements with these labels, and the groups that they are members of."""
+        for node in self.walk():
+            members = {child: child.label.strip("()").split() for child in node.children}
+            node.children = [child for child in node.children if labels.isdisjoint(members[child])]
+
     def to_json(self) -> str:
         """A flat list of the nodes in page order, each with the number of its children."""
         return json.dumps([node._as_list() for node in self.walk()], separators=(",", ":"))
@@ -125,23 +130,44 @@ class Node:
         return [self.label, len(self.children), *flags, *(self.evidence or ())]
 
 
-def append_folded(sequence: list[Node], node: Node) -> None:
-    """Append a node, and fold it into a repetition if the sequence now ends with one."""
-    if sequence and sequence[-1].label == node.label:
-        sequence[-1].absorb(node)
-        sequence[-1].repeated = True
-        return
-    sequence.append(node)
-    labels = [item.label for item in sequence[-2 * _LONGEST_GROUP :]]
-    for size in range(2, min(_LONGEST_GROUP + 1, len(sequence))):
-        if sequence[-size].is_group:
+class Folding:
+    """Appends to a sequence of nodes, folding every repetition that it comes to end with."""
+
+    def __init__(self, sequence: list[Node]) -> None:
+        self._sequence = sequence
+        # Groups do not nest, so only the nodes after the last one can form another. Among those,
+        # a group can begin only after an earlier place where the last two labels have stood.
+        self._n_settled = 0
+        self._places: dict[tuple[str, str], list[int]] = {}
+
+    def append(self, node: Node) -> None:
+        sequence = self._sequence
+        if sequence and sequence[-1].label == node.label:
+            sequence[-1].absorb(node)
+            sequence[-1].repeated = True
             return
-        if labels[-2 * size : -size] == labels[-size:]:
-            sequence[-2 * size : -size] = [_group(sequence[-2 * size : -size])]
-        before = sequence[-size - 1]
-        if before.is_group and before.label == (last := _group(sequence[-size:])).label:
+        sequence.append(node)
+        if len(sequence) - self._n_settled > 1 and (size := self._repeated_size()):
+            last = _group(sequence[-size:])
             del sequence[-size:]
-            return append_folded(sequence, last)
+            if not sequence[-1].is_group:
+                sequence[-size:] = [_group(sequence[-size:])]
+            self._n_settled, self._places = len(sequence), {}
+            self.append(last)
+
+    def _repeated_size(self) -> int:
+        """The number of last nodes that repeat as many before them, or the last group; else 0."""
+        sequence, n_loose = self._sequence, len(self._sequence) - self._n_settled
+        places = self._places.setdefault((sequence[-2].label, sequence[-1].label), [])
+        for size in (len(sequence) - place for place in reversed(places)):
+            if 2 * size > n_loose:
+                break
+            if all(sequence[-n].label == sequence[-n - size].label for n in range(3, size + 1)):
+                return size
+        places.append(len(sequence))
+        if self._n_settled and len((group := sequence[-n_loose - 1]).children) == n_loose:
+            return n_loose if group.label == _group(sequence[-n_loose:]).label else 0
+        return 0
 
 
 def align(ours: list[Node], theirs: list[Node]) -> list[tuple[Node | None, Node | None]]:
