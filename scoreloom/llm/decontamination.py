@@ -69,26 +69,34 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -
     """Per contaminated document: its key, ``containment`` and ``item_ids``."""
     texts = docs.select(*document_key(), "text")
     items = checkpointed(_sketched_items(benchmark, search))
-    suspects = lookup_join(texts, checkpointed(_candidates(texts, items)), KEY)
-    shingles = F.flatten(F.transform("widths", lambda width: _shingles(F.col("words"), width)))
-    pairs = (
-        suspects.withColumn("words", _words())
-        .withColumn("present", shingles)
-        .select(*KEY, "present", F.explode("items").alias("item"))
-    )
-    wanted = items.select("item", "item_id", "shingles", "size", "n_needed")
-    n_found = F.size(F.array_intersect("present", "shingles"))
-    is_match = F.col("n_found") >= F.col("n_needed")
-    found = (
-        lookup_join(pairs, wanted, ["item"])
-        .withColumn("n_found", n_found)
+    candidates = checkpointed(_candidates(texts, items))
+    sought = lookup_join(
+        candidates.select(*KEY, F.explode("items").alias("item")),
+        items.select("item", "item_id", "size", "n_needed", "shingles"),
+        ["item"],
+    ).withColumn("shingle", F.explode("shingles"))
+    return checkpointed(
+        sought.join(_borrowed_shingles(texts, candidates, items), [*KEY, "shingle"], "semi")
+        .groupBy(*KEY, "item", "item_id", "size", "n_needed")
+        .agg(F.count("*").alias("n_found"))
+        .where("n_found >= n_needed")
         .groupBy(*KEY)
         .agg(
-            F.max(F.when(is_match, F.col("n_found") / F.col("size"))).alias("containment"),
-            F.sort_array(F.collect_set(F.when(is_match, F.col("item_id")))).alias("item_ids"),
+            F.max(F.col("n_found") / F.col("size")).alias("containment"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    return checkpointed(found.where("containment IS NOT NULL"))
+
+
+def _borrowed_shingles(texts: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Each suspect's shingles that some item has, made once however many items it may hold."""
+    suspects = lookup_join(texts, candidates.select(*KEY, "widths"), KEY)
+    shingles = F.flatten(F.transform("widths", lambda width: _shingles(F.col("words"), width)))
+    present = suspects.withColumn("words", _words()).select(
+        *KEY, F.explode(F.array_distinct(shingles)).alias("shingle")
+    )
+    known = items.select(F.explode("shingles").alias("shingle"))
+    return lookup_join(present, known.distinct(), ["shingle"], "semi", sized_like=known)
 
 
 def _sketched_items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
