@@ -40,7 +40,7 @@ _ARGUMENTS = {
     "--labels": {"required": True, "help": "a table of doc_id and quality, 0 or 1"},
     "--model": {"required": True, "help": "the --out of fit-quality"},
     "--min-score": {"type": float, "default": 0.5, "help": "the least score that is kept"},
-    "--threshold": {"type": float, "default": 0.8, "help": "the share of shingles in a match"},
+    "--threshold": {"type": float, "default": 0.8, "help": "the share that a match must reach"},
     "--benchmark": {"required": True, "help": "a table of item_id and text"},
     "--rejected": {"required": True, "help": "the turns of the rejected conversations"},
     "--tokenizer": {"required": True, "help": "a tokenizer's JSON file"},

@@ -1,4 +1,4 @@
-"""Verifying candidates by banded alignment of their shingle sequences."""
+"""Verifying candidates by banded alignment of their words."""
 
 import math
 from collections.abc import Sequence
@@ -6,10 +6,11 @@ from collections.abc import Sequence
 import numpy as np
 
 from scoreloom.llm.near_duplicates.sketches import OrderMinHash
+from scoreloom.llm.words import GOLDEN, mix, occurrence_numbers
 
 _STRIP_ROWS = 512
 _FIRST_BAND = 64
-# With so many bits per shingle, the parity bound is within a few percent of the true distance.
+# With so many bits per word, the parity bound is within a few percent of the words that differ.
 _PARITY_BITS = 16
 
 
@@ -47,11 +48,11 @@ def matches_in_band(a: np.ndarray, b: np.ndarray, band: int) -> int:
         row, low, high = row >> leaving, low + leaving, high + entering
 
         columns, in_band = dict.fromkeys(strip, 0), _ones(high - low)
-        for column, shingle in enumerate(b[low:high].tolist()):
-            if shingle in columns:
-                columns[shingle] |= 1 << column
-        for shingle in strip:
-            hits = row & columns[shingle]
+        for column, word in enumerate(b[low:high].tolist()):
+            if word in columns:
+                columns[word] |= 1 << column
+        for word in strip:
+            hits = row & columns[word]
             row = ((row + hits) | (row - hits)) & in_band
     return settled + high - low - row.bit_count()
 
@@ -64,9 +65,8 @@ def merge_similar(
     Texts that are connected already are not aligned, nor those that provably differ too much.
     """
     classes = classes.copy()
-    shingles = [method.shingles(word_ids) for word_ids in texts]
-    sizes = np.array([len(sequence) for sequence in shingles])
-    parities = _parities(shingles, n_bits=64 * math.ceil(_PARITY_BITS * sizes.mean() / 64))
+    sizes = np.array([len(words) for words in texts])
+    parities = _parities(texts, n_bits=64 * (int(_PARITY_BITS * sizes.mean()) // 64 + 1))
     gap_share = (1 - method.threshold) / (1 + method.threshold) + 1e-9
     for text in range(1, len(classes)):
         others = np.flatnonzero(classes[:text] != classes[text])
@@ -77,16 +77,17 @@ def merge_similar(
         others = others[possible][np.argsort(least_gaps[possible])]
         while len(others):
             other, others = others[0], others[1:]
-            if is_similar(shingles[text], shingles[other], method.threshold):
+            if is_similar(texts[text], texts[other], method.threshold):
                 winner, loser = sorted((classes[text], classes[other]))
                 classes[classes == loser] = winner
                 others = others[classes[others] != winner]
     return classes
 
 
-def _parities(shingles: Sequence[np.ndarray], n_bits: int) -> np.ndarray:
-    """Each shingle flips one bit, so two texts differ in no more bits than unmatched shingles."""
-    flips = (np.bincount((one % n_bits).astype(np.intp), minlength=n_bits) for one in shingles)
+def _parities(texts: Sequence[np.ndarray], n_bits: int) -> np.ndarray:
+    """Each occurrence of a word flips one bit, so texts differ in no more bits than words."""
+    labelled = (mix(words + occurrence_numbers(words) * GOLDEN) for words in texts)
+    flips = (np.bincount((one % n_bits).astype(np.intp), minlength=n_bits) for one in labelled)
     return np.stack([np.packbits(counts & 1 == 1) for counts in flips]).view(np.uint64)
 
 

@@ -1,9 +1,10 @@
 """Classes of near-duplicate documents, and a corpus with one document of each.
 
 1. Equal texts collapse into one *node*, which has an Order MinHash sketch.
-2. Candidates agree in ``min_agreement`` samples, so they still share one after each has put aside
-   its most frequent ``min_agreement - 1`` (prefix filtering: Chaudhuri et al., 2006). Boilerplate
-   thereby creates no candidates. Nodes connected by the other samples form a *neighbourhood*.
+2. Each node puts aside its most frequent samples, as many as could not make a candidate by
+   themselves; two candidates then still share one (prefix filtering: Chaudhuri et al., 2006). A
+   template is put aside whole if the node has a long enough passage of its own. Nodes connected by
+   the other samples form a *neighbourhood*, and only their words are fetched.
 3. Each neighbourhood is cut into blocks of bounded size. A task takes a *tile* of two blocks,
    aligns the candidates in it that are not connected yet, and returns at most one link per node.
 4. First every block meets block 0, which merges the bulk of a large group of near copies in linear
@@ -24,7 +25,7 @@ from scoreloom.llm import batches
 from scoreloom.llm.documents import LAST_ID, ordered_id, whole_text
 from scoreloom.llm.near_duplicates.alignment import merge_similar
 from scoreloom.llm.near_duplicates.components import connected_components, with_roots
-from scoreloom.llm.near_duplicates.sketches import OrderMinHash, sketch_texts, word_ids
+from scoreloom.llm.near_duplicates.sketches import SKETCH_TYPE, OrderMinHash, sketch_texts, word_ids
 from scoreloom.llm.workspace import Store, workspace
 from scoreloom.runtime import checkpointed
 
@@ -75,7 +76,8 @@ def _classes(docs: DataFrame, method: OrderMinHash, block_size: int) -> DataFram
         nodes = store(_nodes(texts, method))
         members = nodes.join(_neighbourhoods(nodes, method, store), "node")
         members = store(_with_words(members, texts))
-        nodes = store(with_roots(nodes.drop("sketch"), _verify(members, method, block_size, store)))
+        components = _verify(members, method, block_size, store)
+        nodes = store(with_roots(nodes.drop("sketch", "places"), components))
         classes = nodes.groupBy("root").agg(
             F.min(F.struct("doc", "digest")).alias("keeper"), F.sum("n_rows").alias("class_size")
         )
@@ -85,7 +87,7 @@ def _classes(docs: DataFrame, method: OrderMinHash, block_size: int) -> DataFram
 
 def _nodes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The distinct texts. Sketching their copies too is cheaper than shuffling them."""
-    sketch = batches.text_function(partial(sketch_texts, method), "ARRAY<BIGINT>")
+    sketch = batches.text_function(partial(sketch_texts, method), SKETCH_TYPE)
     return (
         texts.withColumn("sketch", sketch("text"))
         .groupBy("digest")
@@ -94,21 +96,26 @@ def _nodes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.first("sketch").alias("sketch"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
+        .selectExpr("digest", "doc", "n_rows", "sketch.*", "monotonically_increasing_id() AS node")
     )
 
 
 def _neighbourhoods(nodes: DataFrame, method: OrderMinHash, store: Store) -> DataFrame:
     """The ``neighbourhood`` of every ``node`` that may have a candidate."""
-    samples = nodes.select("node", F.explode("sketch").alias("sample"))
+
+    def n_telling(places: pa.Array) -> pa.Array:
+        return pa.array([method.n_telling(own.values.to_numpy()) for own in places], pa.int32())
+
+    samples = nodes.selectExpr("node", "inline(arrays_zip(sketch, places)) AS (sample, place)")
     shared = samples.groupBy("sample").agg(F.count("*").alias("n"), F.min("node").alias("hub"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("n", "sample", "hub")))["hub"]
-    n_kept = F.greatest(F.size("hubs") - (method.min_agreement - 1), F.lit(0))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "sample", "hub", "place")))
+    hubs = F.slice("shared.hub", 1, F.arrow_udf(n_telling, "INT")("shared.place"))
     links = (
         samples.join(store(shared.where("n > 1")), "sample")
         .groupBy("node")
-        .agg(rarest_first.alias("hubs"))
-        .select("node", F.explode(F.array_distinct(F.slice("hubs", 1, n_kept))).alias("root"))
+        .agg(rarest_first.alias("shared"))
+        .where(F.size("shared") >= method.min_agreement)
+        .select("node", F.explode(F.array_distinct(hubs)).alias("root"))
         .where("node != root")
     )
     stars = connected_components(store(links), store)

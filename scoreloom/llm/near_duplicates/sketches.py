@@ -11,7 +11,10 @@ import pyarrow.compute as pc
 
 from scoreloom.llm.words import GOLDEN, gram_hashes, mix, occurrence_numbers, split_words
 
+SKETCH_TYPE = "STRUCT<sketch: ARRAY<BIGINT>, places: ARRAY<INT>>"
 _RANKS_AT_ONCE = 1 << 18
+# Places in a text are counted in these parts of its length, so that each takes one byte.
+_PARTS = 255
 
 
 @dataclass(frozen=True)
@@ -19,18 +22,21 @@ class OrderMinHash:
     """What counts as a near duplicate, and how candidates are sampled.
 
     The *similarity* of two texts is the share of matching columns in the best alignment of their
-    shingle sequences. It equals the Jaccard index of the shingles, repeats counted, if the common
-    ones come in the same order, and is lower if passages have moved.
-
-    A sketch has ``n_samples`` entries, each made of ``sample_size`` shingles. A pair at the
-    threshold is overlooked with a probability of about ``miss_rate``.
+    words, in which a replaced word takes two columns. At 0.8, a ninth of the words may be replaced
+    wherever they stand, or a fifth of the longer text be new. Moved passages do not match.
+
+    A sketch has ``n_samples`` entries, each made of ``sample_size`` shingles. Two texts are
+    *candidates* if they share ``min_agreement`` samples, and those reach into every stretch of
+    ``max_gap`` of either text. Shared boilerplate fails the second test, however many samples it
+    brings. Right at the threshold a few pairs in a hundred are overlooked. More are if the texts
+    are very short, or the edits so evenly spaced that hardly a shingle stays whole.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    n_samples: int = 64
+    n_samples: int = 128
     sample_size: int = 2
-    miss_rate: float = 1e-6
+    miss_rate: float = 1e-4
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -40,19 +46,42 @@ class OrderMinHash:
 
     @cached_property
     def min_agreement(self) -> int:
-        """The number of equal samples that makes a pair a candidate: a low binomial quantile."""
-        n, p = self.n_samples, self.threshold**self.sample_size
+        """A low binomial quantile of the equal samples of a pair whose edits are scattered."""
+        whole = (2 * self.threshold / (1 + self.threshold)) ** self.shingle_words
+        n, p = self.n_samples, (whole / (2 - whole)) ** self.sample_size
         at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return max(1, sum(chance <= self.miss_rate for chance in at_most))
 
+    @property
+    def max_gap(self) -> float:
+        """The longest new passage of a similar text, plus the room that samples leave by chance."""
+        return min(1 - self.threshold + 4.5 / self.n_samples, 1)
+
+    def n_telling(self, places: np.ndarray) -> int:
+        """Of a text's samples at these places, so many first ones include one of any candidate's.
+
+        The samples after them are too few, or leave too long a gap, to make a candidate alone.
+        """
+        starts, ends = places.view(np.uint8).reshape(-1, 2).T[:, :, None]
+        width = math.ceil(self.max_gap * _PARTS)
+        stretches = np.arange(_PARTS - width + 1, dtype=np.uint8)
+        reaches = (starts < stretches + width) & (ends > stretches)
+        if not reaches.any(axis=0).all():
+            return 0
+        n_spare = reaches[::-1].argmax(axis=0).max() // 2
+        return max(len(places) - max(n_spare, self.min_agreement - 1), 0)
+
     def shingles(self, word_ids: np.ndarray) -> np.ndarray:
         """The shingles in text order. A text too short for one, even empty, is its only shingle."""
         padded = np.zeros(max(len(word_ids), self.shingle_words), np.uint64)
         padded[: len(word_ids)] = word_ids
         return gram_hashes(padded, self.shingle_words)
 
-    def sketch(self, shingles: np.ndarray) -> np.ndarray:
-        """Per hash function, the least occurrence-labelled shingles, hashed in their text order."""
+    def sketch(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per hash function, the least occurrence-labelled shingles, hashed in their text order.
+
+        Also each such sample's place: four bytes for the ends of its first and last shingle.
+        """
         labelled = mix(shingles + occurrence_numbers(shingles) * GOLDEN)
         short = (labelled >> 32).astype(np.uint32)
         picks = np.empty((self.sample_size, self.n_samples), np.intp)
@@ -62,10 +91,14 @@ class OrderMinHash:
             for pick in picks[:, low : low + step]:
                 pick[:] = ranks.argmin(axis=1)
                 ranks[np.arange(len(ranks)), pick] = 0xFFFFFFFF
+        picks.sort(axis=0)
         samples = self._salts
-        for pick in np.sort(picks, axis=0):
+        for pick in picks:
             samples = mix(samples + labelled[pick])
-        return samples.view(np.int64)
+        outer, n_words = picks[[0, -1]].T, len(shingles) + self.shingle_words - 1
+        bounds = outer * _PARTS // n_words, -(-(outer + self.shingle_words) * _PARTS // n_words)
+        places = np.stack(bounds, axis=2).astype(np.uint8).ravel()
+        return samples.view(np.int64), places.view(np.int32)
 
     @cached_property
     def _salts(self) -> np.ndarray:
@@ -82,8 +115,10 @@ def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.ids, words.offsets
 
 
-def sketch_texts(method: OrderMinHash, texts: pa.Array) -> pa.ListArray:
-    """One sketch per text."""
+def sketch_texts(method: OrderMinHash, texts: pa.Array) -> pa.StructArray:
+    """One value of ``SKETCH_TYPE`` per text."""
     ids, offsets = word_ids(texts)
     sketches = [method.sketch(method.shingles(ids[a:b])) for a, b in pairwise(offsets.tolist())]
-    return pa.array(sketches, pa.list_(pa.int64()))
+    ends = method.n_samples * np.arange(len(texts) + 1, dtype=np.int32)
+    fields = [pa.ListArray.from_arrays(ends, np.concatenate(field)) for field in zip(*sketches)]
+    return pa.StructArray.from_arrays(fields, ["sketch", "places"])

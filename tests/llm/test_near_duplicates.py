@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scoreloom.llm import queries
-from scoreloom.llm.near_duplicates import alignment
+from scoreloom.llm.near_duplicates import alignment, classes
 from scoreloom.llm.near_duplicates.classes import drop_near_duplicates, near_duplicate_classes
 from scoreloom.llm.near_duplicates.components import connected_components
 from scoreloom.llm.near_duplicates.sketches import OrderMinHash
@@ -32,24 +32,20 @@ def reaches_four_fifths(n_matches, a, b):
 
 
 def brute_force_classes(texts):
-    shingles = {}
-    for doc_id, text in texts.items():
-        words = text.lower().split()
-        shingles[doc_id] = [" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))]
-    counts = {doc_id: Counter(sequence) for doc_id, sequence in shingles.items()}
-    classes = {doc_id: doc_id for doc_id in texts}
+    words = {doc_id: text.lower().split() for doc_id, text in texts.items()}
+    counts = {doc_id: Counter(sequence) for doc_id, sequence in words.items()}
+    found = {doc_id: doc_id for doc_id in texts}
     for x, y in combinations(texts, 2):
-        a, b = shingles[x], shingles[y]
+        a, b = words[x], words[y]
         if (
-            classes[x] != classes[y]
+            found[x] != found[y]
             and reaches_four_fifths(min(len(a), len(b)), a, b)
-            and not counts[x].keys().isdisjoint(counts[y])
             and reaches_four_fifths((counts[x] & counts[y]).total(), a, b)
             and (a == b or reaches_four_fifths(common_subsequence(a, b), a, b))
         ):
-            low, high = sorted((classes[x], classes[y]))
-            classes = {doc_id: low if old == high else old for doc_id, old in classes.items()}
-    return classes
+            low, high = sorted((found[x], found[y]))
+            found = {doc_id: low if old == high else old for doc_id, old in found.items()}
+    return found
 
 
 def edited(rng, words, n_edits):
@@ -82,6 +78,39 @@ def test_no_link_is_lost_however_groups_are_cut_into_blocks(spark, block_size):
     assert sorted(map(tuple, rows)) == [(d, c, sizes[c], d != c) for d, c in expected.items()]
 
 
+@pytest.mark.parametrize(("length", "recall"), [(60, 0.9), (300, 0.95), (2000, 0.95)])
+@pytest.mark.parametrize("is_scattered", [True, False])
+def test_pairs_near_the_threshold_become_candidates(length, recall, is_scattered):
+    method, rng, n_found = OrderMinHash(), np.random.default_rng(length), 0
+    for _ in range(300):
+        words = rng.integers(1, 2**32, length)
+        if is_scattered:
+            other = words.copy()
+            other[rng.choice(length, length // 10, replace=False)] = 7
+        else:
+            other = np.delete(words, rng.integers(length - length // 5) + np.arange(length // 5))
+        (ours, places), (theirs, _) = (method.sketch(method.shingles(w)) for w in (words, other))
+        n_found += method.n_telling(places[ours == theirs]) > 0
+    assert n_found > recall * 300
+
+
+def test_a_shared_template_sends_only_the_near_copies_to_be_aligned(spark, monkeypatch):
+    rng, align, tile_rows = random.Random(0), classes._align, []
+    template = random_words(rng, 150)
+    texts = [template + random_words(rng, 50) for _ in range(3000)]
+    texts += [edited(rng, words, 12) for words in texts[:50]]
+
+    def counted(tiles, method):
+        tile_rows.append(tiles.count())
+        return align(tiles, method)
+
+    monkeypatch.setattr(classes, "_align", counted)
+    found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
+    copies = found.where("is_duplicate").select("doc_id", "class_id")
+    assert tuples(copies) == [(3000 + number, number) for number in range(50)]
+    assert tile_rows == [100]
+
+
 def test_sample_corpus(spark):
     folder = sample_dir("sf0.01")
     table = pq.read_table(f"{folder}/documents.parquet").to_pydict()
@@ -107,7 +136,7 @@ def test_sketches_depend_on_order_and_on_repeats():
     method, shingles = OrderMinHash(n_samples=512), np.arange(1, 401, dtype=np.uint64)
 
     def agreement(other):
-        return (method.sketch(shingles) == method.sketch(other)).mean()
+        return (method.sketch(shingles)[0] == method.sketch(other)[0]).mean()
 
     assert agreement(shingles.copy()) == 1
     assert agreement(shingles[:320]) == pytest.approx(0.8**2, abs=0.08)
