@@ -17,7 +17,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from scoreloom.llm.workspace import per_worker
 from scoreloom.operators.joins import join_names
 from scoreloom.runtime import collect_bounded
 from scoreloom.sources.folders import Folder
+from scoreloom.sources.task_files import open_folder
 
 MAX_SHARDS = 1_000_000
 _MANIFEST = "manifest.json"
@@ -104,7 +104,7 @@ def _write_shard(
     )
     if (first := next(parts, None)) is None:
         return
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = open_folder(uri)
     files.create_dir(folder)
     name = f"{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex[:8]}.ids"
     with files.open_output_stream(f"{folder}/{name}") as stream:
@@ -120,7 +120,7 @@ def _write_shard(
 
 
 def _read_documents(uri: str, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = open_folder(uri)
     for name, parts in groupby(_parts_of_one_file(rows), key=itemgetter(0)):
         with files.open_input_file(f"{folder}/{name}") as file:
             reader = ShardReader(file)
