@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from scoreloom.llm.queries import quality_classifier
 from scoreloom.runtime import local_table, shared_folder
 from scoreloom.sources.tables import read_table
 from tests.llm.support import assert_clashing_columns_kept, corpus_sql, with_clashing_columns
@@ -46,8 +47,11 @@ def test_empty_tables_and_rows_of_nulls(spark, name, stage):
     folder = sample_dir("sf0.001")
     assert stage(spark, local_table(spark, [], SCHEMA), folder).collect() == []
     rows = stage(spark, local_table(spark, [(None,) * 5, (1, "", "", "", 0)], SCHEMA), folder)
-    possible = {"quality": (0, 2), "near_duplicates": (1,)}
-    assert len(rows.collect()) in possible.get(name, (2,))
+    n_kept = 1 if name == "near_duplicates" else 2
+    if name == "quality":
+        empty = local_table(spark, [(1, "")], "doc_id BIGINT, text STRING")
+        n_kept *= quality_classifier(spark, folder).score(empty).first().predicted
+    assert len(rows.collect()) == n_kept
 
 
 def test_a_run_leaves_only_its_result(spark):
