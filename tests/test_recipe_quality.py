@@ -6,13 +6,16 @@ from scoreloom.jobs.inputs import TrainingData
 from scoreloom.jobs.train import compare_on_holdout
 from scoreloom.ml.recipes import RECIPES, dropout_network
 from scoreloom.operators.labels import decode_top_class
+from scoreloom.operators.losses import judged_rows, logloss
 from scoreloom.plans import training
+from scoreloom.schema import CLASSES
 from scoreloom.sources.folders import Folder
-from tests.support import sample_dir
+from scoreloom.sources.tables import read_table
+from tests.support import sample_dir, score_matrix, tuples
 
 ALL_RECIPES = RECIPES | {"dropout": dropout_network()}
 # Always picking the largest class would be right 27% of the time.
-LEAST_ACCURACY = dict.fromkeys(ALL_RECIPES, 0.65) | {"forest": 0.6, "svm_counts": 0.5}
+LEAST_ACCURACY = dict.fromkeys(ALL_RECIPES, 0.65) | {"svm_counts": 0.5}
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +32,24 @@ def test_held_out_accuracy(accuracies, name):
     assert accuracies[name] >= LEAST_ACCURACY[name]
 
 
+@pytest.mark.parametrize(
+    ("name", "accuracy", "loss"),
+    [
+        ("forest", 0.97, 0.5),
+        ("pca_forest", 0.97, 0.5),
+        ("svm_tfidf", 0.7, 1.0),
+        ("svm_counts", 0.6, 1.3),
+    ],
+)
+def test_classifiers_fit_their_training_rows(spark, name, accuracy, loss):
+    folder = sample_dir("sf0.01")
+    scores = getattr(training, f"{name}_submission")(spark, folder).where("split = 'train'")
+    judged = judged_rows(scores, read_table(spark, folder, "train_counts"), CLASSES)
+    codes = [code for _, code in tuples(judged.select("id", "code"))]
+    assert (score_matrix(judged).argmax(axis=1) == codes).mean() > accuracy
+    assert logloss(judged, by=[]).first().logloss < loss
+
+
 def test_the_ordinal_network_explains_much_of_the_class_code(spark):
     held = training.ordinal_network_scored_rows(spark, sample_dir("sf0.01")).where("held_out")
     assert held.selectExpr("avg(pow(score - target_i, 2)) / var_pop(target_i)").first()[0] < 0.7
