@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.llm.bpe.columns import decode, encode
 from scoreloom.llm.bpe.vocabulary import Vocabulary
 from scoreloom.llm.decontamination import ContainmentSearch, drop_contaminated
+from scoreloom.llm.exact_duplicates import ExactDeduplicator
 from scoreloom.llm.extraction.pages import extract_main_text
 from scoreloom.llm.fingerprints import fingerprint
 from scoreloom.llm.near_duplicates.classes import drop_near_duplicates
 from scoreloom.llm.near_duplicates.sketches import OrderMinHash
+from scoreloom.llm.periodic_runs.runs import collapse_runs
 from scoreloom.llm.preferences import format_preferences
 from scoreloom.llm.quality.classifier import QualityClassifier
 from scoreloom.llm.repeated_passages import drop_repeated_passages
 from scoreloom.llm.token_files.dataset import write_token_files
 from scoreloom.llm.url_filter import Rule, TemplateTree, seed_labels
+from scoreloom.llm.whitening import Whitening
 from scoreloom.session import cluster_session, local_session
 from scoreloom.sources.folders import Folder
+from scoreloom.sources.submissions import folder_name
 
 _ROWS = "rows"
 _ARGUMENTS = {
@@ -44,6 +48,7 @@ _ARGUMENTS = {
     "--benchmark": {"required": True, "help": "a table of item_id and text"},
     "--rejected": {"required": True, "help": "the turns of the rejected conversations"},
     "--tokenizer": {"required": True, "help": "a tokenizer's JSON file"},
+    "--components": {"type": int, "help": "the number of components to keep; default: all"},
     "--end-id": {"type": int, "required": True, "help": "the id that ends each document"},
 }
 
@@ -60,8 +65,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
     """The table that a command last published in this folder, or else the Parquet table there."""
+    return _table_folder(spark, path).read_table()
+
+
+def _table_folder(spark: SparkSession, path: str) -> Folder:
     version = next(Folder(spark, path).versions(), None)
-    return (version / _ROWS).read_table() if version else spark.read.parquet(path)
+    return version / _ROWS if version else Folder(spark, path)
 
 
 def _parser() -> ArgumentParser:
@@ -73,6 +82,8 @@ def _parser() -> ArgumentParser:
         ("extract", _extract),
         ("fit-quality", _fit_quality, "--labels"),
         ("keep-good", _keep_good, "--model", "--min-score"),
+        ("drop-copies", _drop_copies),
+        ("collapse-runs", _collapse_runs),
         ("deduplicate", _deduplicate, "--threshold"),
         ("cut-passages", _cut_passages),
         ("decontaminate", _decontaminate, "--benchmark", "--threshold"),
@@ -81,6 +92,7 @@ def _parser() -> ArgumentParser:
         ("encode", _encode, "--tokenizer"),
         ("decode", _decode, "--tokenizer"),
         ("token-files", _token_files, "--tokenizer", "--end-id"),
+        ("whiten", _whiten, "--components"),
     ):
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
@@ -120,6 +132,19 @@ def _keep_good(docs: DataFrame, out: Folder, options: Namespace) -> None:
     _publish(classifier.keep_good(docs, options.min_score), out)
 
 
+def _drop_copies(docs: DataFrame, out: Folder, options: Namespace) -> None:
+    """Keep one of equal documents. A rerun hashes only the files that the table has gained."""
+    inbox = _table_folder(out.spark, options.table)
+    deduplicator = ExactDeduplicator(inbox, out / "state" / folder_name(inbox.uri))
+    deduplicator.catch_up()
+    _publish(deduplicator.kept_documents(), out)
+
+
+def _collapse_runs(docs: DataFrame, out: Folder, options: Namespace) -> None:
+    """Cut every stretch of words that repeats itself down to its first period."""
+    _publish(collapse_runs(docs), out)
+
+
 def _deduplicate(docs: DataFrame, out: Folder, options: Namespace) -> None:
     """Keep one document of each class of near copies."""
     _publish(drop_near_duplicates(docs, OrderMinHash(options.threshold)), out)
@@ -159,3 +184,11 @@ def _decode(rows: DataFrame, out: Folder, options: Namespace) -> None:
 def _token_files(docs: DataFrame, out: Folder, options: Namespace) -> None:
     """Write the token ids of all documents as compressed, indexed shard files."""
     write_token_files(docs, out, options.tokenizer, options.end_id)
+
+
+def _whiten(rows: DataFrame, out: Folder, options: Namespace) -> None:
+    """Add the whitened form of every embedding, and save the fit beside the rows."""
+    model = Whitening.fit(rows, options.components)
+    with out.publish() as version:
+        (version / _ROWS).write_table(model.transform(rows))
+        model.save(version)

@@ -65,3 +65,13 @@ def test_preferences(spark, out, run):
     run("preferences ~/yes --rejected ~/no --out ~/pairs")
     [(n_prompt_turns, rejected)] = published(out, "pairs", "n_prompt_turns", "rejected")
     assert (n_prompt_turns, rejected) == (1, "<|im_start|>assistant\nno<|im_end|>\n")
+
+
+def test_loops_and_copies_go_and_embeddings_are_whitened(spark, out, run):
+    rows = [(1, "go " * 9, [1.0, 5.0]), (2, "GO", [2.0, 5.0]), (3, "stay", [6.0, 5.0])]
+    schema = "doc_id LONG, text STRING, embedding ARRAY<DOUBLE>"
+    (out / "docs").write_table(local_table(spark, rows, schema))
+    run("collapse-runs ~/docs --out ~/plain")
+    run("drop-copies ~/plain --out ~/unique")
+    run("whiten ~/unique --components 1 --out ~/white")
+    assert published(out, "white", "doc_id", "whitened") == [(2, [-1.0]), (3, [1.0])]
