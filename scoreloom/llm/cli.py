@@ -40,7 +40,7 @@ _ARGUMENTS = {
         "metavar": ("VERDICT", "HOST", "PATH"),
         "help": "allow or block a path of a host and its subdomains; may be repeated",
     },
-    "--labelled": {"help": "a table of url and is_bad; default: labels from rules and spam words"},
+    "--labelled": {"help": "a table of url and is_bad; default: labels from rules and the pages"},
     "--labels": {"required": True, "help": "a table of doc_id and quality, 0 or 1"},
     "--model": {"required": True, "help": "the --out of fit-quality"},
     "--min-score": {"type": float, "default": 0.5, "help": "the least score that is kept"},

@@ -127,8 +127,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by ``URL_RULES``, else by templates learned from weak labels."""
-    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return TemplateTree.fit(seed_labels(urls, URL_RULES)).judge(urls, URL_RULES).drop("url")
+    pages = read_table(spark, data_dir, "pages")
+    tree = TemplateTree.fit(seed_labels(pages, URL_RULES))
+    return tree.judge(pages.select("page_id", "url"), URL_RULES).drop("url")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,34 +7,44 @@ A host's paths form a tree, which is generalised from the root down:
 - Siblings whose shares of bad URLs do not differ significantly become one branch, ``{good}`` or
   ``{bad}``, and pool everything below them.
 
-A template is rejected if its share of bad URLs, smoothed towards that of its host, is high. Every
-level is an aggregate over distinct path shapes, so no task ever holds the tree of a whole host.
-Levels are added for as long as a frequent branch may be left. A branch takes along the *run* of
-frequent segments below it that have no siblings, so a long path without forks is a single level.
+A template is rejected if its share of bad URLs, smoothed towards that of its host, is high.
+
+A subtree whose distinct path shapes fit a task is finished there, however deep it is and however
+often it forks. Only the *crowded* nodes above those form the trunk, which grows by one aggregate a
+level, so no task holds the tree of a large host. A branch of the trunk takes along the *run* of
+frequent segments below it that have no siblings. The templates do not depend on where the trunk ends.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import count
+from math import sqrt
+from statistics import fmean, median
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.documents import unpacked
+from scoreloom.llm.page_labels import SPAM_WORDS, count_words, junk_pages
+from scoreloom.llm.url_subtrees import NODE, Totals, crowded_nodes, grow_subtrees, walk_subtrees
 from scoreloom.llm.urls import url_host, url_path
 from scoreloom.llm.workspace import Store, workspace
 from scoreloom.operators.joins import lookup_join
-from scoreloom.runtime import checkpointed, union_all
+from scoreloom.runtime import checkpointed, local_table, union_all
 from scoreloom.sources.folders import Folder
 
-# Words that mark the address of gambling, adult, pharmacy-spam or advertising content.
-SPAM_WORDS = tuple("ads adult bets betting casino pills poker porn spam viagra xxx".split())
-
 _IDENTIFIER = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,}"
 _SHAPE = ["host", "shape"]
 _BRANCH = ["host", "template", "segment"]
-_HAS_ENDED = "size(rest) = 0"
+_TABLES = ("crowded", "branches", "subtrees", "templates")
+_CROWDED_SCHEMA = "host STRING, template STRING, n_shapes BIGINT, depth INT"
+_BRANCH_SCHEMA = (
+    "depth INT, host STRING, template STRING, segment STRING, branch STRING, run ARRAY<STRING>"
+)
+# Shares of bad URLs are counted in these steps for their median, which bounds its memory.
+_RATE_STEPS = 10_000
 
 
 class Rule(NamedTuple):
@@ -60,13 +70,17 @@ class TreeSettings:
     reject_from: float = 0.8
     # If set, the segment at this depth takes the whole rest of a deeper path.
     max_depth: int | None = None
+    # The most distinct path shapes that one task takes of a subtree.
+    max_task_shapes: int = 50_000
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The named ``branches`` of every host by depth, and the ``templates`` with their purity."""
+    """The trunk's ``crowded`` nodes and ``branches``, the ``subtrees``, and all ``templates``."""
 
+    crowded: DataFrame
     branches: DataFrame
+    subtrees: DataFrame
     templates: DataFrame
     settings: TreeSettings
 
@@ -81,14 +95,28 @@ class TemplateTree:
             F.count("is_bad").alias("n_labels"),
             F.count_if("is_bad").alias("n_bad"),
         )
-        with workspace(labelled.sparkSession, "url-templates") as store:
-            shapes, ended, levels = store(_at_root(counted, settings)), [], []
-            while not levels or _may_branch(shapes, settings):
-                ended.append(shapes.where(_HAS_ENDED))
-                levels.append(store(_branches(shapes, len(levels), settings, store)))
+        spark = labelled.sparkSession
+        with workspace(spark, "url-templates") as store:
+            shapes, settled = store(_at_root(counted, settings)), []
+            nodes = [local_table(spark, [], _CROWDED_SCHEMA)]
+            levels = [local_table(spark, [], _BRANCH_SCHEMA)]
+            for depth in count():
+                crowded = crowded_nodes(shapes, settings.max_task_shapes)
+                crowded = store(crowded.withColumn("depth", F.lit(depth)))
+                if crowded.isEmpty():
+                    break
+                shapes, others = _parted(shapes, crowded)
+                settled.append(others)
+                nodes.append(crowded)
+                levels.append(store(_branches(shapes, depth, settings, store)))
                 shapes = store(_descend(shapes, levels[-1]))
-            templates = _purities(_completed(union_all([*ended, shapes])), settings, store)
-            return cls(checkpointed(union_all(levels)), checkpointed(templates), settings)
+            shapes = union_all([*settled, shapes])
+            merger = partial(_merge_siblings, settings)
+            subtrees = checkpointed(grow_subtrees(shapes, settings.min_urls, merger))
+            shapes = walk_subtrees(shapes, subtrees, settings.max_task_shapes, store)
+            templates = checkpointed(_purities(shapes, settings, store))
+            trunk = (checkpointed(union_all(parts)) for parts in (nodes, levels))
+            return cls(*trunk, subtrees, templates, settings)
 
     def judge(self, urls: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` to every row.
@@ -102,13 +130,16 @@ class TemplateTree:
             url_host().alias("host"), _shape().alias("shape"), F.struct("*").alias("row")
         )
         with workspace(urls.sparkSession, "url-verdicts") as store:
-            shapes, ended = store(_at_root(rows.select(*_SHAPE).distinct(), self.settings)), []
-            for depth in range(self.branches.selectExpr("nvl(max(depth) + 1, 0)").first()[0]):
-                ended.append(shapes.where(_HAS_ENDED))
-                shapes = store(_descend(shapes, self.branches.where(F.col("depth") == depth)))
-            shapes = _completed(union_all([*ended, shapes]))
+            shapes, settled = store(_at_root(rows.select(*_SHAPE).distinct(), self.settings)), []
+            for depth in range(self.crowded.selectExpr("nvl(max(depth) + 1, 0)").first()[0]):
+                at_depth = F.col("depth") == depth
+                shapes, others = _parted(shapes, self.crowded.where(at_depth))
+                settled.append(others)
+                shapes = store(_descend(shapes, self.branches.where(at_depth)))
+            shapes = union_all([*settled, shapes])
+            shapes = walk_subtrees(shapes, self.subtrees, self.settings.max_task_shapes, store)
             purities = self.templates.select("host", "template", "purity")
-            shapes = checkpointed(lookup_join(shapes, purities, ["host", "template"], "left"))
+            shapes = checkpointed(lookup_join(shapes, purities, NODE, "left"))
 
         rows = lookup_join(rows, shapes, _SHAPE, "left").withColumn("path", url_path("row.url"))
         learned = F.when(F.col("purity") >= self.settings.reject_from, "block").otherwise("allow")
@@ -123,33 +154,31 @@ class TemplateTree:
         )
 
     def save(self, folder: Folder) -> None:
-        folder.write_reports(branches=self.branches, templates=self.templates)
+        folder.write_reports(**{name: getattr(self, name) for name in _TABLES})
         folder.write_json("tree.json", asdict(self.settings))
 
     @classmethod
     def load(cls, folder: Folder) -> "TemplateTree":
         settings = TreeSettings(**folder.read_json("tree.json"))
-        branches = folder.report("branches")
-        if "run" not in branches.columns:
-            branches = branches.withColumn("run", F.lit(None).cast("ARRAY<STRING>"))
-        return cls(branches, folder.report("templates"), settings)
+        return cls(*map(folder.report, _TABLES), settings)
 
 
 def seed_labels(
-    urls: DataFrame, rules: Sequence[Rule] = (), spam_words: Sequence[str] = SPAM_WORDS
+    pages: DataFrame, rules: Sequence[Rule] = (), spam_words: Sequence[str] = SPAM_WORDS
 ) -> DataFrame:
     """Weak labels for a crawl that nobody has labelled: ``url`` and ``is_bad``.
 
-    A rule's verdict is the label. Any other URL is bad if a word of its host or path is a spam
-    word, and unlabelled if it has no host. The tree then forgives a stray word in a good section of
-    a site, and rejects the innocent-looking URLs of a bad one.
+    A rule's verdict is the label. Any other page is bad if its ``html``, where there is one, shows
+    junk or spam, or if a word of its host or path is a spam word. Without a host it is unlabelled.
+    The tree then forgives a stray bad page in a good section of a site, and rejects the
+    innocent-looking URLs of a bad one, also before they are fetched.
     """
-    words = "|".join(map(re.escape, spam_words)) or "(?!)"
-    has_word = F.lower(F.concat("host", "path")).rlike(f"(?<![a-z])(?:{words})(?![a-z])")
+    has_word = count_words(F.concat("host", "path"), spam_words) > 0
+    looks_bad = F.col("is_junk").eqNullSafe(True) | has_word
     is_bad = F.coalesce(
-        _longest_rule(rules)["verdict"] == "block", F.when(F.col("host") != "", has_word)
+        _longest_rule(rules)["verdict"] == "block", F.when(F.col("host") != "", looks_bad)
     )
-    parsed = urls.select("url", url_host().alias("host"), url_path().alias("path"))
+    parsed = junk_pages(pages, spam_words).withColumns({"host": url_host(), "path": url_path()})
     return parsed.select("url", is_bad.alias("is_bad"))
 
 
@@ -181,27 +210,43 @@ def _at_root(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return shapes.withColumns({"template": F.lit(""), "rest": segments})
 
 
+def _parted(shapes: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shapes that go on below a crowded node, and the others."""
+    marked = lookup_join(shapes, crowded.select(*NODE, "n_shapes"), NODE, "left")
+    in_trunk = F.expr("n_shapes IS NOT NULL AND size(rest) > 0")
+    return marked.where(in_trunk).drop("n_shapes"), marked.where(~in_trunk).drop("n_shapes")
+
+
 def _advanced(shapes: DataFrame) -> DataFrame:
-    """The shapes that go on, with their next ``segment`` taken off the ``rest``."""
-    return shapes.where(~F.expr(_HAS_ENDED)).withColumns(
+    """Take each shape's next ``segment`` off its ``rest``."""
+    return shapes.withColumns(
         {"segment": F.get("rest", 0), "rest": F.expr("slice(rest, 2, size(rest))")}
     )
 
 
-def _may_branch(shapes: DataFrame, settings: TreeSettings) -> bool:
-    """Whether enough URLs for a frequent segment go on below any template."""
-    going = _advanced(shapes).groupBy("host", "template").agg(*_totals())
-    return not going.where(F.col("n_urls") >= settings.min_urls).isEmpty()
-
-
-def _completed(shapes: DataFrame) -> DataFrame:
-    """Below the last frequent branch, every segment is a wildcard."""
-    template = F.expr("template || repeat('/*', size(rest))")
-    return shapes.withColumn("template", template).drop("rest")
-
-
 def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("n_urls", "n_labels", "n_bad")]
+    return [F.sum(name).alias(name) for name in Totals._fields]
+
+
+def _merge_siblings(settings: TreeSettings, frequent: dict[str, Totals]) -> dict[str, str]:
+    """What ``_branches`` decides for a level of the trunk, for one node inside a task."""
+    branches, sides = {segment: segment for segment in frequent}, {"{good}": {}, "{bad}": {}}
+    for segment, own in frequent.items():
+        if own.n_labels >= max(settings.min_labels, 1):
+            sides["{bad}" if 2 * own.n_bad > own.n_labels else "{good}"][segment] = own
+    for side, siblings in sides.items():
+        if len(siblings) < 2:
+            continue
+        steps = median(_RATE_STEPS * own.n_bad // own.n_labels for own in siblings.values())
+        typical = steps / _RATE_STEPS
+        typical_labels = fmean(own.n_labels for own in siblings.values())
+        for segment, own in siblings.items():
+            rate = own.n_bad / own.n_labels
+            midway = (rate + typical) / 2
+            standard_error = sqrt(midway * (1 - midway) * (1 / own.n_labels + 1 / typical_labels))
+            if abs(rate - typical) <= settings.max_deviation * standard_error:
+                branches[segment] = side
+    return branches
 
 
 def _branches(shapes: DataFrame, depth: int, settings: TreeSettings, store: Store) -> DataFrame:
@@ -220,11 +265,12 @@ def _branches(shapes: DataFrame, depth: int, settings: TreeSettings, store: Stor
     )
     siblings = ["host", "template", "side"]
     rate = F.try_divide("n_bad", "n_labels")
+    steps = F.expr(f"{_RATE_STEPS} * n_bad DIV n_labels")
     pools = (
         children.where("side != ''")
         .groupBy(*siblings)
         .agg(
-            F.percentile_approx(rate, 0.5).alias("typical"),
+            (F.median(steps) / _RATE_STEPS).alias("typical"),
             F.avg("n_labels").alias("typical_labels"),
             F.count("*").alias("n_siblings"),
         )
@@ -261,7 +307,7 @@ def _runs(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _descend(shapes: DataFrame, level: DataFrame) -> DataFrame:
-    """The shapes that go on, each one branch further and as far along its run as they agree."""
+    """Each shape one branch further, and as far along its run as they agree."""
     agreements = "zip_with(run, rest, (ours, theirs) -> ours <=> theirs) || array(false)"
     return (
         lookup_join(_advanced(shapes), level.drop("depth"), _BRANCH, "left")

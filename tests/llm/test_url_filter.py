@@ -1,23 +1,36 @@
-"""Rules and learned path templates. The addresses are made up."""
+"""Rules and learned path templates. The addresses and pages are made up."""
 
+import random
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from scoreloom.llm import queries
+from scoreloom.llm.page_labels import junk_pages
 from scoreloom.llm.url_filter import Rule, TemplateTree, TreeSettings, seed_labels
 from scoreloom.operators import joins
 from scoreloom.runtime import local_table
+from tests.llm.plain_url_tree import PlainTree, plain_label
 from tests.llm.support import assert_clashing_columns_kept, corpus_sql, with_clashing_columns
 from tests.support import assert_same_rows, sample_dir
 
 SLUGS = ["-".join(letters) for letters in product("uvwxyz", repeat=2)]
+ARTICLE = "<p>The council met on Monday and agreed to mend the old bridge before winter.</p>"
 
 
 def urls(spark, addresses):
     return local_table(spark, [(url,) for url in addresses], "url STRING")
 
 
+def pages(spark, rows):
+    return local_table(spark, rows, "url STRING, html STRING")
+
+
+def fitted(spark, rows, settings=TreeSettings()):
+    return TemplateTree.fit(local_table(spark, rows, "url STRING, is_bad BOOLEAN"), settings)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     shares = {"news": 0, "sport": 0.03, "forum": 0.4, "deals": 1, "offers": 0.97, "unseen": None}
@@ -59,12 +72,15 @@ def test_templates_generalise_to_new_urls_after_saving(spark, tree, out):
     assert_new_urls_are_judged(spark, TemplateTree.load(out))
 
 
-def test_a_tree_too_large_to_broadcast(spark, labelled, monkeypatch):
+def test_a_tree_too_large_to_broadcast(spark, labelled, out, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    assert_new_urls_are_judged(spark, TemplateTree.fit(labelled))
+    tree = TemplateTree.fit(labelled, TreeSettings(max_task_shapes=100))
+    tree.save(out)
+    assert_new_urls_are_judged(spark, TemplateTree.load(out))
 
 
-def test_sections_are_told_apart_at_any_depth(spark):
+@pytest.mark.parametrize(("max_task_shapes", "n_levels"), [(50_000, 0), (40, 2)])
+def test_sections_are_told_apart_at_any_depth(spark, max_task_shapes, n_levels):
     stems = {"http://a.test": "/a/b/c/d/e", "http://b.test": "/x" * 500}
     rows = [
         (f"{site}{stems[site]}/{section}/{slug}", section == "casino")
@@ -72,7 +88,7 @@ def test_sections_are_told_apart_at_any_depth(spark):
     ]
     rows += [("http://c.test" + "/loop" * length, False) for length in range(1, 200)]
     rows += [("http://d.test" + "/rare" * 5000, False)]
-    tree = TemplateTree.fit(local_table(spark, rows, "url STRING, is_bad BOOLEAN"))
+    tree = fitted(spark, rows, TreeSettings(max_task_shapes=max_task_shapes))
     expected = {
         "http://a.test/a/b/c": ("/a/b/c", "allow"),
         "http://a.test/a/b/other/d/e/casino/fresh": ("/a/b/*/*/*/*/*", "allow"),
@@ -84,7 +100,57 @@ def test_sections_are_told_apart_at_any_depth(spark):
         expected[f"{site}{stem}/news/fresh"] = f"{stem}/news/*", "allow"
     found = tree.judge(urls(spark, expected)).collect()
     assert {row.url: (row.template, row.verdict) for row in found} == expected
-    assert tree.branches.select("depth").distinct().count() == 2
+    assert tree.branches.select("depth").distinct().count() == n_levels
+
+
+def random_crawl(seed, size):
+    """One host has most URLs. Some segments look like the tree's own names."""
+    rng, rows = random.Random(seed), []
+    shares = {"news": 0.02, "blog": 0.06, "forum": 0.4, "deals": 0.95, "win": 1, "*": 0.3}
+    for _ in range(size):
+        host = rng.choice(["big.test"] * 6 + ["mid.test", f"{rng.choice(SLUGS)}.test"])
+        choices = [*shares, "{good}", str(rng.randrange(999)), "".join(rng.sample(SLUGS, 2))]
+        path = rng.choices(choices, k=rng.randrange(4))
+        share = next((shares[segment] for segment in path if segment in shares), 0.1)
+        label = None if rng.random() < 0.1 else rng.random() < share
+        rows.append((f"http://{host}/{'/'.join(path)}", label))
+    return rows
+
+
+@pytest.mark.parametrize(("max_task_shapes", "has_trunk"), [(50_000, False), (60, True)])
+def test_templates_purities_and_verdicts_equal_a_plain_tree(spark, max_task_shapes, has_trunk):
+    crawl = random_crawl(0, 4000)
+    tree = fitted(spark, crawl, TreeSettings(max_task_shapes=max_task_shapes))
+    assert tree.crowded.isEmpty() != has_trunk and not tree.subtrees.isEmpty()
+    plain = PlainTree(crawl)
+    counts = tree.templates.select("host", "template", "n_urls", "n_labels", "n_bad").collect()
+    assert {row[:2]: row[2:] for row in counts} == plain.totals()
+    asked = [url for url, _ in crawl + random_crawl(1, 8000)]
+    rows = tree.judge(urls(spark, asked)).collect()
+    assert sorted(row.url for row in rows) == sorted(asked)
+    for row in rows:
+        assert (row.template, row.purity, row.verdict) == pytest.approx(plain.judge(row.url))
+    assert {"{good}", "{bad}", "forum", "*"} <= {b for row in rows for b in row.template.split("/")}
+    assert {row.verdict for row in rows} == {"allow", "block"}
+
+
+def test_fifty_forks_need_no_more_jobs_than_five(spark):
+    def n_jobs(n_forks):
+        rows = [
+            (f"http://a.test{'/on' * depth}/off/{slug}", depth == n_forks - 1)
+            for depth, slug in product(range(n_forks), SLUGS)
+        ]
+        context, group = spark.sparkContext, f"forks-{n_forks}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            found = fitted(spark, rows).judge(urls(spark, dict(rows))).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        plain = PlainTree(rows)
+        assert all(row.template == plain.judge(row.url)[0] for row in found)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < n_jobs(50) <= n_jobs(5)
 
 
 def test_purity_is_smoothed_towards_the_host_and_the_prior(tree):
@@ -129,6 +195,37 @@ def test_seed_labels(spark):
     assert dict(seed_labels(urls(spark, expected), queries.URL_RULES).collect()) == expected
 
 
+def test_junk_is_told_by_the_visible_text(spark):
+    cases = [
+        (ARTICLE, False),
+        (f"{ARTICLE}<script>{'x=1;' * 99}</script><!-- {'poker ' * 9} -->{'&#160;' * 99}", False),
+        (f"{ARTICLE} A casino was refused.", False),
+        (ARTICLE + "<script " * 50_000, False),
+        ("<p>" + "".join(map(chr, range(0x4E00, 0x4E40))), False),
+        (ARTICLE.upper(), True),
+        (f"{ARTICLE} Casino, poker and pills.", True),
+        (ARTICLE + " ".join(map(str, range(99))), True),
+        (ARTICLE + "buy now " * 200_000, True),
+        ("<p>MOVED</p>", None),
+        ("", None),
+        (None, None),
+    ]
+    given = pages(spark, [(str(at), html) for at, (html, _) in enumerate(cases)])
+    found = dict(junk_pages(with_clashing_columns(given)).collect())
+    assert [found[str(at)] for at in range(len(cases))] == [is_junk for _, is_junk in cases]
+
+
+def test_a_section_is_rejected_for_its_pages_whatever_its_address_says(spark):
+    rows = [
+        (f"http://a.test/{section}/{slug}", ARTICLE.upper() if at < n_junk else ARTICLE)
+        for section, n_junk in [("garden", 34), ("kitchen", 3)]
+        for at, slug in enumerate(SLUGS)
+    ]
+    tree = TemplateTree.fit(seed_labels(pages(spark, rows)))
+    found = tree.judge(urls(spark, [*dict(rows), "http://a.test/garden/unfetched"])).collect()
+    assert all((row.verdict == "block") == ("garden" in row.url) for row in found)
+
+
 def test_sample_pages(spark):
     folder = sample_dir("sf0.1")
     found = queries.url_verdicts(spark, folder)
@@ -138,6 +235,18 @@ def test_sample_pages(spark):
     learned = dict(found.where("rule IS NULL").groupBy("verdict").count().collect())
     assert 0 < learned["block"] < learned["allow"] / 5
 
+    rows = {row.page_id: row for row in found.collect()}
+    crawl = pq.read_table(f"{folder}/pages.parquet").to_pylist()
+    crawl = [(page["url"], page["html"], rows[page["page_id"]]) for page in crawl]
+    plain = PlainTree(
+        (url, row.verdict == "block" if row.rule else plain_label(url, html))
+        for url, html, row in crawl
+    )
+    for url, _, row in crawl:
+        template, purity, verdict = plain.judge(url)
+        assert (row.template, row.purity) == (template, pytest.approx(purity))
+        assert row.rule or row.verdict == verdict
+
 
 def test_empty_tables(spark, labelled):
     tree = TemplateTree.fit(labelled.limit(0), TreeSettings(max_depth=2))
