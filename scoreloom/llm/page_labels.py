@@ -32,7 +32,7 @@ def count_words(text: Column, words: Sequence[str]) -> Column:
 def junk_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
     """The ``url`` of every row, and whether the visible text of its whole ``html`` ``is_junk``.
 
-    It is if most of it is not letters, most letters are capitals, its distinct words are fewer
+    It is if most of it is symbols, most letters are capitals, its distinct words are fewer
     than the square root of its words, or one word in fifty, and three at least, is a spam word.
     The answer is null for a null or nearly empty page, and for a table without ``html``.
     """
@@ -41,13 +41,14 @@ def junk_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> Data
     counts = texts.select(
         "url",
         _length_without(r"\s+").alias("n_characters"),
+        _length_without(r"[\s\p{L}\p{M}\p{N}]+").alias("n_symbols"),
         _length_without(r"[^\p{L}\p{M}]+").alias("n_letters"),
         _length_without(r"\P{Lu}+").alias("n_capitals"),
         count_words(F.col("text"), spam_words).alias("n_spam"),
         F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words"),
     )
     is_junk = (
-        F.expr("n_letters < n_characters / 2 OR n_capitals > n_letters / 2")
+        F.expr("n_symbols > n_characters / 2 OR n_capitals > n_letters / 2")
         | F.expr("size(array_distinct(words)) < sqrt(size(words))")
         | F.expr(f"n_spam >= greatest({_MIN_SPAM_WORDS}, {_MIN_SPAM_SHARE} * size(words))")
     )

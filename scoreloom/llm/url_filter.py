@@ -12,7 +12,7 @@ A template is rejected if its share of bad URLs, smoothed towards that of its ho
 A subtree whose distinct path shapes fit a task is finished there, however deep it is and however
 often it forks. Only the *crowded* nodes above those form the trunk, which grows by one aggregate a
 level, so no task holds the tree of a large host. A branch of the trunk takes along the *run* of
-frequent segments below it that have no siblings. The templates do not depend on where the trunk ends.
+frequent segments below it that have no siblings. Where the trunk ends changes no template.
 """
 
 from collections.abc import Sequence

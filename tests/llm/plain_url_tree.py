@@ -9,6 +9,8 @@ import regex
 
 from scoreloom.llm.page_labels import SPAM_WORDS
 
+MARKUP = ("<script.*?</script>", "<style.*?</style>", "<!--.*?-->", "<[^<>]*>", r"&#?\w+;")
+
 
 class PlainTree:
     """All hosts at once, one segment at a time, by rewriting the paths in place."""
@@ -74,14 +76,14 @@ def plain_label(url, html):
     parts = urlsplit(url.lower())
     if set(regex.findall(r"\p{L}+", parts.netloc + parts.path)) & set(SPAM_WORDS):
         return True
-    for hidden in ("<script.*?</script>", "<style.*?</style>", "<!--.*?-->", "<[^<>]*>", r"&#?\w+;"):
-        html = re.sub(hidden, " ", html, flags=re.S)
+    for markup in MARKUP:
+        html = re.sub(markup, " ", html, flags=re.S)
     characters = re.sub(r"\s", "", html, flags=re.A)
     letters = regex.findall(r"[\p{L}\p{M}]", html)
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", html)
     n_spam = sum(word in SPAM_WORDS for word in regex.findall(r"\p{L}+", html.lower()))
     return len(characters) >= 40 and (
-        2 * len(letters) < len(characters)
+        2 * len("".join(words)) < len(characters)
         or 2 * sum(map(str.isupper, letters)) > len(letters)
         or len(set(words)) ** 2 < len(words)
         or n_spam >= max(3, len(words) / 50)

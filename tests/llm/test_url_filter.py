@@ -202,9 +202,10 @@ def test_junk_is_told_by_the_visible_text(spark):
         (f"{ARTICLE} A casino was refused.", False),
         (ARTICLE + "<script " * 50_000, False),
         ("<p>" + "".join(map(chr, range(0x4E00, 0x4E40))), False),
+        (ARTICLE + "<td>".join(map(str, range(999))), False),
         (ARTICLE.upper(), True),
         (f"{ARTICLE} Casino, poker and pills.", True),
-        (ARTICLE + " ".join(map(str, range(99))), True),
+        (ARTICLE + "$$$ *** " * 30, True),
         (ARTICLE + "buy now " * 200_000, True),
         ("<p>MOVED</p>", None),
         ("", None),
