@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.llm.fingerprints import Syncmers
 from scoreloom.runtime import local_table
 from tests.support import physical_plan
 
@@ -98,6 +100,23 @@ def common_subsequence(a: list, b: list) -> int:
     return row[-1]
 
 
+def brute_force_likeness(left: str | None, right: str | None) -> float:
+    """The likeness of two texts from the bytes of their anchors, without hashing or packing."""
+
+    def anchors(text):
+        data, seen, places = (text or "").encode(), Counter(), {}
+        padded = b"\xff" * 32 + data + b"\xff" * 40
+        for at in Syncmers().anchors(data)[1].tolist():
+            seen[anchor := padded[at : at + 40]] += 1
+            places[anchor, seen[anchor]] = at
+        return places
+
+    a, b = anchors(left), anchors(right)
+    shifts = Counter(a[anchor] - b[anchor] for anchor in a if anchor in b)
+    n_matched = sum(count for shift, count in shifts.items() if shift == 0 or count > 1)
+    return 2 * n_matched / (len(a) + len(b)) if a or b else 1.0
+
+
 def brute_force_runs(text: str | None, min_words: int = 6, min_repeats: int = 4) -> tuple:
     """The words, their runs as start, length and period, and the words that no run repeats."""
     words, periods = re.findall("[^ \t-\r]+", text or ""), {}

@@ -1,5 +1,7 @@
 """Closed syncmers against their definition, and the likeness of edited texts."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -8,7 +10,13 @@ from hypothesis import strategies as st
 from scoreloom.llm.fingerprints import Syncmers, anchor_table, fingerprint, likeness
 from scoreloom.llm.words import GOLDEN
 from scoreloom.runtime import local_table
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    brute_force_likeness,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 
 
 def rank(substring):
@@ -54,6 +62,17 @@ def test_likeness_measures_the_text_in_common(spark):
         assert is_equal == ((one or "") == (two or ""))
 
 
+def test_likeness_equals_matching_the_anchors_themselves(spark):
+    rng = random.Random(0)
+    pieces = [prose(seed, 2 + 3 * seed) for seed in range(12)] + ["ab" * 60, *ODD_TEXTS[1:]]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(300)] + [None, ""]
+    pairs = list(zip(texts, texts[1:]))
+    rows = local_table(spark, pairs, "l STRING, r STRING")
+    found = [row[0] for row in rows.select(likeness(fingerprint("l"), fingerprint("r"))).collect()]
+    assert found == pytest.approx([brute_force_likeness(*pair) for pair in pairs])
+    assert sum(0 < value < 1 for value in found) > 100
+
+
 def test_a_passage_has_the_same_anchors_in_any_context(spark):
     passage, before = prose(1, 300), prose(2, 77)
     docs = documents(spark, [(1, passage), (None, before + passage + prose(3, 50)), (3, None)])
