@@ -14,7 +14,6 @@ JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
-    "-XX:+UseTransparentHugePages",
     "-XX:MetaspaceSize=512m",
     "-Xmn384m",
 )
