@@ -5,28 +5,40 @@ rejected once most of its pages are bad.
 """
 
 import re
+import unicodedata
 from collections.abc import Sequence
+from functools import partial
+from string import whitespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.llm.batches import byte_view, packed_column, run_offsets, text_function
 from scoreloom.llm.documents import whole_text
 
 # Words that mark gambling, adult, pharmacy-spam or advertising content.
 SPAM_WORDS = tuple("ads adult bets betting casino pills poker porn spam viagra xxx".split())
 
 # Scripts, styles, comments, tags and character references. An unclosed one ends with the page.
-_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+_MARKUP = (
+    r"(?is)<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)"
+    r"|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+)
 # A page with fewer visible characters, such as a redirect or an application's shell, says nothing.
 _MIN_CHARACTERS = 40
 _MIN_SPAM_WORDS = 3
 _MIN_SPAM_SHARE = 0.02
+# The kinds of characters. Words consist of the last three.
+_KINDS = _SPACE, _SYMBOL, _DIGIT, _LETTER, _CAPITAL = range(5)
 
 
 def count_words(text: Column, words: Sequence[str]) -> Column:
     """How often any of the words stands in the text, in any case, and not inside a longer word."""
-    choices = "|".join(re.escape(word.lower()) for word in words) or "(?!)"
-    return F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{choices})(?!\p{{L}})"))
+    return F.regexp_count(F.lower(text), F.lit(_standing_alone(words)))
 
 
 def junk_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
@@ -36,25 +48,71 @@ def junk_pages(pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> Data
     than the square root of its words, or one word in fifty, and three at least, is a spam word.
     The answer is null for a null or nearly empty page, and for a table without ``html``.
     """
-    html = whole_text("html") if "html" in pages.columns else F.lit("")
-    texts = pages.select("url", F.regexp_replace(html, _MARKUP, " ").alias("text"))
-    counts = texts.select(
-        "url",
-        _length_without(r"\s+").alias("n_characters"),
-        _length_without(r"[\s\p{L}\p{M}\p{N}]+").alias("n_symbols"),
-        _length_without(r"[^\p{L}\p{M}]+").alias("n_letters"),
-        _length_without(r"\P{Lu}+").alias("n_capitals"),
-        count_words(F.col("text"), spam_words).alias("n_spam"),
-        F.regexp_extract_all("text", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words"),
-    )
+    judge = text_function(partial(_judge_pages, spam_words), "BOOLEAN")
+    is_junk = judge(whole_text("html")) if "html" in pages.columns else F.lit(None).cast("boolean")
+    return pages.select("url", is_junk.alias("is_junk"))
+
+
+def _judge_pages(spam_words: Sequence[str], html: pa.Array) -> pa.Array:
+    texts = pc.replace_substring_regex(html, _MARKUP, " ")
+    codes = np.frombuffer(byte_view(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    owners, kinds = np.repeat(np.arange(len(texts)), pc.utf8_length(texts)), _kinds(codes)
+    counts = np.bincount(owners * len(_KINDS) + kinds, minlength=len(texts) * len(_KINDS))
+    _, n_symbols, n_digits, n_letters, n_capitals = counts.reshape(-1, len(_KINDS)).T
+    n_in_words = n_digits + n_letters + n_capitals
+    n_words, n_distinct = _word_counts(codes, owners, kinds >= _DIGIT, len(texts))
     is_junk = (
-        F.expr("n_symbols > n_characters / 2 OR n_capitals > n_letters / 2")
-        | F.expr("size(array_distinct(words)) < sqrt(size(words))")
-        | F.expr(f"n_spam >= greatest({_MIN_SPAM_WORDS}, {_MIN_SPAM_SHARE} * size(words))")
+        (n_symbols > n_in_words)
+        | (n_capitals > n_letters)
+        | (n_distinct < np.sqrt(n_words))
+        | (_mentions(texts, spam_words) >= np.maximum(_MIN_SPAM_WORDS, _MIN_SPAM_SHARE * n_words))
     )
-    has_text = F.col("n_characters") >= _MIN_CHARACTERS
-    return counts.select("url", F.when(has_text, is_junk).alias("is_junk"))
+    return pa.array(is_junk, mask=n_symbols + n_in_words < _MIN_CHARACTERS)
+
+
+def _kinds(codes: np.ndarray) -> np.ndarray:
+    """The kind of every code point; each distinct one is looked up once."""
+    counts = np.bincount(codes)
+    table, present = np.zeros(len(counts), np.uint8), np.flatnonzero(counts)
+    table[present] = [_kind(chr(code)) for code in present.tolist()]
+    return table[codes]
+
+
+def _kind(character: str) -> int:
+    if character in whitespace:
+        return _SPACE
+    if (category := unicodedata.category(character)) == "Lu":
+        return _CAPITAL
+    return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(category[0], _SYMBOL)
+
+
+def _word_counts(
+    codes: np.ndarray, owners: np.ndarray, in_word: np.ndarray, n_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the number of its words and of its distinct words."""
+    places = np.flatnonzero(in_word)
+    offsets = run_offsets(places - np.arange(len(places)), owners[places])
+    words = packed_column(codes[places], offsets).dictionary_encode().indices.to_numpy()
+    texts = owners[places[offsets[:-1]]]
+    pairs = np.sort(texts << 32 | words)
+    distinct = pairs[run_offsets(pairs)[:-1]] >> 32
+    return np.bincount(texts, minlength=n_texts), np.bincount(distinct, minlength=n_texts)
+
+
+def _mentions(texts: pa.Array, words: Sequence[str]) -> np.ndarray:
+    """``count_words`` inside a task. Arrow has no lookaround, so it only picks out the texts."""
+    lowered, counts = pc.utf8_lower(texts), np.zeros(len(texts), np.int64)
+    has_any = pc.match_substring_regex(lowered, rf"(?:^|\PL){_any_of(words)}(?:\PL|$)")
+    pattern = regex.compile(_standing_alone(words))
+    for at in np.flatnonzero(has_any):
+        counts[at] = sum(1 for _ in pattern.finditer(lowered[at].as_py()))
+    return counts
+
+
+def _standing_alone(words: Sequence[str]) -> str:
+    return rf"(?<!\p{{L}}){_any_of(words)}(?!\p{{L}})"
 
 
-def _length_without(pattern: str) -> Column:
-    return F.length(F.regexp_replace("text", pattern, ""))
+def _any_of(words: Sequence[str]) -> str:
+    choices = "|".join(re.escape(word.lower()) for word in words) or r"[^\s\S]"
+    return f"(?:{choices})"

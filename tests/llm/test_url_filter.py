@@ -216,6 +216,20 @@ def test_junk_is_told_by_the_visible_text(spark):
     assert [found[str(at)] for at in range(len(cases))] == [is_junk for _, is_junk in cases]
 
 
+@pytest.mark.parametrize(
+    ("words", "expected"), [((), [False, False]), (("Free Money", "gagné"), [True, False])]
+)
+def test_spam_words_may_be_phrases_in_any_script_or_none(spark, words, expected):
+    texts = [f"{ARTICLE} FREE MONEY free money,GAGNÉ", f"{ARTICLE} regagné gagnée carefree money"]
+    found = dict(junk_pages(pages(spark, [(text, text) for text in texts]), words).collect())
+    assert [found[text] for text in texts] == expected
+
+
+def test_pages_without_any_visible_text(spark):
+    for html in (None, "<br>"):
+        assert junk_pages(pages(spark, [("a", html)])).collect() == [("a", None)]
+
+
 def test_a_section_is_rejected_for_its_pages_whatever_its_address_says(spark):
     rows = [
         (f"http://a.test/{section}/{slug}", ARTICLE.upper() if at < n_junk else ARTICLE)
