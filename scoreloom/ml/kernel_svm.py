@@ -1,7 +1,7 @@
 """A support vector classifier with a radial kernel and calibrated probabilities.
 
 An exact solver needs the kernel between all pairs of rows. Here the decision function is built
-on a fixed number of *landmark* rows (the Nystroem method; Williams and Seeger, 2001) and fitted
+on a fixed number of ``landmarks`` (the Nystroem method; Williams and Seeger, 2001) and fitted
 to all rows, so a pass is linear in the table. Each pair of classes is separated by a *machine* of
 its own, with a hinge loss whose corner is rounded (Chapelle, 2007). The landmarks also
 precondition the search (Rudi, Carratino and Rosasco, 2017).
@@ -20,12 +20,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
-from scoreloom.matrices import map_features, tiles, to_matrix
+from scoreloom.matrices import map_features, tiles
+from scoreloom.ml.landmarks import centre_landmarks, draw_landmarks
 from scoreloom.ml.network_learner import NetworkModel
 from scoreloom.ml.optimizers import minimize_columns
 from scoreloom.ml.pairwise import ClassPairs, PairSigmoids
 from scoreloom.ml.shards import Shard, ShardLayout, Shards, sharded
-from scoreloom.operators.splits import uniform_draw
 from scoreloom.schema import numbered
 from scoreloom.sources.folders import Folder
 
@@ -57,12 +57,14 @@ class KernelSvmLearner:
     """``c`` weighs margin violations against smoothness; ``gamma`` defaults to 1 / features.
 
     The machines and their sigmoids are both fitted to the relative ``tolerance``. If either
-    needs more than ``max_passes``, ``fit`` raises ``NotConverged``.
+    needs more than ``max_passes``, ``fit`` raises ``NotConverged``. The landmarks start as random
+    rows, and move to the middle of their neighbours in ``centring_passes`` passes.
     """
 
     c: float = 10.0
     gamma: float | None = None
     n_landmarks: int = 512
+    centring_passes: int = 3
     n_folds: int = 3
     max_passes: int = 1000
     tolerance: float = 1e-3
@@ -77,7 +79,8 @@ class KernelSvmLearner:
             if not shards.n_rows:
                 return NetworkModel.uniform(n_features, n_classes)
             pairs = ClassPairs(*shards.sum(_class_sizes, n_classes))
-            landmarks = self._landmarks(items, shards.n_rows)
+            drawn = draw_landmarks(items, shards.n_rows, self.n_landmarks, self.seed)
+            landmarks = centre_landmarks(shards, drawn, self.centring_passes)
             kernel = KernelExpansion(landmarks, self.gamma or 1 / n_features, landmarks[:, :0])
             if not (n_pairs := len(pairs)):
                 return KernelSvmModel(kernel, PairSigmoids(pairs, np.zeros(0), np.zeros(0)))
@@ -89,13 +92,6 @@ class KernelSvmLearner:
             sigmoids = PairSigmoids.fit(pairs, shards, self.max_passes, self.tolerance)
         return KernelSvmModel(replace(kernel, weights=weights[:, -n_pairs:].copy()), sigmoids)
 
-    def _landmarks(self, items: DataFrame, n_rows: int) -> np.ndarray:
-        """A random choice of rows; thinning them first leaves the final sort only a few."""
-        drawn = items.selectExpr("id", "features", f"{uniform_draw(self.seed)} AS draw")
-        thinned = drawn.where(f"draw <= {sql.double((2 * self.n_landmarks + 50) / n_rows)}")
-        chosen = thinned.orderBy("draw", "id").limit(self.n_landmarks).toArrow()
-        return to_matrix(chosen["features"].combine_chunks()).astype(np.float64)
-
     def _solve(self, shards: Shards, kernel: KernelExpansion, pairs: ClassPairs) -> np.ndarray:
         """Landmark weights, one column per pair: for each left-out fold, and last for all rows."""
         gram = kernel.similarities(kernel.landmarks)

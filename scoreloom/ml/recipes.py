@@ -83,7 +83,8 @@ RECIPES = {
     "forest": Recipe(TFIDF, ForestLearner(n_trees=300), template_ids=True),
     "pca_forest": Recipe(PROJECTED, ForestLearner(n_trees=200), template_ids=True),
     "svm_counts": Recipe(RAW_COUNTS, KernelSvmLearner(c=10), template_ids=True),
-    "svm_tfidf": Recipe(TFIDF, KernelSvmLearner(c=10), template_ids=True),
+    # On vectors of unit length this kernel is so smooth that any landmarks serve equally well.
+    "svm_tfidf": Recipe(TFIDF, KernelSvmLearner(c=10, centring_passes=0), template_ids=True),
     "softmax": Recipe(
         TFIDF,
         _network([Layer(PER_CLASS, "softmax")], max_epochs=300, rate=0.05, cross_entropy=True),
