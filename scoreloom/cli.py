@@ -42,7 +42,7 @@ from scoreloom.sources.keyed_table import KeyedTable
 from scoreloom.sources.lines import read_lines
 from scoreloom.sources.submissions import export_submission
 from scoreloom.sources.tables import is_parquet, read_counts, read_labelled, read_template
-from scoreloom.streaming import monitors, scoring, upserts
+from scoreloom.streaming import monitors, scoring, trained_models, upserts
 
 # A command may return an exit status.
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -233,9 +233,7 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 @_command("score-files", "files", "--trained", "--out")
 def _score_files(spark: SparkSession, options: Namespace) -> None:
     """Score delivered count files with trained models, and quarantine bad lines."""
-    models = {folder.name: folder for folder in map(partial(Folder, spark), options.trained)}
-    if len(models) < len(options.trained):
-        raise SystemExit("the folders of --trained name the models, so their names must differ")
+    models = _trained(spark, options)
     delivered.score_count_files(read_lines(spark, options.files), models, _out(spark, options))
 
 
@@ -386,6 +384,13 @@ def _watch_items(spark: SparkSession, options: Namespace) -> None:
     scoring.score_arrivals(*inputs, _out(spark, options), options.interval).awaitTermination()
 
 
+@_command("watch-models", *_STREAM, "--trained")
+def _watch_models(spark: SparkSession, options: Namespace) -> None:
+    """Score arriving items with the newest version of each trained model."""
+    inputs = _arrivals(spark, options), _trained(spark, options), _out(spark, options)
+    trained_models.score_with_models(*inputs, options.interval).awaitTermination()
+
+
 @_command("watch-submissions", *_STREAM, "--template")
 def _watch_submissions(spark: SparkSession, options: Namespace) -> None:
     """Keep each model's latest scores for the template's ids."""
@@ -422,6 +427,13 @@ def _out(spark: SparkSession, options: Namespace) -> Folder:
     return Folder(spark, options.out)
 
 
+def _trained(spark: SparkSession, options: Namespace) -> dict[str, Folder]:
+    models = {folder.name: folder for folder in map(partial(Folder, spark), options.trained)}
+    if len(models) < len(options.trained):
+        raise SystemExit("the folders of --trained name the models, so their names must differ")
+    return models
+
+
 def _training_data(spark: SparkSession, options: Namespace) -> TrainingData:
     paths = (options.train, options.test, options.template)
     return TrainingData.from_files(spark, *paths, strict=options.strict)

@@ -46,7 +46,7 @@ class Predictor:
         """The usable rows of a count table, with scores in place of the counts.
 
         Features are found by name, and all other columns are kept. Every model but a forest also
-        takes a stream.
+        takes a stream; ``streaming.trained_models`` scores one with models of any kind.
         """
         items = usable(pack_items(counts, self.feature_names))
         return self.score_prepared(self.chain.transform(items))
