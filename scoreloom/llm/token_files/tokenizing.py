@@ -19,14 +19,18 @@ _CALL_BYTES = 8 * 1024
 # In UTF-8, every white space character outside ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 _MEMO_BYTES = 64 * 1024**2
+# Cutting these off a word spares the memo an entry for each of them after each word.
+_PUNCTUATION = ".,;:!?"
+# How byte-level vocabularies write a space.
+_SPELLED_SPACE = "\u0120"
 
 
 class TextTokenizer:
     """Any tokenizer file, without truncation, padding or added special tokens.
 
-    Where no token can reach from a word into the white space after it, texts are cut there and
-    only cuttings that a bounded memo lacks are encoded. Other tokenizers get whole texts. The ids
-    are the same either way.
+    Where no token can reach from a word into the white space or punctuation after it, texts are
+    cut there and only cuttings that a bounded memo lacks are encoded. Other tokenizers get whole
+    texts. The ids are the same either way.
     """
 
     def __init__(self, path: str) -> None:
@@ -37,6 +41,9 @@ class TextTokenizer:
         specials = config.get("added_tokens", []) if known_splitter(config) else []
         usable = [one for one in specials if one["content"][0] not in one["content"][1:]]
         self._separator = usable[0] if usable and not config["model"].get("dropout") else None
+        self._folds_case = config.get("normalizer") is not None
+        marks = set(_PUNCTUATION).difference(*(one["content"] for one in specials))
+        self._ends_word = np.isin(np.arange(256), list(map(ord, marks)))
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -45,7 +52,7 @@ class TextTokenizer:
         if self._separator is None:
             return self._encode_whole(texts)
         data, text_offsets = byte_view(texts)
-        cuts = _cuts(data, text_offsets)
+        cuts = _cuts(data, text_offsets, self._ends_word)
         words = packed_column(data, cuts).dictionary_encode()
         ids = self._ids_of_words(words.dictionary).take(words.indices)
         offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
@@ -59,7 +66,7 @@ class TextTokenizer:
         places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        found = self._encode_apart(new.cast(pa.string()))
+        found = self._encode_new(new.cast(pa.string()))
         self._known, self._known_ids = (
             pa.concat_arrays([self._known, new]),
             pa.concat_arrays([self._known_ids, found]),
@@ -70,6 +77,25 @@ class TextTokenizer:
         found = [np.array(self._ids(text.as_py()), np.uint32) for text in texts]
         return np.concatenate(found), offsets_of(list(map(len, found)))
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_plain = np.asarray(pc.match_substring_regex(words, "^ [A-Za-z]+$"))
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        found = pa.concat_arrays([self._encode_apart(others), self._encode_plain(plain)])
+        return found.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """ASCII letters after a space are one piece, which goes straight to the library's model.
+
+        Normalising and splitting would take several times as long as merging does.
+        """
+        if self._folds_case:
+            pieces = pc.ascii_lower(pc.ascii_ltrim_whitespace(words))
+        else:
+            pieces = pc.replace_substring(words, " ", _SPELLED_SPACE)
+        tokenized = map(self._library.model.tokenize, pieces.to_numpy(zero_copy_only=False))
+        ids = [[token.id for token in tokens] for tokens in tokenized]
+        return pa.array(ids, pa.list_(pa.uint32()))
+
     def _encode_apart(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. A word may itself hold the separator that is put after it."""
         mark = self._separator["content"]
@@ -94,10 +120,16 @@ class TextTokenizer:
         return tokenizer
 
 
-def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space or line feed that surely follows no white space."""
+def _cuts(data: np.ndarray, text_offsets: np.ndarray, ends_word: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and every space or line feed that surely follows no white space.
+
+    So is every byte marked in ``ends_word`` that follows an ASCII letter.
+    """
     spaces = np.flatnonzero(((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)) + 2
     is_doubtful = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    word_ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+    is_cut[word_ends] = ends_word[data[word_ends]]
     is_cut[spaces[~is_doubtful]] = is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

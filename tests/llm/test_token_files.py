@@ -84,6 +84,13 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(tokenizers, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_cutting_off_punctuation_changes_no_ids(tokenizers):
+    ours, library = tokenizers
+    text = "He said:no... It's.'s OK?!, A.B;\u0301 c,<|endoftext|>. 3.5 x!\u0338 caf\u00e9. Z@ [a."
+    ids, _ = ours.encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_memo_changes_no_ids(tokenizers, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
     ours, library = tokenizers
