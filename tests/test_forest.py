@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pytest import approx
 
 from scoreloom.ml import forest
@@ -161,3 +162,28 @@ def test_equal_rows_of_several_classes_share_a_leaf(spark):
     scores = model.transform(items.limit(1).selectExpr("*", "1 AS key", "2 AS cell", "3 AS others"))
     assert scores.first()[2:] == approx((1, 2, 3, 0.75, 0, 0.25), abs=0.01)
     assert model.transform(items.limit(0)).count() == 0
+
+
+def test_cells_get_a_task_each_and_the_largest_start_first(spark):
+    rows = spark.range(60).selectExpr("if(id < 10, 0L, if(id < 40, 3, 6)) AS cell")
+    stump = grow(examples([[0]], [0]), np.ones(1, int), Growth(1), np.random.default_rng(0))
+    tree_rows = forest._tree_rows
+
+    def note_task(cell):
+        return tree_rows(cell["cell"][0].as_py(), [TaskContext.get().partitionId()], [stump])
+
+    grown = forest._grow_in_cells(rows, forest._cell_sizes(rows), note_task)
+    assert tuples(grown.select("number", "cell")) == [(0, 3), (1, 6), (2, 0)]
+
+
+def test_the_groves_copy_each_rows_features_as_one_value(spark, monkeypatch):
+    kinds = []
+
+    def noting(rows):
+        kinds.append(dict(rows.dtypes)["features"])
+        return 1
+
+    monkeypatch.setattr(forest, "_most_tasks", noting)
+    items = item_table(spark, *stripes(0, 20))
+    assert ForestLearner(n_trees=2).fit(items, 4, 3).transform(items).count() == 20
+    assert set(kinds) == {"binary"}
