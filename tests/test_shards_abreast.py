@@ -64,3 +64,8 @@ def test_penalties_and_a_callers_signal_see_one_shard_at_a_time(monkeypatch):
 @pytest.mark.parametrize("name", ["steep_9_6", "steep_64_32_16"])
 def test_steep_networks_step_together(monkeypatch, name):
     assert_same_in_fewer_steps(monkeypatch, RECIPES[name].learner)
+
+
+@pytest.mark.parametrize("name", ["two_sigmoid", "three_linear"])
+def test_linear_output_networks_step_together(monkeypatch, name):
+    assert_same_in_fewer_steps(monkeypatch, RECIPES[name].learner)
