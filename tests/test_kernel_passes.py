@@ -46,3 +46,11 @@ def test_measured_curvature_gives_the_same_probabilities(spark, monkeypatch):
     expected = score_matrix(learner.fit(items, 4, 4).transform(items))
     monkeypatch.setattr(kernel_svm, "MEASURED_ROWS", 300)
     assert score_matrix(learner.fit(items, 4, 4).transform(items)) == approx(expected, abs=0.03)
+
+
+def test_margins_are_not_computed_just_to_be_counted(spark, monkeypatch):
+    items, counted = item_table(spark, *uneven_classes(40)), []
+    count = type(items).count
+    monkeypatch.setattr(type(items), "count", lambda rows: counted.append(rows) or count(rows))
+    KernelSvmLearner(n_landmarks=2, centring_passes=0, tolerance=0.5).fit(items, 4, 4)
+    assert len(counted) == 1
