@@ -65,3 +65,13 @@ def test_loaded_scores_lose_their_repeats_without_being_shuffled(tmp_path, out):
     loaded = ingest.load_score_files([str(file)], out, THREE, model_per_file=True)
     assert "hashpartitioning" not in physical_plan(loaded)
     assert tuples(loaded) == [("a.csv", 1, 1, 0, 0)]
+
+
+def test_a_preview_ranks_only_rows_near_the_lowest_ids(spark, monkeypatch):
+    history = score_history(spark, [*ROWS, ("short", 999, 0, [1.0, 0.0, 0.0])])
+    latest_rows, ranked = scores.latest_rows, []
+    monkeypatch.setattr(scores, "latest_rows", lambda own: ranked.append(own) or latest_rows(own))
+    found = tuples(scores.preview(history, 5).select("model", "id", "row_no", "class_2"))
+    lowest = [(model, item, item + 1, (item % 3 == 0) / 4) for model in "ab" for item in range(5)]
+    assert found == [*lowest, ("short", 999, 1, 0)]
+    assert "Sort" not in physical_plan(ranked[0]) and ranked[0].count() < 40
