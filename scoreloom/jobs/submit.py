@@ -19,7 +19,7 @@ from scoreloom.operators.templates import match_template
 from scoreloom.runtime import concurrently, persisted
 from scoreloom.schema import score_classes, template_classes
 from scoreloom.sources.folders import Folder
-from scoreloom.sources.submissions import write_submissions
+from scoreloom.sources.submissions import worth_regrouping, write_submissions
 
 
 def timestamp_name() -> str:
@@ -53,7 +53,8 @@ def submit(
         probabilities, folder = normalizer(raw), version / "submissions"
 
         def write() -> DataFrame:
-            totals = write_submissions(probabilities, "model", models, folder, classes)
+            regroup = worth_regrouping(latest, len(models))
+            totals = write_submissions(probabilities, "model", models, folder, classes, regroup)
             return version.write_reports(class_totals=totals)["class_totals"]
 
         def report() -> None:

@@ -75,3 +75,22 @@ def test_a_preview_ranks_only_rows_near_the_lowest_ids(spark, monkeypatch):
     lowest = [(model, item, item + 1, (item % 3 == 0) / 4) for model in "ab" for item in range(5)]
     assert found == [*lowest, ("short", 999, 1, 0)]
     assert "Sort" not in physical_plan(ranked[0]) and ranked[0].count() < 40
+
+
+def test_large_submissions_are_written_where_their_rows_lie(history, out, monkeypatch):
+    write_csv, plans = submissions.write_csv, []
+
+    def noting(rows, *target):
+        plans.append(physical_plan(rows))
+        write_csv(rows, *target)
+
+    def written(name):
+        submit(history, out, name, describe=False)
+        folder = (out / name).current() / "submissions"
+        return tuples(submissions.read_submissions(folder, "model", THREE))
+
+    monkeypatch.setattr(submissions, "write_csv", noting)
+    expected = written("small")
+    monkeypatch.setattr(submissions, "PART_ROWS", 10)
+    assert written("large") == expected
+    assert ["REBALANCE" in plan for plan in plans] == [True, False]
