@@ -94,3 +94,10 @@ def test_large_submissions_are_written_where_their_rows_lie(history, out, monkey
     monkeypatch.setattr(submissions, "PART_ROWS", 10)
     assert written("large") == expected
     assert ["REBALANCE" in plan for plan in plans] == [True, False]
+
+
+def test_large_deliveries_are_upserted_without_holding_splits(history, out, monkeypatch):
+    table = KeyedTable(out)
+    table.merge("rewrites", history.where("class_2 > 0"))
+    table.merge("late originals", history.where("class_2 = 0"))
+    assert_splits_are_not_held(as_large(monkeypatch, lambda: table.read().drop("written_at")))
