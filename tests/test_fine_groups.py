@@ -101,3 +101,17 @@ def test_large_deliveries_are_upserted_without_holding_splits(history, out, monk
     table.merge("rewrites", history.where("class_2 > 0"))
     table.merge("late originals", history.where("class_2 = 0"))
     assert_splits_are_not_held(as_large(monkeypatch, lambda: table.read().drop("written_at")))
+
+
+def test_described_scores_are_computed_once_not_again_in_a_filter(history, monkeypatch):
+    persisted, plans = profiles.persisted, []
+
+    def noting(rows):
+        plans.append(physical_plan(rows))
+        return persisted(rows)
+
+    monkeypatch.setattr(profiles, "persisted", noting)
+    stored = history.drop("written_at").localCheckpoint()
+    described = profiles.describe_scores(scores.sharpen(stored, 1.5), THREE)
+    assert {row.n for row in described.collect()} == {scores.sound_rows(stored).count() // 2}
+    assert not any("Filter" in line and "class_1" in line for line in plans[0].splitlines())
