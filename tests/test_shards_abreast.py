@@ -69,3 +69,7 @@ def test_steep_networks_step_together(monkeypatch, name):
 @pytest.mark.parametrize("name", ["two_sigmoid", "three_linear"])
 def test_linear_output_networks_step_together(monkeypatch, name):
     assert_same_in_fewer_steps(monkeypatch, RECIPES[name].learner)
+
+
+def test_signed_error_networks_step_together(monkeypatch):
+    assert_same_in_fewer_steps(monkeypatch, RECIPES["signed_error"].learner)
