@@ -73,3 +73,8 @@ def test_linear_output_networks_step_together(monkeypatch, name):
 
 def test_signed_error_networks_step_together(monkeypatch):
     assert_same_in_fewer_steps(monkeypatch, RECIPES["signed_error"].learner)
+
+
+@pytest.mark.parametrize("name", ["sigmoid", "softmax"])
+def test_sigmoid_and_softmax_networks_step_together(monkeypatch, name):
+    assert_same_in_fewer_steps(monkeypatch, RECIPES[name].learner)
