@@ -115,3 +115,10 @@ def test_described_scores_are_computed_once_not_again_in_a_filter(history, monke
     described = profiles.describe_scores(scores.sharpen(stored, 1.5), THREE)
     assert {row.n for row in described.collect()} == {scores.sound_rows(stored).count() // 2}
     assert not any("Filter" in line and "class_1" in line for line in plans[0].splitlines())
+
+
+def test_product_blends_hold_no_splits(history, monkeypatch):
+    def blended():
+        return blends.product_blends(scores.current_scores(history), {"both": ["a", "b"]})
+
+    assert_splits_are_not_held(as_large(monkeypatch, blended))
