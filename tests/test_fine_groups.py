@@ -122,3 +122,10 @@ def test_product_blends_hold_no_splits(history, monkeypatch):
         return blends.product_blends(scores.current_scores(history), {"both": ["a", "b"]})
 
     assert_splits_are_not_held(as_large(monkeypatch, blended))
+
+
+def test_class_totals_of_current_scores_hold_no_splits(history, monkeypatch):
+    def totals():
+        return profiles.class_totals(scores.current_scores(history), ["model"], THREE)
+
+    assert_splits_are_not_held(as_large(monkeypatch, totals))
