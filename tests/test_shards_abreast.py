@@ -78,3 +78,8 @@ def test_signed_error_networks_step_together(monkeypatch):
 @pytest.mark.parametrize("name", ["sigmoid", "softmax"])
 def test_sigmoid_and_softmax_networks_step_together(monkeypatch, name):
     assert_same_in_fewer_steps(monkeypatch, RECIPES[name].learner)
+
+
+@pytest.mark.parametrize("name", ["sigmoid_output", "linear_output"])
+def test_raw_score_networks_step_together(monkeypatch, name):
+    assert_same_in_fewer_steps(monkeypatch, RECIPES[name].learner)
