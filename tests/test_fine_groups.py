@@ -129,3 +129,8 @@ def test_class_totals_of_current_scores_hold_no_splits(history, monkeypatch):
         return profiles.class_totals(scores.current_scores(history), ["model"], THREE)
 
     assert_splits_are_not_held(as_large(monkeypatch, totals))
+
+
+def test_coverage_holds_no_splits(spark, history, monkeypatch):
+    coverage = as_large(monkeypatch, lambda: template_coverage(history, spark.range(5, 1010)))
+    assert_splits_are_not_held(coverage)
