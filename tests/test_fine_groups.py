@@ -134,3 +134,8 @@ def test_class_totals_of_current_scores_hold_no_splits(history, monkeypatch):
 def test_coverage_holds_no_splits(spark, history, monkeypatch):
     coverage = as_large(monkeypatch, lambda: template_coverage(history, spark.range(5, 1010)))
     assert_splits_are_not_held(coverage)
+
+
+def test_matching_a_template_holds_no_splits(spark, history, monkeypatch):
+    matched = as_large(monkeypatch, lambda: match_template(history, spark.range(5, 1010), ["a"]))
+    assert_splits_are_not_held(matched)
