@@ -139,3 +139,10 @@ def test_coverage_holds_no_splits(spark, history, monkeypatch):
 def test_matching_a_template_holds_no_splits(spark, history, monkeypatch):
     matched = as_large(monkeypatch, lambda: match_template(history, spark.range(5, 1010), ["a"]))
     assert_splits_are_not_held(matched)
+
+
+def test_sum_blends_hold_no_splits(history, monkeypatch):
+    def blended():
+        return blends.sum_blends(scores.current_scores(history), {"both": ["a", "b"]})
+
+    assert_splits_are_not_held(as_large(monkeypatch, blended))
