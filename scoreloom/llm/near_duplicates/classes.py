@@ -27,9 +27,11 @@ from scoreloom.llm.near_duplicates.alignment import merge_similar
 from scoreloom.llm.near_duplicates.components import connected_components, with_roots
 from scoreloom.llm.near_duplicates.sketches import SKETCH_TYPE, OrderMinHash, sketch_texts, word_ids
 from scoreloom.llm.workspace import Store, workspace
-from scoreloom.runtime import checkpointed
+from scoreloom.runtime import checkpointed, union_all
 
 BLOCK_SIZE = 512
+# Samples and texts are shuffled in this many parts, so that the disks hold one part at a time.
+N_PARTS = 3
 # A text with more bytes of word ids than this takes up the room of several in its block.
 _ORDINARY_BYTES = 16 * 1024
 _TILE = ["neighbourhood", "low", "high"]
@@ -75,7 +77,9 @@ def _classes(docs: DataFrame, method: OrderMinHash, block_size: int) -> DataFram
     with workspace(docs.sparkSession, "near-duplicates") as store:
         nodes = store(_nodes(texts, method))
         members = nodes.join(_neighbourhoods(nodes, method, store), "node")
-        members = store(_with_words(members, texts))
+        members = store(members.select("doc", "digest", "neighbourhood", "node", "sketch"))
+        parts = zip(_parts(members, "doc"), _parts(texts, "doc"))
+        members = union_all(store(_with_words(*part)) for part in parts)
         components = _verify(members, method, block_size, store)
         nodes = store(with_roots(nodes.drop("sketch", "places"), components))
         classes = nodes.groupBy("root").agg(
@@ -85,6 +89,11 @@ def _classes(docs: DataFrame, method: OrderMinHash, block_size: int) -> DataFram
         return checkpointed(found.select("digest", "keeper", "class_size"))
 
 
+def _parts(rows: DataFrame, key: str) -> list[DataFrame]:
+    """The rows in ``N_PARTS`` parts, those of a key all in the same."""
+    return [rows.where(f"pmod(xxhash64({key}), {N_PARTS}) = {part}") for part in range(N_PARTS)]
+
+
 def _nodes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The distinct texts. Sketching their copies too is cheaper than shuffling them."""
     sketch = batches.text_function(partial(sketch_texts, method), SKETCH_TYPE)
@@ -107,22 +116,28 @@ def _neighbourhoods(nodes: DataFrame, method: OrderMinHash, store: Store) -> Dat
         return pa.array([method.n_telling(own.values.to_numpy()) for own in places], pa.int32())
 
     samples = nodes.selectExpr("node", "inline(arrays_zip(sketch, places)) AS (sample, place)")
-    shared = samples.groupBy("sample").agg(F.count("*").alias("n"), F.min("node").alias("hub"))
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "sample", "hub", "place")))
     hubs = F.slice("shared.hub", 1, F.arrow_udf(n_telling, "INT")("shared.place"))
-    links = (
-        samples.join(store(shared.where("n > 1")), "sample")
-        .groupBy("node")
-        .agg(rarest_first.alias("shared"))
-        .where(F.size("shared") >= method.min_agreement)
-        .select("node", F.explode(F.array_distinct(hubs)).alias("root"))
-        .where("node != root")
-    )
-    stars = connected_components(store(links), store)
+    with workspace(nodes.sparkSession, "shared-samples") as keep:
+        links = store(
+            union_all(_shared_samples(part, keep) for part in _parts(samples, "sample"))
+            .groupBy("node")
+            .agg(rarest_first.alias("shared"))
+            .where(F.size("shared") >= method.min_agreement)
+            .select("node", F.explode(F.array_distinct(hubs)).alias("root"))
+            .where("node != root")
+        )
+    stars = connected_components(links, store)
     centres = stars.selectExpr("root AS node", "root").distinct()
     return stars.unionByName(centres).withColumnRenamed("root", "neighbourhood")
 
 
+def _shared_samples(samples: DataFrame, store: Store) -> DataFrame:
+    """The samples that occur ``n`` > 1 times, each with the least node that has it, its ``hub``."""
+    counts = samples.groupBy("sample").agg(F.count("*").alias("n"), F.min("node").alias("hub"))
+    return store(samples.join(store(counts.where("n > 1")), "sample"))
+
+
 def _with_words(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the words of each member from the first document with its text."""
     key = ["doc", "digest"]

@@ -191,3 +191,26 @@ def test_exactly_one_row_of_each_class_stays(spark, odd_cases):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_samples_and_texts_are_shuffled_a_part_at_a_time(spark, monkeypatch):
+    # Made-up texts: pairs of documents that differ in their last word.
+    texts = [" ".join([*(f"w{n // 2}x{k}" for k in range(60)), f"end{n}"]) for n in range(60)]
+    docs = local_table(spark, enumerate(texts), "doc_id BIGINT, text STRING")
+    shared_samples, with_words = classes._shared_samples, classes._with_words
+    n_samples, n_texts = [], []
+
+    def counting_samples(samples, store):
+        n_samples.append(samples.count())
+        return shared_samples(samples, store)
+
+    def counting_texts(members, texts):
+        n_texts.append(texts.count())
+        return with_words(members, texts)
+
+    monkeypatch.setattr(classes, "_shared_samples", counting_samples)
+    monkeypatch.setattr(classes, "_with_words", counting_texts)
+    found = near_duplicate_classes(docs).select("doc_id", "class_id")
+    assert tuples(found) == [(n, n - n % 2) for n in range(60)]
+    assert (sum(n_samples), sum(n_texts)) == (60 * OrderMinHash().n_samples, 60)
+    assert all(max(sizes) < 0.6 * sum(sizes) for sizes in (n_samples, n_texts))
