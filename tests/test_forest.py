@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pytest import approx
 
-from scoreloom.ml import forest
+from scoreloom.ml import forest, trees
 from scoreloom.ml.forest import ForestLearner, ForestModel
 from scoreloom.ml.trees import LEAF, Examples, Growth, grow
 from tests.support import item_table, score_matrix, tuples
@@ -187,3 +187,28 @@ def test_the_groves_copy_each_rows_features_as_one_value(spark, monkeypatch):
     items = item_table(spark, *stripes(0, 20))
     assert ForestLearner(n_trees=2).fit(items, 4, 3).transform(items).count() == 20
     assert set(kinds) == {"binary"}
+
+
+def assert_same_tree(found, expected):
+    assert all(np.array_equal(*pair) for pair in zip(found, expected, strict=True))
+
+
+@pytest.mark.parametrize("digits", [2, 3, 6])
+def test_cuts_between_rows_of_one_class_are_not_weighed(monkeypatch, digits):
+    points, codes = stripes(0, 600)
+    data, purities, weighed = examples(points.round(digits), codes), trees._purities, []
+
+    def noting(lanes, *others):
+        weighed.append(len(lanes))
+        return purities(lanes, *others)
+
+    def tree_and_cuts():
+        weighed.clear()
+        return grow(data, np.arange(600) % 3, Growth(2), np.random.default_rng(0)), sum(weighed)
+
+    monkeypatch.setattr(trees, "_purities", noting)
+    found, n_weighed = tree_and_cuts()
+    monkeypatch.setattr(Growth, "seeks_purity_alone", False)
+    expected, n_cuts = tree_and_cuts()
+    assert_same_tree(found, expected)
+    assert n_weighed < (0.6 if digits == 6 else 1) * n_cuts
