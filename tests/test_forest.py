@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pytest import approx
@@ -212,3 +213,16 @@ def test_cuts_between_rows_of_one_class_are_not_weighed(monkeypatch, digits):
     expected, n_cuts = tree_and_cuts()
     assert_same_tree(found, expected)
     assert n_weighed < (0.6 if digits == 6 else 1) * n_cuts
+
+
+def test_slices_to_be_scored_get_a_task_each(spark):
+    rows = spark.range(500).selectExpr("id AS key", "if(id < 300, 0L, id % 2 + 1) AS cell")
+    crowns = spark.range(6).selectExpr("id % 3 AS cell")
+
+    def note_task(some, own):
+        noted = [TaskContext.get().partitionId()], [len(some)], [len(own)]
+        return pa.table(list(noted), ["task", "n_rows", "n_trees"])
+
+    schema, shape = "task LONG, n_rows LONG, n_trees LONG", forest.ForestShape(3, 1, 100)
+    tasks, n_rows, n_trees = zip(*tuples(forest._meet(rows, crowns, shape, note_task, schema)))
+    assert (tasks, sum(n_rows), set(n_trees)) == ((0, 1, 2, 3, 4), 500, {2})
