@@ -40,7 +40,8 @@ class KeyedTable:
         """Apply a named delivery, all or nothing; false if it had been applied already.
 
         Skipping by name only saves work: applying the same rows twice changes nothing either.
-        ``unique`` promises that no key repeats within the rows, which spares a shuffle.
+        ``unique`` promises that no key repeats within the rows, which spares the first delivery a
+        shuffle. Additions are stored as they come, since reading resolves their repeats anyway.
         """
         state = self._state() if self.folder.is_finished() else _State(rows.schema.toDDL(), [], [])
         if delivery in state.applied:
@@ -48,7 +49,7 @@ class KeyedTable:
         rows, segments = rows.select(*StructType.fromDDL(state.schema).names), state.segments
         if self._needs_new_base(segments):
             rows, segments, unique = rows.unionByName(self._stored(state)), [], False
-        if not unique:
+        if not (unique or segments):
             rows = latest_rows(rows, self.keys, self.order)
         with self.folder.publish() as version:
             (version / "rows").write_table(rows)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.functions import sql
+from scoreloom.operators import grouping
 from scoreloom.operators.blends import Blends, listed_models, product_blends
+from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.scores import latest_rows, normalize, of_models, sound_rows
+from scoreloom.runtime import checkpointed
 from scoreloom.schema import score_columns
 from scoreloom.sources.folders import Folder
 from scoreloom.sources.keyed_table import KeyedTable
@@ -23,8 +26,9 @@ def keep_submissions(
 
     def start_query(ids: DataFrame) -> StreamingQuery:
         def merge(batch: DataFrame, batch_no: int) -> None:
-            wanted = latest_rows(batch).join(ids, "id")
-            _score_table(out).merge(f"batch-{batch_no}", wanted, unique=True)
+            is_small = batch.count() <= grouping.TASK_ROWS
+            wanted = latest_rows(batch).join(ids, "id") if is_small else _of_ids(batch, ids)
+            _score_table(out).merge(f"batch-{batch_no}", wanted, unique=is_small)
 
         return start(scores.writeStream.foreachBatch(merge), out, interval)
 
@@ -67,6 +71,12 @@ def current_blends(out: Folder) -> DataFrame:
     return _blend_table(out).read().where("n_present > 0").drop("batch_no")
 
 
+def _of_ids(scores: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of these ids. The others are few as a rule, and then no score has to be shuffled."""
+    others = checkpointed(scores.select("id").distinct().join(ids, "id", "anti"))
+    return lookup_join(scores.where("id IS NOT NULL"), others, ["id"], "anti")
+
+
 def _latest_of_touched_ids(scores: DataFrame, models: list[str]) -> DataFrame:
     """For each id in a batch, all models' latest rows; those from this batch are ``changed``.
 

@@ -7,7 +7,10 @@ from scoreloom.jobs.submit import submit
 from scoreloom.operators import blends, grouping, profiles, scores
 from scoreloom.operators.templates import match_template, template_coverage
 from scoreloom.sources import submissions
+from scoreloom.sources.deliveries import stream_folder
+from scoreloom.sources.folders import Folder
 from scoreloom.sources.keyed_table import KeyedTable
+from scoreloom.streaming import upserts
 from tests.support import NAN, THREE, physical_plan, score_history, tuples
 
 TASK_ROWS = 600
@@ -146,3 +149,34 @@ def test_sum_blends_hold_no_splits(history, monkeypatch):
         return blends.sum_blends(scores.current_scores(history), {"both": ["a", "b"]})
 
     assert_splits_are_not_held(as_large(monkeypatch, blended))
+
+
+def noting_tables(monkeypatch, name):
+    """The plans of the tables that are written into folders of this name."""
+    write_table, plans = Folder.write_table, []
+
+    def noting(folder, rows, *partition_by):
+        if folder.name == name:
+            plans.append(physical_plan(rows))
+        return write_table(folder, rows, *partition_by)
+
+    monkeypatch.setattr(Folder, "write_table", noting)
+    return plans
+
+
+def test_large_batches_are_shuffled_only_into_a_new_base(spark, out, monkeypatch):
+    for first in range(3):
+        rows = score_history(spark, [*ROWS[first::3], *ROWS[:30], ("a", None, 0, [1.0, 0.0, 0.0])])
+        rows.coalesce(1).write.parquet((out / "inbox").path, "append")
+
+    def kept(name):
+        arrivals = stream_folder(spark, (out / "inbox").path, files_per_batch=1)
+        upserts.keep_submissions(arrivals, spark.range(5, 1010), out / name).awaitTermination()
+        return tuples(upserts.current_submissions(out / name))
+
+    expected = kept("small")
+    monkeypatch.setattr(grouping, "TASK_ROWS", TASK_ROWS)
+    plans = noting_tables(monkeypatch, "rows")
+    assert kept("large") == expected
+    first, second, third = (plan.count("Exchange hashpartitioning") for plan in plans)
+    assert (first, second) == (1, 0) and third <= 1
