@@ -6,13 +6,19 @@ the moments, and for each wanted rank a *bracket*: the bin that holds it. A seco
 the values inside the brackets, and any further narrowing works on those alone.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Row
 
 from scoreloom.functions import sql
 from scoreloom.operators.joins import lookup_join
 from scoreloom.runtime import checkpointed
+from scoreloom.sources.folders import Folder
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+# The bins of all brackets together. A task that meets every one of them takes about 300 MB.
+TOTAL_BINS = 2_000_000
+_LEAST_BINS = 8
 
 # Bins about 6% wide, signed like their values and numbered strictly between -2^15 and 2^15.
 _LOG_BIN = "if(value = 0, 0L, bigint(signum(value)) * (floor(16 * ln(abs(value))) + 16384))"
@@ -29,7 +35,8 @@ def describe(cells: DataFrame, max_bins: int = 65_536) -> DataFrame:
 
     ``cells`` has a ``series`` number (from 0) and a finite double ``value``, and is read at most
     twice. Quartiles interpolate linearly between the two nearest sorted values. A bracket is split
-    into at most ``max_bins`` bins at a time, which bounds the rows of every window.
+    into at most ``max_bins`` bins at a time, which bounds the rows of every window, and all
+    brackets into about ``TOTAL_BINS``, which bounds every aggregate.
     """
     cells = cells.selectExpr(_BIN, "value", "1L AS size")
     moments = {"mean": "avg(value)", "variance": "var_pop(value)"}
@@ -38,16 +45,18 @@ def describe(cells: DataFrame, max_bins: int = 65_536) -> DataFrame:
     )
 
     brackets = checkpointed(_first_brackets(histogram))
-    while (largest := _largest_open(brackets)) > max_bins:
-        distinct = sql.aggregate(
-            _inside(cells, brackets), [*_BRACKET, "value"], {"size": "sum(size)"}
-        )
-        inside = checkpointed(distinct)
-        even_bin = f"floor((value - start) / (stop - start) * {max_bins})"
-        brackets = checkpointed(_narrow(brackets, inside, even_bin))
-        cells = inside.drop("start", "stop")
-    if largest:
-        brackets = checkpointed(_narrow(brackets, _inside(cells, brackets), "value"))
+    with Folder.scratch(cells.sparkSession, "brackets") as scratch:
+        for depth in count():
+            n_open, largest, n_inside = _open_sizes(brackets)
+            if largest <= max_bins and n_inside <= TOTAL_BINS:
+                break
+            inside = (scratch / str(depth)).write_table(_inside(cells, brackets))
+            n_bins = min(max(TOTAL_BINS // n_open, _LEAST_BINS), max_bins)
+            even_bin = f"floor((value - start) / (stop - start) * {n_bins})"
+            brackets = checkpointed(_narrow(brackets, inside, even_bin))
+            cells = inside.drop("start", "stop")
+        if n_open:
+            brackets = checkpointed(_narrow(brackets, _inside(cells, brackets), "value"))
 
     interpolated = {name: _interpolated(name) for name in QUARTILES}
     quartiles = sql.aggregate(brackets.selectExpr("*", _SERIES), ["series"], interpolated)
@@ -93,8 +102,10 @@ def _open(brackets: DataFrame) -> DataFrame:
     return brackets.where("low < high").withColumnsRenamed({"low": "start", "high": "stop"})
 
 
-def _largest_open(brackets: DataFrame) -> int:
-    return _open(brackets).selectExpr("nvl(max(size), 0)").first()[0]
+def _open_sizes(brackets: DataFrame) -> Row:
+    """The number of open brackets, the values in the largest, and the values in all of them."""
+    sizes = _open(brackets).select(*_BRACKET, "size").distinct()
+    return sizes.selectExpr("count(*)", "nvl(max(size), 0)", "nvl(sum(size), 0)").first()
 
 
 def _inside(cells: DataFrame, brackets: DataFrame) -> DataFrame:
