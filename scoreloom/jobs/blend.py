@@ -25,6 +25,7 @@ from scoreloom.operators.scores import (
     count_repeats,
     current_scores,
     distinct_names,
+    in_id_buckets,
     missing_ids,
     of_models,
     raise_to,
@@ -133,7 +134,7 @@ def describe_blend_steps(
     history: DataFrame, members: Sequence[Member], out: Folder, classes: Sequence[str] | None = None
 ) -> DataFrame:
     """Publish the statistics of each product blend after every member, and as submitted."""
-    scores = current_scores(of_models(history, sorted({member.model for member in members})))
+    scores = _member_scores(history, sorted({member.model for member in members}))
     with out.publish() as version:
         steps = describe_steps(scores, members, classes or score_classes(history))
         return version.write_reports(steps=steps)["steps"]
@@ -172,6 +173,10 @@ def blend_score_files(
     return blended
 
 
+def _member_scores(history: DataFrame, models: Sequence[str]) -> DataFrame:
+    return current_scores(in_id_buckets(of_models(history, models)))
+
+
 def _gap_reports(blended: DataFrame, history: DataFrame, blends: Blends) -> dict[str, DataFrame]:
     return {
         "incomplete_ids": incomplete_ids(blended),

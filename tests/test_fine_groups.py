@@ -1,8 +1,10 @@
 """Score tables with more keys than a task should hold, forced on small ones."""
 
+import re
+
 import pytest
 
-from scoreloom.jobs import ingest
+from scoreloom.jobs import blend, ingest
 from scoreloom.jobs.submit import submit
 from scoreloom.operators import blends, grouping, profiles, scores
 from scoreloom.operators.templates import match_template, template_coverage
@@ -180,3 +182,34 @@ def test_large_batches_are_shuffled_only_into_a_new_base(spark, out, monkeypatch
     assert kept("large") == expected
     first, second, third = (plan.count("Exchange hashpartitioning") for plan in plans)
     assert (first, second) == (1, 0) and third <= 1
+
+
+def shuffle_widths(plan):
+    """The number of tasks that each shuffle by id deals its rows to."""
+    found = re.findall(r"Exchange hashpartitioning\([^)]*\bid#[^)]* (\d+)\)", plan)
+    return list(map(int, found))
+
+
+def test_the_steps_of_large_blends_take_one_shuffle_into_bounded_tasks(history, out, monkeypatch):
+    members, persisted, plans = blends.number_members({"aba": "aba"}), blends.persisted, []
+
+    def noting(rows):
+        plans.append(physical_plan(rows))
+        return persisted(rows)
+
+    expected = tuples(blend.describe_blend_steps(history, members, out))
+    monkeypatch.setattr(grouping, "TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr(blends, "persisted", noting)
+    found = tuples(blend.describe_blend_steps(history, members, out))
+    assert found == [(*row[:5], *[pytest.approx(v, rel=1e-9) for v in row[5:]]) for row in expected]
+    assert shuffle_widths(*plans) == [6]
+
+
+def test_ids_stay_in_bounded_tasks_beside_a_flood_of_one(spark, monkeypatch):
+    history = score_history(spark, ROWS + [("a", 3, n, [n, 0.0, 1.0]) for n in range(2, 7)] * 200)
+
+    def blended():
+        return blends.sum_blends(scores.current_scores(scores.in_id_buckets(history)), {"x": "ab"})
+
+    plan = physical_plan(as_large(monkeypatch, blended))
+    assert shuffle_widths(plan.partition("Union")[0]) == [6]
