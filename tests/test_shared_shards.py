@@ -1,8 +1,11 @@
 """What networks pay for their shards: how often these are built, and from how many bytes."""
 
+import numpy as np
+
 from scoreloom.jobs import train
 from scoreloom.ml.recipes import RECIPES
-from scoreloom.ml.shards import Shards
+from scoreloom.ml.shards import Shards, unpack_shard
+from tests.support import item_table, physical_plan
 
 
 def short_recipes(*names):
@@ -26,3 +29,12 @@ def test_networks_on_the_same_rows_keep_one_set_of_shards_to_the_end(data, out,
     train.train_models(data, short_recipes("two_sigmoid", "three_linear"), out)
     ((blocks, was_cached),) = set(passes)
     assert was_cached and not blocks.storageLevel.useMemory
+
+
+def test_features_are_rounded_ahead_of_the_shuffle_just_as_numpy_rounds(spark):
+    values = np.random.default_rng(0).lognormal(0, 10, (200, 3))
+    items = item_table(spark, values, [0] * 200).localCheckpoint()
+    with RECIPES["signed_error"].learner.shard(items, 3) as shards:
+        assert "as array<float>" in physical_plan(shards.blocks).rpartition("Exchange")[2]
+        found = unpack_shard(0, shards.blocks.toArrow()["block"]).features
+    assert sorted(found.tolist()) == sorted(np.float32(values).tolist())
