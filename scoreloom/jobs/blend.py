@@ -54,7 +54,7 @@ def submit_product_blends(
     each blend's exact statistics, quartiles included. Scores are kept ``epsilon`` from 0 and 1.
     """
     classes = classes or score_classes(history)
-    scores = current_scores(of_models(history, listed_models(blends)))
+    scores = _member_scores(history, listed_models(blends))
     with out.publish() as version:
         blended = (version / "scores").write_table(product_blends(scores, blends, epsilon=epsilon))
         complete, folder = complete_rows(blended), version / "submissions"
@@ -163,7 +163,7 @@ def blend_score_files(
     loaded = load_scores(lines, out / "loaded", classes, model_per_file).scores
     models = distinct_names(loaded)
     with persisted(count_repeats(loaded)) as scores, out.publish() as version:
-        products = product_blends(scores.where("n_rows = 1"), {"all": models})
+        products = product_blends(in_id_buckets(scores.where("n_rows = 1")), {"all": models})
         blended = (version / "scores").write_table(complete_rows(products).drop("blend"))
         version.write_reports(
             class_totals=write_submission(blended, version / "submission", classes),

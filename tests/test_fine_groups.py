@@ -213,3 +213,19 @@ def test_ids_stay_in_bounded_tasks_beside_a_flood_of_one(spark, monkeypatch):
 
     plan = physical_plan(as_large(monkeypatch, blended))
     assert shuffle_widths(plan.partition("Union")[0]) == [6]
+
+
+def assert_blended_in_one_bounded_shuffle(job, history, out, monkeypatch):
+    lists = {"both": ["a", "b"], "twice": ["a", "a"], "lacking": ["b", "c"]}
+    expected = job(history, lists, out)
+    monkeypatch.setattr(grouping, "TASK_ROWS", TASK_ROWS)
+    plans = noting_tables(monkeypatch, "scores")
+    found = job(history, lists, out)
+    assert (found.schema, tuples(found)) == (expected.schema, tuples(expected))
+    assert shuffle_widths(*plans) == [grouping.bounded_tasks(history, history.count())]
+
+
+@pytest.mark.parametrize("timed", [True, False])
+def test_large_product_blends_take_one_shuffle_into_bounded_tasks(history, out, monkeypatch, timed):
+    rows = history if timed else history.where("class_2 = 0").drop("written_at")
+    assert_blended_in_one_bounded_shuffle(blend.submit_product_blends, rows, out, monkeypatch)
