@@ -5,7 +5,7 @@ import numpy as np
 from scoreloom.jobs import train
 from scoreloom.ml.recipes import RECIPES
 from scoreloom.ml.shards import Shards, unpack_shard
-from tests.support import item_table, physical_plan
+from tests.support import item_table, physical_plan, tuples
 
 
 def short_recipes(*names):
@@ -38,3 +38,14 @@ def test_features_are_rounded_ahead_of_the_shuffle_just_as_numpy_rounds(spark):
         assert "as array<float>" in physical_plan(shards.blocks).rpartition("Exchange")[2]
         found = unpack_shard(0, shards.blocks.toArrow()["block"]).features
     assert sorted(found.tolist()) == sorted(np.float32(values).tolist())
+
+
+def test_only_networks_with_one_holdout_share_shards_and_no_score_changes(data, out, monkeypatch):
+    recipes = short_recipes("sigmoid_output", "linear_output")
+    recipes["half"] = recipes["linear_output"].with_training(holdout=0.5)
+    passes = noting_passes(monkeypatch)
+    together = train.train_models(data, recipes, out / "together")
+    assert len(set(passes)) == 2
+    for name in ("linear_output", "half"):
+        alone = train.train_models(data, {name: recipes[name]}, out / name)
+        assert tuples(together[name]) == tuples(alone[name])
