@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from scoreloom.functions import sql
+from scoreloom.operators.grouping import bounded_tasks
 from scoreloom.operators.losses import Normalizer
 from scoreloom.operators.profiles import describe_scores, summarize_scores
 from scoreloom.operators.scores import (
@@ -78,12 +79,18 @@ def submit_on_template(history: DataFrame, template: DataFrame, out: Folder) ->
     models, classes = distinct_names(history), template_classes(template)
     with out.publish() as version:
         matched = (version / "scores").write_table(match_template(history, template, models))
-        aligned, folder = matched.where("expected").drop("expected"), version / "submissions"
         counts = {"n_missing": "count_if(NOT scored)", "n_extra": "count_if(NOT expected)"}
+
+        def write() -> None:
+            n_tasks = bounded_tasks(matched, matched.count())
+            rows = (version / "scores").read_in_tasks(matched.schema, n_tasks).where("expected")
+            regroup = worth_regrouping(rows, len(models))
+            write_submissions(rows, "model", models, version / "submissions", classes, regroup)
+
         concurrently(
             out.spark,
             [
-                lambda: write_submissions(aligned, "model", models, folder, classes),
+                write,
                 lambda: version.write_reports(
                     coverage=sql.aggregate(matched, ["model"], counts),
                     missing_ids=matched.where("NOT scored").select("model", "id"),
@@ -91,4 +98,4 @@ def submit_on_template(history: DataFrame, template: DataFrame, out: Folder) ->
                 ),
             ],
         )
-    return aligned
+    return matched.where("expected").drop("expected")

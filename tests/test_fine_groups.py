@@ -5,7 +5,7 @@ import re
 import pytest
 
 from scoreloom.jobs import blend, ingest
-from scoreloom.jobs.submit import submit
+from scoreloom.jobs.submit import submit, submit_on_template
 from scoreloom.operators import blends, grouping, profiles, scores
 from scoreloom.operators.templates import match_template, template_coverage
 from scoreloom.sources import submissions
@@ -229,3 +229,25 @@ def assert_blended_in_one_bounded_shuffle(job, history, out, monkeypatch):
 def test_large_product_blends_take_one_shuffle_into_bounded_tasks(history, out, monkeypatch, timed):
     rows = history if timed else history.where("class_2 = 0").drop("written_at")
     assert_blended_in_one_bounded_shuffle(blend.submit_product_blends, rows, out, monkeypatch)
+
+
+def test_large_aligned_scores_are_written_in_bounded_tasks_unshuffled(history, out, monkeypatch):
+    write_csv, tables = submissions.write_csv, []
+
+    def noting(rows, *target):
+        tables.append(rows)
+        write_csv(rows, *target)
+
+    def written():
+        submit_on_template(history.fillna(2.0), out.spark.range(5, 1010).join(header), out)
+        return tuples(submissions.read_submissions(out.current() / "submissions", "model", THREE))
+
+    header = history.select("class_1", "class_2", "class_3").limit(1)
+    expected = written()
+    monkeypatch.setattr(submissions, "write_csv", noting)
+    monkeypatch.setattr(submissions, "PART_ROWS", 10)
+    monkeypatch.setattr(grouping, "TASK_ROWS", TASK_ROWS)
+    assert written() == expected and len(expected) == 2 * 1005
+    assert "hashpartitioning" not in physical_plan(*tables)
+    sizes = tables[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in sizes.collect()) <= 1.5 * TASK_ROWS
