@@ -251,3 +251,7 @@ def test_large_aligned_scores_are_written_in_bounded_tasks_unshuffled(history, o
     assert "hashpartitioning" not in physical_plan(*tables)
     sizes = tables[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(size for _, size in sizes.collect()) <= 1.5 * TASK_ROWS
+
+
+def test_large_sum_blends_take_one_shuffle_into_bounded_tasks(history, out, monkeypatch):
+    assert_blended_in_one_bounded_shuffle(blend.write_sum_blends, history, out, monkeypatch)
