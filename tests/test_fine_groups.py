@@ -206,13 +206,13 @@ def test_the_steps_of_large_blends_take_one_shuffle_into_bounded_tasks(history,
 
 
 def test_ids_stay_in_bounded_tasks_beside_a_flood_of_one(spark, monkeypatch):
-    history = score_history(spark, ROWS + [("a", 3, n, [n, 0.0, 1.0]) for n in range(2, 7)] * 200)
+    history = score_history(spark, ROWS + [("a", 3, n, [n, 0.0, 1.0]) for n in range(2, 7)] * 500)
 
     def blended():
         return blends.sum_blends(scores.current_scores(scores.in_id_buckets(history)), {"x": "ab"})
 
     plan = physical_plan(as_large(monkeypatch, blended))
-    assert shuffle_widths(plan.partition("Union")[0]) == [6]
+    assert shuffle_widths(plan.partition("Union")[0]) == [10]
 
 
 def assert_blended_in_one_bounded_shuffle(job, history, out, monkeypatch):
