@@ -226,3 +226,23 @@ def test_slices_to_be_scored_get_a_task_each(spark):
     schema, shape = "task LONG, n_rows LONG, n_trees LONG", forest.ForestShape(3, 1, 100)
     tasks, n_rows, n_trees = zip(*tuples(forest._meet(rows, crowns, shape, note_task, schema)))
     assert (tasks, sum(n_rows), set(n_trees)) == ((0, 1, 2, 3, 4), 500, {2})
+
+
+def test_rows_pass_the_top_tiers_without_a_shuffle_in_batches_of_any_size(spark, monkeypatch):
+    meet, was_routing = forest._meet, []
+
+    def noting(rows, trees, shape, function, schema):
+        was_routing.append(function is forest._route)
+        return meet(rows, trees, shape, function, schema)
+
+    monkeypatch.setattr(forest, "_meet", noting)
+    items = item_table(spark, *stripes(0, 200))
+    model = replace(IN_CELLS, trunk_sample_rows=200).fit(items, 4, 3)
+    expected = score_matrix(model.transform(items))
+    assert model.n_tiers == 1 and was_routing == [False]
+
+    spark.conf.set(batch_rows := "spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert np.array_equal(score_matrix(model.transform(items.repartition(3))), expected)
+    finally:
+        spark.conf.unset(batch_rows)
