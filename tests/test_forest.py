@@ -246,3 +246,13 @@ def test_rows_pass_the_top_tiers_without_a_shuffle_in_batches_of_any_size(spark,
         assert np.array_equal(score_matrix(model.transform(items.repartition(3))), expected)
     finally:
         spark.conf.unset(batch_rows)
+
+
+def test_a_further_tier_stores_only_the_rows_that_it_moves(spark, grown, out):
+    rows = item_table(spark, *stripes(0, 100)).selectExpr(
+        "id AS key", "CAST(features AS ARRAY<FLOAT>) AS features", "if(id < 10, 0L, -1L) AS cell"
+    )
+    descended = forest._descend(forest._packed(rows), grown.trunks, grown.shape, out)
+    keys, cells = zip(*tuples(descended.select("key", "cell")))
+    assert keys == tuple(range(100)) and set(cells[10:]) == {-1} and not {0, -1} & set(cells[:10])
+    assert tuples(out.read_table().select("key")) == list(zip(range(10)))
