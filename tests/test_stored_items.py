@@ -6,8 +6,9 @@ from pytest import approx
 
 from scoreloom import runtime
 from scoreloom.jobs import train
+from scoreloom.jobs.inputs import checked_items
 from scoreloom.ml.recipes import RECIPES
-from tests.support import scores_by
+from tests.support import scores_by, tuples
 
 
 def short_recipes(*names):
@@ -37,3 +38,14 @@ def test_a_holdout_comparison_reads_the_counts_once(data, out, monkeypatch):
     assert n_read.value == data.train.count()
     expected = scores_by(train.compare_on_holdout(data, recipes, out / "cached"), "model", "id")
     assert found == {key: approx(row, abs=1e-12) for key, row in expected.items()}
+
+
+def test_checks_read_the_counts_once_and_find_the_same(data, out, monkeypatch):
+    def findings(own, folder):
+        with checked_items(own, folder) as items:
+            set_aside = (folder / "checks" / "rows").current().report("set_aside")
+            return items.fingerprint, tuples(items.rows), tuples(set_aside)
+
+    large, n_read = too_large(data, monkeypatch)
+    assert findings(large, out / "large") == findings(data, out / "cached")
+    assert n_read.value == data.train.count()
