@@ -49,3 +49,10 @@ def test_checks_read_the_counts_once_and_find_the_same(data, out, monkeypatch):
     large, n_read = too_large(data, monkeypatch)
     assert findings(large, out / "large") == findings(data, out / "cached")
     assert n_read.value == data.train.count()
+
+
+def test_two_networks_read_the_counts_once_also_without_test_items(data, out, monkeypatch):
+    large, n_read = too_large(replace(data, test=None, template=None), monkeypatch)
+    trained = train.train_models(large, short_recipes("sigmoid_output", "linear_output"), out)
+    assert [scores.count() for scores in trained.values()] == [241, 241]
+    assert n_read.value == data.train.count()
